@@ -1,0 +1,155 @@
+"""Fitting lines and distances by aggregation, so that a group's rows never meet in one task."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+from itertools import combinations_with_replacement
+from operator import add, and_, mul
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from frostbay.functions.values import clamp
+from frostbay.workspace import materialize
+
+# How much of their reweighting curvature outliers keep in each trial step. At 1 the step is that
+# of reweighted least squares, which never overshoots; near 0 it is Newton's, which ends exactly.
+_DAMPINGS = (1.0, 0.3, 0.1, 0.03, 0.003, 1e-6)
+_RELATIVE_TOLERANCE = 1e-7
+_MAX_PASSES = 100
+
+# A few dozen bytes per trial line keep a broadcast of this many groups below ten megabytes.
+_MAX_BROADCAST_GROUPS = 20_000
+
+
+def least_squares(rows: DataFrame, features: Sequence[str], target: str) -> Column:
+    """The linear function of `features` that fits `target` best, or null without rows.
+
+    One aggregate yields the normal equations. Features that are constant or collinear do no harm.
+    """
+    products = [f"avg({left} * {right})" for left in features for right in (*features, target)]
+    moments = rows.selectExpr(*products).first()
+    if moments[0] is None:
+        return F.lit(None).cast("double")
+    system = np.array(moments, dtype=float).reshape(len(features), -1)
+    weights, *_ = np.linalg.lstsq(system[:, :-1], system[:, -1], rcond=1e-10)
+    return reduce(add, [F.col(name) * float(weight) for name, weight in zip(features, weights)])
+
+
+def huber_lines(points: DataFrame, key: str, x: str, y: str, threshold: float) -> DataFrame:
+    """Per key: `points`, and the `intercept`, `slope` and `loss` of the line of least Huber loss.
+
+    Starting from least squares, each pass scores several trial lines per key in one aggregate and
+    keeps the best. Keys drop out as they converge, usually all within five passes.
+    """
+    points = materialize(points.select(key, F.col(x).alias("x"), F.col(y).alias("y")))
+    trials = points.groupBy(key).agg(
+        F.lit(0).alias("trial"),
+        F.coalesce(F.regr_intercept("y", "x"), F.avg("y")).alias("intercept"),
+        F.coalesce(F.regr_slope("y", "x"), F.lit(0.0)).alias("slope"),
+    )
+    step_0, step_1 = _huber_step(str(_DAMPINGS[-1]))
+    converged = F.expr(f"{step_0} * pull_0 + {step_1} * pull_1 <= {_RELATIVE_TOLERANCE} * loss + 1e-24")
+    finished = []
+    for _ in range(_MAX_PASSES):
+        best = materialize(_best_trials(points.join(trials, key), key, threshold))
+        finished.append(best.where(converged).select(key, "points", "intercept", "slope", "loss"))
+        unfinished = best.where(~converged)
+        remaining = unfinished.count()
+        if not remaining:
+            return reduce(DataFrame.union, finished)
+        trials = _next_trials(unfinished, key)
+        if remaining <= _MAX_BROADCAST_GROUPS:
+            trials = F.broadcast(trials)
+    raise ArithmeticError(f"{remaining} Huber fits did not converge in {_MAX_PASSES} passes")
+
+
+def mahalanobis(rows: DataFrame, key: str, features: Sequence[str], floor: float) -> DataFrame:
+    """Add `group_size` and `distance`, each row's squared Mahalanobis distance within its key.
+
+    The distance is null where a feature's standard deviation, or the determinant of the features'
+    correlation matrix, is below `floor`. Instead of inverting the covariance matrix, each feature is
+    freed of what the ones before it explain, which takes only column arithmetic.
+    """
+    order = range(len(features))
+    pairs = list(combinations_with_replacement(order, 2))
+    cov = {pair: F.col("_cov_{}_{}".format(*pair)) for pair in pairs}
+    model = rows.groupBy(key).agg(
+        F.count("*").alias("group_size"),
+        *[F.avg(name).alias(f"_mean_{i}") for i, name in enumerate(features)],
+        *[F.var_samp(name).alias(f"_var_{i}") for i, name in enumerate(features)],
+        *[F.covar_samp(features[i], features[j]).alias(f"_cov_{i}_{j}") for i, j in pairs],
+    )
+
+    def explained(pivot: int, other: int) -> Column:
+        return F.try_divide(cov[pivot, other], cov[pivot, pivot])
+
+    for pivot in order:
+        model = model.withColumns(
+            {
+                f"_cov_{i}_{j}": cov[i, j] - explained(pivot, i) * cov[pivot, j]
+                for i, j in pairs
+                if i > pivot
+            }
+        )
+    determinant = reduce(mul, [F.try_divide(cov[i, i], f"_var_{i}") for i in order])
+    varies = reduce(and_, [F.sqrt(f"_var_{i}") >= floor for i in order])
+
+    scored = rows.join(model.withColumn("_sound", varies & (determinant >= floor)), key).withColumns(
+        {f"_rest_{i}": F.col(name) - F.col(f"_mean_{i}") for i, name in enumerate(features)}
+    )
+    rest = [F.col(f"_rest_{i}") for i in order]
+    for pivot in order:
+        scored = scored.withColumns(
+            {f"_rest_{i}": rest[i] - explained(pivot, i) * rest[pivot] for i in order if i > pivot}
+        )
+    distance = reduce(add, [F.try_divide(rest[i] * rest[i], cov[i, i]) for i in order])
+    return scored.select(*rows.columns, "group_size", F.when(F.col("_sound"), distance).alias("distance"))
+
+
+def _best_trials(scored: DataFrame, key: str, threshold: float) -> DataFrame:
+    """Each key's trial of least loss, with that loss's gradient (`pull`) and curvature terms."""
+    residual = F.col("y") - F.col("intercept") - F.col("slope") * F.col("x")
+    size, pull = F.abs("residual"), F.col("pull")
+    terms = (
+        scored.withColumn("residual", residual)
+        .withColumn("pull", clamp(F.col("residual"), -threshold, threshold))
+        .withColumns(
+            {
+                "loss": pull * (F.col("residual") - pull / 2),
+                "inlier": (size <= threshold).cast("double"),
+                "outlier": F.when(size > threshold, threshold / size).otherwise(0.0),
+            }
+        )
+    )
+    moments = [
+        f"avg({name}{' * x' * power}) AS {name}_{power}"
+        for name, powers in (("pull", 2), ("inlier", 3), ("outlier", 3))
+        for power in range(powers)
+    ]
+    summary = f"struct(avg(loss) AS loss, intercept, slope, count(*) AS points, {', '.join(moments)})"
+    return (
+        terms.groupBy(key, "trial", "intercept", "slope")
+        .agg(F.expr(summary).alias("summary"))
+        .groupBy(key)
+        .agg(F.min("summary").alias("best"))
+        .select(key, "best.*")
+    )
+
+
+def _huber_step(damping: str) -> tuple[str, str]:
+    """SQL for the changes to intercept and slope that solve the damped 2 x 2 Newton system."""
+    weight, first, second = (f"(inlier_{n} + {damping} * outlier_{n})" for n in range(3))
+    centre = f"({first} / {weight})"
+    spread = f"({second} - {centre} * {first})"
+    slope = f"if({spread} > 1e-13 * {second}, (pull_1 - {centre} * pull_0) / {spread}, 0)"
+    return f"(pull_0 / {weight} - {centre} * {slope})", slope
+
+
+def _next_trials(best: DataFrame, key: str) -> DataFrame:
+    step_0, step_1 = _huber_step("damping")
+    return best.select(
+        "*", F.posexplode(F.lit(list(_DAMPINGS))).alias("trial", "damping")
+    ).selectExpr(key, "trial", f"intercept + {step_0} AS intercept", f"slope + {step_1} AS slope")

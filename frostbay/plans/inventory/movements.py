@@ -1,0 +1,25 @@
+"""Reading the booked ledger, whose drops may have been delivered more than once."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from frostbay.domain import ARRIVAL, EVENT_TYPES
+
+
+def is_arrival() -> Column:
+    """Whether an event brings fruit in."""
+    return F.col("event_type") == ARRIVAL
+
+
+def stock_movements(events: DataFrame) -> DataFrame:
+    """The distinct events that move a known mass, with `change_kg` negative for what leaves."""
+    mass = F.col("mass_kg")
+    moving = events.where(F.col("event_type").isin(*EVENT_TYPES) & mass.isNotNull()).distinct()
+    return moving.withColumn("change_kg", F.when(is_arrival(), mass).otherwise(-mass))
+
+
+def intake(events: DataFrame) -> DataFrame:
+    """The distinct arrivals that weigh something."""
+    return events.where(is_arrival() & (F.col("mass_kg") > 0)).distinct()
