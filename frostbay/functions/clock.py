@@ -48,6 +48,11 @@ def next_month_start(time: Column | str) -> Column:
     return midnight(F.add_months(month_of(time), 1))
 
 
+def following_day(day: date) -> date:
+    """The day after `day`."""
+    return day + timedelta(days=1)
+
+
 def following_month(day: date) -> date:
     """The first day of the month after `day`'s."""
     return (day.replace(day=1) + timedelta(days=31)).replace(day=1)

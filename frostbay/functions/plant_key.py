@@ -1,18 +1,20 @@
 """Plant keys: latitude and longitude as two big-endian doubles in unpadded URL-safe base64.
 
-Spark has no function that reads bytes as a double, so these run in Python on Arrow batches.
-Apply them to distinct keys, not to readings.
+Spark has no function that reads bytes as a double, so the IEEE 754 fields are taken apart and put
+together arithmetically. Every step is exact, because it only scales by powers of two.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _KEY_PATTERN = r"^[A-Za-z0-9_-]{22}\z"
-_BIG_ENDIAN_DOUBLE = ">f8"
+
+# A double is ±significand * 2^(power - 52), with the power stored above the 52 fraction bits.
+_FRACTION_BITS = 52
+_LOWEST_POWER = -1022
+_SIGN_BIT = -(2**63)
 
 
 def key_bytes(key: Column) -> Column:
@@ -25,42 +27,62 @@ def bytes_as_text(data: Column) -> Column:
     return F.make_valid_utf8(data.cast("string"))
 
 
-def decode_coordinates(data: Column) -> Column:
-    """A struct of `latitude` and `longitude` from `key_bytes`; null where the bytes are no number."""
-
-    @F.pandas_udf("latitude double, longitude double")
-    def unpack(packed: pd.Series) -> pd.DataFrame:
-        present = packed.dropna()
-        pairs = np.frombuffer(b"".join(present), _BIG_ENDIAN_DOUBLE).reshape(-1, 2).astype(float)
-        return pd.DataFrame(pairs, present.index, ["latitude", "longitude"]).reindex(packed.index)
-
-    return unpack(data)
+def decode_coordinates(data: Column) -> tuple[Column, Column]:
+    """The latitude and longitude in `key_bytes`. Bytes that spell NaN read as infinity."""
+    return _read_double(F.substring(data, 1, 8)), _read_double(F.substring(data, 9, 8))
 
 
 def encode_coordinates(latitude: Column, longitude: Column) -> Column:
     """The key of a position, or null if a coordinate is missing."""
+    data = F.concat(_write_double(latitude), _write_double(longitude))
+    return F.translate(F.base64(data), "+/=", "-_")
 
-    @F.pandas_udf("binary")
-    def pack(position: pd.DataFrame) -> pd.Series:
-        pairs = position.to_numpy(dtype=float).astype(_BIG_ENDIAN_DOUBLE)
-        return pd.Series([None if np.isnan(pair).any() else pair.tobytes() for pair in pairs])
 
-    position = F.struct(latitude.alias("latitude"), longitude.alias("longitude"))
-    return F.translate(F.base64(pack(position)), "+/=", "-_")
+def coordinate_label(latitude: Column, longitude: Column) -> Column:
+    """Both coordinates to four decimals without trailing zeros, like `-17.25,-120.0`."""
+    return F.concat(_four_decimals(latitude), F.lit(","), _four_decimals(longitude))
 
 
-def coordinate_label(latitude: Column, longitude: Column) -> Column:
-    """Both coordinates to four decimals without trailing zeros, like `-17.25,-120.0`.
+def _read_double(data: Column) -> Column:
+    bits = F.conv(F.hex(data), 16, -10).cast("bigint")
+    unsigned = bits.bitwiseAND(~_SIGN_BIT)
+    steps = F.greatest(F.shiftright(unsigned, _FRACTION_BITS) - 1, F.lit(0))
+    significand = unsigned - F.shiftleft(steps, _FRACTION_BITS)
+    scale = F.pow(2.0, steps + _LOWEST_POWER - _FRACTION_BITS)
+    return F.when(bits < 0, -1.0).otherwise(1.0) * significand * scale
 
-    Python finds the nearest four decimals of the double itself. Spark would start from its
-    shortest decimal text and go the wrong way for about half of all five-decimal ties.
-    """
 
-    @F.pandas_udf("string")
-    def four_decimals(degrees: pd.Series) -> pd.Series:
-        return degrees.astype(object).map("{:.4f}".format, na_action="ignore").astype("string")
+def _write_double(value: Column) -> Column:
+    significand, power = _fields(value)
+    unsigned = F.shiftleft(power - _LOWEST_POWER, _FRACTION_BITS) + significand
+    bits = unsigned + F.when(_is_negative(value), _SIGN_BIT).otherwise(0)
+    return F.unhex(F.lpad(F.hex(bits), 16, "0"))
 
-    def plain(degrees: Column) -> Column:
-        return F.regexp_replace(four_decimals(degrees), r"0{1,3}$", "")
 
-    return F.concat(plain(latitude), F.lit(","), plain(longitude))
+def _fields(value: Column) -> tuple[Column, Column]:
+    """The significand and power of a finite double."""
+    size = F.abs(value)
+    nearest = F.rint(F.log2(size)).cast("bigint")
+    power = F.greatest(nearest - (size < F.pow(2.0, nearest)).cast("int"), F.lit(_LOWEST_POWER))
+    return (size / F.pow(2.0, power) * 2.0**_FRACTION_BITS).cast("bigint"), power
+
+
+def _is_negative(value: Column) -> Column:
+    """True for -0.0 too, which no comparison tells from 0.0."""
+    return value.cast("string").startswith("-")
+
+
+def _four_decimals(degrees: Column) -> Column:
+    """The nearest four decimals of the double itself.
+
+    Spark's own functions start from a double's shortest text, and so go the wrong way for about
+    half of all coordinates that end in a fifth decimal of 5. Here the double is split into a float
+    and a remainder, each of which can be scaled without error, to see which side of the tie it is on.
+    """
+    size = F.abs(degrees)
+    coarse = size.cast("float").cast("double")
+    tie = F.floor(size * 10_000) + 0.5
+    side = F.signum((coarse * 10_000 - tie) + (size - coarse) * 10_000)
+    digits = (F.rint(tie + side / 2) / 10_000).cast("decimal(18,4)").cast("string")
+    sign = F.when(_is_negative(degrees), "-").otherwise("")
+    return F.concat(sign, F.regexp_replace(digits, r"0{1,3}$", ""))

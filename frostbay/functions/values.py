@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
+from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -49,9 +50,5 @@ def code_label(code: Column, labels: Mapping[object, str]) -> Column:
 
 def record(**fields: Column | str) -> Column:
     """A struct with the given field names, in the given order."""
-    return F.struct(*[as_column(value).alias(name) for name, value in fields.items()])
-
-
-def rows_of(records: Iterable[Column]) -> Column:
-    """A generator of one row per struct, with its fields as columns. Null structs give no row."""
-    return F.inline(F.array_compact(F.array(*records)))
+    pairs = [(F.lit(name), as_column(value)) for name, value in fields.items()]
+    return F.named_struct(*chain.from_iterable(pairs))

@@ -12,24 +12,25 @@ matched by one sorted sweep. So the work is linear, and no task holds more than
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from frostbay.domain import ARRIVAL, CLEAR, DISPATCH, NEGLIGIBLE_KG, ROOM
 from frostbay.functions.clock import day_of
-from frostbay.functions.values import EXACT_KG, record, rows_of, sum_or_zero
-from frostbay.operators import scans
-from frostbay.operators.scans import BLOCK, earlier, so_far
+from frostbay.functions.values import EXACT_KG, record
+from frostbay.operators import balance
+from frostbay.operators.reshape import fan_out
+from frostbay.operators.scans import BLOCK, earlier, in_shared_blocks, so_far
 
 # Not an event: the movement that stands for what is still in the room when booking ends.
 QUEUED = "queued"
 
 # Carried batches are booked on a day of their own, ahead of any real one.
-_CARRY_DAY = date.min
+_CARRY_DAY = "DATE '0001-01-01'"
 
-_BATCH = ("batch_id", "arrival_ts", "mass_kg_initial", "tunnel_exit_temp_c", "quality_grade")
+# The least mass that `EXACT_KG` can hold. A lighter arrival still needs a span to be matched.
+_LIGHTEST_KG = 1e-18
 
 RunOfDay = Callable[[Column], Column]
 
@@ -38,185 +39,124 @@ def book(weighings: DataFrame, opening: DataFrame, run_of: RunOfDay | None = Non
     """Book each room's distinct weighings and return one row per movement of a batch.
 
     `opening` has one row per room with `next_start`, `next_batch_id` and the carried `queue`.
-    Weighings count from `next_start` on, and up to `period_end` if `opening` has that column.
+    Weighings count from `next_start` on, and up to the midnight `period_end` if there is that column.
 
     `run_of` maps a day to the run that books it; by default one run books everything. Whatever
     is left after a day's last weighing is cleared, except on a run's last day with weighings.
 
-    Pass the result to `ledger_events`, `closed_batches` and `closing_states`.
+    A movement has the room; the `seq`, `event_ts` and `event_type` of its cause; the `mass_kg` it
+    moves and the batch's `held_kg` before and `left_kg` after; and the batch's own columns,
+    `queue_order` and the day it was `booked_on`. The module `bookkeeping` turns them into tables.
     """
     rows = _positioned(_entries(weighings, opening))
     routes = _routes(_days(rows, run_of))
     return _match(_spans(rows.join(routes, [*ROOM, BLOCK])))
 
 
-def ledger_events(movements: DataFrame) -> DataFrame:
-    """One row per arrival, dispatch and clear, with the `seq` and time of its weighing."""
-    return movements.where(F.col("event_type") != QUEUED).select(
-        *ROOM,
-        "seq",
-        "event_type",
-        "batch_id",
-        "event_ts",
-        "mass_kg",
-        "quality_grade",
-        "tunnel_exit_temp_c",
-    )
-
-
-def closed_batches(movements: DataFrame) -> DataFrame:
-    """One lifecycle row per batch that was used up or cleared. A clear lowers no mass."""
-    cleared = F.col("event_type") == CLEAR
-    remaining = F.when(cleared, F.col("mass_kg")).otherwise(F.col("left_kg"))
-    return (
-        movements.where(F.col("event_type").isin(DISPATCH, CLEAR))
-        .groupBy(*ROOM, *_BATCH)
-        .agg(
-            F.min(remaining).alias("mass_kg_remaining"),
-            F.coalesce(F.min("first_dispatch_ts"), F.min("event_ts")).alias("first_dispatch_ts"),
-            F.max("event_ts").alias("final_dispatch_ts"),
-            F.min("left_kg").alias("left_kg"),
-        )
-        .where(F.col("left_kg") <= NEGLIGIBLE_KG)
-        .drop("left_kg")
-    )
-
-
-def closing_states(movements: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    """Each room's `next_batch_id` and `queue` at one or more midnights.
+def _entries(weighings: DataFrame, opening: DataFrame) -> DataFrame:
+    """Weighings, carried batches and one `_terms` row per room, as one log.
 
-    `cutoffs` has the room, the midnight as `next_start`, and the opening `next_batch_id`. Its
-    other columns are passed on.
+    A room's terms travel in its log instead of being joined to it, so nothing is keyed by room alone.
     """
-    arrivals = (
-        movements.where(F.col("event_type") == ARRIVAL)
-        .groupBy(*ROOM, F.col("booked_on").alias("_since"))
-        .agg(F.count("*").alias("_arrivals"))
+    weighed = weighings.distinct().withColumn(BLOCK, day_of("ts"))
+    ends = "period_end" if "period_end" in opening.columns else "NULL"
+    terms = f"struct(next_start, date({ends}) AS end_day, next_batch_id)"
+    places = opening.selectExpr(
+        *ROOM, f"{terms} AS terms", "posexplode(array_prepend(queue, NULL)) AS (seq, _carried)"
     )
-    facts = _overnight_stays(movements).unionByName(arrivals, allowMissingColumns=True)
-    day = day_of("next_start")
-    holds = [
-        *[F.col(f"cutoffs.{key}") == F.col(f"facts.{key}") for key in ROOM],
-        F.col("_since") < day,
-        F.isnull("_until") | (day <= F.col("_until")),
-    ]
-    return (
-        cutoffs.alias("cutoffs")
-        .join(facts.alias("facts"), holds, "left")
-        .groupBy(*[f"cutoffs.{name}" for name in cutoffs.columns])
-        .agg(
-            sum_or_zero("_arrivals").alias("_arrivals"),
-            F.sort_array(F.collect_list("_place"))["batch"].alias("queue"),
-        )
-        .withColumn("next_batch_id", F.col("next_batch_id") + F.col("_arrivals"))
-        .drop("_arrivals")
-    )
-
-
-def _entries(weighings: DataFrame, opening: DataFrame) -> DataFrame:
-    """Carried batches and weighings as one log of exact changes in stock."""
-    due = F.col("ts") >= F.col("next_start")
-    if "period_end" in opening.columns:
-        due &= F.col("ts") < F.col("period_end")
-    weighed = (
-        weighings.join(opening.drop("queue"), list(ROOM))
-        .where(due)
-        .select(
-            *ROOM, "seq", "ts", "delta_kg", "tunnel_exit_temp_c", "quality_grade", "next_batch_id"
-        )
-        .distinct()
-        .withColumns(
-            {BLOCK: day_of("ts"), "arrival_ts": F.col("ts"), "mass_kg_initial": F.col("delta_kg")}
-        )
-    )
-    carried = (
-        opening.select(*ROOM, F.posexplode("queue").alias("seq", "batch"))
-        .select(*ROOM, "seq", F.expr(f"DATE '{_CARRY_DAY}'").alias(BLOCK), "batch.*")
-        .withColumnRenamed("mass_kg_remaining", "delta_kg")
+    inherited = places.selectExpr(
+        *ROOM,
+        "seq",
+        "_carried",
+        "_carried.mass_kg_remaining AS delta_kg",
+        "if(seq = 0, terms, NULL) AS _terms",
+        f"if(seq = 0, date(terms.next_start), {_CARRY_DAY}) AS {BLOCK}",
     )
-    # However light, an arrival needs a span of some length to be matched at all.
     delta = F.col("delta_kg")
-    change = F.when(delta > 0, F.greatest(delta, F.lit(1e-18))).when(delta < -NEGLIGIBLE_KG, delta)
-    entries = weighed.unionByName(carried, allowMissingColumns=True)
-    return entries.withColumn("_change", F.coalesce(change, F.lit(0.0)).cast(EXACT_KG))
+    change = (
+        F.when(delta > 0, F.greatest(delta, F.lit(_LIGHTEST_KG)))
+        .when(delta < -NEGLIGIBLE_KG, delta)
+        .otherwise(0.0)
+    )
+    entries = weighed.unionByName(inherited, allowMissingColumns=True)
+    return entries.withColumn("_change", change.cast(EXACT_KG))
 
 
 def _positioned(entries: DataFrame) -> DataFrame:
-    """Where each entry stands within its day."""
+    """Where each entry stands within its day, leaving out those before a mid-day `next_start`."""
     block = [*ROOM, BLOCK]
     day_so_far = so_far(block, "ts", "seq")
-    arrives = F.col("_change") > 0
-    received = F.sum(F.greatest("_change", F.lit(0))).over(day_so_far).cast(EXACT_KG)
-    net = F.sum("_change").over(day_so_far).cast(EXACT_KG) - F.col("_change")
+    due = (
+        in_shared_blocks(entries, ROOM, "ts")
+        .withColumn("_too_early", F.col("ts") < F.max("_terms.next_start").over(day_so_far))
+        .where("_too_early IS NOT TRUE")
+    )
     following = F.lead("seq").over(Window.partitionBy(*block).orderBy("ts", "seq"))
-    return entries.withColumns(
-        {
-            "_received": received,
-            "_arrivals": F.count_if(arrives).over(day_so_far),
-            "_ends_day": following.isNull(),
-            "_net": net.cast(EXACT_KG),
-        }
-    ).withColumn("_low", F.min("_net").over(day_so_far))
+    return balance.with_net_change(
+        due,
+        day_so_far,
+        "_change",
+        _received=balance.exact_sum(F.greatest("_change", F.lit(0)), day_so_far),
+        _arrivals=F.count_if(F.expr("_change > 0 AND ts IS NOT NULL")).over(day_so_far),
+        _ends_day=following.isNull(),
+    )
 
 
 def _days(rows: DataFrame, run_of: RunOfDay | None) -> DataFrame:
-    """One row per room and day: what it inherits, and how it ends (cleared, queued or null)."""
+    """One row per room and day to book: what it inherits, and its `_ending` if it has one."""
     days = rows.groupBy(*ROOM, BLOCK).agg(
-        F.max("_received").alias("_received"),
-        F.max("_arrivals").alias("_arrivals"),
-        *scans.net_change_of_block("_change"),
+        F.count("ts").alias("_weighings"),
+        *[F.max(name).alias(name) for name in ("_terms", "_received", "_arrivals")],
+        *balance.net_change_of_block("_change"),
+    )
+    day, weighed = F.col(BLOCK), F.col("_weighings") > 0
+    in_period = (day >= day_of("_terms.next_start")) & ~(day >= F.col("_terms.end_day")).eqNullSafe(
+        True
+    )
+    days = days.withColumn("_terms", F.max("_terms").over(Window.partitionBy(*ROOM))).where(
+        (weighed & in_period) | (day == F.expr(_CARRY_DAY))
     )
-    day, before = F.col(BLOCK), earlier(ROOM, BLOCK)
+
+    before = earlier(ROOM, BLOCK)
     next_day = F.lead(BLOCK).over(Window.partitionBy(*ROOM).orderBy(BLOCK))
-    cleared = day > F.expr(f"DATE '{_CARRY_DAY}'")
-    if run_of is not None:
-        cleared &= run_of(day) == run_of(next_day)
+    cleared = weighed if run_of is None else weighed & (run_of(day) == run_of(next_day))
+    earlier_arrivals = F.coalesce(F.sum("_arrivals").over(before), F.lit(0))
     days = days.withColumns(
         {
             "_ending": F.when(next_day.isNull(), QUEUED).when(cleared, CLEAR),
-            "_origin": F.coalesce(F.sum("_received").over(before).cast(EXACT_KG), F.lit(0)),
-            "_earlier_arrivals": F.coalesce(
-                F.sum(F.when(day > F.expr(f"DATE '{_CARRY_DAY}'"), F.col("_arrivals"))).over(before),
-                F.lit(0),
-            ),
+            "_origin": balance.exact_sum("_received", before),
+            "_first_id": F.col("_terms.next_batch_id") + earlier_arrivals,
         }
     )
     spells = days.withColumn("_clears", F.count("_ending").over(before))
-    return scans.with_opening_balance(spells, [*ROOM, "_clears"])
+    return balance.with_opening_balance(spells, [*ROOM, "_clears"])
 
 
 def _routes(days: DataFrame) -> DataFrame:
-    """For each day and kind of movement, the cells of the axis in which it takes part.
+    """For each day and `_kind` of movement, the cells of the axis in which it takes part.
 
     A cell is where one day's arrivals overlap one day's removals.
     """
-    context = F.struct(BLOCK, "_origin", "_opening", "_earlier_arrivals", "_ending")
+    context = F.struct(BLOCK, "_origin", "_opening", "_first_id", "_ending")
     origin = F.col("_origin")
     end = origin + F.col("_received")
-    left_overnight = F.when(F.isnull("_ending"), scans.balance()).otherwise(0)
-    spans = days.select(
-        *ROOM,
-        context.alias("_owner"),
-        rows_of(
-            [
-                _span(F.lit(True), origin, end),
-                _span(F.lit(False), origin - F.col("_opening"), end - left_overnight),
-            ]
-        ),
-    ).where("_start < _end")
-    cells = _overlay(spans, ROOM).where("_start < _overlap_end")
+    left_overnight = F.when(F.isnull("_ending"), balance.closing_balance()).otherwise(0)
+    spans = [
+        _span(F.lit(True), origin, end),
+        _span(F.lit(False), origin - F.col("_opening"), end - left_overnight),
+    ]
+    day_spans = fan_out(days, [*ROOM, context.alias("_owner")], spans).where("_start < _end")
+    cells = _overlay(day_spans, ROOM).where("_start < _overlap_end")
+
     supplier, taker = F.col("_supply._owner"), F.col("_demand._owner")
     parts = [
         record(_kind=F.lit(ARRIVAL), _context=supplier),
         record(_kind=F.lit(DISPATCH), _context=taker),
         F.when(taker["_ending"].isNotNull(), record(_kind=taker["_ending"], _context=taker)),
     ]
-    return cells.select(
-        *ROOM,
-        F.col("_start").alias("_cell"),
-        F.col("_overlap_end").alias("_cell_end"),
-        rows_of(parts),
-    ).select(*ROOM, "_cell", "_cell_end", "_kind", "_context.*")
+    return fan_out(cells, [*ROOM, "_start", "_overlap_end"], parts).selectExpr(
+        *ROOM, "_start AS _cell", "_overlap_end AS _cell_end", "_kind", "_context.*"
+    )
 
 
 def _spans(routed: DataFrame) -> DataFrame:
@@ -224,69 +164,59 @@ def _spans(routed: DataFrame) -> DataFrame:
     kind, change = F.col("_kind"), F.col("_change")
     arrives, ships = kind == ARRIVAL, kind == DISPATCH
     applies = F.when(arrives, change > 0).when(ships, change < 0).otherwise(F.col("_ends_day"))
-    before, after = scans.balances("_change")
-    levels = routed.where(applies).withColumns(
-        {"_top": F.col("_origin") + F.col("_received"), "_before": before, "_after": after}
-    )
-    top, before, after = F.col("_top"), F.col("_before"), F.col("_after")
+
+    before, after = balance.balances("_change")
+    top = F.col("_origin") + F.col("_received")
     start = top - F.when(arrives, change).when(ships, before).otherwise(after)
     end = top - F.when(ships, after).otherwise(0)
-    new_id = F.col("next_batch_id") + F.col("_earlier_arrivals") + F.col("_arrivals") - 1
-    owner = F.struct(
-        kind.alias("event_type"),
-        "seq",
-        F.col("ts").alias("event_ts"),
-        F.struct(
-            F.coalesce("batch_id", new_id).alias("batch_id"),
-            *_BATCH[1:],
-            "first_dispatch_ts",
-            F.col(BLOCK).alias("booked_on"),
-        ).alias("batch"),
+
+    new_batch = record(
+        batch_id=F.col("_first_id") + F.col("_arrivals") - 1,
+        arrival_ts="ts",
+        mass_kg_initial="delta_kg",
+        mass_kg_remaining="delta_kg",
+        tunnel_exit_temp_c="tunnel_exit_temp_c",
+        quality_grade="quality_grade",
+        first_dispatch_ts=F.lit(None),
     )
-    return levels.select(
-        *ROOM,
-        "_cell",
-        "_cell_end",
-        owner.alias("_owner"),
-        F.inline(F.array(_span(arrives, start, end))),
-    ).where("greatest(_start, _cell) < least(_end, _cell_end)")
+    owner = record(
+        seq="seq",
+        event_ts="ts",
+        event_type=kind,
+        booked_on=BLOCK,
+        batch=F.when(arrives, F.coalesce("_carried", new_batch)),
+    )
+    keep = [*ROOM, "_cell", "_cell_end", owner.alias("_owner")]
+    spans = fan_out(routed.where(applies), keep, [_span(arrives, start, end)])
+    return spans.where("greatest(_start, _cell) < least(_end, _cell_end)")
 
 
 def _match(spans: DataFrame) -> DataFrame:
     """Sweep each cell. A batch arrives in the cell where it starts and leaves in every overlap."""
-    swept = _overlay(spans, [*ROOM, "_cell"])
+    cell = [*ROOM, "_cell"]
     supply, start, end = F.col("_supply"), F.col("_start"), F.col("_overlap_end")
-    batch, taken = supply["_owner"]["batch"], end - start
-    whole_batch = taken == supply["_end"] - supply["_start"]
-    arrival = record(
-        _cause="_owner",
-        mass_kg=batch["mass_kg_initial"],
-        held_kg=F.lit(0.0),
-        left_kg=batch["mass_kg_initial"],
-    )
+    initial, taken = F.col("_owner.batch.mass_kg_initial"), end - start
+    arrival = record(_cause="_owner", mass_kg=initial, held_kg=F.lit(0.0), left_kg=initial)
     removal = record(
         _cause="_demand._owner",
         mass_kg=taken.cast("double"),
         held_kg=(supply["_end"] - start).cast("double"),
         left_kg=(supply["_end"] - end).cast("double"),
     )
-    is_new = F.col("_is_supply") & (start >= F.col("_cell")) & F.isnotnull("_owner.event_ts")
+    is_new = F.expr("_is_supply AND _start >= _cell AND _owner.event_ts IS NOT NULL")
+    whole_batch = taken == supply["_end"] - supply["_start"]
     counts = (taken > F.lit(NEGLIGIBLE_KG).cast(EXACT_KG)) | whole_batch
-    return swept.select(
-        *ROOM,
-        batch.alias("_batch"),
-        supply["_start"].alias("queue_order"),
-        rows_of([F.when(is_new, arrival), F.when(counts, removal)]),
-    ).select(
+    movements = [F.when(is_new, arrival), F.when(counts, removal)]
+    swept = _overlay(spans.repartition(*cell), cell)
+    return fan_out(swept, [*ROOM, "_supply"], movements).selectExpr(
         *ROOM,
-        "_cause.seq",
-        "_cause.event_ts",
-        "_cause.event_type",
+        *[f"_cause.{name}" for name in ("seq", "event_ts", "event_type")],
         "mass_kg",
         "held_kg",
         "left_kg",
-        "queue_order",
-        "_batch.*",
+        "_supply._owner.batch.* EXCEPT (mass_kg_remaining)",
+        "_supply._start AS queue_order",
+        "_supply._owner.booked_on",
     )
 
 
@@ -310,30 +240,3 @@ def _overlay(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     both = F.isnotnull("_supply") & F.isnotnull("_demand")
     return current.withColumn("_overlap_end", F.when(both, F.least("_supply._end", "_demand._end")))
-
-
-def _overnight_stays(movements: DataFrame) -> DataFrame:
-    """How each batch stood at the midnights after day `_since`, up to the start of `_until`."""
-    leaves_at = F.when(F.col("event_type") != QUEUED, F.col("event_ts"))
-    days = (
-        movements.where(F.col("event_type") != ARRIVAL)
-        .withColumn("_until", day_of(leaves_at))
-        .groupBy(*ROOM, *_BATCH, "first_dispatch_ts", "booked_on", "queue_order", "_until")
-        .agg(F.max("held_kg").alias("held_kg"), F.min(leaves_at).alias("_first"))
-    )
-    before = earlier([*ROOM, "batch_id"], F.asc_nulls_last("_until"))
-    batch = record(
-        batch_id="batch_id",
-        arrival_ts="arrival_ts",
-        mass_kg_initial="mass_kg_initial",
-        mass_kg_remaining="held_kg",
-        tunnel_exit_temp_c="tunnel_exit_temp_c",
-        quality_grade="quality_grade",
-        first_dispatch_ts=F.coalesce("first_dispatch_ts", F.min("_first").over(before)),
-    )
-    return days.select(
-        *ROOM,
-        F.coalesce(F.max("_until").over(before), "booked_on").alias("_since"),
-        "_until",
-        record(queue_order="queue_order", batch=batch).alias("_place"),
-    ).where(F.isnull("_until") | (F.col("_since") < F.col("_until")))

@@ -1,7 +1,7 @@
 """Joins between time intervals and points that never pair the two.
 
 A range join costs intervals times points wherever many intervals overlap. Here the time axis is
-a tree of aligned nodes, each eight times as wide as the level below. An interval splits into a
+a tree of aligned nodes, each four times as wide as the level below. An interval splits into a
 few nodes per level, a point lies in one node per level, and the two sides meet in an equi-join
 on the node. The work is linear in both inputs, whatever the intervals' length or overlap.
 """
@@ -13,11 +13,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from frostbay.functions.clock import seconds, slot_number
-from frostbay.operators.measures import Measure, merged
+from frostbay.functions.clock import midnight, seconds, slot_number
+from frostbay.operators.measures import Measure, merged, partial
+from frostbay.operators.scans import BLOCK, in_blocks, so_far
 
-_FANOUT = 8
-_WIDTHS = tuple(_FANOUT**level for level in range(6))
+_FANOUT = 4
+_WIDTHS = tuple(_FANOUT**level for level in range(8))
 _NODE = ("_width", "_node")
 
 # Points are summarised by the minute. Width 0 stands for the single points inside one.
@@ -25,6 +26,19 @@ _SLOT_SECONDS = 60
 _SINGLE_POINTS = 0
 
 
+def condense(
+    rows: DataFrame, keys: Sequence[str], time: str, cut: Column, measures: Mapping[str, Measure]
+) -> DataFrame:
+    """Reduce each key's rows to one per stretch, whose `time` is the stretch's start.
+
+    A stretch starts at every row where `cut` holds, and at every midnight.
+    """
+    block = [*keys, BLOCK]
+    latest_cut = F.max(F.when(cut, F.col(time))).over(so_far(block, time))
+    stretches = in_blocks(rows, keys, time).withColumn(time, F.coalesce(latest_cut, midnight(BLOCK)))
+    return stretches.groupBy(*block, time).agg(*partial(measures))
+
+
 def aggregate_over_intervals(
     intervals: DataFrame,
     points: DataFrame,
@@ -35,7 +49,7 @@ def aggregate_over_intervals(
 ) -> DataFrame:
     """Add to each distinct interval the `measures` of its key's points with start <= time < end.
 
-    They are null for an interval without points.
+    The points have a column for each measure. They are null for an interval without points.
     """
     start, end = (F.col(name) for name in bounds)
     singles = points.select(
@@ -43,7 +57,7 @@ def aggregate_over_intervals(
         F.lit(_SINGLE_POINTS).alias("_width"),
         slot_number(time, _SLOT_SECONDS).alias("_node"),
         F.col(time).alias("_time"),
-        *[measure.value.alias(name) for name, measure in measures.items()],
+        *measures,
     )
     slots = singles.groupBy(*keys, F.col("_node").alias("_slot")).agg(*merged(measures))
     summaries = _with_ancestors(slots, "_slot").groupBy(*keys, *_NODE).agg(*merged(measures))
@@ -62,6 +76,7 @@ def aggregate_over_intervals(
     inside = F.isnull("_time") | ((start <= F.col("_time")) & (F.col("_time") < end))
     return (
         wanted.join(nodes, [*same_node, inside], "left")
+        .where(f"nodes._node IS NOT NULL OR wanted._width = {_SINGLE_POINTS}")
         .groupBy(*[f"wanted.{name}" for name in intervals.columns])
         .agg(*merged(measures))
     )

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from frostbay.functions.clock import seconds
+from frostbay.functions.values import record
 from frostbay.operators.measures import Measure, merged, partial
+from frostbay.operators.reshape import fan_out
 from frostbay.operators.scans import BLOCK, in_blocks, so_far
 
 
@@ -16,38 +18,46 @@ def find_runs(
     frame: DataFrame,
     keys: Sequence[str],
     time: str,
-    label: Column,
+    labels: Mapping[str, Column],
     max_gap_seconds: int,
     measures: Mapping[str, Measure] | None = None,
     min_rows: int = 1,
 ) -> DataFrame:
-    """One row per longest stretch of a key's rows with the same, non-null `label`.
+    """One row per longest stretch of a key's rows in which one of `labels` stays the same, not null.
 
     Each row of a run follows the one before within `max_gap_seconds`, which must be under a day.
-    The result has the keys, `label`, `start_ts`, `end_ts`, `instants` and the `measures`.
+    The result has the keys, the label's name as `series` and its value as `label`, `start_ts`,
+    `end_ts`, `instants` and the `measures`.
 
-    Runs are first found per key and day. Only a day's first and last fragment can continue in
-    another day, so just those two meet in a per-key window to be joined up.
+    Runs are first found per key and day, for all labels in one sort. Only a day's first and last
+    fragment can continue in another day, so just those two meet in a per-key window to be joined up.
     """
     measures = {"instants": Measure(F.sum, F.lit(1)), **(measures or {})}
     max_gap = seconds(max_gap_seconds)
-    rows = in_blocks(frame, keys, time).withColumn("label", label)
-    fragments = _fragments(rows, [*keys, BLOCK], time, max_gap, measures)
+    fragments = (
+        _in_fragments(in_blocks(frame, keys, time), keys, time, labels, max_gap, min_rows)
+        .groupBy(*keys, BLOCK, "series", "_start")
+        .agg(
+            *[F.max(name).alias(name) for name in ("label", "_opens_day", "_ends_day")],
+            F.max(time).alias("end_ts"),
+            *partial(measures),
+        )
+    )
 
-    at_edge = F.col("_opens_day") | F.col("_ends_day")
-    long_enough = F.col("instants") >= min_rows
-    lane = [*keys, "_lane"]
+    at_edge, long_enough = F.expr("_opens_day OR _ends_day"), F.col("instants") >= min_rows
+    lane = [*keys, "series", "_lane"]
     in_lane = Window.partitionBy(*lane).orderBy("_start")
     continues = (
         F.col("_opens_day")
         & F.lag("_ends_day").over(in_lane)
-        & _follows(in_lane, "_start", "end_ts", max_gap)
+        & (F.col("label") == F.lag("label").over(in_lane))
+        & (F.col("_start") - F.lag("end_ts").over(in_lane) <= max_gap)
     )
     return (
         fragments.where(at_edge | long_enough)
         .withColumn("_lane", F.when(~at_edge, F.col(BLOCK)))
         .withColumn("_continues", continues)
-        .withColumn("start_ts", _run_start(lane, "_start"))
+        .withColumn("start_ts", _run_start("_continues", lane, "_start"))
         .groupBy(*lane, "start_ts")
         .agg(F.max("label").alias("label"), F.max("end_ts").alias("end_ts"), *merged(measures))
         .where(long_enough)
@@ -55,37 +65,34 @@ def find_runs(
     )
 
 
-def _fragments(
+def _in_fragments(
     rows: DataFrame,
-    block: Sequence[str],
+    keys: Sequence[str],
     time: str,
+    labels: Mapping[str, Column],
     max_gap: Column,
-    measures: Mapping[str, Measure],
+    min_rows: int,
 ) -> DataFrame:
+    """One row per row and label that may be part of a run, with the `_start` of its fragment."""
+    block = [*keys, BLOCK]
     in_day = Window.partitionBy(*block).orderBy(time)
     marks = {
-        "_continues": _follows(in_day, time, time, max_gap),
+        "_close": F.col(time) - F.lag(time).over(in_day) <= max_gap,
         "_opens_day": F.lag(time).over(in_day).isNull(),
         "_ends_day": F.lead(time).over(in_day).isNull(),
     }
-    return (
-        rows.withColumns(marks)
-        .where(F.col("label").isNotNull())
-        .withColumn("_start", _run_start(block, time))
-        .groupBy(*block, "_start")
-        .agg(
-            *[F.max(name).alias(name) for name in ("label", "_opens_day", "_ends_day")],
-            F.max(time).alias("end_ts"),
-            *partial(measures),
-        )
-    )
-
-
-def _follows(order: WindowSpec, start: str, end: str, max_gap: Column) -> Column:
-    same_label = F.col("label") == F.lag("label").over(order)
-    return same_label & (F.col(start) - F.lag(end).over(order) <= max_gap)
+    starts, members = {}, []
+    for name, label in labels.items():
+        marks[f"_{name}_repeats"] = label == F.lag(label).over(in_day)
+        marks[f"_{name}_recurs"] = label == F.lead(label).over(in_day)
+        starts[f"_{name}_start"] = _run_start(f"_close AND _{name}_repeats", block, time)
+        counts = label.isNotNull()
+        if min_rows > 1:
+            counts &= F.expr(f"_{name}_repeats OR _{name}_recurs OR _opens_day OR _ends_day")
+        member = record(series=F.lit(name), label=label, _start=f"_{name}_start")
+        members.append(F.when(counts, member))
+    return fan_out(rows.withColumns(marks).withColumns(starts), ["*"], members)
 
 
-def _run_start(partition: Sequence[str], time: str) -> Column:
-    starts_here = ~F.col("_continues").eqNullSafe(True)
-    return F.max(F.when(starts_here, F.col(time))).over(so_far(partition, time))
+def _run_start(continues: str, partition: Sequence[str], time: str) -> Column:
+    return F.max(F.expr(f"if({continues}, NULL, {time})")).over(so_far(partition, time))

@@ -11,27 +11,37 @@ The result keeps its `BLOCK` column, so a following operator reuses the partitio
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from frostbay.functions.clock import day_of
-from frostbay.functions.values import EXACT_KG
 
 BLOCK = "_block"
 
 
 def in_blocks(frame: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """Add `BLOCK`, the day of `time`, unless the caller has already cut the rows into blocks.
+    """Partition by key and `BLOCK`, which is the day of `time` unless the caller has set it.
 
-    Rows without a key or time belong to no series and are left out. Saying so here also gives
-    both sides of the join back the same filter, which lets Spark shuffle them only once.
+    The partitioning is explicit because a window would also accept one by key alone, if an
+    earlier join had left that. Rows without a key or time belong to no series and are left out.
     """
     if BLOCK not in frame.columns:
         frame = frame.withColumn(BLOCK, day_of(time))
-    return frame.where(reduce(and_, [F.isnotnull(name) for name in (*keys, BLOCK)]))
+    complete = " AND ".join(f"{name} IS NOT NULL" for name in (*keys, BLOCK))
+    return frame.where(complete).repartition(*keys, BLOCK)
+
+
+def in_shared_blocks(frame: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """`in_blocks`, for rows that feed both a scan and its block summaries.
+
+    Spark reuses a shuffle only if both readers want the same columns of it. Passing them through
+    a generator stops it from pruning the two differently and computing everything before twice.
+    So select the columns that are needed first.
+    """
+    blocks = in_blocks(frame, keys, time)
+    payload = [name for name in blocks.columns if name not in (*keys, BLOCK)]
+    return blocks.select(*keys, BLOCK, F.inline(F.array(F.struct(*payload))))
 
 
 def so_far(keys: Sequence[str | Column], *order: str | Column) -> WindowSpec:
@@ -85,57 +95,6 @@ def latch(
     return decided.withColumn(name, F.coalesce(name, F.lit(0)))
 
 
-def floored_balance(frame: DataFrame, keys: Sequence[str], time: str, change: str) -> DataFrame:
-    """Add `balance_before` and `balance_after` for a stock that never falls below zero.
-
-    The balance is the plain running sum of `change`, an `EXACT_KG` column, measured from the
-    lowest point that sum has reached so far. That turns the recurrence into two windows.
-    """
-    block = [*keys, BLOCK]
-    rows = with_net_change(in_blocks(frame, keys, time), so_far(block, time), change)
-    blocks = with_opening_balance(rows.groupBy(*block).agg(*net_change_of_block(change)), keys)
-    joined = rows.join(blocks.select(*block, "_opening"), block)
-    before, after = balances(change)
-    return joined.withColumns({"balance_before": before, "balance_after": after}).drop(
-        "_net", "_low", "_opening"
-    )
-
-
-def with_net_change(rows: DataFrame, block_so_far: WindowSpec, change: str) -> DataFrame:
-    """Add `_net`, the block's net change before each row, and `_low`, its lowest value so far."""
-    net = F.sum(change).over(block_so_far).cast(EXACT_KG) - F.col(change)
-    rows = rows.withColumn("_net", net.cast(EXACT_KG))
-    return rows.withColumn("_low", F.min("_net").over(block_so_far))
-
-
-def net_change_of_block(change: str) -> list[Column]:
-    """Aggregates of `with_net_change` rows: a whole block's `_net` and `_low`."""
-    return [
-        F.sum(change).cast(EXACT_KG).alias("_net"),
-        F.min(F.col("_net") + F.col(change)).cast(EXACT_KG).alias("_low"),
-    ]
-
-
-def with_opening_balance(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add `_opening`, the balance each block of `net_change_of_block` starts from."""
-    before = earlier(keys, BLOCK)
-    start = F.coalesce(F.sum("_net").over(before).cast(EXACT_KG), F.lit(0))
-    lowest = F.least(F.min(F.col("_start") + F.col("_low")).over(before), F.lit(0))
-    opening = (F.col("_start") - lowest).cast(EXACT_KG)
-    return blocks.withColumn("_start", start).withColumn("_opening", opening).drop("_start")
-
-
-def balance() -> Column:
-    """The balance at the point that `_net` and `_low` describe, given the block's `_opening`."""
-    return (F.col("_net") + F.greatest(F.col("_opening"), -F.col("_low"))).cast(EXACT_KG)
-
-
-def balances(change: str) -> tuple[Column, Column]:
-    """The balance before and after a row of `with_net_change` that knows its block's `_opening`."""
-    before = balance()
-    return before, F.greatest(before + F.col(change), F.lit(0)).cast(EXACT_KG)
-
-
 def _scan(
     frame: DataFrame,
     keys: Sequence[str],
@@ -146,7 +105,7 @@ def _scan(
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
     block = [*keys, BLOCK]
-    rows = in_blocks(frame, keys, time)
+    rows = in_shared_blocks(frame, keys, time)
     summaries = rows.groupBy(*block).agg(
         *[of_block(value).alias(name) for name, value in values.items()]
     )

@@ -21,7 +21,7 @@ from frostbay.sources.schemas import TELEMETRY
 def on_cycles(readings: DataFrame) -> DataFrame:
     """One row per unbroken stretch of cooling, with its length, energy and the rest before it."""
     instants = merge_instants(readings, ["cooling_call", "w_compressor_kw"])
-    cooling = F.when(F.col("cooling_call") == 1, True)
+    cooling = {"cooling": F.when(F.col("cooling_call") == 1, True)}
     energy = {"energy_kwh": Measure(F.sum, reading_kwh("w_compressor_kw"))}
     cycles = find_runs(instants, ROOM, "datetime", cooling, MAX_GAP_SECONDS, energy)
     return with_lags(cycles, ROOM, "start_ts", "end_ts").select(

@@ -8,10 +8,6 @@ from pyspark.sql import DataFrame
 def with_fruit_settings(
     rows: DataFrame, fruits: DataFrame, *settings: str, keep_unknown: bool = False
 ) -> DataFrame:
-    """Add columns of the fruit table. Rows of other fruits are left out unless `keep_unknown`.
-
-    There is no broadcast hint: Spark broadcasts the table after checking its size, and would
-    shuffle instead if it ever outgrew the threshold.
-    """
+    """Add columns of the fruit table. Rows of other fruits are left out unless `keep_unknown`."""
     lookup = fruits.select("fruit_type", *settings)
     return rows.join(lookup, "fruit_type", "left" if keep_unknown else "inner")

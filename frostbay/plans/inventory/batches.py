@@ -1,35 +1,42 @@
-"""What each batch went through, and cost, while it was in its room."""
+"""What each batch went through, and cost, while it was in its room.
+
+Between two moments at which some batch comes or goes, all batches present see the same readings.
+So readings are first condensed to those stretches, and only they are summed over each stay.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostbay.domain import READINGS_PER_MINUTE, ROOM
 from frostbay.functions.refrigeration import reading_kwh
 from frostbay.functions.values import clamp, record
-from frostbay.operators.dedupe import merge_instants
-from frostbay.operators.intervals import aggregate_over_intervals
+from frostbay.operators.intervals import aggregate_over_intervals, condense
 from frostbay.operators.measures import Measure
+from frostbay.operators.reshape import fan_out
 from frostbay.operators.scans import running_totals
 from frostbay.plans.fruits import with_fruit_settings
 from frostbay.plans.warehouse.batch_models import is_closed
 from frostbay.sources.inputs import read_input
 from frostbay.sources.schemas import BATCHES, FRUITS, TELEMETRY
+from frostbay.workspace import materialize
 
 # Ids restart where a room lost its state, so a batch is also told apart by its arrival.
 _BATCH = (*ROOM, "batch_id", "arrival_ts")
-_STAY = ("arrival_ts", "left_ts")
 
 
 def storage_exposure(batches: DataFrame, readings: DataFrame, fruits: DataFrame) -> DataFrame:
     """Per closed batch, the room's climate during its stay and its degree-minutes over setpoint."""
-    instants = merge_instants(readings, ["t_room", "rh_room"])
-    instants = with_fruit_settings(instants, fruits, "setpoint", keep_unknown=True)
+    stays = _stays(batches)
+    timeline = _timeline(readings, ["t_room", "rh_room"], stays)
+    timeline = with_fruit_settings(timeline, fruits, "setpoint", keep_unknown=True)
     t_room, rh_room = F.col("t_room"), F.col("rh_room")
     excess = clamp(t_room - F.col("setpoint"), low=0.0)
     measures = {
-        "instants": Measure(F.sum, F.lit(1)),
+        "instants": Measure(F.sum, F.col("recorded")),
         "t_sum": Measure(F.sum, t_room),
         "t_count": Measure(F.sum, t_room.isNotNull().cast("int")),
         "max_t_room": Measure(F.max, t_room),
@@ -37,9 +44,10 @@ def storage_exposure(batches: DataFrame, readings: DataFrame, fruits: DataFrame)
         "rh_count": Measure(F.sum, rh_room.isNotNull().cast("int")),
         "degree_minutes": Measure(F.sum, excess / READINGS_PER_MINUTE),
     }
-    stays = _stays(batches).drop("mass_kg")
-    return aggregate_over_intervals(stays, instants, ROOM, _STAY, "datetime", measures).select(
-        *stays.columns,
+    stretches = condense(timeline, ROOM, "datetime", F.isnotnull("change"), measures)
+    return _over_stays(stays, stretches, measures).select(
+        *_BATCH,
+        "left_ts",
         F.coalesce("instants", F.lit(0)).alias("instants"),
         F.try_divide("t_sum", "t_count").alias("avg_t_room"),
         "max_t_room",
@@ -51,42 +59,34 @@ def storage_exposure(batches: DataFrame, readings: DataFrame, fruits: DataFrame)
 def allocate_energy(batches: DataFrame, readings: DataFrame) -> DataFrame:
     """Per closed batch, its share by mass of the compressor energy used while it was present.
 
-    Every kilogram present at an instant gets the same energy. So that figure is computed once per
-    instant and summed over each stay, and no instant is ever paired with its batches.
+    Every kilogram present in a stretch gets the same energy. So that figure is computed once per
+    stretch and summed over each stay, and no instant is ever paired with its batches.
     """
     stays = _stays(batches.where("mass_kg_initial > 0")).where("arrival_ts < left_ts")
-    mass = F.col("mass_kg")
-    comings_and_goings = F.array(
-        record(datetime="arrival_ts", change_kg=mass, change=F.lit(1)),
-        record(datetime="left_ts", change_kg=-mass, change=F.lit(-1)),
-    )
-    timeline = (
-        readings.select(*ROOM, "datetime", F.col("w_compressor_kw").alias("power"))
-        .where(F.isnotnull("power"))
-        .unionByName(stays.select(*ROOM, F.inline(comings_and_goings)), allowMissingColumns=True)
-        .groupBy(*ROOM, "datetime")
-        .agg(
-            F.max("power").alias("power"),
-            F.sum("change_kg").alias("change_kg"),
-            F.sum("change").alias("change"),
-        )
-    )
-    present = {"present_kg": F.col("change_kg"), "present": F.col("change")}
-    occupied = running_totals(timeline, ROOM, "datetime", present).where(
-        "power IS NOT NULL AND present > 0"
-    )
+    timeline = _timeline(readings.where("w_compressor_kw IS NOT NULL"), ["w_compressor_kw"], stays)
+    sums = {
+        name: Measure(F.sum, F.col(name))
+        for name in ("recorded", "w_compressor_kw", "change", "change_kg")
+    }
+    stretches = condense(timeline, ROOM, "datetime", F.isnotnull("change"), sums)
+    present = {"present": F.col("change"), "present_kg": F.col("change_kg")}
     measures = {
-        "instants": Measure(F.sum, F.lit(1)),
-        "kwh_per_kg": Measure(F.sum, F.try_divide(reading_kwh("power"), "present_kg")),
+        "instants": Measure(F.sum, F.col("recorded")),
+        "kwh_per_kg": Measure(F.sum, F.try_divide(reading_kwh("w_compressor_kw"), "present_kg")),
     }
+    occupied = (
+        running_totals(materialize(stretches), ROOM, "datetime", present)
+        .where("present > 0")
+        .withColumns({name: measure.value for name, measure in measures.items()})
+    )
     return (
-        aggregate_over_intervals(stays, occupied, ROOM, _STAY, "datetime", measures)
-        .where(F.isnotnull("instants"))
+        _over_stays(stays, occupied, measures)
+        .where("instants > 0")
         .select(
             *_BATCH,
             "mass_kg",
             "instants",
-            (F.col("kwh_per_kg") * mass).alias("energy_kwh"),
+            (F.col("kwh_per_kg") * F.col("mass_kg")).alias("energy_kwh"),
             (F.col("kwh_per_kg") * 1000).alias("kwh_per_tonne"),
         )
     )
@@ -112,3 +112,27 @@ def _stays(batches: DataFrame) -> DataFrame:
         .groupBy(*_BATCH)
         .agg(F.max("final_dispatch_ts").alias("left_ts"), F.max("mass_kg_initial").alias("mass_kg"))
     )
+
+
+def _timeline(readings: DataFrame, columns: Sequence[str], stays: DataFrame) -> DataFrame:
+    """One row per instant that was `recorded` or at which the batches present `change`."""
+    mass = F.col("mass_kg")
+    comings_and_goings = [
+        record(datetime="arrival_ts", change=F.lit(1), change_kg=mass),
+        record(datetime="left_ts", change=F.lit(-1), change_kg=-mass),
+    ]
+    return (
+        readings.select(*ROOM, "datetime", *columns, F.lit(1).alias("recorded"))
+        .unionByName(fan_out(stays, ROOM, comings_and_goings), allowMissingColumns=True)
+        .groupBy(*ROOM, "datetime")
+        .agg(
+            *[F.max(name).alias(name) for name in (*columns, "recorded")],
+            *[F.sum(name).alias(name) for name in ("change", "change_kg")],
+        )
+    )
+
+
+def _over_stays(stays: DataFrame, stretches: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
+    recorded = materialize(stretches.where("instants > 0").select(*ROOM, "datetime", *measures))
+    bounds = ("arrival_ts", "left_ts")
+    return aggregate_over_intervals(stays, recorded, ROOM, bounds, "datetime", measures)

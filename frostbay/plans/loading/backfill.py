@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import date
 from typing import NamedTuple
 
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 
 from frostbay.domain import ROOM
 from frostbay.functions.clock import wall_time
-from frostbay.plans.loading.loader import Loader, in_periods
+from frostbay.plans.loading.loader import MONTHLY, Loader, in_periods
 from frostbay.sources.schemas import BATCHES, EVENTS, TELEMETRY, WEIGHINGS
 from frostbay.workspace import run_together
 
@@ -26,15 +25,12 @@ class Backfilled(NamedTuple):
     activity: DataFrame
 
 
-def backfill(
-    loader: Loader, following: Callable[[date], date], last_run: date | None, runs_per_step: int
-) -> Backfilled:
+def backfill(loader: Loader, last_run: date | None, runs_per_step: int) -> Backfilled:
     """Load every room through the run that holds `last_run`, by default the last with input.
 
     The ledger carries stock from one run to the next inside a single Spark job, so runs need not
     wait for each other. They are still loaded `runs_per_step` at a time, each step ending with
     saved states, which limits the work that a failure can undo. A failed step stops the rest.
-    `following` gives the first day of the run after a day's.
     """
     if runs_per_step < 1:
         raise ValueError("a step must load at least one run")
@@ -45,13 +41,15 @@ def backfill(
         loader.runs_with_input,
         loader.quarantine_saves,
     )
+    following = loader.cadence.following
     ends = [following(run) for run in runs]
     if last_run is not None:
         ends = [end for end in ends if end < following(last_run)] + [following(last_run)]
 
     for end in sorted({*ends[runs_per_step - 1 :: runs_per_step], *ends[-1:]}):
         states = loader.states() if resumed else given
-        loader.load(states.withColumn("period_end", wall_time(end)))
+        step = states.withColumn("period_end", wall_time(end))
+        loader.load(step, save_every_month=loader.cadence is MONTHLY)
         resumed = True
 
     periods = given.withColumn("period_end", wall_time(ends[-1]) if ends else F.col("next_start"))

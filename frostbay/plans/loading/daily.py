@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +31,7 @@ def daily_chunk_backfill(
     A restart with the same `out_dir` goes on from the saved states.
     """
     loader = Loader(spark, data_dir, Lake(spark, output_folder(spark, out_dir)), DAILY, fruit)
-    periods, activity = backfill(loader, _following_day, last_day, days_per_step)
+    periods, activity = backfill(loader, last_day, days_per_step)
     return _daily_report(periods, activity)
 
 
@@ -88,7 +88,3 @@ def _daily_report(opening: DataFrame, activity: DataFrame) -> DataFrame:
             head.alias("head_batch_id"),
         )
     )
-
-
-def _following_day(day: date) -> date:
-    return day + timedelta(days=1)

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostbay.domain import ROOM
 from frostbay.functions.clock import next_month_start
-from frostbay.operators import fifo
+from frostbay.operators import bookkeeping, fifo
 from frostbay.sources import state
 from frostbay.sources.inputs import read_input, table_path
 from frostbay.sources.lake import Lake
@@ -18,18 +16,15 @@ from frostbay.sources.tables import store
 from frostbay.workspace import materialize, output_folder, run_together
 
 
-class Booking(NamedTuple):
-    """The restored states and the movements booked from them."""
-
-    opening: DataFrame
-    movements: DataFrame
+def opening_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state of every room that has a save or a weighing."""
+    saves = read_input(spark, data_dir, STATES)
+    return state.restore(saves, read_input(spark, data_dir, WEIGHINGS))
 
 
-def book_all(spark: SparkSession, data_dir: str) -> Booking:
+def book_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Book every room's weighings from its saved state on; only its last day stays uncleared."""
-    weighings = read_input(spark, data_dir, WEIGHINGS)
-    opening = materialize(state.restore(read_input(spark, data_dir, STATES), weighings))
-    return Booking(opening, fifo.book(weighings, opening))
+    return fifo.book(read_input(spark, data_dir, WEIGHINGS), opening_states(spark, data_dir))
 
 
 def run_state_restore(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -42,7 +37,7 @@ def run_state_restore(spark: SparkSession, data_dir: str, out_dir: str | None =
     saves = read_input(spark, data_dir, STATES)
 
     def restore_and_initialise() -> DataFrame:
-        states = materialize(state.restore(saves, read_input(spark, data_dir, WEIGHINGS)))
+        states = materialize(opening_states(spark, data_dir))
         unsaved = states.where(F.isnull("save_id")).join(lake.saves(), list(ROOM), "left_anti")
         lake.save_states(state.as_saves(unsaved))
         return states
@@ -67,7 +62,7 @@ def fifo_ledger_events(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     The returned events also carry the `seq` of the weighing that caused them.
     """
-    events = materialize(fifo.ledger_events(book_all(spark, data_dir).movements))
+    events = materialize(bookkeeping.ledger_events(book_all(spark, data_dir)))
     path = table_path(output_folder(spark, out_dir), EVENTS)
     store(events.select(*SCHEMAS[EVENTS].names), path)
     return events
@@ -77,23 +72,20 @@ def fifo_closed_batches(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Book the weighings and store one lifecycle row per batch that they close."""
-    closed = fifo.closed_batches(book_all(spark, data_dir).movements)
+    closed = bookkeeping.closed_batches(book_all(spark, data_dir))
     path = table_path(output_folder(spark, out_dir), BATCHES)
     return store(closed.select(*SCHEMAS[BATCHES].names), path)
 
 
 def run_state_save(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Book the weighings and save the state from which each room's next month starts."""
-    opening, movements = book_all(spark, data_dir)
-    last = read_input(spark, data_dir, WEIGHINGS).groupBy(*ROOM).agg(F.max("ts").alias("last_ts"))
+    weighings = read_input(spark, data_dir, WEIGHINGS)
+    last = weighings.groupBy(*ROOM).agg(F.max("ts").alias("last_ts"))
+    saved = state.restore(read_input(spark, data_dir, STATES))
+    opening = materialize(state.or_initial(saved.join(last, list(ROOM), "full")))
     booked_until = F.when(F.col("last_ts") >= F.col("next_start"), next_month_start("last_ts"))
-    cutoffs = opening.join(last, list(ROOM), "left").select(
-        *ROOM,
-        "saved_at",
-        F.coalesce(booked_until, "next_start").alias("next_start"),
-        "next_batch_id",
-    )
-    closing = materialize(fifo.closing_states(materialize(movements), cutoffs))
+    ends = opening.withColumn("next_start", F.coalesce(booked_until, "next_start"))
+    closing = materialize(bookkeeping.final_states(fifo.book(weighings, opening), ends))
     Lake(spark, output_folder(spark, out_dir)).save_states(state.as_saves(closing))
     return closing.select(
         *ROOM,

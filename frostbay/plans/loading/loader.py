@@ -5,14 +5,23 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
-from functools import partial, reduce
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostbay.domain import ROOM
-from frostbay.functions.clock import day_of, midnight, month_of, seconds, wall_time
-from frostbay.operators import fifo
+from frostbay.functions.clock import (
+    day_of,
+    following_day,
+    following_month,
+    month_of,
+    next_month_start,
+    wall_time,
+)
+from frostbay.operators import bookkeeping, fifo
+from frostbay.operators.reshape import union_all
 from frostbay.sources import state
 from frostbay.sources.frames import readings_of, unsound_frames
 from frostbay.sources.inputs import read_input
@@ -29,23 +38,29 @@ LOADED_AT = {TELEMETRY: "datetime", EVENTS: "event_ts", BATCHES: "final_dispatch
 class Cadence:
     """What one run covers, which decides where its drops go and which days it clears."""
 
-    interval: str
     run_of: Callable[[Column | str], Column]
+    following: Callable[[date], date]
     drops: Callable[[Lake, str, str], Table]
     folder: str
-    saves_every_run: bool
 
 
-MONTHLY = Cadence("1 MONTH", month_of, Lake.monthly_drops, "month", saves_every_run=True)
-DAILY = Cadence("1 DAY", day_of, Lake.daily_drops, "date", saves_every_run=False)
+MONTHLY = Cadence(month_of, following_month, Lake.monthly_drops, folder="month")
+DAILY = Cadence(day_of, following_day, Lake.daily_drops, folder="date")
+
+
+class Span(NamedTuple):
+    """The first days of the first and the last of some runs."""
+
+    first: date
+    last: date
 
 
 @dataclass(frozen=True)
 class Loader:
     """Loads the input waiting in `data_dir` into a lake, for all fruits or for one.
 
-    Its methods take *periods*: states with one more column, `period_end`. A room's period runs
-    from its `next_start` up to, not including, that midnight.
+    It works on *periods*: states with one more column, `period_end`. A room's period runs from
+    its `next_start` up to, not including, that midnight, at which a run must end.
     """
 
     spark: SparkSession
@@ -71,46 +86,42 @@ class Loader:
 
     def runs_with_input(self) -> list[date]:
         """The first days of the months or days for which any fruit has input, in order."""
-        times = read_input(self.spark, self.data_dir, WEIGHINGS).select("ts")
-        times = times.union(read_input(self.spark, self.data_dir, FRAMES).select("minute_ts"))
-        return sorted(row[0] for row in times.select(self.cadence.run_of("ts")).distinct().collect())
+        weighed = read_input(self.spark, self.data_dir, WEIGHINGS).select("ts")
+        logged = read_input(self.spark, self.data_dir, FRAMES).select("minute_ts")
+        runs = weighed.union(logged).select(self.cadence.run_of("ts")).distinct()
+        return sorted(run for (run,) in runs.collect())
 
     def drops(self, name: str) -> Table:
         """One of the raw tables that a load writes."""
         return self.cadence.drops(self.lake, name, LOADED_AT[name])
 
-    def load(self, periods: DataFrame, create_empty: bool = False) -> tuple[date, date] | None:
-        """Load the periods and return the first days of the first and last run they span.
+    def load(
+        self, periods: DataFrame, create_empty: bool = False, save_every_month: bool = False
+    ) -> Span | None:
+        """Load the periods and return the runs they span, or None if all are empty.
 
         All three tables are written before any is published, and the states are saved last. So a
         stop never leaves a state ahead of its drops, and because each room's rows of the period
         are replaced, loading the period again doubles nothing.
         """
         periods = periods.where("next_start < period_end")
-        runs = self._runs(periods)
-        wanted = self.drops(TELEMETRY).layout.label(runs.withColumnRenamed("run", "datetime"))
-        labels = list(self.drops(TELEMETRY).layout.partition_by)
-        touched = wanted.select(*labels, day_of("run_end").alias("end")).distinct().collect()
-        if not touched:
+        folders, span = self._reach(periods)
+        if span is None:
             return None
-        folders = [self.drops(TELEMETRY).layout.folder(label) for label in touched]
-        starts = [label[self.cadence.folder] for label in touched]
-        frames, weighings = (
-            self._between(name, time, min(starts), max(label.end for label in touched))
-            for name, time in ((FRAMES, "minute_ts"), (WEIGHINGS, "ts"))
-        )
+        frames = self._within(span, FRAMES, "minute_ts")
 
         def draft(name: str, rows: DataFrame) -> str:
             others = partial(in_periods, periods=periods, time=LOADED_AT[name], how="left_anti")
             return self.drops(name).draft_merge(rows, folders, others, create_empty)
 
         def draft_ledger() -> list:
+            weighings = self._within(span, WEIGHINGS, "ts")
             movements = materialize(fifo.book(weighings, periods, self.cadence.run_of))
             return run_together(
                 self.spark,
-                lambda: draft(EVENTS, fifo.ledger_events(movements)),
-                lambda: draft(BATCHES, fifo.closed_batches(movements)),
-                lambda: materialize(state.as_saves(fifo.closing_states(movements, self._ends(runs)))),
+                lambda: draft(EVENTS, bookkeeping.ledger_events(movements)),
+                lambda: draft(BATCHES, bookkeeping.closed_batches(movements)),
+                lambda: self.lake.draft_states(_saves(movements, periods, save_every_month)),
             )
 
         (events, batches, saves), telemetry, _ = run_together(
@@ -121,54 +132,64 @@ class Loader:
         )
         for name, version in ((TELEMETRY, telemetry), (EVENTS, events), (BATCHES, batches)):
             self.drops(name).publish(version)
-        self.lake.save_states(saves)
-        return min(starts), max(starts)
+        self.lake.states.publish(saves)
+        return span
 
-    def landed(self, span: tuple[date, date] | None = None) -> DataFrame:
+    def landed(self, span: Span | None = None) -> DataFrame:
         """The rows in the drops, or in those of a span of runs, as one narrow table.
 
         It has the room, `raw_table`, the row's time as `ts`, and for events `event_type` and
         `mass_kg`.
         """
         chosen = F.col(self.cadence.folder).between(*map(str, span)) if span else None
-        tables = [
-            self.drops(name)
-            .read(chosen)
-            .selectExpr(
-                *ROOM,
-                f"'{name}' AS raw_table",
-                f"{time} AS ts",
-                *(("event_type", "mass_kg") if name == EVENTS else ()),
+
+        def narrow(name: str) -> DataFrame:
+            details = ("event_type", "mass_kg") if name == EVENTS else ()
+            rows = self.drops(name).read(chosen)
+            return rows.selectExpr(
+                *ROOM, f"'{name}' AS raw_table", f"{LOADED_AT[name]} AS ts", *details
             )
-            for name, time in LOADED_AT.items()
-        ]
-        return self._of_fruit(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables))
+
+        return self._of_fruit(union_all(map(narrow, LOADED_AT)))
 
     def _of_fruit(self, rows: DataFrame) -> DataFrame:
         return rows if self.fruit is None else rows.where(F.col("fruit_type") == self.fruit)
 
-    def _between(self, name: str, time: str, start: date, end: date) -> DataFrame:
-        """Literal bounds reach the Parquet scan, which the join to each room's period cannot."""
-        inside = (F.col(time) >= wall_time(start)) & (F.col(time) < wall_time(end))
-        return self.read(name).where(inside)
-
-    def _runs(self, periods: DataFrame) -> DataFrame:
-        """One row per room and run of its period, with the `run`'s first day and its `run_end`."""
-        run_of, step = self.cadence.run_of, F.expr(f"INTERVAL {self.cadence.interval}")
-        starts = F.sequence(run_of("next_start"), run_of(F.col("period_end") - seconds(1e-6)), step)
-        runs = periods.drop("queue").withColumn("run", F.explode(starts))
-        return runs.withColumn("run_end", midnight(F.col("run") + step))
+    def _reach(self, periods: DataFrame) -> tuple[list[str], Span | None]:
+        """The drop folders that the periods fall into, the same in each table, and their runs."""
+        layout = self.drops(TELEMETRY).layout
+        days = periods.select("fruit_type", _each_day().alias(LOADED_AT[TELEMETRY]))
+        labels = layout.labels_of(days)
+        runs = [label[self.cadence.folder] for label in labels]
+        return sorted(map(layout.folder, labels)), Span(min(runs), max(runs)) if runs else None
 
-    def _ends(self, runs: DataFrame) -> DataFrame:
-        """The midnights at which states are saved."""
-        if not self.cadence.saves_every_run:
-            runs = runs.where("run_end = period_end")
-        return runs.select(*ROOM, "saved_at", F.col("run_end").alias("next_start"), "next_batch_id")
+    def _within(self, span: Span, name: str, time: str) -> DataFrame:
+        """Literal bounds reach the Parquet scan, which each room's own period cannot."""
+        start, end = wall_time(span.first), wall_time(self.cadence.following(span.last))
+        return self.read(name).where((F.col(time) >= start) & (F.col(time) < end))
 
 
 def in_periods(rows: DataFrame, periods: DataFrame, time: str, how: str = "left_semi") -> DataFrame:
-    """The rows whose `time` lies in their room's period, or with `left_anti` all others."""
-    bounds = periods.selectExpr(*[f"{key} AS _{key}" for key in ROOM], "next_start", "period_end")
+    """The rows whose `time` lies in their room's period, or with `left_anti` all others.
+
+    The join is on room and day, so that a busy room spreads over its days.
+    """
+    days = periods.where("next_start < period_end").select(
+        *[F.col(key).alias(f"_{key}") for key in ROOM], "next_start", _each_day().alias("_day")
+    )
     same_room = " AND ".join(f"{key} = _{key}" for key in ROOM)
-    inside = F.expr(f"{same_room} AND next_start <= {time} AND {time} < period_end")
-    return rows.join(bounds, inside, how)
+    inside = F.expr(f"{same_room} AND date({time}) = _day AND {time} >= next_start")
+    return rows.join(days, inside, how)
+
+
+def _each_day() -> Column:
+    return F.explode(F.sequence(day_of("next_start"), F.date_sub(day_of("period_end"), 1)))
+
+
+def _saves(movements: DataFrame, periods: DataFrame, every_month: bool) -> DataFrame:
+    if not every_month:
+        ends = periods.withColumn("next_start", F.col("period_end"))
+        return state.as_saves(bookkeeping.final_states(movements, ends))
+    months = F.sequence(next_month_start("next_start"), "period_end", F.expr("INTERVAL 1 MONTH"))
+    ends = periods.withColumn("next_start", F.explode(months))
+    return state.as_saves(bookkeeping.states_at(movements, ends))

@@ -11,7 +11,7 @@ from frostbay.domain import CLEAR, ROOM
 from frostbay.functions.clock import following_month, month_of, next_month_start, wall_time
 from frostbay.functions.values import code_label, sum_or_zero
 from frostbay.plans.loading.backfill import backfill, row_counts
-from frostbay.plans.loading.loader import MONTHLY, Loader, in_periods
+from frostbay.plans.loading.loader import MONTHLY, Loader, Span, in_periods
 from frostbay.sources import state
 from frostbay.sources.inputs import read_input
 from frostbay.sources.lake import Lake
@@ -66,7 +66,7 @@ def backfill_months(
     the same `out_dir` goes on at the first month without a saved state.
     """
     loader = Loader(spark, data_dir, Lake(spark, output_folder(spark, out_dir)), MONTHLY, fruit)
-    activity = backfill(loader, following_month, last_month, months_per_step).activity
+    activity = backfill(loader, last_month, months_per_step).activity
     cleared_kg = sum_or_zero(F.when(F.col("event_type") == CLEAR, F.col("mass_kg")))
     months = activity.groupBy(*ROOM, month_of("ts").alias("month")).agg(
         *row_counts(), cleared_kg.alias("cleared_kg")
@@ -109,7 +109,7 @@ def scheduled_month_close(
         loader.quarantine_saves,
         lambda: loader.lake.quarantine(PAYLOADS, unsound_payloads(payloads), "payload_id"),
     )
-    landed = loader.landed((month, month)).unionByName(
+    landed = loader.landed(Span(month, month)).unionByName(
         weather.selectExpr("plant_id", f"'{WEATHER}' AS raw_table", "datetime AS ts"),
         allowMissingColumns=True,
     )

@@ -17,9 +17,10 @@ from frostbay.domain import (
     SENSOR_LIMITS,
 )
 from frostbay.functions.clock import day_of, hour_start, seconds, whole_units
-from frostbay.functions.values import clamp, record, rows_of
+from frostbay.functions.values import clamp, record
 from frostbay.operators.dedupe import merge_instants
 from frostbay.operators.neighbours import with_close_previous
+from frostbay.operators.reshape import fan_out
 from frostbay.operators.runs import find_runs
 from frostbay.sources.frames import within_limits
 from frostbay.sources.inputs import read_input
@@ -58,9 +59,7 @@ def range_violations(readings: DataFrame) -> DataFrame:
         )
         for name, limits in SENSOR_LIMITS.items()
     ]
-    return readings.where(reduce(or_, broken.values())).select(
-        *ROOM, "datetime", rows_of(violations)
-    )
+    return fan_out(readings.where(reduce(or_, broken.values())), [*ROOM, "datetime"], violations)
 
 
 def clamped_readings(readings: DataFrame) -> DataFrame:
@@ -119,19 +118,17 @@ def spikes(readings: DataFrame) -> DataFrame:
         jumped.append(F.abs(step) > SPIKE_SIGMAS * sigma)
         finding = record(sensor=F.lit(probe), value_c=probe, step_c=step, sigma=sigma)
         findings.append(F.when(jumped[-1], finding))
-    return paired.where(reduce(or_, jumped)).select(*ROOM, "datetime", rows_of(findings))
+    return fan_out(paired.where(reduce(or_, jumped)), [*ROOM, "datetime"], findings)
 
 
 def stuck_runs(readings: DataFrame) -> DataFrame:
     """One row per unbroken stretch in which a probe kept exactly one value for too long."""
-    values = merge_instants(readings, STUCK_PROBES).unpivot(
-        [*ROOM, "datetime"], list(STUCK_PROBES), "sensor", "value"
-    )
-    series = [*ROOM, "sensor"]
-    runs = find_runs(
-        values, series, "datetime", F.col("value"), MAX_GAP_SECONDS, min_rows=STUCK_INSTANTS
+    instants = merge_instants(readings, STUCK_PROBES)
+    values = {probe: F.col(probe) for probe in STUCK_PROBES}
+    runs = find_runs(instants, ROOM, "datetime", values, MAX_GAP_SECONDS, min_rows=STUCK_INSTANTS)
+    return runs.selectExpr(
+        *ROOM, "series AS sensor", "start_ts", "end_ts", "instants", "label AS stuck_value"
     )
-    return runs.selectExpr(*series, "start_ts", "end_ts", "instants", "label AS stuck_value")
 
 
 def telemetry_range_check(

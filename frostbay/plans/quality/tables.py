@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostbay.domain import EVENT_TYPES, GRADES, ROOM
 from frostbay.functions.clock import month_of
-from frostbay.functions.values import record, rows_of
+from frostbay.functions.values import record
+from frostbay.operators.reshape import fan_out, union_all
 from frostbay.sources.inputs import read_input, read_raw
 from frostbay.sources.schemas import (
     BATCHES,
@@ -34,8 +34,6 @@ UNIQUE_KEYS = {
     WEATHER: ("plant_id", "datetime"),
 }
 
-_union = partial(reduce, partial(DataFrame.unionByName, allowMissingColumns=True))
-
 
 def missing_values(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Nulls and NaNs per table, column, plant and month. The tables must still have their NaNs."""
@@ -52,7 +50,7 @@ def missing_values(tables: Mapping[str, DataFrame]) -> DataFrame:
             .selectExpr(f"'{name}' AS raw_table", "*", "inline(counts)")
         )
 
-    return _union([profile(name, rows) for name, rows in tables.items()]).selectExpr(
+    return union_all([profile(name, rows) for name, rows in tables.items()]).selectExpr(
         "raw_table",
         "column_name",
         "plant_id",
@@ -85,20 +83,17 @@ def disallowed_values(
             )
             for column in listed
         ] + [record(rule_name=F.lit(rule), bad_value="fruit_type") for rule in lookups]
-        return (
-            rows.groupBy(*ROOM, *listed)
-            .count()
-            .select(F.lit(name).alias("raw_table"), "plant_id", "count", rows_of(candidates))
-        )
+        counts = rows.groupBy(*ROOM, *listed).count()
+        return fan_out(counts, [F.lit(name).alias("raw_table"), "plant_id", "count"], candidates)
 
-    known = _union(
+    known = union_all(
         [
             names.toDF("bad_value").withColumn("rule_name", F.lit(rule))
             for rule, names in lookups.items()
         ]
     )
     return (
-        _union([checked_values(name, rows) for name, rows in tables.items()])
+        union_all([checked_values(name, rows) for name, rows in tables.items()])
         .join(known, ["rule_name", "bad_value"], "left_anti")
         .groupBy("raw_table", "rule_name", "plant_id", "bad_value")
         .agg(F.sum("count").alias("row_count"))
@@ -118,7 +113,7 @@ def duplicate_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
             .withColumn("raw_table", F.lit(name))
         )
 
-    return _union([repeated(name, tables[name]) for name in UNIQUE_KEYS]).selectExpr(
+    return union_all([repeated(name, tables[name]) for name in UNIQUE_KEYS]).selectExpr(
         "raw_table",
         *ROOM,
         "datetime",

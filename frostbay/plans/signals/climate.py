@@ -42,11 +42,11 @@ def excursions(readings: DataFrame, fruits: DataFrame) -> DataFrame:
         "peak_t_room": Measure(F.max, F.col("t_room")),
         "degree_minutes": Measure(F.sum, excess / READINGS_PER_MINUTE),
     }
-    instants, warm = room_temperatures(readings, fruits), F.when(is_too_warm(), True)
+    instants, warm = room_temperatures(readings, fruits), {"warm": F.when(is_too_warm(), True)}
     return (
         find_runs(instants, ROOM, "datetime", warm, MAX_GAP_SECONDS, measures)
         .where(F.col("end_ts") - F.col("start_ts") >= seconds(MIN_EXCURSION_SECONDS))
-        .drop("label")
+        .drop("series", "label")
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from frostbay.domain import ROOM
 from frostbay.functions.clock import day_of, hour_start, month_of
-from frostbay.operators import fifo
+from frostbay.operators.bookkeeping import closed_batches
 from frostbay.plans.loading.ledger import book_all
 from frostbay.plans.warehouse import energy_models
 from frostbay.plans.warehouse.batch_models import QUALITY_KEY, batch_quality, batch_summary
@@ -91,7 +91,7 @@ def batch_mart_merge(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     `new_batches` counts each mart row's newly closed batches.
     """
-    closed = fifo.closed_batches(book_all(spark, data_dir).movements)
+    closed = closed_batches(book_all(spark, data_dir))
     batches = read_input(spark, data_dir, BATCHES)
     return refresh_quality_mart(batches, closed, output_folder(spark, out_dir))
 

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostbay.functions import plant_key
+from frostbay.operators.reshape import union_all
 from frostbay.sources.inputs import read_raw
 from frostbay.sources.schemas import RAW_TABLES
 from frostbay.sources.tables import store
@@ -20,33 +20,27 @@ def plants_of(tables: Iterable[DataFrame]) -> DataFrame:
 
     A key that is free text, or that spells no place on earth, is kept with `is_valid` false.
     """
-    rooms = [
-        rows.selectExpr("plant_id", "fruit_type" if "fruit_type" in rows.columns else "NULL")
-        for rows in tables
-    ]
-    plants = (
-        reduce(DataFrame.union, rooms)
-        .toDF("plant_id", "fruit_type")
+    latitude, longitude, data = F.col("latitude"), F.col("longitude"), F.col("bytes")
+    on_earth = ((F.abs(latitude) <= 90) & (F.abs(longitude) <= 180)).eqNullSafe(True)
+    valid = {name: F.when(on_earth, F.col(name)) for name in ("latitude", "longitude", "bytes")}
+    return (
+        union_all(tables)
         .groupBy("plant_id")
         .agg(F.count_distinct("fruit_type").alias("rooms"), F.count("*").alias("raw_rows"))
         .withColumn("bytes", plant_key.key_bytes(F.col("plant_id")))
-        .withColumn("position", plant_key.decode_coordinates(F.col("bytes")))
-    )
-    on_earth = (F.abs("position.latitude") <= 90) & (F.abs("position.longitude") <= 180)
-    latitude, longitude, data = (
-        F.when(on_earth, F.col(name))
-        for name in ("position.latitude", "position.longitude", "bytes")
-    )
-    return plants.select(
-        "plant_id",
-        on_earth.eqNullSafe(True).alias("is_valid"),
-        latitude.alias("latitude"),
-        longitude.alias("longitude"),
-        plant_key.coordinate_label(latitude, longitude).alias("coord_key"),
-        plant_key.encode_coordinates(latitude, longitude).alias("encoded_id"),
-        plant_key.bytes_as_text(data).alias("key_text"),
-        "rooms",
-        "raw_rows",
+        .withColumns(dict(zip(("latitude", "longitude"), plant_key.decode_coordinates(data))))
+        .withColumns({"is_valid": on_earth, **valid})
+        .select(
+            "plant_id",
+            "is_valid",
+            latitude,
+            longitude,
+            plant_key.coordinate_label(latitude, longitude).alias("coord_key"),
+            plant_key.encode_coordinates(latitude, longitude).alias("encoded_id"),
+            plant_key.bytes_as_text(data).alias("key_text"),
+            "rooms",
+            "raw_rows",
+        )
     )
 
 

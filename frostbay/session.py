@@ -17,6 +17,8 @@ SETTINGS = {
     # Split a hot join key even when that costs another shuffle further on.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.checkpoint.compress": "true",
+    # One load compiles more than the default hundred classes, and would do so again every step.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -36,6 +38,8 @@ def build_session(
 def _local_settings(cores: int) -> dict[str, str]:
     return {
         "spark.master": f"local[{cores}]",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": str(cores),
         # Small tables with hundreds of partitions should still be written by every core.

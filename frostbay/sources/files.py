@@ -42,6 +42,10 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._path())
 
+    def size_in_bytes(self) -> int:
+        """The size of this file, or of all files below this folder."""
+        return self._file_system.getContentSummary(self._path()).getLength()
+
     def find(self, pattern: str) -> list[str]:
         """The paths below this folder that match a glob, relative to it and sorted."""
         found = self._file_system.globStatus((self / pattern)._path()) or []

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from frostbay.sources.schemas import SCHEMAS
+from frostbay.sources.files import Location
+from frostbay.sources.schemas import LOOKUPS, SCHEMAS
+
+MAX_LOOKUP_BYTES = 4 * 1024 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,9 +24,15 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with NaN read as null."""
-    schema = SCHEMAS[name]
-    return without_nan(spark.read.schema(schema).parquet(table_path(data_dir, name)), name)
+    """A table with NaN read as null.
+
+    A lookup table is marked for broadcast if its files are as small as they should be. If not,
+    joins with it shuffle like any other.
+    """
+    path = table_path(data_dir, name)
+    rows = without_nan(spark.read.schema(SCHEMAS[name]).parquet(path), name)
+    is_small = name in LOOKUPS and Location.of(spark, path).size_in_bytes() <= MAX_LOOKUP_BYTES
+    return F.broadcast(rows) if is_small else rows
 
 
 def without_nan(rows: DataFrame, name: str) -> DataFrame:

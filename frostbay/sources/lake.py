@@ -48,9 +48,13 @@ class Lake:
         self.states.recover()
         return self.states.read()
 
+    def draft_states(self, saves: DataFrame) -> str:
+        """Write the state table with `run_state` rows upserted; return the version to publish."""
+        return self.states.draft_upsert(saves, ["save_id", *ROOM])
+
     def save_states(self, saves: DataFrame) -> None:
         """Upsert `run_state` rows, all of them or none."""
-        self.states.upsert(saves, ["save_id", *ROOM])
+        self.states.publish(self.draft_states(saves))
 
     def quarantine(self, name: str, rejected: DataFrame, key: str) -> None:
         """Keep rejected rows of input `name` for inspection, each `key` once."""

@@ -35,6 +35,7 @@ DOORS = "door_openings"
 FRUITS = "fruit_config"
 RESPIRATION = "respiration"
 SOIL_DEFAULTS = "soil_defaults"
+LOOKUPS = (FRUITS, RESPIRATION, SOIL_DEFAULTS)
 
 # The time that decides which day or month a row of a raw table belongs to.
 TIME_COLUMN = {

@@ -36,6 +36,10 @@ class Layout:
         """Add the partition columns."""
         return rows.withColumns({name: F.expr(sql) for name, sql in self.partition_by.items()})
 
+    def labels_of(self, rows: DataFrame) -> list[Row]:
+        """The partitions that `rows` fall into: one small row for each folder, whatever its size."""
+        return self.label(rows).select(*self.partition_by).distinct().collect()
+
     def folder(self, label: Mapping[str, object] | Row) -> str:
         """The folder, relative to the table, for the given values of the partition columns."""
         return "/".join(f"{name}={label[name]}" for name in self.partition_by)
@@ -84,8 +88,7 @@ class Table:
 
     def folders_of(self, rows: DataFrame) -> list[str]:
         """The names of the partition folders that `rows` fall into."""
-        labels = self.layout.label(rows).select(*self.layout.partition_by).distinct()
-        return sorted(map(self.layout.folder, labels.collect()))
+        return sorted(map(self.layout.folder, self.layout.labels_of(rows)))
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
@@ -107,18 +110,26 @@ class Table:
 
         Partitions that `stale` does not reach are left alone; pass `folders` if they are known.
         """
+        self.publish(self.draft_upsert(rows, keys, stale, folders))
+
+    def draft_upsert(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        stale: DataFrame | None = None,
+        folders: Sequence[str] | None = None,
+    ) -> str:
+        """Write the outcome of an `upsert` and return the version to `publish`."""
         stale = rows if stale is None else stale
 
         def others(stored: DataFrame) -> DataFrame:
             return stored.join(stale.select(*keys), list(keys), "left_anti")
 
         if not self.exists():
-            self.replace(rows)
-        elif not self.layout.partition_by:
-            self.replace(others(self.read()).unionByName(rows.select(*self.schema.names)))
-        else:
-            touched = self.folders_of(stale) if folders is None else folders
-            self.publish(self.draft_merge(rows, touched, others))
+            return self._write(rows, _WHOLE)
+        if not self.layout.partition_by:
+            return self._write(others(self.read()).unionByName(rows), _WHOLE)
+        return self.draft_merge(rows, self.folders_of(stale) if folders is None else folders, others)
 
     def draft_merge(
         self,
@@ -155,7 +166,8 @@ class Table:
         return self._home.parent / "_versions" / self._home.name
 
     def _no_rows(self) -> DataFrame:
-        return self.spark.createDataFrame([], self.schema).limit(0)
+        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
+        return self.spark.range(0).select(*nulls).limit(0)
 
     def _stored(self, folders: Sequence[str]) -> list[str]:
         return [name for name in folders if (self._home / name).exists()]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from frostbay.domain import ROOM
-from frostbay.functions.clock import wall_time
-from frostbay.operators import fifo
+from frostbay.operators import bookkeeping, fifo
 from frostbay.sources import state
 from frostbay.sources.inputs import read_input
 from frostbay.sources.schemas import STATES, WEIGHINGS
@@ -53,15 +51,8 @@ def book_delivery(delivery: DataFrame, rooms: DataFrame) -> tuple[DataFrame, Dat
     movements = materialize(
         fifo.book(delivery.unionByName(reopened, allowMissingColumns=True), opening)
     )
-    at_the_end = opening.select(
-        *ROOM,
-        F.col("next_start").alias("booking_from"),
-        wall_time(date.max).alias("next_start"),
-        "next_batch_id",
-        F.greatest("last_weighing", "newest").alias("last_weighing"),
-    )
-    closing = fifo.closing_states(movements, at_the_end).drop("next_start")
-    return fifo.ledger_events(movements), closing.withColumnRenamed("booking_from", "next_start")
+    seen = opening.withColumn("last_weighing", F.greatest("last_weighing", "newest")).drop("newest")
+    return bookkeeping.ledger_events(movements), bookkeeping.final_states(movements, seen)
 
 
 def stream_fifo_ledger(
