@@ -4,71 +4,73 @@ Such a balance is the plain running sum of its changes, measured from the lowest
 has reached. So a stretch of changes is described by two figures, its `_net` change and the `_low`
 it touches on the way, and its closing balance follows from those and its `_opening` balance.
 
-Changes are `EXACT_KG` decimals: whether a room is empty is decided at a microgram, which sums of
-doubles stop resolving after a few thousand tonnes.
+Changes are in the column `change_kg`, as decimals: whether a room is empty is decided at a
+microgram, which sums of doubles stop resolving after a few thousand tonnes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from frostbay.functions.values import EXACT_KG
-from frostbay.operators.scans import BLOCK, earlier, in_shared_blocks, so_far
+from frostbay.operators.reshape import derive
+from frostbay.operators.scans import BLOCK, in_shared_blocks
 
+# SQL window frames.
+SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+
+def exact(mass: str) -> str:
+    """SQL for a mass as a decimal that keeps every digit of a double and has room to be added up."""
+    return f"CAST({mass} AS DECIMAL(32, 18))"
 
-def floored_balance(frame: DataFrame, keys: Sequence[str], time: str, change: str) -> DataFrame:
-    """Add `balance_before` and `balance_after` each row, over the key's whole history."""
-    block = [*keys, BLOCK]
-    rows = with_net_change(in_shared_blocks(frame, keys, time), so_far(block, time), change)
-    blocks = with_opening_balance(rows.groupBy(*block).agg(*net_change_of_block(change)), keys)
-    before, after = balances(change)
-    return (
-        rows.join(blocks.select(*block, "_opening"), block, "left")
-        .withColumns({"balance_before": before, "balance_after": after})
-        .drop("_net", "_low", "_opening")
-    )
 
+def exact_sum(mass: str, window: str) -> str:
+    """SQL for the sum of exact masses over a window, 0 if that is empty."""
+    return exact(f"coalesce(sum({mass}) OVER ({window}), 0)")
 
-def exact_sum(value: Column | str, window: WindowSpec) -> Column:
-    """The sum of exact masses over a window, 0 if that is empty."""
-    return F.coalesce(F.sum(value).over(window).cast(EXACT_KG), F.lit(0))
 
+def ordered(partition: Sequence[str], *order: str) -> str:
+    """SQL for a window without its frame."""
+    return f"PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)}"
 
-def with_net_change(
-    rows: DataFrame, block_so_far: WindowSpec, change: str, **others: Column
-) -> DataFrame:
+
+# The balance after the stretch that `_opening`, `_net` and `_low` describe. On a row of
+# `with_net_change` that is the balance before the row.
+BALANCE = exact("_net + greatest(_opening, -_low)")
+BALANCE_AFTER_ROW = exact(f"greatest({BALANCE} + change_kg, 0)")
+
+
+def floored_balance(frame: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Add `balance_before` and `balance_after` each row, over the key's whole history."""
+    block = [*keys, BLOCK]
+    rows = with_net_change(in_shared_blocks(frame, keys, time), ordered(block, time))
+    blocks = with_opening_balance(rows.groupBy(*block).agg(*net_change_of_block()), keys)
+    opened = rows.join(blocks.select(*block, "_opening"), block, "left")
+    balanced = derive(opened, balance_before=BALANCE, balance_after=BALANCE_AFTER_ROW)
+    return balanced.drop("_net", "_low", "_opening")
+
+
+def with_net_change(rows: DataFrame, in_block: str, **others: str) -> DataFrame:
     """Add `_net` and `_low` of the block's rows before each row, and `others` in the same pass."""
-    net = (exact_sum(change, block_so_far) - F.col(change)).cast(EXACT_KG)
-    rows = rows.withColumns({"_net": net, **others})
-    return rows.withColumn("_low", F.min("_net").over(block_so_far))
+    net = exact(f"{exact_sum('change_kg', f'{in_block} {SO_FAR}')} - change_kg")
+    return derive(derive(rows, _net=net, **others), _low=f"min(_net) OVER ({in_block} {SO_FAR})")
 
 
-def net_change_of_block(change: str) -> list[Column]:
+def net_change_of_block() -> list[Column]:
     """Aggregates of `with_net_change` rows: a whole block's `_net` and `_low`."""
     return [
-        F.sum(change).cast(EXACT_KG).alias("_net"),
-        F.min(F.col("_net") + F.col(change)).cast(EXACT_KG).alias("_low"),
+        F.expr(f"{exact('sum(change_kg)')} AS _net"),
+        F.expr(f"{exact('min(_net + change_kg)')} AS _low"),
     ]
 
 
 def with_opening_balance(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add `_opening`, the balance each block of `net_change_of_block` starts from."""
-    before = earlier(keys, BLOCK)
-    lowest = F.least(F.min(F.col("_start") + F.col("_low")).over(before), F.lit(0))
-    opening = (F.col("_start") - lowest).cast(EXACT_KG)
-    starts = blocks.withColumn("_start", exact_sum("_net", before))
-    return starts.withColumn("_opening", opening).drop("_start")
-
-
-def closing_balance() -> Column:
-    """The balance after the stretch that `_opening`, `_net` and `_low` describe."""
-    return (F.col("_net") + F.greatest(F.col("_opening"), -F.col("_low"))).cast(EXACT_KG)
-
-
-def balances(change: str) -> tuple[Column, Column]:
-    """The balance before and after a row of `with_net_change` that knows its block's `_opening`."""
-    before = closing_balance()
-    return before, F.greatest(before + F.col(change), F.lit(0)).cast(EXACT_KG)
+    before = f"{ordered(keys, BLOCK)} {EARLIER}"
+    starts = derive(blocks, _start=exact_sum("_net", before))
+    opening = exact(f"_start - least(min(_start + _low) OVER ({before}), 0)")
+    return derive(starts, _opening=opening).drop("_start")

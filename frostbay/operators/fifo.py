@@ -13,15 +13,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frostbay.domain import ARRIVAL, CLEAR, DISPATCH, NEGLIGIBLE_KG, ROOM
-from frostbay.functions.clock import day_of
-from frostbay.functions.values import EXACT_KG, record
 from frostbay.operators import balance
-from frostbay.operators.reshape import fan_out
-from frostbay.operators.scans import BLOCK, earlier, in_shared_blocks, so_far
+from frostbay.operators.balance import EARLIER, SO_FAR, exact, exact_sum, ordered
+from frostbay.operators.reshape import derive, fan_out, union_all
+from frostbay.operators.scans import BLOCK, in_shared_blocks
 
 # Not an event: the movement that stands for what is still in the room when booking ends.
 QUEUED = "queued"
@@ -29,24 +28,24 @@ QUEUED = "queued"
 # Carried batches are booked on a day of their own, ahead of any real one.
 _CARRY_DAY = "DATE '0001-01-01'"
 
-# The least mass that `EXACT_KG` can hold. A lighter arrival still needs a span to be matched.
+# The least mass that an exact decimal holds. A lighter arrival still needs a span to be matched.
 _LIGHTEST_KG = 1e-18
 
-RunOfDay = Callable[[Column], Column]
+RunOfDay = Callable[[str], Column]
 
 
 def book(weighings: DataFrame, opening: DataFrame, run_of: RunOfDay | None = None) -> DataFrame:
     """Book each room's distinct weighings and return one row per movement of a batch.
 
     `opening` has one row per room with `next_start`, `next_batch_id` and the carried `queue`.
-    Weighings count from `next_start` on, and up to the midnight `period_end` if there is that column.
+    Weighings count from `next_start` on, and up to the midnight `period_end` if that is given too.
 
     `run_of` maps a day to the run that books it; by default one run books everything. Whatever
     is left after a day's last weighing is cleared, except on a run's last day with weighings.
 
     A movement has the room; the `seq`, `event_ts` and `event_type` of its cause; the `mass_kg` it
-    moves and the batch's `held_kg` before and `left_kg` after; and the batch's own columns,
-    `queue_order` and the day it was `booked_on`. The module `bookkeeping` turns them into tables.
+    moves; for removals the batch's `held_kg` before and `left_kg` after; and the batch's columns,
+    `queue_order` and the day it was `booked_on`. The module `bookkeeping` makes tables of them.
     """
     rows = _positioned(_entries(weighings, opening))
     routes = _routes(_days(rows, run_of))
@@ -56,15 +55,16 @@ def book(weighings: DataFrame, opening: DataFrame, run_of: RunOfDay | None = Non
 def _entries(weighings: DataFrame, opening: DataFrame) -> DataFrame:
     """Weighings, carried batches and one `_terms` row per room, as one log.
 
-    A room's terms travel in its log instead of being joined to it, so nothing is keyed by room alone.
+    A room's terms travel in its log instead of being joined to it, which would take the room alone
+    as the key.
     """
-    weighed = weighings.distinct().withColumn(BLOCK, day_of("ts"))
-    ends = "period_end" if "period_end" in opening.columns else "NULL"
-    terms = f"struct(next_start, date({ends}) AS end_day, next_batch_id)"
-    places = opening.selectExpr(
-        *ROOM, f"{terms} AS terms", "posexplode(array_prepend(queue, NULL)) AS (seq, _carried)"
-    )
-    inherited = places.selectExpr(
+    weighed = weighings.distinct().selectExpr("*", f"date(ts) AS {BLOCK}")
+    end = "period_end" if "period_end" in opening.columns else "NULL"
+    inherited = opening.selectExpr(
+        *ROOM,
+        f"struct(next_start, date({end}) AS end_day, next_batch_id) AS terms",
+        "posexplode(array_prepend(queue, NULL)) AS (seq, _carried)",
+    ).selectExpr(
         *ROOM,
         "seq",
         "_carried",
@@ -72,63 +72,50 @@ def _entries(weighings: DataFrame, opening: DataFrame) -> DataFrame:
         "if(seq = 0, terms, NULL) AS _terms",
         f"if(seq = 0, date(terms.next_start), {_CARRY_DAY}) AS {BLOCK}",
     )
-    delta = F.col("delta_kg")
-    change = (
-        F.when(delta > 0, F.greatest(delta, F.lit(_LIGHTEST_KG)))
-        .when(delta < -NEGLIGIBLE_KG, delta)
-        .otherwise(0.0)
-    )
-    entries = weighed.unionByName(inherited, allowMissingColumns=True)
-    return entries.withColumn("_change", change.cast(EXACT_KG))
+    change = f"""CASE WHEN delta_kg > 0 THEN greatest(delta_kg, {_LIGHTEST_KG})
+                      WHEN delta_kg < -{NEGLIGIBLE_KG} THEN delta_kg ELSE 0 END"""
+    return derive(union_all([weighed, inherited]), change_kg=exact(change))
 
 
 def _positioned(entries: DataFrame) -> DataFrame:
     """Where each entry stands within its day, leaving out those before a mid-day `next_start`."""
-    block = [*ROOM, BLOCK]
-    day_so_far = so_far(block, "ts", "seq")
-    due = (
-        in_shared_blocks(entries, ROOM, "ts")
-        .withColumn("_too_early", F.col("ts") < F.max("_terms.next_start").over(day_so_far))
-        .where("_too_early IS NOT TRUE")
-    )
-    following = F.lead("seq").over(Window.partitionBy(*block).orderBy("ts", "seq"))
+    in_day = ordered([*ROOM, BLOCK], "ts", "seq")
+    too_early = f"ts < max(_terms.next_start) OVER ({in_day} {SO_FAR})"
+    rows = derive(in_shared_blocks(entries, ROOM, "ts"), _too_early=too_early)
     return balance.with_net_change(
-        due,
-        day_so_far,
-        "_change",
-        _received=balance.exact_sum(F.greatest("_change", F.lit(0)), day_so_far),
-        _arrivals=F.count_if(F.expr("_change > 0 AND ts IS NOT NULL")).over(day_so_far),
-        _ends_day=following.isNull(),
+        rows.where("_too_early IS NOT TRUE"),
+        in_day,
+        _received=exact_sum("greatest(change_kg, 0)", f"{in_day} {SO_FAR}"),
+        _arrivals=f"count_if(change_kg > 0 AND ts IS NOT NULL) OVER ({in_day} {SO_FAR})",
+        _ends_day=f"lead(seq) OVER ({in_day}) IS NULL",
     )
 
 
 def _days(rows: DataFrame, run_of: RunOfDay | None) -> DataFrame:
     """One row per room and day to book: what it inherits, and its `_ending` if it has one."""
     days = rows.groupBy(*ROOM, BLOCK).agg(
-        F.count("ts").alias("_weighings"),
-        *[F.max(name).alias(name) for name in ("_terms", "_received", "_arrivals")],
-        *balance.net_change_of_block("_change"),
-    )
-    day, weighed = F.col(BLOCK), F.col("_weighings") > 0
-    in_period = (day >= day_of("_terms.next_start")) & ~(day >= F.col("_terms.end_day")).eqNullSafe(
-        True
+        F.expr("count(ts) > 0 AS _weighed"),
+        *[F.expr(f"max({name}) AS {name}") for name in ("_terms", "_received", "_arrivals")],
+        *balance.net_change_of_block(),
     )
-    days = days.withColumn("_terms", F.max("_terms").over(Window.partitionBy(*ROOM))).where(
-        (weighed & in_period) | (day == F.expr(_CARRY_DAY))
+    in_period = f"{BLOCK} >= date(_terms.next_start) AND ({BLOCK} >= _terms.end_day) IS NOT TRUE"
+    due = derive(days, _terms=f"max(_terms) OVER (PARTITION BY {', '.join(ROOM)})").where(
+        f"(_weighed AND {in_period}) OR {BLOCK} = {_CARRY_DAY}"
     )
 
-    before = earlier(ROOM, BLOCK)
-    next_day = F.lead(BLOCK).over(Window.partitionBy(*ROOM).orderBy(BLOCK))
-    cleared = weighed if run_of is None else weighed & (run_of(day) == run_of(next_day))
-    earlier_arrivals = F.coalesce(F.sum("_arrivals").over(before), F.lit(0))
-    days = days.withColumns(
-        {
-            "_ending": F.when(next_day.isNull(), QUEUED).when(cleared, CLEAR),
-            "_origin": balance.exact_sum("_received", before),
-            "_first_id": F.col("_terms.next_batch_id") + earlier_arrivals,
-        }
+    in_room = ordered(ROOM, BLOCK)
+    before = f"{in_room} {EARLIER}"
+    placed = derive(
+        due,
+        _next_day=f"lead({BLOCK}) OVER ({in_room})",
+        _origin=exact_sum("_received", before),
+        _first_id=f"_terms.next_batch_id + coalesce(sum(_arrivals) OVER ({before}), 0)",
     )
-    spells = days.withColumn("_clears", F.count("_ending").over(before))
+    cleared = F.col("_weighed")
+    if run_of is not None:
+        cleared &= run_of(BLOCK) == run_of("_next_day")
+    ended = placed.withColumn("_ending", F.when(F.isnull("_next_day"), QUEUED).when(cleared, CLEAR))
+    spells = derive(ended, _clears=f"count(_ending) OVER ({before})")
     return balance.with_opening_balance(spells, [*ROOM, "_clears"])
 
 
@@ -137,91 +124,70 @@ def _routes(days: DataFrame) -> DataFrame:
 
     A cell is where one day's arrivals overlap one day's removals.
     """
-    context = F.struct(BLOCK, "_origin", "_opening", "_first_id", "_ending")
-    origin = F.col("_origin")
-    end = origin + F.col("_received")
-    left_overnight = F.when(F.isnull("_ending"), balance.closing_balance()).otherwise(0)
+    context = f"struct({BLOCK}, _origin, _opening, _first_id, _ending) AS _owner"
+    overnight = f"if(_ending IS NULL, {balance.BALANCE}, 0)"
     spans = [
-        _span(F.lit(True), origin, end),
-        _span(F.lit(False), origin - F.col("_opening"), end - left_overnight),
+        _span("true", "_origin", "_origin + _received"),
+        _span("false", "_origin - _opening", f"_origin + _received - {overnight}"),
     ]
-    day_spans = fan_out(days, [*ROOM, context.alias("_owner")], spans).where("_start < _end")
+    day_spans = fan_out(days, [*ROOM, context], spans).where("_start < _end")
     cells = _overlay(day_spans, ROOM).where("_start < _overlap_end")
 
-    supplier, taker = F.col("_supply._owner"), F.col("_demand._owner")
+    ending = "_demand._owner._ending"
     parts = [
-        record(_kind=F.lit(ARRIVAL), _context=supplier),
-        record(_kind=F.lit(DISPATCH), _context=taker),
-        F.when(taker["_ending"].isNotNull(), record(_kind=taker["_ending"], _context=taker)),
+        f"struct('{ARRIVAL}' AS _kind, _supply._owner.*)",
+        f"struct('{DISPATCH}' AS _kind, _demand._owner.*)",
+        f"if({ending} IS NULL, NULL, struct({ending} AS _kind, _demand._owner.*))",
     ]
-    return fan_out(cells, [*ROOM, "_start", "_overlap_end"], parts).selectExpr(
-        *ROOM, "_start AS _cell", "_overlap_end AS _cell_end", "_kind", "_context.*"
-    )
+    return fan_out(cells, [*ROOM, "_start AS _cell", "_overlap_end AS _cell_end"], parts)
 
 
 def _spans(routed: DataFrame) -> DataFrame:
     """The span of every arrival, dispatch and day end, once for each cell that it touches."""
-    kind, change = F.col("_kind"), F.col("_change")
-    arrives, ships = kind == ARRIVAL, kind == DISPATCH
-    applies = F.when(arrives, change > 0).when(ships, change < 0).otherwise(F.col("_ends_day"))
-
-    before, after = balance.balances("_change")
-    top = F.col("_origin") + F.col("_received")
-    start = top - F.when(arrives, change).when(ships, before).otherwise(after)
-    end = top - F.when(ships, after).otherwise(0)
-
-    new_batch = record(
-        batch_id=F.col("_first_id") + F.col("_arrivals") - 1,
-        arrival_ts="ts",
-        mass_kg_initial="delta_kg",
-        mass_kg_remaining="delta_kg",
-        tunnel_exit_temp_c="tunnel_exit_temp_c",
-        quality_grade="quality_grade",
-        first_dispatch_ts=F.lit(None),
-    )
-    owner = record(
-        seq="seq",
-        event_ts="ts",
-        event_type=kind,
-        booked_on=BLOCK,
-        batch=F.when(arrives, F.coalesce("_carried", new_batch)),
+
+    def by_kind(arrival: str, dispatch: str, day_end: str) -> str:
+        return f"decode(_kind, '{ARRIVAL}', {arrival}, '{DISPATCH}', {dispatch}, {day_end})"
+
+    top, before, after = "_origin + _received", balance.BALANCE, balance.BALANCE_AFTER_ROW
+    span = _span(
+        f"_kind = '{ARRIVAL}'",
+        start=f"{top} - {by_kind('change_kg', before, after)}",
+        end=f"{top} - {by_kind('0', after, '0')}",
     )
-    keep = [*ROOM, "_cell", "_cell_end", owner.alias("_owner")]
-    spans = fan_out(routed.where(applies), keep, [_span(arrives, start, end)])
+    batch = """coalesce(_carried, struct(
+        _first_id + _arrivals - 1 AS batch_id, ts AS arrival_ts, delta_kg AS mass_kg_initial,
+        delta_kg AS mass_kg_remaining, tunnel_exit_temp_c, quality_grade,
+        NULL AS first_dispatch_ts))"""
+    owner = f"""struct(seq, ts AS event_ts, _kind AS event_type, {BLOCK} AS booked_on,
+        {by_kind(batch, "NULL", "NULL")} AS batch) AS _owner"""
+    moving = routed.where(by_kind("change_kg > 0", "change_kg < 0", "_ends_day"))
+    spans = fan_out(moving, [*ROOM, "_cell", "_cell_end", owner], [span])
     return spans.where("greatest(_start, _cell) < least(_end, _cell_end)")
 
 
 def _match(spans: DataFrame) -> DataFrame:
     """Sweep each cell. A batch arrives in the cell where it starts and leaves in every overlap."""
-    cell = [*ROOM, "_cell"]
-    supply, start, end = F.col("_supply"), F.col("_start"), F.col("_overlap_end")
-    initial, taken = F.col("_owner.batch.mass_kg_initial"), end - start
-    arrival = record(_cause="_owner", mass_kg=initial, held_kg=F.lit(0.0), left_kg=initial)
-    removal = record(
-        _cause="_demand._owner",
-        mass_kg=taken.cast("double"),
-        held_kg=(supply["_end"] - start).cast("double"),
-        left_kg=(supply["_end"] - end).cast("double"),
-    )
-    is_new = F.expr("_is_supply AND _start >= _cell AND _owner.event_ts IS NOT NULL")
-    whole_batch = taken == supply["_end"] - supply["_start"]
-    counts = (taken > F.lit(NEGLIGIBLE_KG).cast(EXACT_KG)) | whole_batch
-    movements = [F.when(is_new, arrival), F.when(counts, removal)]
+    cell, taken = [*ROOM, "_cell"], "(_overlap_end - _start)"
+    is_new = "_is_supply AND _start >= _cell AND _owner.event_ts IS NOT NULL"
+    counts = f"{taken} > {exact(str(NEGLIGIBLE_KG))} OR {taken} = _supply._end - _supply._start"
+    causes = [f"if({is_new}, _owner, NULL)", f"if({counts}, _demand._owner, NULL)"]
     swept = _overlay(spans.repartition(*cell), cell)
-    return fan_out(swept, [*ROOM, "_supply"], movements).selectExpr(
+    return fan_out(swept, [*ROOM, "_supply", "_start", "_overlap_end"], causes).selectExpr(
         *ROOM,
-        *[f"_cause.{name}" for name in ("seq", "event_ts", "event_type")],
-        "mass_kg",
-        "held_kg",
-        "left_kg",
+        "seq",
+        "event_ts",
+        "event_type",
+        f"if(event_type = '{ARRIVAL}', batch.mass_kg_initial, double({taken})) AS mass_kg",
+        "double(_supply._end - _start) AS held_kg",
+        "double(_supply._end - _overlap_end) AS left_kg",
         "_supply._owner.batch.* EXCEPT (mass_kg_remaining)",
         "_supply._start AS queue_order",
         "_supply._owner.booked_on",
     )
 
 
-def _span(is_supply: Column, start: Column, end: Column) -> Column:
-    return record(_is_supply=is_supply, _start=start.cast(EXACT_KG), _end=end.cast(EXACT_KG))
+def _span(is_supply: str, start: str, end: str) -> str:
+    return f"struct({is_supply} AS _is_supply, {exact(start)} AS _start, {exact(end)} AS _end)"
 
 
 def _overlay(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -230,13 +196,11 @@ def _overlay(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     Every overlap starts where one of its two spans does. So each row gets the latest `_supply`
     and `_demand` span, which overlap from the row's `_start` to `_overlap_end` if that is later.
     """
-    sweep = so_far(keys, "_start", "_is_supply")
-    span, is_supply = F.struct("_start", "_end", "_owner"), F.col("_is_supply")
-    current = spans.withColumns(
-        {
-            "_supply": F.last(F.when(is_supply, span), ignorenulls=True).over(sweep),
-            "_demand": F.last(F.when(~is_supply, span), ignorenulls=True).over(sweep),
-        }
+    sweep = f"IGNORE NULLS OVER ({ordered(keys, '_start', '_is_supply')} {SO_FAR})"
+    current = derive(
+        spans,
+        _supply=f"last(if(_is_supply, struct(_start, _end, _owner), NULL)) {sweep}",
+        _demand=f"last(if(_is_supply, NULL, struct(_start, _end, _owner))) {sweep}",
     )
-    both = F.isnotnull("_supply") & F.isnotnull("_demand")
-    return current.withColumn("_overlap_end", F.when(both, F.least("_supply._end", "_demand._end")))
+    both = "_supply IS NOT NULL AND _demand IS NOT NULL"
+    return derive(current, _overlap_end=f"if({both}, least(_supply._end, _demand._end), NULL)")

@@ -1,4 +1,4 @@
-"""Turning one row into several, and several tables into one."""
+"""Small reshaping steps: derived columns, one row into several, several tables into one."""
 
 from __future__ import annotations
 
@@ -9,13 +9,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def fan_out(frame: DataFrame, keep: Sequence[Column | str], records: Iterable[Column]) -> DataFrame:
-    """One row per struct that is not null: the `keep` columns, then the struct's fields.
+def derive(frame: DataFrame, **columns: str) -> DataFrame:
+    """Add or replace columns, each given as a SQL expression."""
+    return frame.withColumns({name: F.expr(sql) for name, sql in columns.items()})
+
+
+def fan_out(frame: DataFrame, keep: Sequence[str], records: Iterable[Column | str]) -> DataFrame:
+    """One row per struct that is not null: the `keep` expressions, then the struct's fields.
 
     Unlike a union it reads `frame` once, and unlike `unpivot` it keeps the partitioning.
     """
-    rows = frame.select(*keep, F.explode(F.array(*records)).alias("_record"))
-    return rows.where("_record IS NOT NULL").selectExpr("* EXCEPT (_record)", "_record.*")
+    structs = [F.expr(struct) if isinstance(struct, str) else struct for struct in records]
+    rows = frame.withColumn("_record", F.explode(F.array(*structs)))
+    return rows.where("_record IS NOT NULL").selectExpr(*keep, "_record.*")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -91,7 +91,8 @@ def _in_fragments(
             counts &= F.expr(f"_{name}_repeats OR _{name}_recurs OR _opens_day OR _ends_day")
         member = record(series=F.lit(name), label=label, _start=f"_{name}_start")
         members.append(F.when(counts, member))
-    return fan_out(rows.withColumns(marks).withColumns(starts), ["*"], members)
+    marked = rows.withColumns(marks).withColumns(starts)
+    return fan_out(marked, [*rows.columns, "_opens_day", "_ends_day"], members)
 
 
 def _run_start(continues: str, partition: Sequence[str], time: str) -> Column:

@@ -13,8 +13,8 @@ from frostbay.sources.schemas import EVENTS, TELEMETRY
 MAIN_SENSORS = ("t_room", "t_pulp", "rh_room", "co2_ppm", "w_compressor_kw")
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
-# A quantile's rank is off by at most the group's size over this, well inside a thousandth.
-_RANK_ACCURACY = 4000
+# A quantile's rank is off by at most the group's size over this.
+_RANK_ACCURACY = 2000
 
 # 2^14 registers give a standard error of 0.8%, so 5% is six of them away.
 _REGISTER_BITS = 14

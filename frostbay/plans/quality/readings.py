@@ -157,5 +157,10 @@ def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _limits_broken() -> dict[str, Column]:
     return {
-        name: clamp(F.col(name), *limits) != F.col(name) for name, limits in SENSOR_LIMITS.items()
+        name: F.expr(
+            " OR ".join(
+                f"{name} {beyond} {limit}" for beyond, limit in zip("<>", limits) if limit is not None
+            )
+        )
+        for name, limits in SENSOR_LIMITS.items()
     }

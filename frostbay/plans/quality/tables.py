@@ -84,7 +84,7 @@ def disallowed_values(
             for column in listed
         ] + [record(rule_name=F.lit(rule), bad_value="fruit_type") for rule in lookups]
         counts = rows.groupBy(*ROOM, *listed).count()
-        return fan_out(counts, [F.lit(name).alias("raw_table"), "plant_id", "count"], candidates)
+        return fan_out(counts, [f"'{name}' AS raw_table", "plant_id", "count"], candidates)
 
     known = union_all(
         [

@@ -57,12 +57,10 @@ def weather_minute_forcing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsample each plant's weather to minutes, month by month, with calendar fields."""
     columns = list(MINUTE_WEATHER)
     stretches = _stretches(read_input(spark, data_dir, WEATHER), columns)
-    return alignment.resample_minutes(stretches, "datetime", columns).selectExpr(
-        *HOUR_KEY,
-        *columns,
-        *[f"{field}(datetime) AS {field}" for field in ("year", "month", "day", "hour", "minute")],
-        "dayofyear(datetime) AS day_of_year",
-    )
+    fields = ("year", "month", "day", "hour")
+    calendar = {**dict(zip(fields, fields)), "day_of_year": "dayofyear"}
+    minutes = alignment.resample_minutes(stretches, "datetime", columns, calendar)
+    return minutes.selectExpr(*HOUR_KEY, *columns, *fields, "minute", "day_of_year")
 
 
 def telemetry_weather_aligned(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.checkpoint.compress": "true",
     # One load compiles more than the default hundred classes, and would do so again every step.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # The JVM only interprets generated methods that are longer than this.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

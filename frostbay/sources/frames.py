@@ -22,12 +22,12 @@ def readings_of(frames: DataFrame, step_seconds: int = READING_SECONDS) -> DataF
     Only the newest sound frame of each room and minute counts. The lists are thinned before
     those frames are picked, so the discarded seconds are never shuffled.
     """
-    kept = range(0, FRAME_SECONDS, step_seconds)
+    kept = f"sequence(0, {FRAME_SECONDS - 1}, {step_seconds})"
     thinned = frames.where(_is_sound()).selectExpr(
         *ROOM,
         "minute_ts",
         "frame_id",
-        *[f"array({', '.join(f'{name}[{i}]' for i in kept)}) AS {name}" for name in _CHANNELS],
+        *[f"transform({kept}, second -> {name}[second]) AS {name}" for name in _CHANNELS],
     )
     readings = (
         latest(thinned, [*ROOM, "minute_ts"], ["frame_id"])
@@ -47,10 +47,8 @@ def within_limits(readings: DataFrame) -> DataFrame:
 
 def unsound_frames(frames: DataFrame) -> DataFrame:
     """The frames that give no readings. `faults` names each offending list and its length."""
-    lengths = ", ".join(f"struct('{name}' AS list, array_size({name}) AS length)" for name in _CHANNELS)
-    faults = F.filter(
-        F.expr(f"array({lengths})"), lambda channel: ~channel["length"].eqNullSafe(FRAME_SECONDS)
-    )
+    lengths = [f"struct('{name}' AS list, array_size({name}) AS length)" for name in _CHANNELS]
+    faults = F.expr(f"filter(array({', '.join(lengths)}), it -> NOT it.length <=> {FRAME_SECONDS})")
     return frames.where(~_is_sound()).withColumn("faults", faults)
 
 
