@@ -112,7 +112,7 @@ def refresh_quality_mart(history: DataFrame, delivery: DataFrame, root: str) ->
     )
     mart = Table(
         spark,
-        f"{root}/mart_batch_quality",
+        f"{root}/quality_mart",
         whole_mart.schema,
         Layout({"arrival_month": "month"}, ROOM),
     )
@@ -156,7 +156,7 @@ def _energy_tables(readings: DataFrame, root: str) -> tuple[Table, Table, Table]
     hours = hourly.read()
     daily, mart = run_together(
         spark,
-        lambda: table("int_energy_daily", energy_models.energy_daily(hours)),
-        lambda: table("mart_energy_overview", energy_models.energy_overview_of_totals(hours)),
+        lambda: table("energy_daily", energy_models.energy_daily(hours)),
+        lambda: table("energy_mart", energy_models.energy_overview_of_totals(hours)),
     )
     return hourly, daily, mart

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
@@ -12,6 +14,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from frostbay.domain import ROOM
 from frostbay.sources.schemas import SCHEMAS
 from frostbay.statements import statement
 
@@ -36,6 +39,25 @@ def stated(data_dir: str | Path, name: str) -> pa.Table:
     return duck(data_dir, statement(name))
 
 
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """Some columns of all rows, sorted by those columns with nulls first."""
+    table = frame.selectExpr(*columns).toArrow()
+    rows = zip(*[column.to_pylist() for column in table.columns])
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def by_room(table: pa.Table, time: str) -> Iterator[list[dict]]:
+    """Each room's rows in time order."""
+    room = itemgetter(*ROOM)
+    rows = sorted(table.to_pylist(), key=itemgetter(*ROOM, time))
+    return (list(series) for _, series in groupby(rows, room))
+
+
+def data_files(folder: str | Path) -> set[Path]:
+    """The Parquet files below a folder. Their names change whenever they are rewritten."""
+    return {path.relative_to(folder) for path in Path(folder).rglob("*.parquet") if path.is_file()}
+
+
 def assert_same_rows(actual: Rows, expected: Rows, tolerance: float = 1e-9) -> None:
     """Fail unless both have the same columns, types and rows. Plain dicts take the other's types."""
     actual = actual.toArrow() if isinstance(actual, DataFrame) else actual

@@ -58,7 +58,7 @@ def any_dir(request: pytest.FixtureRequest) -> str:
 @pytest.fixture
 def table(spark: SparkSession) -> Callable[[str, list[dict]], DataFrame]:
     """Builds an input table from rows, as `read_input` would return it."""
-    return lambda name, rows: without_nan(spark.createDataFrame(samples.arrow(name, rows)), name)
+    return lambda name, rows: without_nan(samples.dataframe(spark, samples.arrow(name, rows)), name)
 
 
 @pytest.fixture

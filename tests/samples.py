@@ -9,7 +9,8 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from frostbay.sources.payloads import SERVICE_NAMES
 from frostbay.sources.schemas import CALLS, SCHEMAS, SENSORS
@@ -116,6 +117,11 @@ def arrow(name: str, rows: Iterable[dict]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[name]))
 
 
+def dataframe(spark: SparkSession, table: pa.Table) -> DataFrame:
+    """An Arrow table in Spark, its times still without a zone."""
+    return spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
+
+
 def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     """A data folder with the given tables, and all others empty."""
     folder.mkdir(parents=True, exist_ok=True)
