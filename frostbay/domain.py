@@ -34,6 +34,14 @@ SENSOR_LIMITS = {
     "m_dot_evap_air_kg_s": (0.1, None),
 }
 
+# Each probe's noise in °C (one standard deviation) while cooling is on, and while it is off.
+PROBE_NOISE_C = {
+    "t_room": (0.08, 0.15),
+    "t_pulp": (0.04, 0.04),
+    "t_evap_in_air": (0.08, 0.15),
+    "t_evap_out_air": (0.10, 0.18),
+}
+
 # Half-widths of the control bands. A room is too warm at twice the thermostat's band.
 THERMOSTAT_BAND_C = 0.5
 HUMIDITY_BAND = 0.02
@@ -64,6 +72,10 @@ class RoomDesign:
     length_m: float = 20.0
     width_m: float = 15.0
     height_m: float = 6.0
+    capacity_kg: float = 100_000.0
+    # Palletised fruit takes a cubic metre for this many kilograms, but never all of the room's air.
+    load_density: float = 250.0
+    least_free_air_share: float = 0.05
     roof_absorptance: float = 0.6
     # Conductances in W/(m²·K): insulated panels, floor slab, and the still air inside.
     panel_u: float = 0.225
@@ -76,11 +88,11 @@ class RoomDesign:
     # The packing hall next door settles at hall_base_c + hall_slope * outdoor temperature.
     hall_base_c: float = 10.0
     hall_slope: float = 0.2
-    hall_lag_seconds: float = 7200.0
     hall_humidity: float = 0.65
     # Cooler, fans and humidifier.
     rated_cooling_w: float = 22_000.0
     carnot_efficiency: float = 0.55
+    coil_bypass_factor: float = 0.2
     fan_share: float = 0.02
     humidifier_kg_s: float = 0.0008
     humidifier_evaporated_share: float = 0.95

@@ -87,7 +87,7 @@ def slot_number(time: Column | str, slot_seconds: int) -> Column:
     return F.floor(whole_units(wall_time(EPOCH), time, 1e-6) / (slot_seconds * 1_000_000))
 
 
-def slot_start(number: Column | str, slot_seconds: int) -> Column:
+def slot_start(number: Column | str, slot_seconds: float) -> Column:
     """The time at which a slot numbered by `slot_number` starts."""
     return wall_time(EPOCH) + as_column(number) * seconds(slot_seconds)
 

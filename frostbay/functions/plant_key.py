@@ -77,7 +77,7 @@ def _four_decimals(degrees: Column) -> Column:
 
     Spark's own functions start from a double's shortest text, and so go the wrong way for about
     half of all coordinates that end in a fifth decimal of 5. Here the double is split into a float
-    and a remainder, each of which can be scaled without error, to see which side of the tie it is on.
+    and a remainder, which can each be scaled without error, to find its side of the tie.
     """
     size = F.abs(degrees)
     coarse = size.cast("float").cast("double")

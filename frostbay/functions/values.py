@@ -23,6 +23,11 @@ def clamp(value: Column, low: float | None = None, high: float | None = None) ->
     return clamped
 
 
+def outside(value: Column, low: float, high: float | None = None) -> Column:
+    """Whether `value` lies beyond a bound. A value on the bound does not."""
+    return value < low if high is None else (value < low) | (value > high)
+
+
 def nan_as_null(value: Column) -> Column:
     """`value`, with NaN replaced by null."""
     return F.nanvl(value, F.lit(None))

@@ -24,7 +24,7 @@ EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 def exact(mass: str) -> str:
-    """SQL for a mass as a decimal that keeps every digit of a double and has room to be added up."""
+    """SQL for a mass as a decimal that keeps a double's digits and has room for sums."""
     return f"CAST({mass} AS DECIMAL(32, 18))"
 
 

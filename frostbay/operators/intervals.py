@@ -35,7 +35,8 @@ def condense(
     """
     block = [*keys, BLOCK]
     latest_cut = F.max(F.when(cut, F.col(time))).over(so_far(block, time))
-    stretches = in_blocks(rows, keys, time).withColumn(time, F.coalesce(latest_cut, midnight(BLOCK)))
+    start = F.coalesce(latest_cut, midnight(BLOCK))
+    stretches = in_blocks(rows, keys, time).withColumn(time, start)
     return stretches.groupBy(*block, time).agg(*partial(measures))
 
 

@@ -23,14 +23,14 @@ def find_runs(
     measures: Mapping[str, Measure] | None = None,
     min_rows: int = 1,
 ) -> DataFrame:
-    """One row per longest stretch of a key's rows in which one of `labels` stays the same, not null.
+    """One row per longest stretch of a key's rows in which one of `labels` keeps a known value.
 
     Each row of a run follows the one before within `max_gap_seconds`, which must be under a day.
     The result has the keys, the label's name as `series` and its value as `label`, `start_ts`,
     `end_ts`, `instants` and the `measures`.
 
     Runs are first found per key and day, for all labels in one sort. Only a day's first and last
-    fragment can continue in another day, so just those two meet in a per-key window to be joined up.
+    fragment can continue in another day, so just those two are joined up in a per-key window.
     """
     measures = {"instants": Measure(F.sum, F.lit(1)), **(measures or {})}
     max_gap = seconds(max_gap_seconds)

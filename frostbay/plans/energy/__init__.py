@@ -1,6 +1,7 @@
 """Compressor energy and efficiency beyond the mart."""
 
 from frostbay.plans.energy.efficiency import (
+    coil_bypass_daily,
     cooling_capacity_daily,
     cop_benchmark,
     cop_rolling_trend,
@@ -9,6 +10,7 @@ from frostbay.plans.energy.efficiency import (
 from frostbay.plans.energy.usage import compressor_cycles, energy_daily_gap_aware
 
 __all__ = [
+    "coil_bypass_daily",
     "compressor_cycles",
     "cooling_capacity_daily",
     "cop_benchmark",

@@ -9,11 +9,12 @@ from frostbay.domain import ROOM, STANDARD_ROOM, RoomDesign
 from frostbay.functions.clock import day_of, month_of
 from frostbay.functions.refrigeration import cooling_capacity_kw, reading_kwh, theoretical_cop
 from frostbay.operators.scans import BLOCK, running_totals
+from frostbay.plans.fruits import with_fruit_settings
 from frostbay.plans.warehouse import energy_models
 from frostbay.plans.warehouse.batch_models import is_closed
 from frostbay.plans.weather.minutes import hourly_ambient
 from frostbay.sources.inputs import read_input
-from frostbay.sources.schemas import BATCHES, TELEMETRY, WEATHER
+from frostbay.sources.schemas import BATCHES, FRUITS, TELEMETRY, WEATHER
 from frostbay.workspace import materialize
 
 RECENT_DAYS = 7
@@ -67,6 +68,27 @@ def capacity_use(
     )
 
 
+def coil_bypass(
+    readings: DataFrame, fruits: DataFrame, design: RoomDesign = STANDARD_ROOM
+) -> DataFrame:
+    """Per room and day of cooling, the share of air that passes the coil without being cooled.
+
+    `outlet_excess_c` is how much warmer the air leaves than the design's bypass factor allows.
+    """
+    cooling = readings.where("cooling_call = 1").dropna(subset=["t_evap_in_air", "t_evap_out_air"])
+    inlet = F.avg(F.col("t_evap_in_air") - F.col("t_coil_ref"))
+    outlet = F.avg(F.col("t_evap_out_air") - F.col("t_coil_ref"))
+    return (
+        with_fruit_settings(cooling, fruits, "t_coil_ref")
+        .groupBy(*ROOM, day_of("datetime").alias("date"))
+        .agg(
+            F.count("*").alias("readings"),
+            F.when(inlet > 0, outlet / inlet).alias("bypass_factor"),
+            (outlet - design.coil_bypass_factor * inlet).alias("outlet_excess_c"),
+        )
+    )
+
+
 def rank_plants(readings: DataFrame, batches: DataFrame) -> DataFrame:
     """Per fruit and month, its plants in order of energy per tonne received.
 
@@ -139,6 +161,11 @@ def cooling_capacity_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def coil_bypass_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each evaporator's bypass factor, which creeps up as its coil ices or fouls."""
+    return coil_bypass(read_input(spark, data_dir, TELEMETRY), read_input(spark, data_dir, FRUITS))
+
+
 def plant_efficiency_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the plants that handle each fruit by compressor energy per tonne, month by month."""
     return rank_plants(read_input(spark, data_dir, TELEMETRY), read_input(spark, data_dir, BATCHES))

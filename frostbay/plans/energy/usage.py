@@ -45,7 +45,8 @@ def gap_aware_energy(readings: DataFrame) -> DataFrame:
         .agg(F.max("w_compressor_kw").alias("power"), F.sum("w_compressor_kw").alias("power_sum"))
         .withColumn("metered", F.isnotnull("power"))
     )
-    spaced = with_close_next(instants, [*ROOM, "metered"], "datetime", ["datetime"], MAX_GAP_SECONDS)
+    series = [*ROOM, "metered"]
+    spaced = with_close_next(instants, series, "datetime", ["datetime"], MAX_GAP_SECONDS)
     lasts = F.coalesce(seconds_between("datetime", "next_datetime"), F.lit(READING_SECONDS))
     return (
         spaced.withColumn("seconds", F.when(F.col("metered"), lasts))

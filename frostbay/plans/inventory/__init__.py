@@ -10,6 +10,7 @@ from frostbay.plans.inventory.flows import (
 from frostbay.plans.inventory.stock import (
     inventory_level_series,
     oldest_open_batch,
+    room_fill_daily,
     stock_mix_temperature,
 )
 
@@ -22,5 +23,6 @@ __all__ = [
     "inventory_level_series",
     "ledger_daily_flows",
     "oldest_open_batch",
+    "room_fill_daily",
     "stock_mix_temperature",
 ]

@@ -132,7 +132,9 @@ def _timeline(readings: DataFrame, columns: Sequence[str], stays: DataFrame) ->
     )
 
 
-def _over_stays(stays: DataFrame, stretches: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
+def _over_stays(
+    stays: DataFrame, stretches: DataFrame, measures: Mapping[str, Measure]
+) -> DataFrame:
     recorded = materialize(stretches.where("instants > 0").select(*ROOM, "datetime", *measures))
     bounds = ("arrival_ts", "left_ts")
     return aggregate_over_intervals(stays, recorded, ROOM, bounds, "datetime", measures)

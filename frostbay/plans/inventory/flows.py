@@ -20,7 +20,7 @@ FLOW_LABELS = {ARRIVAL: "received", DISPATCH: "shipped", CLEAR: "cleared"}
 
 
 def daily_flows(events: DataFrame, labels: Mapping[str, str] = FLOW_LABELS) -> DataFrame:
-    """Events, batches and mass per room, day and `flow`. Unlabelled event types share a null one."""
+    """Events, batches and mass per room, day and `flow`, which is null for unlabelled types."""
     flow = code_label(F.col("event_type"), labels).alias("flow")
     return (
         events.distinct()

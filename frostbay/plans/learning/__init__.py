@@ -5,6 +5,7 @@ from frostbay.plans.learning.calibration import (
     power_curve_robust_fit,
     room_thermal_calibration,
     season_weights_fit,
+    sensor_noise_fit,
 )
 from frostbay.plans.learning.forecasts import daily_intake_forecast, hourly_energy_model
 from frostbay.plans.learning.sketches import active_batches_approx, sensor_quantiles_approx
@@ -17,6 +18,7 @@ __all__ = [
     "power_curve_robust_fit",
     "room_thermal_calibration",
     "season_weights_fit",
+    "sensor_noise_fit",
     "sensor_quantiles_approx",
     "telemetry_anomaly_scores",
 ]

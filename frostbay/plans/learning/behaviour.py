@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostbay.domain import ROOM
-from frostbay.operators.regression import mahalanobis
+from frostbay.operators.moments import mahalanobis
 from frostbay.plans.fruits import with_fruit_settings
 from frostbay.plans.learning.room_hours import well_recorded_hours
 from frostbay.sources.inputs import read_input

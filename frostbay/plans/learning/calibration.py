@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostbay.domain import ROOM
+from frostbay.domain import PROBE_NOISE_C, ROOM
 from frostbay.functions.clock import day_of, hour_start, minute_start, month_of
-from frostbay.functions.values import clamp
+from frostbay.functions.values import clamp, record
+from frostbay.operators.huber import huber_lines
 from frostbay.operators.neighbours import with_close_next
-from frostbay.operators.regression import huber_lines
+from frostbay.operators.reshape import fan_out
 from frostbay.plans.inventory.movements import is_arrival
 from frostbay.plans.learning.room_hours import well_recorded_hours
+from frostbay.plans.quality.readings import probe_steps, rated_noise
 from frostbay.plans.weather.minutes import hourly_ambient
 from frostbay.sources.inputs import read_input
 from frostbay.sources.schemas import EVENTS, TELEMETRY, WEATHER
@@ -71,7 +75,7 @@ def season_weights(events: DataFrame) -> DataFrame:
 
 
 def power_curves(readings: DataFrame, weather: DataFrame) -> DataFrame:
-    """Per fruit, the robust line of hourly compressor power against outdoor minus room temperature."""
+    """Per fruit, the robust line of hourly power against outdoor minus room temperature."""
     hours = well_recorded_hours(
         readings, "w_compressor_kw", power="w_compressor_kw", t_room="t_room"
     )
@@ -121,6 +125,30 @@ def thermal_coefficients(readings: DataFrame, weather: DataFrame) -> DataFrame:
     )
 
 
+def probe_noise(readings: DataFrame) -> DataFrame:
+    """Per room, cooling state and temperature probe, its measured noise beside the rated one.
+
+    The true temperature barely moves between readings, so their steps are mostly noise. Its
+    standard deviation is taken from their mean size, which spikes sway less than their squares.
+    """
+    summaries = [
+        record(
+            sensor=F.lit(probe),
+            steps=F.count(f"step_{probe}"),
+            rated_sigma=rated_noise(probe),
+            measured_sigma=F.avg(F.abs(f"step_{probe}")) * math.sqrt(math.pi) / 2,
+        ).alias(probe)
+        for probe in PROBE_NOISE_C
+    ]
+    groups = [*ROOM, "cooling"]
+    rooms = probe_steps(readings).groupBy(*groups).agg(*summaries)
+    return (
+        fan_out(rooms, groups, PROBE_NOISE_C)
+        .where("steps > 0")
+        .withColumn("noise_ratio", F.col("measured_sigma") / F.col("rated_sigma"))
+    )
+
+
 def season_weights_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-estimate each fruit's monthly and yearly throughput weights from its booked arrivals."""
     return season_weights(read_input(spark, data_dir, EVENTS))
@@ -138,3 +166,8 @@ def room_thermal_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return thermal_coefficients(
         read_input(spark, data_dir, TELEMETRY), read_input(spark, data_dir, WEATHER)
     )
+
+
+def sensor_noise_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how noisy each temperature probe really is, to find those that are wearing out."""
+    return probe_noise(read_input(spark, data_dir, TELEMETRY))

@@ -15,7 +15,7 @@ from frostbay.domain import ROOM
 from frostbay.functions.clock import day_of, hour_start
 from frostbay.functions.seasons import season_weight
 from frostbay.functions.values import clamp
-from frostbay.operators.regression import least_squares
+from frostbay.operators.moments import least_squares
 from frostbay.plans.fruits import with_fruit_settings
 from frostbay.plans.inventory.movements import intake
 from frostbay.plans.learning.room_hours import well_recorded_hours

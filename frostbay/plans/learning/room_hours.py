@@ -15,7 +15,7 @@ MIN_READINGS = READINGS_PER_HOUR // 2
 def well_recorded_hours(
     readings: DataFrame, counted: str = "*", **features: Column | str
 ) -> DataFrame:
-    """The mean of each feature, for the room-hours that have them all and enough `counted` values."""
+    """The mean of each feature, for the room-hours with all of them and enough `counted` values."""
     return (
         readings.groupBy(*ROOM, hour_start("datetime").alias("hour_ts"))
         .agg(

@@ -9,7 +9,7 @@ from frostbay.domain import ROOM
 from frostbay.functions.clock import next_month_start
 from frostbay.operators import bookkeeping, fifo
 from frostbay.sources import state
-from frostbay.sources.inputs import read_input, table_path
+from frostbay.sources.inputs import read_input
 from frostbay.sources.lake import Lake
 from frostbay.sources.schemas import BATCHES, EVENTS, SCHEMAS, STATES, WEIGHINGS
 from frostbay.sources.tables import store
@@ -63,8 +63,7 @@ def fifo_ledger_events(spark: SparkSession, data_dir: str, out_dir: str | None =
     The returned events also carry the `seq` of the weighing that caused them.
     """
     events = materialize(bookkeeping.ledger_events(book_all(spark, data_dir)))
-    path = table_path(output_folder(spark, out_dir), EVENTS)
-    store(events.select(*SCHEMAS[EVENTS].names), path)
+    store(events.select(*SCHEMAS[EVENTS].names), f"{output_folder(spark, out_dir)}/booked_events")
     return events
 
 
@@ -73,7 +72,7 @@ def fifo_closed_batches(
 ) -> DataFrame:
     """Book the weighings and store one lifecycle row per batch that they close."""
     closed = bookkeeping.closed_batches(book_all(spark, data_dir))
-    path = table_path(output_folder(spark, out_dir), BATCHES)
+    path = f"{output_folder(spark, out_dir)}/closed_batches"
     return store(closed.select(*SCHEMAS[BATCHES].names), path)
 
 

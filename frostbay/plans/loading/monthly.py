@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostbay.domain import CLEAR, ROOM
@@ -35,7 +35,8 @@ def monthly_load_run(
     """Load each room from where it stopped to the end of that month, and report what landed.
 
     Running again with the same `out_dir` loads the following month. Without `resume` the run
-    starts from the states in `data_dir` alone, which repeats the month and replaces its rows.
+    starts from the states in `data_dir` alone, which repeats the month and replaces its rows;
+    the runs after it then go on from there.
     """
     loader = Loader(spark, data_dir, Lake(spark, output_folder(spark, out_dir)), MONTHLY, fruit)
     states, _ = run_together(spark, lambda: loader.states(resume), loader.quarantine_saves)
@@ -43,13 +44,8 @@ def monthly_load_run(
     span = loader.load(periods, create_empty=True)
 
     counts = in_periods(loader.landed(span), periods, "ts").groupBy(*ROOM).agg(*row_counts())
-    return (
-        periods.selectExpr(*ROOM, "next_start AS period_start", "period_end AS next_start")
-        .join(counts, list(ROOM), "left")
-        .fillna(0)
-        .join(state.readable_saves(loader.lake.saves()), [*ROOM, "next_start"])
-        .select(*ROOM, "period_start", *counts.columns[len(ROOM) :], "next_start", *_state_figures())
-    )
+    loaded = periods.selectExpr(*ROOM, "next_start AS period_start").join(counts, [*ROOM], "left")
+    return _with_saved_state(loaded.fillna(0), "period_start", loader.lake)
 
 
 def backfill_months(
@@ -71,11 +67,7 @@ def backfill_months(
     months = activity.groupBy(*ROOM, month_of("ts").alias("month")).agg(
         *row_counts(), cleared_kg.alias("cleared_kg")
     )
-    return (
-        months.withColumn("next_start", next_month_start("month"))
-        .join(state.readable_saves(loader.lake.saves()), [*ROOM, "next_start"], "left")
-        .select(*months.columns, *_state_figures())
-    )
+    return _with_saved_state(months, "month", loader.lake).drop("next_start")
 
 
 def scheduled_month_close(
@@ -149,5 +141,10 @@ def _load_weather(loader: Loader, payloads: DataFrame, month: date) -> DataFrame
     return table.read_folders(folders)
 
 
-def _state_figures() -> list[Column]:
-    return [F.col("next_batch_id"), *state.queue_figures()]
+def _with_saved_state(report: DataFrame, month: str, lake: Lake) -> DataFrame:
+    """Add the figures of the state that was saved at the end of each row's `month`."""
+    return (
+        report.withColumn("next_start", next_month_start(month))
+        .join(state.readable_saves(lake.saves()), [*ROOM, "next_start"], "left")
+        .select(*report.columns, "next_start", "next_batch_id", *state.queue_figures())
+    )

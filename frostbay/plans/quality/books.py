@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostbay.domain import ARRIVAL, AUDIT_TOLERANCE_KG, CLEAR, DISPATCH, EVENT_TYPES, ROOM
+from frostbay.domain import AUDIT_TOLERANCE_KG, CLEAR, DISPATCH, EVENT_TYPES, ROOM
 from frostbay.functions.values import sum_or_zero
 from frostbay.plans.inventory.movements import is_arrival
 from frostbay.plans.warehouse.batch_models import is_closed

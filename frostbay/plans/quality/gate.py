@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from frostbay.operators.reshape import union_all
 from frostbay.plans.quality import books, readings, tables
 from frostbay.sources.inputs import read_input, read_raw
 from frostbay.sources.schemas import RAW_TABLES, STATES, TELEMETRY
@@ -49,17 +50,16 @@ def warehouse_test_gate(
 
     def run_test(name: str) -> DataFrame:
         failing = store(GATE_TESTS[name](spark, data_dir), f"{root}/test_failures/{name}")
-        return failing.selectExpr(f"'{name}' AS test_name", "plant_id", "1 AS failures")
+        return failing.selectExpr(f"'{name}' AS test_name", "plant_id", "true AS failed")
 
     found = run_together(spark, *[partial(run_test, name) for name in GATE_TESTS])
-    plants = reduce(
-        DataFrame.union,
-        [read_raw(spark, data_dir, name).select("plant_id") for name in (*RAW_TABLES, STATES)],
-    ).distinct()
-    every_test = plants.select(F.explode(F.lit(list(GATE_TESTS))), "plant_id", F.lit(0))
+    plants = union_all(
+        read_raw(spark, data_dir, name).select("plant_id") for name in (*RAW_TABLES, STATES)
+    )
+    every_test = plants.distinct().withColumn("test_name", F.explode(F.lit(list(GATE_TESTS))))
     return (
-        reduce(DataFrame.union, [*found, every_test])
+        union_all([*found, every_test])
         .groupBy("test_name", "plant_id")
-        .agg(F.sum("failures").alias("failures"))
+        .agg(F.count("failed").alias("failures"))
         .withColumn("passed", F.col("failures") == 0)
     )

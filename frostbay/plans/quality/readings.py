@@ -11,16 +11,17 @@ from pyspark.sql import functions as F
 
 from frostbay.domain import (
     MAX_GAP_SECONDS,
+    PROBE_NOISE_C,
     READING_SECONDS,
     READINGS_PER_HOUR,
     ROOM,
     SENSOR_LIMITS,
 )
 from frostbay.functions.clock import day_of, hour_start, seconds, whole_units
-from frostbay.functions.values import clamp, record
+from frostbay.functions.values import clamp, outside, record
 from frostbay.operators.dedupe import merge_instants
 from frostbay.operators.neighbours import with_close_previous
-from frostbay.operators.reshape import fan_out
+from frostbay.operators.reshape import derive, fan_out
 from frostbay.operators.runs import find_runs
 from frostbay.sources.frames import within_limits
 from frostbay.sources.inputs import read_input
@@ -28,14 +29,6 @@ from frostbay.sources.schemas import TELEMETRY
 from frostbay.sources.tables import store
 from frostbay.workspace import output_folder
 
-# Each probe's noise in °C (one standard deviation) while cooling is on, and while it is off.
-PROBE_NOISE_C = {
-    "t_room": (0.08, 0.15),
-    "t_pulp": (0.04, 0.04),
-    "t_evap_in_air": (0.08, 0.15),
-    "t_evap_out_air": (0.10, 0.18),
-}
-
 # A spike is four standard deviations of the difference of two noisy values, close in time.
 SPIKE_SIGMAS = 4 * math.sqrt(2)
 SPIKE_REACH_SECONDS = 20
@@ -106,19 +99,34 @@ def hour_completeness(readings: DataFrame) -> DataFrame:
     )
 
 
-def spikes(readings: DataFrame) -> DataFrame:
-    """One row per instant and probe that jumped too far since the instant before."""
+def probe_steps(readings: DataFrame) -> DataFrame:
+    """Per instant: whether it is `cooling`, and each probe's value and `step_<probe>` to it.
+
+    A step is null unless the instant before is close in time.
+    """
     probes = list(PROBE_NOISE_C)
     instants = merge_instants(readings, [*probes, "cooling_call"])
     paired = with_close_previous(instants, ROOM, "datetime", probes, SPIKE_REACH_SECONDS)
+    steps = {f"step_{probe}": f"{probe} - previous_{probe}" for probe in probes}
+    return derive(paired, cooling="cooling_call = 1", **steps)
+
+
+def rated_noise(probe: str) -> Column:
+    """The noise that a probe should have, for a row that says whether it is `cooling`."""
+    while_cooling, while_idle = PROBE_NOISE_C[probe]
+    return F.when(F.col("cooling"), while_cooling).otherwise(while_idle)
+
+
+def spikes(readings: DataFrame) -> DataFrame:
+    """One row per instant and probe that jumped too far since the instant before."""
     jumped, findings = [], []
-    for probe, (cooling, idle) in PROBE_NOISE_C.items():
-        sigma = F.when(F.col("cooling_call") == 1, cooling).otherwise(idle)
-        step = F.col(probe) - F.col(f"previous_{probe}")
-        jumped.append(F.abs(step) > SPIKE_SIGMAS * sigma)
+    for probe in PROBE_NOISE_C:
+        step, sigma = f"step_{probe}", rated_noise(probe)
+        too_far = F.abs(step) > SPIKE_SIGMAS * sigma
         finding = record(sensor=F.lit(probe), value_c=probe, step_c=step, sigma=sigma)
-        findings.append(F.when(jumped[-1], finding))
-    return fan_out(paired.where(reduce(or_, jumped)), [*ROOM, "datetime"], findings)
+        jumped.append(too_far)
+        findings.append(F.when(too_far, finding))
+    return fan_out(probe_steps(readings).where(reduce(or_, jumped)), [*ROOM, "datetime"], findings)
 
 
 def stuck_runs(readings: DataFrame) -> DataFrame:
@@ -156,11 +164,4 @@ def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _limits_broken() -> dict[str, Column]:
-    return {
-        name: F.expr(
-            " OR ".join(
-                f"{name} {beyond} {limit}" for beyond, limit in zip("<>", limits) if limit is not None
-            )
-        )
-        for name, limits in SENSOR_LIMITS.items()
-    }
+    return {name: outside(F.col(name), *limits) for name, limits in SENSOR_LIMITS.items()}

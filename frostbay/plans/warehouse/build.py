@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from frostbay.operators.reshape import union_all
 from frostbay.plans.warehouse import batch_models, energy_models, staging
 from frostbay.sources.tables import store
 from frostbay.workspace import materialize, output_folder, run_together
@@ -78,19 +77,15 @@ def build_warehouse(spark: SparkSession, raw_dir: str, warehouse_dir: str) -> di
 
 def control_totals(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     """One row per model, also for an empty one."""
-    per_plant = reduce(
-        DataFrame.union,
-        [
-            tables[name].select(F.lit(name).alias("model"), "plant_id", F.col(column).alias("value"))
-            for name, (_, column) in MODELS.items()
-        ],
-    ).groupBy("model", "plant_id")
     figures = (
-        per_plant.agg(F.count("*").alias("rows"), F.sum("value").alias("value"))
+        union_all(
+            tables[name].selectExpr(f"'{name}' AS model", "plant_id", f"{column} AS value")
+            for name, (_, column) in MODELS.items()
+        )
         .groupBy("model")
         .agg(
-            F.sum("rows").alias("row_count"),
-            F.count("plant_id").alias("plant_count"),
+            F.count("*").alias("row_count"),
+            F.count_distinct("plant_id").alias("plant_count"),
             F.sum("value").alias("control_total"),
         )
     )

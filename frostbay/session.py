@@ -17,6 +17,7 @@ SETTINGS = {
     # Split a hot join key even when that costs another shuffle further on.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One load compiles more than the default hundred classes, and would do so again every step.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # The JVM only interprets generated methods that are longer than this.
@@ -44,8 +45,7 @@ def _local_settings(cores: int) -> dict[str, str]:
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": str(cores),
-        # Small tables with hundreds of partitions should still be written by every core.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
         # A local disk lists folders faster than a listing job starts.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     }

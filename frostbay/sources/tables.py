@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from functools import cached_property
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from frostbay.sources.files import Location, empty_parquet
+from frostbay.workspace import default_setting
 
 _WHOLE, _PARTS, _REPLACED = "table", "partitions", "replaced"
 
@@ -37,7 +39,7 @@ class Layout:
         return rows.withColumns({name: F.expr(sql) for name, sql in self.partition_by.items()})
 
     def labels_of(self, rows: DataFrame) -> list[Row]:
-        """The partitions that `rows` fall into: one small row for each folder, whatever its size."""
+        """The partitions that `rows` fall into: one small row per folder, whatever its size."""
         return self.label(rows).select(*self.partition_by).distinct().collect()
 
     def folder(self, label: Mapping[str, object] | Row) -> str:
@@ -78,7 +80,8 @@ class Table:
         if not self._home.exists():
             return self._no_rows()
         labels = [StructField(name, StringType()) for name in self.layout.partition_by]
-        rows = self.spark.read.schema(StructType([*self.schema, *labels])).parquet(self.path)
+        with folders_listed_in_bulk(self.spark):
+            rows = self.spark.read.schema(StructType([*self.schema, *labels])).parquet(self.path)
         return (rows if where is None else rows.where(where)).selectExpr(*self.schema.names)
 
     def read_folders(self, folders: Sequence[str]) -> DataFrame:
@@ -129,7 +132,8 @@ class Table:
             return self._write(rows, _WHOLE)
         if not self.layout.partition_by:
             return self._write(others(self.read()).unionByName(rows), _WHOLE)
-        return self.draft_merge(rows, self.folders_of(stale) if folders is None else folders, others)
+        reached = self.folders_of(stale) if folders is None else folders
+        return self.draft_merge(rows, reached, others)
 
     def draft_merge(
         self,
@@ -145,6 +149,8 @@ class Table:
         schema; `create_empty` gives one to every folder named.
         """
         stored = self._stored(folders) if self.exists() else None
+        if stored == []:
+            self._check_layout()
         content = rows.selectExpr(*self.schema.names)
         if stored and keep is not None:
             content = keep(self.read_folders(stored)).unionByName(content)
@@ -172,11 +178,18 @@ class Table:
     def _stored(self, folders: Sequence[str]) -> list[str]:
         return [name for name in folders if (self._home / name).exists()]
 
+    def _check_layout(self) -> None:
+        """Folders of two layouts in one table would make all of it unreadable."""
+        found = {name.partition("=")[0] for name in self._home.find("*=*")}
+        if foreign := found - {*self.layout.partition_by}:
+            raise ValueError(f"{self.path} is partitioned by {min(foreign)}, unlike the new rows")
+
     def _write(self, rows: DataFrame, scope: str, expected: Sequence[str] = ()) -> str:
         version = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
         target = self._versions / version / scope
         arranged = self.layout.arrange(rows.selectExpr(*self.schema.names))
-        arranged.write.partitionBy(*self.layout.partition_by).parquet(target.uri)
+        with folders_written_in_parallel(self.spark):
+            arranged.write.partitionBy(*self.layout.partition_by).parquet(target.uri)
         for name in expected:
             if not (target / name).exists():
                 (target / name / f"empty-{version}.parquet").create(empty_parquet(self.schema))
@@ -200,6 +213,17 @@ class Table:
         (self._versions / "pending" / version).move_to(source / "published")
 
 
+def folders_written_in_parallel(spark: SparkSession) -> AbstractContextManager[None]:
+    """Spark would leave a small table to one task, however many folders that has to create."""
+    return default_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "8k")
+
+
+def folders_listed_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Spark would start a task for every single folder that it lists."""
+    tasks = spark.sparkContext.defaultParallelism
+    return default_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)
+
+
 def store(rows: DataFrame, path: str, layout: Layout | None = None) -> DataFrame:
     """Replace the table at `path` by `rows` and read it back."""
     table = Table(rows.sparkSession, path, rows.schema, layout or Layout())

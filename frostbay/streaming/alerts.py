@@ -19,7 +19,7 @@ from frostbay.operators.neighbours import with_lags
 from frostbay.plans.signals.climate import is_too_warm, room_temperatures
 from frostbay.sources.inputs import read_input
 from frostbay.sources.schemas import FRUITS, TELEMETRY
-from frostbay.streaming.replay import replay_in_order
+from frostbay.streaming.replay import catch_up
 from frostbay.streaming.runner import read_output, start_stateful
 from frostbay.workspace import materialize, output_folder
 
@@ -78,11 +78,11 @@ def alarm_changes(instants: DataFrame, streaks: DataFrame | None) -> tuple[DataF
 def stream_excursion_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 2
 ) -> DataFrame:
-    """Replay the readings through the alarm stream, in time order, and return its alerts."""
+    """Watch the recorded readings and any later deliveries as a stream; return the alerts."""
     root = output_folder(spark, out_dir)
     fruits = read_input(spark, data_dir, FRUITS)
     start_stream = partial(start_alerts, fruits=fruits, root=root, keep_running=True)
-    replay_in_order(spark, data_dir, TELEMETRY, "datetime", root, deliveries, start_stream)
+    catch_up(spark, data_dir, TELEMETRY, "datetime", root, deliveries, start_stream)
     return read_output(spark, root, ALERTS, ALERT_SCHEMA)
 
 

@@ -13,7 +13,7 @@ from frostbay.operators import bookkeeping, fifo
 from frostbay.sources import state
 from frostbay.sources.inputs import read_input
 from frostbay.sources.schemas import STATES, WEIGHINGS
-from frostbay.streaming.replay import replay_in_order
+from frostbay.streaming.replay import catch_up
 from frostbay.streaming.runner import read_output, start_stateful
 from frostbay.workspace import materialize, output_folder
 
@@ -58,9 +58,9 @@ def book_delivery(delivery: DataFrame, rooms: DataFrame) -> tuple[DataFrame, Dat
 def stream_fifo_ledger(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 2
 ) -> DataFrame:
-    """Replay the weighings through the live ledger, in time order, and return its events."""
+    """Book the recorded weighings and any later deliveries as a stream; return the ledger."""
     root = output_folder(spark, out_dir)
     saves = read_input(spark, data_dir, STATES)
     start_stream = partial(start_ledger, saves=saves, root=root, keep_running=True)
-    replay_in_order(spark, data_dir, WEIGHINGS, "ts", root, deliveries, start_stream)
+    catch_up(spark, data_dir, WEIGHINGS, "ts", root, deliveries, start_stream)
     return read_output(spark, root, LEDGER, LEDGER_SCHEMA)

@@ -1,4 +1,9 @@
-"""Feeding a recorded table to a stream that needs its deliveries in time order."""
+"""The inbox of a stream that needs its deliveries in time order.
+
+A delivery is a folder that is moved into `<root>/inbox/<table>/` whole, so that no instant is ever
+split. Recorded files are in no particular order and cannot be streamed as they lie. A new stream
+therefore catches up by having them cut into spans of time and delivered one by one.
+"""
 
 from __future__ import annotations
 
@@ -14,7 +19,7 @@ from frostbay.sources.tables import Layout, Table
 from frostbay.streaming.runner import read_stream
 
 
-def replay_in_order(
+def catch_up(
     spark: SparkSession,
     data_dir: str,
     name: str,
@@ -23,14 +28,13 @@ def replay_in_order(
     deliveries: int,
     start_stream: Callable[[DataFrame], StreamingQuery],
 ) -> None:
-    """Cut table `name` into spans of `time` and deliver them one by one, rows unchanged.
+    """Run a stream until it has seen the recorded table `name`, rows unchanged, and its inbox.
 
-    Recorded files are in no particular order, which is why they cannot be streamed as they lie.
-    Each delivery is a folder that is moved into the inbox whole, so no instant is ever split. A
-    replay that was stopped goes on with the deliveries that are still waiting.
+    The table is cut by its column `time` only once. A later run goes on with the deliveries that
+    are still waiting after a stop, and with any that producers have put in the inbox since.
     """
-    home = Location.of(spark, f"{root}/replay/{name}")
-    waiting, inbox = home / "waiting", home / "inbox"
+    home = Location.of(spark, root)
+    waiting, inbox = home / "backlog" / name, home / "inbox" / name
     if not waiting.exists():
         _cut(read_raw(spark, data_dir, name), time, deliveries, waiting.uri)
     inbox.make_folder()
@@ -46,7 +50,7 @@ def replay_in_order(
 
 def _cut(rows: DataFrame, time: str, deliveries: int, path: str) -> None:
     if deliveries < 1:
-        raise ValueError("a replay needs at least one delivery")
+        raise ValueError("catching up takes at least one delivery")
     shares = [number / deliveries for number in range(deliveries)]
     starts = rows.agg(F.percentile_approx(time, shares, 100 * deliveries)).first()[0] or []
     number = " + ".join(["0", *[f"int({time} >= TIMESTAMP_NTZ '{start}')" for start in starts[1:]]])

@@ -19,7 +19,7 @@ from frostbay.plans.warehouse.incremental import BY_MONTH, hours_of_days
 from frostbay.plans.warehouse.staging import STAGED_TELEMETRY
 from frostbay.sources.inputs import table_path
 from frostbay.sources.schemas import TELEMETRY
-from frostbay.sources.tables import Layout, Table
+from frostbay.sources.tables import Layout, Table, folders_written_in_parallel
 from frostbay.streaming.runner import read_output, read_stream, start
 from frostbay.workspace import materialize, output_folder
 
@@ -33,7 +33,8 @@ def start_staging(readings: DataFrame, root: str, keep_running: bool = False) ->
     layout = STAGED_TELEMETRY.layout
     writer = layout.distribute(STAGED_TELEMETRY.rows(readings)).writeStream.format("parquet")
     writer = writer.partitionBy(*layout.partition_by).option("path", f"{root}/{STAGED}")
-    return start(writer, root, STAGED, keep_running)
+    with folders_written_in_parallel(readings.sparkSession):
+        return start(writer, root, STAGED, keep_running)
 
 
 def start_hourly(readings: DataFrame, root: str, keep_running: bool = False) -> StreamingQuery:
@@ -46,7 +47,7 @@ def start_hourly(readings: DataFrame, root: str, keep_running: bool = False) ->
 
 
 def start_energy_mart(readings: DataFrame, root: str, keep_running: bool = False) -> StreamingQuery:
-    """Judge the days that each delivery touches anew, and update, insert or delete them."""
+    """Recompute the days that each delivery touches, and update, insert or delete them."""
 
     def apply(delivery: DataFrame, number: int) -> None:
         hourly = hourly_table(delivery, f"{root}/{MART}_hours")

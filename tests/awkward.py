@@ -9,7 +9,6 @@ from __future__ import annotations
 import base64
 import struct
 from collections.abc import Iterator
-from datetime import datetime
 from itertools import count
 from math import nan
 from random import Random
@@ -52,7 +51,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
         "weather_payloads": _payloads(),
         "fruit_config": [
             samples.fruit("plum"),
-            samples.fruit("pear", setpoint=1.5, yearly_weight=[{"crop_year": 2024, "weight": 90.0}]),
+            samples.fruit("pear", setpoint=1.5, yearly_weight=[{"crop_year": 2024, "weight": 90}]),
         ],
         "respiration": [
             {"fruit": "plum", "r_0": "4", "r_5": " 7.5 ", "r_10": "nd", "r_15": "20", "r_25": "61"},
@@ -174,7 +173,7 @@ def _openings(rng: Random) -> Iterator[dict]:
 
 def _frames(rng: Random) -> Iterator[dict]:
     numbers = count()
-    minutes = [at(_SHIFTS[0], 120), at(_SHIFTS[-1], 180), datetime(2024, 6, 1, 12), at("2024-07-05")]
+    minutes = [at(_SHIFTS[0], 120), at(_SHIFTS[-1], 180), at("2024-06-01T12:00"), at("2024-07-05")]
     for room in [*ROOMS, {"plant_id": "new", "fruit_type": "plum"}]:
         for minute in rng.choices(minutes, k=6):
             lists = {
@@ -189,7 +188,7 @@ def _frames(rng: Random) -> Iterator[dict]:
 
 def _saves() -> list[dict]:
     queue = [
-        samples.carried(9, "2024-03-01T08:00:00", 120.7, first_dispatch_ts="2024-05-31T09:00:00.25"),
+        samples.carried(9, "2024-03-01T08:00", 120.7, first_dispatch_ts="2024-05-31T09:00:00.25"),
         samples.carried(4, "2024-05-31T10:00:00", 0.3, first_dispatch_ts="NaT", quality_grade="B"),
     ]
     later = {"saved_at": at("2024-06-01")}

@@ -59,7 +59,7 @@ def data_files(folder: str | Path) -> set[Path]:
 
 
 def assert_same_rows(actual: Rows, expected: Rows, tolerance: float = 1e-9) -> None:
-    """Fail unless both have the same columns, types and rows. Plain dicts take the other's types."""
+    """Fail unless both have the same columns, types and rows. Dicts take the other's types."""
     actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
     if isinstance(expected, DataFrame):
         expected = expected.toArrow()
@@ -84,10 +84,9 @@ def _nullable(schema: pa.Schema) -> pa.Schema:
 
 def _in_order(table: pa.Table) -> pa.Table:
     """Sort by the exact columns first, so that noise in a sum cannot change the order."""
-    keys = {
-        field.name: pc.round(table[field.name], 6) if field.type == pa.float64() else table[field.name]
-        for field in sorted(table.schema, key=lambda field: field.type == pa.float64())
-    }
+    inexact = [field.name for field in table.schema if field.type == pa.float64()]
+    keys = {name: table[name] for name in table.column_names if name not in inexact}
+    keys.update({name: pc.round(table[name], 6) for name in inexact})
     return table.take(pc.sort_indices(pa.table(keys), [(name, "ascending") for name in keys]))
 
 

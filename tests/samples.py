@@ -59,7 +59,8 @@ def event(moment: str | datetime, event_type: str, batch_id: int, mass: float, *
 
 
 def batch(batch_id: int, arrived: str | datetime, left: str | datetime | None, **changes) -> dict:
-    times = {"arrival_ts": at(arrived), "first_dispatch_ts": at(left), "final_dispatch_ts": at(left)}
+    left = at(left)
+    times = {"arrival_ts": at(arrived), "first_dispatch_ts": left, "final_dispatch_ts": left}
     masses = {"mass_kg_initial": 100.0, "mass_kg_remaining": 0.0}
     return {**THE_ROOM, "batch_id": batch_id, "quality_grade": "A", **times, **masses, **changes}
 

@@ -58,7 +58,8 @@ def movements(book):
 def removals(movements) -> dict[str, list[tuple]]:
     events = bookkeeping.ledger_events(movements).where("event_type != 'arrival'")
     found = defaultdict(list)
-    for room, *event in rows_of(events, "plant_id", "seq % 100", "event_type", "batch_id", "mass_kg"):
+    columns = ("plant_id", "seq % 100", "event_type", "batch_id", "mass_kg")
+    for room, *event in rows_of(events, *columns):
         found[room].append(tuple(event))
     return found
 

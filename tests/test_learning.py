@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from frostbay.operators.regression import huber_lines
+from frostbay.operators.huber import huber_lines
 from frostbay.plans import learning
 from frostbay.plans.learning import behaviour, forecasts, sketches
 from frostbay.sources.inputs import read_input
@@ -66,7 +66,8 @@ def test_quantiles_are_real_values_at_nearly_the_right_rank(spark, any_dir):
     assert len(rows) == groups.ngroups
     for row in rows:
         group = np.sort(groups.get_group((row["fruit_type"], row["month"], row["sensor"])))
-        assert (row["value_count"], row["min_value"], row["max_value"]) == (len(group), *group[[0, -1]])
+        assert row["value_count"] == len(group)
+        assert (row["min_value"], row["max_value"]) == (group[0], group[-1])
         for name, level in sketches.QUANTILES.items():
             ranks = np.flatnonzero(group == row[name]) + 1
             assert np.abs(ranks - level * len(group)).min() <= 0.001 * len(group) + 1
@@ -74,8 +75,10 @@ def test_quantiles_are_real_values_at_nearly_the_right_rank(spark, any_dir):
 
 def test_distinct_counts_are_close_in_every_period(spark, any_dir):
     exact = """
-        SELECT fruit_type, period, count(*), count(DISTINCT (plant_id, batch_id)), count(DISTINCT plant_id)
-        FROM (SELECT *, unnest([strftime(event_ts, '%Y-%m'), strftime(event_ts, '%Y'), 'all']) AS period
+        SELECT fruit_type, period, count(*),
+            count(DISTINCT (plant_id, batch_id)), count(DISTINCT plant_id)
+        FROM (
+            SELECT *, unnest([strftime(event_ts, '%Y-%m'), year(event_ts)::TEXT, 'all']) AS period
             FROM events_ext)
         GROUP BY ALL"""
     expected = sorted(tuple(row.values()) for row in duck(any_dir, exact).to_pylist())
@@ -96,9 +99,11 @@ def test_season_weights_reproduce_the_arrivals_of_every_year_and_month(spark, an
     cells = cells.to_pandas(date_as_object=False)
     product = cells["room_days"] * cells["month_rate"] * cells["year_weight"]
     np.testing.assert_allclose(product, cells["fitted_arrivals"], rtol=1e-12)
-    for part, factor in ((cells["month"].dt.year, "year_weight"), (cells["month"].dt.month, "month_rate")):
+    calendar = cells["month"].dt
+    for part, factor in ((calendar.year, "year_weight"), (calendar.month, "month_rate")):
         margins = cells.groupby(["fruit_type", part])
-        np.testing.assert_allclose(margins["fitted_arrivals"].sum(), margins["arrivals"].sum(), 1e-9)
+        fitted, booked = margins["fitted_arrivals"].sum(), margins["arrivals"].sum()
+        np.testing.assert_allclose(fitted, booked, rtol=1e-9)
         assert (margins[factor].nunique() == 1).all()
     assert (cells.sort_values("month").groupby("fruit_type")["year_weight"].first() == 1).all()
 
@@ -133,8 +138,8 @@ def test_huber_lines_cope_with_degenerate_and_wild_groups(spark):
 
 
 def error_ratio(predictions: pd.DataFrame, unit: str) -> float:
-    errors = predictions[[f"predicted_{unit}", f"baseline_{unit}"]].sub(predictions[f"actual_{unit}"], axis=0)
-    model, baseline = errors.abs().mean()
+    guesses = predictions[[f"predicted_{unit}", f"baseline_{unit}"]]
+    model, baseline = guesses.sub(predictions[f"actual_{unit}"], axis=0).abs().mean()
     return model / baseline
 
 
@@ -188,7 +193,8 @@ def test_a_forecast_is_null_without_training_days_and_finite_for_an_unseen_room(
     assert rows_of(alone, "actual_kg", "baseline_kg", "predicted_kg") == [(50.0, None, None)]
     later = samples.event("2024-01-02", "arrival", 1, 70.0, plant_id="south")
     both = forecasts.predict_intake(table(EVENTS, [first, later]), fruits)
-    assert rows_of(both, "actual_kg", "baseline_kg", "predicted_kg") == [pytest.approx((70, 50, 50))]
+    (figures,) = rows_of(both, "actual_kg", "baseline_kg", "predicted_kg")
+    assert figures == pytest.approx((70, 50, 50))
 
 
 def test_operating_modes_are_tight_and_stable(spark, sample_dir, hours):
@@ -233,7 +239,7 @@ def test_anomaly_scores_equal_those_from_the_inverse_covariance(spark, sample_di
             scores = (centred @ np.linalg.inv(np.cov(centred.T)) * centred).sum(1).tolist()
         for row, score in zip(group[HOUR].to_dict("records"), scores):
             flag = None if score is None else score > 18.47
-            expected.append({**row, "training_hours": len(group), "score": score, "is_anomaly": flag})
+            expected.append(dict(row, training_hours=len(group), score=score, is_anomaly=flag))
     assert_same_rows(learning.telemetry_anomaly_scores(spark, sample_dir), expected, tolerance=1e-8)
 
 
@@ -249,4 +255,5 @@ def test_fruits_with_constant_or_collinear_features_are_not_scored(table):
     hours += [hour("lonely")]
     scores = behaviour.anomaly_scores(table(TELEMETRY, made_up_hours(hours)))
     totals = dict(rows_of(scores.groupBy("fruit_type").sum("score"), "*"))
-    assert totals == {"varied": pytest.approx(76), "constant": None, "collinear": None, "lonely": None}
+    assert totals.pop("varied") == pytest.approx(4 * 19)
+    assert totals == {"constant": None, "collinear": None, "lonely": None}

@@ -84,11 +84,11 @@ def test_a_rerun_replaces_its_own_rows_and_no_others(spark, tmp_path, out):
     assert rows_of(arrivals, "mass_kg") == [(1.0,), (2.5,), (3.0,), (4.0,)]
     assert data_files(february) == untouched
 
-    empty = pq.read_table(f"{out}/{TELEMETRY}.parquet/fruit=plum/month=2024-01-01", partitioning=None)
-    assert empty.equals(samples.arrow(TELEMETRY, []))
+    empty = f"{out}/{TELEMETRY}.parquet/fruit=plum/month=2024-01-01"
+    assert pq.read_table(empty, partitioning=None).equals(samples.arrow(TELEMETRY, []))
 
 
-def test_a_stopped_backfill_resumes_to_the_same_drops_states_and_report(spark, awkward_dir, tmp_path):
+def test_a_stopped_backfill_resumes_to_the_same_drops_and_states(spark, awkward_dir, tmp_path):
     unbroken, broken = str(tmp_path / "unbroken"), str(tmp_path / "broken")
     report = loading.backfill_months(spark, awkward_dir, unbroken).toArrow()
 
@@ -138,6 +138,13 @@ def test_closing_a_month_twice_changes_nothing_and_moves_no_state_back(spark, aw
     assert not {"ahead", "idle"} & set(states["plant_id"].to_pylist())
 
 
+def test_a_lake_of_monthly_drops_refuses_a_daily_load(spark, tmp_path, out):
+    data_dir = samples.write_tables(tmp_path, mass_delta=[weighing(1, "2022-01-05", 1.0)])
+    loading.monthly_load_run(spark, data_dir, out)
+    with pytest.raises(ValueError, match="partitioned by fruit"):
+        loading.daily_load_run(spark, data_dir, out)
+
+
 def test_a_month_before_the_weather_record_is_refused(spark, awkward_dir, out):
     with pytest.raises(ValueError, match="2021-03"):
         loading.scheduled_month_close(spark, awkward_dir, out, date(2021, 4, 1))

@@ -18,7 +18,8 @@ from tests.samples import at, reading
 def test_the_clamped_copy_keeps_every_reading_and_passes_the_check(spark, tmp_path, out):
     humidities = [-0.1, 0.0, 1.2, None, float("nan")]
     readings = [reading(at("2024-01-01", n), rh_room=value) for n, value in enumerate(humidities)]
-    quality.telemetry_range_check(spark, samples.write_tables(tmp_path, telemetry_ext=readings), out)
+    data_dir = samples.write_tables(tmp_path, telemetry_ext=readings)
+    quality.telemetry_range_check(spark, data_dir, out)
     copy = spark.read.parquet(f"{out}/telemetry_clamped")
     assert [row[1:] for row in rows_of(copy, "datetime", "rh_room", "had_violation")] == [
         (0.0, True),
@@ -44,7 +45,8 @@ def test_the_gate_fails_on_dirty_data_and_stores_every_failing_row(spark, awkwar
     failures = Counter()
     for row in expected.to_pylist():
         failures[row["test_name"]] += row["failures"]
-    assert {name: pq.read_table(f"{out}/test_failures/{name}").num_rows for name in failures} == failures
+    stored = {name: pq.read_table(f"{out}/test_failures/{name}").num_rows for name in failures}
+    assert stored == failures
 
 
 def test_the_gate_passes_clean_data(spark, tmp_path, capsys):
@@ -60,7 +62,7 @@ def test_the_gate_passes_clean_data(spark, tmp_path, capsys):
 
 def test_a_jobs_parameters_become_typed_options():
     parse = cli.build_parser().parse_args
-    backfill = parse(["backfill_months", "in", "--last-month", "2024-06-01", "--months-per-step", "1"])
+    backfill = parse(["backfill_months", "in", "--last-month=2024-06-01", "--months-per-step=1"])
     assert (backfill.last_month, backfill.months_per_step) == (date(2024, 6, 1), 1)
     assert parse(["monthly_load_run", "in", "--no-resume"]).resume is False
     assert parse(["ledger_daily_flows", "in", "--labels", '{"a": "b"}']).labels == {"a": "b"}

@@ -49,7 +49,8 @@ def test_mixed_temperature_equals_a_loop(spark, any_dir):
     expected = []
     for series in by_room(stated(any_dir, "stock_movements"), "event_ts"):
         stock, temperature = 0.0, None
-        for _, group in groupby([row for row in series if row["mass_kg"] > 0], itemgetter("event_ts")):
+        moving = [row for row in series if row["mass_kg"] > 0]
+        for _, group in groupby(moving, itemgetter("event_ts")):
             events = list(group)
             parts = [
                 (row["mass_kg"], row["tunnel_exit_temp_c"])
@@ -58,7 +59,8 @@ def test_mixed_temperature_equals_a_loop(spark, any_dir):
             ]
             if parts:
                 parts += [] if temperature is None else [(stock, temperature)]
-                temperature = sum(kg * degrees for kg, degrees in parts) / sum(kg for kg, _ in parts)
+                heat = sum(kg * degrees for kg, degrees in parts)
+                temperature = heat / sum(kg for kg, _ in parts)
             stock += sum(row["change_kg"] for row in events)
             if stock <= 1e-9:
                 stock, temperature = 0.0, None
@@ -79,7 +81,7 @@ def test_the_thermostat_starts_off_and_remembers_across_quiet_months(table):
 
 def test_interpolation_leaves_leading_gaps_bridges_inner_ones_and_holds_the_end(spark, tmp_path):
     values = [None, 10.0, None, 14.0, None]
-    hours = [samples.weather(at("2024-01-01", 3600 * i), t2m=value) for i, value in enumerate(values)]
+    hours = [samples.weather(f"2024-01-01T0{i}:00", t2m=value) for i, value in enumerate(values)]
     minutes = weather_minute_forcing(spark, samples.write_tables(tmp_path, satellite_ext=hours))
     series = [value for _, value in rows_of(minutes, "datetime", "t_ambient")]
     assert series[::30] == [None, None, *map(pytest.approx, [10, 11, 12, 13, 14, 14, 14])]
@@ -93,8 +95,8 @@ def test_lags_reach_back_over_any_number_of_short_days(spark):
         for day in rng.sample(range(400), 40)
         for second in rng.sample(range(86_400), rng.choice([1, 1, 2, 3, 9]))
     )
-    rows = samples.dataframe(spark, pa.table({"key": [1] * len(times), "time": times, "n": range(len(times))}))
-    lagged = neighbours.with_lags(rows, ["key"], "time", "n", depth=3)
+    rows = pa.table({"key": [1] * len(times), "time": times, "n": range(len(times))})
+    lagged = neighbours.with_lags(samples.dataframe(spark, rows), ["key"], "time", "n", depth=3)
     expected = [tuple(n - k if n >= k else None for k in range(4)) for n in range(len(times))]
     assert rows_of(lagged, "n", "n_lag1", "n_lag2", "n_lag3") == expected
 

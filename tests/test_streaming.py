@@ -105,7 +105,8 @@ def test_streaks_and_alarms_carry_over_days_deliveries_and_a_stop(spark, tmp_pat
         for room, levels in enumerate(product([2.0, 2.75, 3.5], repeat=6))
         for step, level in enumerate(levels)
     ]
-    data_dir = samples.write_tables(tmp_path, telemetry_ext=readings, fruit_config=[samples.fruit()])
+    fruits = [samples.fruit()]
+    data_dir = samples.write_tables(tmp_path, telemetry_ext=readings, fruit_config=fruits)
     with stopped_at(Table, "publish", lambda table, _: table.path.endswith("alerts/delivery=2")):
         streaming.stream_excursion_alerts(spark, data_dir, out, deliveries=4)
     alerts = streaming.stream_excursion_alerts(spark, data_dir, out, deliveries=4)

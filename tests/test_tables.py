@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from frostbay.plans.loading import raw_tables_register
 from frostbay.sources.files import Location
+from frostbay.sources.inputs import read_input
 from frostbay.sources.lake import Lake
+from frostbay.sources.migration import import_drops
 from frostbay.sources.schemas import EVENTS, RAW_TABLES, SCHEMAS
 from frostbay.sources.tables import Layout, Table
 from tests import samples
@@ -93,7 +95,8 @@ def test_named_tables_return_exactly_their_sources(spark, awkward_dir, out):
     report = raw_tables_register(spark, awkward_dir, out).toArrow()
     assert_same_rows(raw_tables_register(spark, awkward_dir, out), report)
     for name in RAW_TABLES:
-        named, source = spark.table(f"raw_{name}"), spark.read.parquet(f"{awkward_dir}/{name}.parquet")
+        named = spark.table(f"raw_{name}")
+        source = spark.read.parquet(f"{awkward_dir}/{name}.parquet")
         assert named.schema == SCHEMAS[name]
         assert named.exceptAll(source).union(source.exceptAll(named)).isEmpty()
 
@@ -103,8 +106,25 @@ def test_a_named_table_sees_later_drops_and_ignores_untyped_empty_ones(spark, ou
     name = Lake(spark, out).register(EVENTS, "growing_", database)
     assert spark.table(name).isEmpty()
     empty, filled = (Path(out, f"{EVENTS}.parquet/fruit=plum/month=2024-0{n}-01") for n in (1, 2))
-    empty.mkdir(parents=True), filled.mkdir()
+    empty.mkdir(parents=True)
+    filled.mkdir()
     pd.DataFrame(columns=SCHEMAS[EVENTS].names).to_parquet(empty / "drop.parquet", index=False)
     arrival = samples.arrow(EVENTS, [samples.event("2024-02-03", "arrival", 1, 5.0)])
     pq.write_table(arrival, filled / "drop.parquet")
     assert_same_rows(spark.table(name), arrival)
+
+
+def test_drops_written_by_pandas_for_one_site_can_be_imported_once(spark, tmp_path, out):
+    arrival = samples.event("2024-03-10T02:30:00.000007", "arrival", 1, 5.0, tunnel_exit_temp_c=1.0)
+    drop = pd.DataFrame([arrival]).drop(columns="plant_id").astype({"event_ts": "datetime64[ns]"})
+    drop = drop.rename(columns={"event_ts": "timestamp", "mass_kg": "Mass_KG"})
+    monthly = tmp_path / "site" / "monthly"
+    monthly.mkdir(parents=True)
+    drop.to_parquet(monthly / "march.parquet", index=False)
+    pd.DataFrame(columns=drop.columns).to_parquet(monthly / "april.parquet", index=False)
+
+    arguments = (Lake(spark, out), EVENTS, str(monthly.parent), {"event_ts": "timestamp"})
+    import_drops(*arguments, constants={"plant_id": "north"}, nanoseconds=True)
+    assert_same_rows(read_input(spark, out, EVENTS), [arrival])
+    with pytest.raises(FileExistsError):
+        import_drops(*arguments)

@@ -72,7 +72,8 @@ def test_a_failed_model_keeps_its_table_and_stops_only_its_dependents(spark, tmp
     new = data("new", 2)
     with stopped_at(Table, "publish", lambda table, _: table.path.endswith("int_energy_daily")):
         warehouse.warehouse_full_build(spark, new, out)
-    models = ("int_telemetry_hourly", "int_energy_daily", "mart_energy_overview", "int_batch_summary")
+    energy = ("int_telemetry_hourly", "int_energy_daily", "mart_energy_overview")
+    models = (*energy, "int_batch_summary")
     assert [pq.read_table(f"{out}/{name}").num_rows for name in models] == [2, 1, 1, 2]
 
     counts = dict(rows_of(warehouse.warehouse_full_build(spark, new, out), "model", "row_count"))
@@ -80,7 +81,7 @@ def test_a_failed_model_keeps_its_table_and_stops_only_its_dependents(spark, tmp
 
 
 def test_a_stopped_drop_merge_loses_nothing_and_spares_other_drops(spark, tmp_path, out):
-    history = [reading("2024-01-01"), reading("2024-01-01"), reading("2024-01-09"), reading("2024-02-01")]
+    history = [reading(f"2024-{day}") for day in ("01-01", "01-01", "01-09", "02-01")]
     frames = [frame(1, "2024-01-01", t_room=[9.0] * 60)]
     loading.telemetry_drop_merge(spark, samples.write_tables(tmp_path, telemetry_ext=history), out)
     february = f"{out}/{TELEMETRY}.parquet/fruit=plum/month=2024-02-01"
@@ -129,7 +130,8 @@ def test_a_stopped_batch_merge_counts_nothing_twice(spark, awkward_dir, out):
 
 def test_an_older_fetch_never_overwrites_a_newer_one(spark, tmp_path, out):
     history = [samples.weather("2024-01-01", t2m=5.0), samples.weather("2024-02-01", t2m=5.0)]
-    newer, older = payload(1, "2024-01-01", 1, "2024-03-02"), payload(2, "2024-01-01", 2, "2024-03-01")
+    newer = payload(1, "2024-01-01", 1, fetched="2024-03-02")
+    older = payload(2, "2024-01-01", 2, fetched="2024-03-01")
     untouched = set()
     for number, delivery in enumerate([newer, older, older]):
         data_dir = samples.write_tables(

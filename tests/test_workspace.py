@@ -7,7 +7,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from frostbay.workspace import output_folder, run_together, shared_folder
+from frostbay.workspace import default_setting, output_folder, run_together, shared_folder
 
 
 def cluster_session(settings: dict[str, str]) -> SimpleNamespace:
@@ -31,3 +31,10 @@ def test_a_failing_step_lets_the_others_finish(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda: 1 / 0, lambda: finished.append(spark.range(3).count()))
     assert finished == [3]
+
+
+def test_a_default_setting_lasts_for_its_block_and_yields_to_the_sessions_own(spark):
+    unset, chosen = "spark.sql.files.minPartitionNum", "spark.sql.shuffle.partitions"
+    with default_setting(spark, unset, 3), default_setting(spark, chosen, 999):
+        assert spark.conf.get(unset) == "3" and spark.conf.get(chosen) != "999"
+    assert spark.conf.get(unset, None) is None and spark.conf.get(chosen, None) is not None
