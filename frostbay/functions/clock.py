@@ -6,6 +6,7 @@ zone and move those that fall into a daylight-saving gap. Nothing here depends o
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -58,6 +59,14 @@ def following_month(day: date) -> date:
     return (day.replace(day=1) + timedelta(days=31)).replace(day=1)
 
 
+def on_days(time: str, days: Collection[date]) -> Column:
+    """Whether `time` falls on one of the days, with outer bounds that a Parquet scan can use."""
+    if not days:
+        return F.lit(False)
+    start, end = wall_time(min(days)), wall_time(following_day(max(days)))
+    return (F.col(time) >= start) & (F.col(time) < end) & day_of(time).isin(*days)
+
+
 def hour_start(time: Column | str) -> Column:
     """The start of the clock hour.
 

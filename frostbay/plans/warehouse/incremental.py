@@ -6,11 +6,14 @@ So a refresh can be repeated after a stop at any point and counts nothing twice.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostbay.domain import ROOM
-from frostbay.functions.clock import day_of, hour_start, month_of
+from frostbay.functions.clock import day_of, hour_start, month_of, on_days
 from frostbay.operators.bookkeeping import closed_batches
 from frostbay.plans.loading.ledger import book_all
 from frostbay.plans.warehouse import energy_models
@@ -50,22 +53,15 @@ def refresh_energy_mart(readings: DataFrame, delivery: DataFrame, root: str) ->
     (hourly, daily, mart), delivery = run_together(
         spark, lambda: _energy_tables(readings, root), lambda: materialize(delivery)
     )
-    hours = delivery.select(*ROOM, hour_start("datetime").alias("date")).distinct()
-    surviving = (
-        readings.withColumn("date", hour_start("datetime"))
-        .join(hours, list(PERIOD_KEY), "left_semi")
-        .drop("date")
-        .join(delivery, _READING_KEY, "left_anti")
-    )
-    months = mart.folders_of(hours)
+    touched = delivery.select(*ROOM, day_of("datetime").alias("date")).distinct()
+    dates = sorted(day for (day,) in touched.select("date").distinct().collect())
+    months = sorted({BY_MONTH.folder({"month": day.replace(day=1)}) for day in dates})
     listed = mart.read_folders(months).select(*PERIOD_KEY, F.lit("refreshed").alias("outcome"))
-    touched = hours.withColumn("date", day_of("date")).distinct()
+    outcomes = touched.join(listed, list(PERIOD_KEY), "left").fillna("added", "outcome")
     fresh, days = run_together(
         spark,
-        lambda: materialize(_hours_of(surviving.unionByName(delivery))),
-        lambda: materialize(
-            touched.join(listed, list(PERIOD_KEY), "left").fillna("added", "outcome")
-        ),
+        lambda: materialize(_hours_of(_touched_readings(readings, delivery, dates))),
+        lambda: materialize(outcomes),
     )
 
     hourly.upsert(fresh, PERIOD_KEY, folders=months)
@@ -136,6 +132,22 @@ def refresh_quality_mart(history: DataFrame, delivery: DataFrame, root: str) ->
     )
 
 
+def _touched_readings(readings: DataFrame, delivery: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """The delivery, and the earlier readings of its hours that it does not replace.
+
+    The history is narrowed to the delivery's `dates` in the scan, so the rest is never shuffled.
+    """
+    hour = hour_start("datetime").alias("hour")
+    return (
+        readings.where(on_days("datetime", dates))
+        .select("*", hour)
+        .join(delivery.select(*ROOM, hour), [*ROOM, "hour"], "left_semi")
+        .drop("hour")
+        .join(delivery, _READING_KEY, "left_anti")
+        .unionByName(delivery)
+    )
+
+
 def _hours_of(readings: DataFrame) -> DataFrame:
     """Hourly figures together with the totals from which days are recomputed."""
     return energy_models.hourly_totals(readings).select(

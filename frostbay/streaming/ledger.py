@@ -44,9 +44,15 @@ def book_delivery(delivery: DataFrame, rooms: DataFrame) -> tuple[DataFrame, Dat
 
     Whether a day is over shows only when a later one begins. So each room's last weighing is booked
     again with the next delivery, moving nothing, and the day's clear can then be attributed to it.
+    A delivery that reaches back into what is booked fails, because events cannot be taken back.
     """
-    newest = delivery.groupBy(*ROOM).agg(F.max(F.struct("ts", "seq")).alias("newest"))
-    opening = materialize(state.or_initial(newest.join(rooms, list(ROOM), "full")))
+    extent = delivery.groupBy(*ROOM).agg(
+        F.min("ts").alias("oldest_ts"), F.max(F.struct("ts", "seq")).alias("newest")
+    )
+    too_late = F.raise_error(F.concat_ws(" ", F.lit("weighings delivered out of order for"), *ROOM))
+    in_order = F.when(F.expr("oldest_ts <= last_weighing.ts"), too_late).otherwise(F.col("newest"))
+    known = state.or_initial(extent.join(rooms, list(ROOM), "full"))
+    opening = materialize(known.withColumn("newest", in_order).drop("oldest_ts"))
     reopened = opening.select(*ROOM, "last_weighing.*")
     movements = materialize(
         fifo.book(delivery.unionByName(reopened, allowMissingColumns=True), opening)

@@ -10,12 +10,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from frostbay import streaming
-from frostbay.sources.schemas import TELEMETRY
+from frostbay.sources.schemas import TELEMETRY, WEIGHINGS
 from frostbay.sources.tables import Table
 from tests import samples
 from tests.comparing import assert_same_rows, by_room, data_files, rows_of, stated
 from tests.failures import stopped_at
-from tests.samples import at, reading
+from tests.samples import at, reading, weighing
 
 
 def deliver(data_dir: Path, name: str, rows, modified: float | None = None) -> None:
@@ -76,6 +76,21 @@ def test_the_live_ledger_equals_the_batch_ledger_after_a_stop(spark, awkward_dir
     assert_same_rows(events, stated(awkward_dir, "fifo_ledger_events"))
 
 
+def test_later_deliveries_are_booked_unless_they_reach_back_in_time(spark, tmp_path, out):
+    def run_with(name: str, row: dict):
+        folder = Path(out, "inbox", WEIGHINGS, name)
+        folder.mkdir()
+        pq.write_table(samples.arrow(WEIGHINGS, [row]), folder / "drop.parquet")
+        return streaming.stream_fifo_ledger(spark, data_dir, out)
+
+    data_dir = samples.write_tables(tmp_path, mass_delta=[weighing(1, "2024-01-01T08:00", 5.0)])
+    streaming.stream_fifo_ledger(spark, data_dir, out)
+    events = run_with("next day", weighing(2, "2024-01-02T08:00", 0.0))
+    assert rows_of(events, "event_type", "seq") == [("arrival", 1), ("dispatch_eod", 1)]
+    with pytest.raises(Exception, match="out of order for north plum"):
+        run_with("straggler", weighing(3, "2024-01-01T09:00", -1.0))
+
+
 def walked_alerts(data_dir: str) -> list[dict]:
     fruits = pq.read_table(f"{data_dir}/fruit_config.parquet").to_pylist()
     setpoints = {fruit["fruit_type"]: fruit["setpoint"] for fruit in fruits}
