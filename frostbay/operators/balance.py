@@ -17,10 +17,7 @@ from pyspark.sql import functions as F
 
 from frostbay.operators.reshape import derive
 from frostbay.operators.scans import BLOCK, in_shared_blocks
-
-# SQL window frames.
-SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+from frostbay.operators.windows import EARLIER, SO_FAR, ordered
 
 
 def exact(mass: str) -> str:
@@ -33,11 +30,6 @@ def exact_sum(mass: str, window: str) -> str:
     return exact(f"coalesce(sum({mass}) OVER ({window}), 0)")
 
 
-def ordered(partition: Sequence[str], *order: str) -> str:
-    """SQL for a window without its frame."""
-    return f"PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)}"
-
-
 # The balance after the stretch that `_opening`, `_net` and `_low` describe. On a row of
 # `with_net_change` that is the balance before the row.
 BALANCE = exact("_net + greatest(_opening, -_low)")

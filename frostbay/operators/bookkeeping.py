@@ -9,7 +9,7 @@ from frostbay.domain import ARRIVAL, CLEAR, DISPATCH, NEGLIGIBLE_KG, ROOM
 from frostbay.functions.clock import day_of
 from frostbay.functions.values import record, sum_or_zero
 from frostbay.operators.fifo import QUEUED
-from frostbay.operators.scans import earlier
+from frostbay.operators.windows import earlier
 
 _BATCH = ("batch_id", "arrival_ts", "mass_kg_initial", "tunnel_exit_temp_c", "quality_grade")
 

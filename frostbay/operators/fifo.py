@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from frostbay.domain import ARRIVAL, CLEAR, DISPATCH, NEGLIGIBLE_KG, ROOM
 from frostbay.operators import balance
-from frostbay.operators.balance import EARLIER, SO_FAR, exact, exact_sum, ordered
+from frostbay.operators.balance import exact, exact_sum
 from frostbay.operators.reshape import derive, fan_out, union_all
 from frostbay.operators.scans import BLOCK, in_shared_blocks
+from frostbay.operators.windows import EARLIER, SO_FAR, ordered
 
 # Not an event: the movement that stands for what is still in the room when booking ends.
 QUEUED = "queued"

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from frostbay.functions.clock import midnight, seconds, slot_number
 from frostbay.operators.measures import Measure, merged, partial
-from frostbay.operators.scans import BLOCK, in_blocks, so_far
+from frostbay.operators.scans import BLOCK, in_blocks
+from frostbay.operators.windows import so_far
 
 _FANOUT = 4
 _WIDTHS = tuple(_FANOUT**level for level in range(8))

@@ -11,7 +11,8 @@ from frostbay.functions.clock import seconds
 from frostbay.functions.values import record
 from frostbay.operators.measures import Measure, merged, partial
 from frostbay.operators.reshape import fan_out
-from frostbay.operators.scans import BLOCK, in_blocks, so_far
+from frostbay.operators.scans import BLOCK, in_blocks
+from frostbay.operators.windows import so_far
 
 
 def find_runs(

@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frostbay.functions.clock import day_of
+from frostbay.operators.windows import earlier, so_far
 
 BLOCK = "_block"
 
@@ -44,16 +45,6 @@ def in_shared_blocks(frame: DataFrame, keys: Sequence[str], time: str) -> DataFr
     return blocks.select(*keys, BLOCK, F.inline(F.array(F.struct(*payload))))
 
 
-def so_far(keys: Sequence[str | Column], *order: str | Column) -> WindowSpec:
-    """The rows of a partition up to and including the current one."""
-    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-
-
-def earlier(keys: Sequence[str | Column], *order: str | Column) -> WindowSpec:
-    """The rows of a partition before the current one."""
-    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-
-
 def running_totals(
     frame: DataFrame, keys: Sequence[str], time: str, values: Mapping[str, Column]
 ) -> DataFrame:

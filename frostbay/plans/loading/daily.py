@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from frostbay.domain import ARRIVAL, DISPATCH, ROOM
 from frostbay.functions.clock import day_of, midnight
 from frostbay.functions.values import sum_or_zero
-from frostbay.operators.scans import so_far
+from frostbay.operators.windows import so_far
 from frostbay.plans.loading.backfill import backfill, row_counts
 from frostbay.plans.loading.loader import DAILY, Loader, in_periods
 from frostbay.sources import state

@@ -87,7 +87,10 @@ class Table:
     def read_folders(self, folders: Sequence[str]) -> DataFrame:
         """The rows of some partitions, without listing any others."""
         stored = [(self._home / name).uri for name in self._stored(folders)]
-        return self.spark.read.schema(self.schema).parquet(*stored) if stored else self._no_rows()
+        if not stored:
+            return self._no_rows()
+        with folders_listed_in_bulk(self.spark):
+            return self.spark.read.schema(self.schema).parquet(*stored)
 
     def folders_of(self, rows: DataFrame) -> list[str]:
         """The names of the partition folders that `rows` fall into."""
@@ -148,14 +151,14 @@ class Table:
         rows stored there. A stored folder that ends up without rows keeps a file with the
         schema; `create_empty` gives one to every folder named.
         """
-        stored = self._stored(folders) if self.exists() else None
-        if stored == []:
+        if not self.exists():
+            return self._write(rows, _WHOLE, folders if create_empty else ())
+        stored = self._stored(folders)
+        if not stored:
             self._check_layout()
-        content = rows.selectExpr(*self.schema.names)
-        if stored and keep is not None:
-            content = keep(self.read_folders(stored)).unionByName(content)
-        expected = folders if create_empty else stored or ()
-        return self._write(content, _WHOLE if stored is None else _PARTS, expected)
+        elif keep is not None:
+            rows = keep(self.read_folders(stored)).unionByName(rows.select(*self.schema.names))
+        return self._write(rows, _PARTS, folders if create_empty else stored)
 
     def publish(self, version: str) -> None:
         """Swap a written version in."""

@@ -17,7 +17,10 @@ from frostbay.workspace import run_together
 def read_stream(
     spark: SparkSession, path: str, name: str, files_per_delivery: int | None = None
 ) -> DataFrame:
-    """The files at or below `path` as a stream of rows of table `name`, with NaN read as null."""
+    """The files at or below `path` as a stream of rows of table `name`, with NaN read as null.
+
+    Files must only ever be added there. The rows of a drop that was rewritten would count again.
+    """
     reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
     # By default Spark ignores a file that is a week older than the newest, as late drops can be.
     reader = reader.option("maxFileAge", "36500d")

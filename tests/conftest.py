@@ -21,7 +21,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "frostbay tests",
         local_cores=os.cpu_count(),
         settings={
-            "spark.sql.shuffle.partitions": "2",
+            "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # Small batches make groups straddle them in the Arrow operators.
