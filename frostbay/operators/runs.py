@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -82,17 +84,18 @@ def _in_fragments(
         "_opens_day": F.lag(time).over(in_day).isNull(),
         "_ends_day": F.lead(time).over(in_day).isNull(),
     }
-    starts, members = {}, []
+    starts, candidates, members = {}, [], []
     for name, label in labels.items():
         marks[f"_{name}_repeats"] = label == F.lag(label).over(in_day)
-        marks[f"_{name}_recurs"] = label == F.lead(label).over(in_day)
         starts[f"_{name}_start"] = _run_start(f"_close AND _{name}_repeats", block, time)
-        counts = label.isNotNull()
+        candidate = label.isNotNull()
         if min_rows > 1:
-            counts &= F.expr(f"_{name}_repeats OR _{name}_recurs OR _opens_day OR _ends_day")
+            marks[f"_{name}_recurs"] = label == F.lead(label).over(in_day)
+            candidate &= F.expr(f"_{name}_repeats OR _{name}_recurs OR _opens_day OR _ends_day")
         member = record(series=F.lit(name), label=label, _start=f"_{name}_start")
-        members.append(F.when(counts, member))
-    marked = rows.withColumns(marks).withColumns(starts)
+        candidates.append(candidate)
+        members.append(F.when(candidate, member))
+    marked = rows.withColumns(marks).where(reduce(or_, candidates)).withColumns(starts)
     return fan_out(marked, [*rows.columns, "_opens_day", "_ends_day"], members)
 
 

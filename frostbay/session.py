@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A room's day of 8,640 readings should fit a window's buffer.
+    "spark.sql.windowExec.buffer.in.memory.threshold": "20000",
     # One load compiles more than the default hundred classes, and would do so again every step.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # The JVM only interprets generated methods that are longer than this.
