@@ -108,14 +108,14 @@ class Loader:
         folders, span = self._reach(periods)
         if span is None:
             return None
-        frames = self._within(span, FRAMES, "minute_ts")
+        frames = self.read(FRAMES).where(self._in(span, "minute_ts"))
 
         def draft(name: str, rows: DataFrame) -> str:
             others = partial(in_periods, periods=periods, time=LOADED_AT[name], how="left_anti")
             return self.drops(name).draft_merge(rows, folders, others, create_empty)
 
         def draft_ledger() -> list:
-            weighings = self._within(span, WEIGHINGS, "ts")
+            weighings = self.read(WEIGHINGS).where(self._in(span, "ts"))
             movements = materialize(fifo.book(weighings, periods, self.cadence.run_of))
             return run_together(
                 self.spark,
@@ -141,10 +141,12 @@ class Loader:
         It has the room, `raw_table`, the row's time as `ts`, and for events `event_type` and
         `mass_kg`.
         """
-        chosen = F.col(self.cadence.folder).between(*map(str, span)) if span else None
 
         def narrow(name: str) -> DataFrame:
             details = ("event_type", "mass_kg") if name == EVENTS else ()
+            chosen = None
+            if span is not None:
+                chosen = F.col(self.cadence.folder).between(*span) & self._in(span, LOADED_AT[name])
             rows = self.drops(name).read(chosen)
             return rows.selectExpr(
                 *ROOM, f"'{name}' AS raw_table", f"{LOADED_AT[name]} AS ts", *details
@@ -163,10 +165,10 @@ class Loader:
         runs = [label[self.cadence.folder] for label in labels]
         return sorted(map(layout.folder, labels)), Span(min(runs), max(runs)) if runs else None
 
-    def _within(self, span: Span, name: str, time: str) -> DataFrame:
+    def _in(self, span: Span, time: str) -> Column:
         """Literal bounds reach the Parquet scan, which each room's own period cannot."""
         start, end = wall_time(span.first), wall_time(self.cadence.following(span.last))
-        return self.read(name).where((F.col(time) >= start) & (F.col(time) < end))
+        return (F.col(time) >= start) & (F.col(time) < end)
 
 
 def in_periods(rows: DataFrame, periods: DataFrame, time: str, how: str = "left_semi") -> DataFrame:

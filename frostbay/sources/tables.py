@@ -18,9 +18,9 @@ from datetime import datetime, timezone
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from frostbay.operators.reshape import derive
 from frostbay.sources.files import Location, empty_parquet
 from frostbay.workspace import default_setting
 
@@ -34,9 +34,14 @@ class Layout:
     partition_by: Mapping[str, str] = field(default_factory=dict)
     cluster_by: Sequence[str] = ()
 
+    @property
+    def pattern(self) -> str:
+        """A glob that matches every partition folder."""
+        return self.folder(dict.fromkeys(self.partition_by, "*"))
+
     def label(self, rows: DataFrame) -> DataFrame:
         """Add the partition columns."""
-        return rows.withColumns({name: F.expr(sql) for name, sql in self.partition_by.items()})
+        return derive(rows, **self.partition_by)
 
     def labels_of(self, rows: DataFrame) -> list[Row]:
         """The partitions that `rows` fall into: one small row per folder, whatever its size."""
@@ -46,14 +51,14 @@ class Layout:
         """The folder, relative to the table, for the given values of the partition columns."""
         return "/".join(f"{name}={label[name]}" for name in self.partition_by)
 
-    def distribute(self, rows: DataFrame) -> DataFrame:
+    def distribute(self, labelled: DataFrame) -> DataFrame:
         """Bring each partition's rows together. Rebalancing splits one that is too large."""
-        return self.label(rows).hint("rebalance", *self.partition_by) if self.partition_by else rows
+        return labelled.hint("rebalance", *self.partition_by) if self.partition_by else labelled
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
+    def arrange(self, labelled: DataFrame) -> DataFrame:
         """Distribute and cluster rows for writing."""
         order = [*self.partition_by, *self.cluster_by]
-        return self.distribute(rows).sortWithinPartitions(*order) if order else rows
+        return self.distribute(labelled).sortWithinPartitions(*order) if order else labelled
 
 
 @dataclass(frozen=True)
@@ -76,21 +81,13 @@ class Table:
         return self._home.exists()
 
     def read(self, where: Column | str | None = None) -> DataFrame:
-        """The table's rows. `where` may use the partition columns, as text, to skip folders."""
-        if not self._home.exists():
-            return self._no_rows()
-        labels = [StructField(name, StringType()) for name in self.layout.partition_by]
-        with folders_listed_in_bulk(self.spark):
-            rows = self.spark.read.schema(StructType([*self.schema, *labels])).parquet(self.path)
-        return (rows if where is None else rows.where(where)).selectExpr(*self.schema.names)
+        """The table's rows. `where` may use the partition columns to skip folders."""
+        rows = self._scan([self._home] if self._home.exists() else [])
+        return self._unlabelled(rows if where is None else rows.where(where))
 
     def read_folders(self, folders: Sequence[str]) -> DataFrame:
         """The rows of some partitions, without listing any others."""
-        stored = [(self._home / name).uri for name in self._stored(folders)]
-        if not stored:
-            return self._no_rows()
-        with folders_listed_in_bulk(self.spark):
-            return self.spark.read.schema(self.schema).parquet(*stored)
+        return self._unlabelled(self._scan([self._home / name for name in self._stored(folders)]))
 
     def folders_of(self, rows: DataFrame) -> list[str]:
         """The names of the partition folders that `rows` fall into."""
@@ -98,7 +95,7 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self.publish(self._write(rows, _WHOLE))
+        self.publish(self._write(self._labelled(rows), _WHOLE))
 
     def create_if_absent(self, rows: DataFrame) -> None:
         """Make `rows` the table unless it exists already."""
@@ -132,9 +129,9 @@ class Table:
             return stored.join(stale.select(*keys), list(keys), "left_anti")
 
         if not self.exists():
-            return self._write(rows, _WHOLE)
+            return self._write(self._labelled(rows), _WHOLE)
         if not self.layout.partition_by:
-            return self._write(others(self.read()).unionByName(rows), _WHOLE)
+            return self._write(self._labelled(rows).unionByName(others(self.read())), _WHOLE)
         reached = self.folders_of(stale) if folders is None else folders
         return self.draft_merge(rows, reached, others)
 
@@ -148,17 +145,21 @@ class Table:
         """Write new content for some partitions and return the version to `publish`.
 
         The content is `rows`, which must lie within `folders`, plus what `keep` leaves of the
-        rows stored there. A stored folder that ends up without rows keeps a file with the
-        schema; `create_empty` gives one to every folder named.
+        rows stored there, each in the folder it was in. A stored folder that ends up without rows
+        keeps a file with the schema; `create_empty` gives one to every folder named.
         """
+        content = self._labelled(rows)
         if not self.exists():
-            return self._write(rows, _WHOLE, folders if create_empty else ())
+            return self._write(content, _WHOLE, folders if create_empty else ())
         stored = self._stored(folders)
         if not stored:
             self._check_layout()
         elif keep is not None:
-            rows = keep(self.read_folders(stored)).unionByName(rows.select(*self.schema.names))
-        return self._write(rows, _PARTS, folders if create_empty else stored)
+            content = content.unionByName(keep(self._scan([self._home / name for name in stored])))
+        version = self._write(content, _PARTS, folders if create_empty else stored)
+        if strays := {*self._drafted_folders(version)} - {*folders}:
+            raise ValueError(f"rows for {min(strays)} would displace that part of {self.path}")
+        return version
 
     def publish(self, version: str) -> None:
         """Swap a written version in."""
@@ -174,9 +175,24 @@ class Table:
     def _versions(self) -> Location:
         return self._home.parent / "_versions" / self._home.name
 
+    def _unlabelled(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*self.schema.names)
+
+    def _labelled(self, rows: DataFrame) -> DataFrame:
+        return self.layout.label(self._unlabelled(rows))
+
+    @cached_property
     def _no_rows(self) -> DataFrame:
-        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
-        return self.spark.range(0).select(*nulls).limit(0)
+        nulls = [f"CAST(NULL AS {it.dataType.simpleString()}) AS {it.name}" for it in self.schema]
+        return self.layout.label(self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0"))
+
+    def _scan(self, folders: Sequence[Location]) -> DataFrame:
+        """The rows in some folders, with the partition columns that their paths spell."""
+        if not folders:
+            return self._no_rows
+        reader = self.spark.read.schema(self._no_rows.schema).option("basePath", self._home.uri)
+        with folders_listed_in_bulk(self.spark):
+            return reader.parquet(*[folder.uri for folder in folders])
 
     def _stored(self, folders: Sequence[str]) -> list[str]:
         return [name for name in folders if (self._home / name).exists()]
@@ -187,10 +203,10 @@ class Table:
         if foreign := found - {*self.layout.partition_by}:
             raise ValueError(f"{self.path} is partitioned by {min(foreign)}, unlike the new rows")
 
-    def _write(self, rows: DataFrame, scope: str, expected: Sequence[str] = ()) -> str:
+    def _write(self, labelled: DataFrame, scope: str, expected: Sequence[str] = ()) -> str:
         version = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
         target = self._versions / version / scope
-        arranged = self.layout.arrange(rows.selectExpr(*self.schema.names))
+        arranged = self.layout.arrange(labelled)
         with folders_written_in_parallel(self.spark):
             arranged.write.partitionBy(*self.layout.partition_by).parquet(target.uri)
         for name in expected:
@@ -198,16 +214,19 @@ class Table:
                 (target / name / f"empty-{version}.parquet").create(empty_parquet(self.schema))
         return version
 
+    def _drafted_folders(self, version: str) -> list[str]:
+        drafted = self._versions / version / _PARTS
+        return drafted.find(self.layout.pattern) if drafted.exists() else []
+
     def _swap(self, version: str) -> None:
         """Move in what is left of a version. Stopping between any two renames is safe."""
         source = self._versions / version
         if (source / _WHOLE).exists():
             moves = [(source / _WHOLE, self._home, source / _REPLACED)]
         else:
-            pattern = "/".join(f"{name}=*" for name in self.layout.partition_by)
             moves = [
                 (source / _PARTS / name, self._home / name, source / _REPLACED / name)
-                for name in (source / _PARTS).find(pattern or "*=*")
+                for name in self._drafted_folders(version)
             ]
         for new, live, old in moves:
             if live.exists():

@@ -31,10 +31,10 @@ _BY_DAY = Layout({"day": "to_date(date)"}, PERIOD_KEY)
 def start_staging(readings: DataFrame, root: str, keep_running: bool = False) -> StreamingQuery:
     """Append readings to the staging table. The file sink's log makes that exactly once."""
     layout = STAGED_TELEMETRY.layout
-    writer = layout.distribute(STAGED_TELEMETRY.rows(readings)).writeStream.format("parquet")
-    writer = writer.partitionBy(*layout.partition_by).option("path", f"{root}/{STAGED}")
+    staged = layout.distribute(layout.label(STAGED_TELEMETRY.rows(readings)))
+    writer = staged.writeStream.format("parquet").option("path", f"{root}/{STAGED}")
     with folders_written_in_parallel(readings.sparkSession):
-        return start(writer, root, STAGED, keep_running)
+        return start(writer.partitionBy(*layout.partition_by), root, STAGED, keep_running)
 
 
 def start_hourly(readings: DataFrame, root: str, keep_running: bool = False) -> StreamingQuery:

@@ -138,6 +138,27 @@ def test_closing_a_month_twice_changes_nothing_and_moves_no_state_back(spark, aw
     assert not {"ahead", "idle"} & set(states["plant_id"].to_pylist())
 
 
+def test_loading_into_imported_history_leaves_every_earlier_batch_in_its_drop(spark, tmp_path, out):
+    """History is filed by the month of arrival, while a load files batches as it closes them."""
+    history = [
+        samples.batch(1, "2024-01-30", "2024-02-02", plant_id="south"),
+        samples.batch(2, "2024-01-31", None, plant_id="south"),
+        samples.batch(3, "2024-02-03", "2024-02-04", plant_id="south"),
+    ]
+    waiting = [weighing(1, "2024-01-05T08:00", 40.0), weighing(2, "2024-01-05T10:30", -40.0)]
+    data_dir = samples.write_tables(tmp_path, batches_ext=history, mass_delta=waiting)
+    loading.raw_tables_register(spark, data_dir, out)
+    report = loading.scheduled_month_close(spark, data_dir, out)
+    assert rows_of(report, "raw_table", "plant_id") == [("batches", "north"), ("events", "north")]
+    drops = spark.read.parquet(f"{out}/{BATCHES}.parquet")
+    assert rows_of(drops, "month(month)", "plant_id", "batch_id") == [
+        (1, "north", 1),
+        (1, "south", 1),
+        (1, "south", 2),
+        (2, "south", 3),
+    ]
+
+
 def test_a_lake_of_monthly_drops_refuses_a_daily_load(spark, tmp_path, out):
     data_dir = samples.write_tables(tmp_path, mass_delta=[weighing(1, "2022-01-05", 1.0)])
     loading.monthly_load_run(spark, data_dir, out)

@@ -60,6 +60,12 @@ def test_a_partition_that_loses_its_last_row_keeps_the_schema(tens, pairs, out):
     assert pq.read_table(f"{out}/ten=1", partitioning=None).column_names == ["key", "value"]
 
 
+def test_a_row_outside_the_merged_partitions_cannot_displace_its_partition(tens, pairs):
+    with pytest.raises(ValueError, match="ten=2"):
+        tens.upsert(pairs((2, "new"), (22, "stray")), ["key"], folders=["ten=0"])
+    assert {value for _, value in rows_of(tens.read(), "*")} == {"old"}
+
+
 def test_a_failed_replacement_leaves_the_table_as_it_was(tens, pairs):
     with pytest.raises(Exception, match="bad row"):
         tens.replace(pairs((5, "new")).withColumn("value", F.raise_error("bad row").cast("string")))
