@@ -20,7 +20,8 @@ WITH RECURSIVE due AS (
     FROM periods
     UNION ALL
     SELECT plant_id, fruit_type, step, seq, ts, delta_kg > 0, clears, next_batch_id, handled,
-        [h.batch FOR h IN handled IF NOT clears AND (h.taken = 0 OR h.batch.mass_kg_remaining > 1e-9)]
+        [h.batch FOR h IN handled
+            IF NOT clears AND (h.taken = 0 OR h.batch.mass_kg_remaining > 1e-9)]
     FROM (
         SELECT *, list_transform(waiting, lambda b, i: {
             batch: struct_update(b,
@@ -29,7 +30,8 @@ WITH RECURSIVE due AS (
             taken: takes[i]}) AS handled
         FROM (
             SELECT *, list_transform(
-                list_transform(masses, lambda kg, i: -delta_kg - coalesce(list_sum(masses[:i - 1]), 0)),
+                list_transform(masses, lambda kg,
+                    i: -delta_kg - coalesce(list_sum(masses[:i - 1]), 0)),
                 lambda wanted, i: if(wanted > 1e-9, least(wanted, masses[i]), 0)) AS takes
             FROM (
                 SELECT *, [b.mass_kg_remaining FOR b IN waiting] AS masses

@@ -74,8 +74,8 @@ def _entries(weighings: DataFrame, opening: DataFrame) -> DataFrame:
         f"if(seq = 0, date(terms.next_start), {_CARRY_DAY}) AS {BLOCK}",
     )
     change = f"""CASE WHEN delta_kg > 0 THEN greatest(delta_kg, {_LIGHTEST_KG})
-                      WHEN delta_kg < -{NEGLIGIBLE_KG} THEN delta_kg ELSE 0 END"""
-    return derive(union_all([weighed, inherited]), change_kg=exact(change))
+                      WHEN delta_kg < -{NEGLIGIBLE_KG} THEN delta_kg END"""
+    return derive(union_all([weighed, inherited]), change_kg=f"coalesce({exact(change)}, 0)")
 
 
 def _positioned(entries: DataFrame) -> DataFrame:

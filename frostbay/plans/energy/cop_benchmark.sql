@@ -9,5 +9,6 @@ WITH hours AS (
 )
 SELECT plant_id, fruit_type, hour_ts, t_ambient, q / nullif(power, 0) AS measured_cop,
     if(carnot < 0.5, 0.5, carnot) AS theoretical_cop, theoretical_cop - measured_cop AS cop_gap,
-    q / theoretical_cop AS expected_compressor_kw, expected_compressor_kw + q AS expected_condenser_kw
+    q / theoretical_cop AS expected_compressor_kw,
+        expected_compressor_kw + q AS expected_condenser_kw
 FROM ideal

@@ -1,5 +1,6 @@
 WITH spaced AS (
-    SELECT *, epoch(lead(datetime) OVER (PARTITION BY plant_id, fruit_type ORDER BY datetime) - datetime)
+    SELECT *, epoch(lead(datetime)
+        OVER (PARTITION BY plant_id, fruit_type ORDER BY datetime) - datetime)
         AS gap, if(gap <= 60, gap, 10) AS lasts
     FROM ${instants} WHERE w_compressor_kw IS NOT NULL
 ), measured AS (

@@ -11,4 +11,5 @@ SELECT *, epoch(hour_ts + INTERVAL 1 HOUR - arrival_ts) / 3600 AS age_hours,
     count(*) OVER (PARTITION BY plant_id, fruit_type, hour_ts) AS open_batches
 FROM standing
 WHERE arrival_ts IS NOT NULL AND open_mass_kg > 0.001
-QUALIFY row_number() OVER (PARTITION BY plant_id, fruit_type, hour_ts ORDER BY arrival_ts, batch_id) = 1
+QUALIFY row_number()
+    OVER (PARTITION BY plant_id, fruit_type, hour_ts ORDER BY arrival_ts, batch_id) = 1

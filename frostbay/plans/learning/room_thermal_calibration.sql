@@ -12,7 +12,8 @@ WITH minutes AS (
         sum(power * power) AS pp, sum(lift * change) AS lc, sum(power * change) AS pc
     FROM observed GROUP BY ALL HAVING count(*) >= 60
 ), fits AS (
-    SELECT plant_id, fruit_type, if(lp * lp / nullif(ll * pp, 0) <= 0.999999, ll * pp - lp * lp, NULL) AS det,
+    SELECT plant_id, fruit_type,
+        if(lp * lp / nullif(ll * pp, 0) <= 0.999999, ll * pp - lp * lp, NULL) AS det,
         (lc * pp - pc * lp) / det AS a, (lc * lp - pc * ll) / det AS b
     FROM sums
 )

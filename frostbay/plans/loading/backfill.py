@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from frostbay.domain import ROOM
 from frostbay.functions.clock import wall_time
-from frostbay.plans.loading.loader import MONTHLY, Loader, in_periods
+from frostbay.plans.loading.loader import MONTHLY, Cadence, Loader, in_periods
 from frostbay.sources.schemas import BATCHES, EVENTS, TELEMETRY, WEIGHINGS
 from frostbay.workspace import run_together
 
@@ -32,8 +33,6 @@ def backfill(loader: Loader, last_run: date | None, runs_per_step: int) -> Backf
     wait for each other. They are still loaded `runs_per_step` at a time, each step ending with
     saved states, which limits the work that a failure can undo. A failed step stops the rest.
     """
-    if runs_per_step < 1:
-        raise ValueError("a step must load at least one run")
     resumed = loader.lake.states.exists()
     given, runs, _ = run_together(
         loader.spark,
@@ -41,12 +40,8 @@ def backfill(loader: Loader, last_run: date | None, runs_per_step: int) -> Backf
         loader.runs_with_input,
         loader.quarantine_saves,
     )
-    following = loader.cadence.following
-    ends = [following(run) for run in runs]
-    if last_run is not None:
-        ends = [end for end in ends if end < following(last_run)] + [following(last_run)]
-
-    for end in sorted({*ends[runs_per_step - 1 :: runs_per_step], *ends[-1:]}):
+    ends = step_ends(runs, loader.cadence, last_run, runs_per_step)
+    for end in ends:
         states = loader.states() if resumed else given
         step = states.withColumn("period_end", wall_time(end))
         loader.load(step, save_every_month=loader.cadence is MONTHLY)
@@ -58,6 +53,19 @@ def backfill(loader: Loader, last_run: date | None, runs_per_step: int) -> Backf
     return Backfilled(periods, in_periods(rows, periods, "ts"))
 
 
+def step_ends(
+    runs: Sequence[date], cadence: Cadence, last_run: date | None, runs_per_step: int
+) -> list[date]:
+    """The day after each step, if every step takes so many of the `runs` that have input."""
+    if runs_per_step < 1:
+        raise ValueError("a step must load at least one run")
+    ends = [cadence.following(run) for run in runs]
+    if last_run is not None:
+        final = cadence.following(last_run)
+        ends = [end for end in ends if end < final] + [final]
+    return [max(ends[at : at + runs_per_step]) for at in range(0, len(ends), runs_per_step)]
+
+
 def row_counts() -> list[Column]:
     """Aggregates that count the readings, events and batches among landed rows."""
     names = {TELEMETRY: "telemetry_rows", EVENTS: "event_rows", BATCHES: "batch_rows"}

@@ -5,7 +5,8 @@ moves AS (
         handled[-1].batch.mass_kg_initial AS mass_kg
     FROM steps WHERE arrives
     UNION ALL
-    SELECT plant_id, fruit_type, seq, ts, 'dispatch', h.batch, h.taken FROM touched WHERE h.taken > 0
+    SELECT plant_id, fruit_type, seq, ts, 'dispatch', h.batch, h.taken
+    FROM touched WHERE h.taken > 0
     UNION ALL
     SELECT plant_id, fruit_type, seq, ts, 'dispatch_eod', h.batch, h.batch.mass_kg_remaining
     FROM touched WHERE clears AND (h.taken = 0 OR h.batch.mass_kg_remaining > 1e-9)

@@ -1,11 +1,12 @@
--- Per room and run with activity in the enclosing query's `periods`: what landed, and the state after.
+-- What landed per room and run of the enclosing query's `periods`, and the state after it.
 WITH activity AS MATERIALIZED (
     SELECT a.*, date_trunc(run_unit, ts)::DATE AS run
     FROM ${period_activity} a JOIN periods USING (plant_id, fruit_type)
 ), runs AS (
     SELECT plant_id, fruit_type, run,
         sum(COLUMNS(['telemetry_rows', 'event_rows', 'batch_rows']))::BIGINT,
-        coalesce(sum(list_sum([h.batch.mass_kg_remaining FOR h IN handled IF clears])), 0) AS cleared_kg,
+        coalesce(sum(list_sum([h.batch.mass_kg_remaining FOR h IN handled IF clears])),
+            0) AS cleared_kg,
         coalesce(sum(list_sum([h.taken FOR h IN handled])), 0) AS dispatched_kg
     FROM activity WHERE run IS NOT NULL
     GROUP BY plant_id, fruit_type, run

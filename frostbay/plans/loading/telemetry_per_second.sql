@@ -8,7 +8,8 @@ WITH newest AS (
     FROM newest
 ), known AS (
     SELECT plant_id, datetime,
-        nullif(COLUMNS(* EXCLUDE (plant_id, fruit_type, datetime, cooling_call, humidifier_call)), 'NaN'),
+        nullif(COLUMNS(* EXCLUDE (plant_id, fruit_type, datetime, cooling_call, humidifier_call)),
+            'NaN'),
         cooling_call, humidifier_call, fruit_type
     FROM expanded
 )

@@ -5,8 +5,10 @@ SELECT pulp.*,
         WHEN t_pulp IN (0, 5, 10, 15, 20, 25) THEN 'table'
         WHEN t_pulp BETWEEN 0 AND 25 THEN 'interpolated' ELSE 'extrapolated' END AS method,
     CASE method WHEN 'table' THEN low.rate
-        WHEN 'interpolated' THEN low.rate * pow(high.rate / low.rate, (t_pulp - low.temperature_c) / 5)
-        WHEN 'extrapolated' THEN r_ref * pow(q10, (least(greatest(t_pulp, t_lo), t_hi) - t_ref) / 10)
+        WHEN 'interpolated'
+            THEN low.rate * pow(high.rate / low.rate, (t_pulp - low.temperature_c) / 5)
+        WHEN 'extrapolated'
+            THEN r_ref * pow(q10, (least(greatest(t_pulp, t_lo), t_hi) - t_ref) / 10)
     END AS rate
 FROM pulp
 LEFT JOIN ${respiration_q10_fit} fit ON fit.fruit = fruit_type

@@ -13,9 +13,11 @@ pulp AS (
         ON l.plant_id = m.plant_id AND l.fruit_type = m.fruit_type
         AND minute_ts + INTERVAL 1 MINUTE > event_ts
 )
-SELECT m.*, cp_fruit, k_p, date_trunc('hour', minute_ts) AS hour_ts, 60 * minute(minute_ts) AS clock_s,
+SELECT m.*, cp_fruit, k_p, date_trunc('hour', minute_ts) AS hour_ts,
+    60 * minute(minute_ts) AS clock_s,
     10 + 0.2 * t_ambient AS t_hall,
-    1800 * p_pa * 0.02897 / (8.314 * (m.t_room + 273.15)) AS air_kg, air_kg * 2 / 86400 AS leak_kg_s,
+    1800 * p_pa * 0.02897 / (8.314 * (m.t_room + 273.15)) AS air_kg, air_kg * 2
+        / 86400 AS leak_kg_s,
     if(outer_door.door IS NULL, 0, outer_door.kg_s) AS ext_kg_s,
     if(hall_door.door IS NULL, 0, hall_door.kg_s) AS int_kg_s
 FROM ${respiration_rates} m

@@ -2,7 +2,8 @@ WITH humid AS (
     -- Grams of water per kg of air: in the room, outdoors, in the hall, and leaving the coil.
     SELECT *, [622 * vapour / (p_pa - vapour) FOR vapour IN [
         air[2] * 610.78 * exp(17.27 * air[1] / nullif(air[1] + 237.3, 0)) FOR air IN [
-            [t_room, rh_room], [t_ambient, rh_ambient], [t_hall, 0.65], [t_evap_out_air, rh_evap_out]]]
+            [t_room, rh_room], [t_ambient, rh_ambient], [t_hall, 0.65],
+                [t_evap_out_air, rh_evap_out]]]
         ] AS water
     FROM ${room_minutes}
 )

@@ -7,6 +7,7 @@ WITH stocked AS (
         ON l.plant_id = i.plant_id AND l.fruit_type = i.fruit_type AND datetime >= event_ts
 )
 SELECT * EXCLUDE (kg_per_s), if(kg_per_s < 0, 0, kg_per_s) * 10000 AS loss_g,
-    sum(coalesce(loss_g, 0)) OVER (PARTITION BY plant_id, fruit_type, datetime::DATE ORDER BY datetime)
+    sum(coalesce(loss_g, 0))
+        OVER (PARTITION BY plant_id, fruit_type, datetime::DATE ORDER BY datetime)
         AS day_loss_g
 FROM stocked

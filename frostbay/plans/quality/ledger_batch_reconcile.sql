@@ -3,7 +3,8 @@ WITH ledger AS (
         count(*) FILTER (event_type = 'arrival') AS arrivals,
         sum(mass_kg) FILTER (event_type = 'arrival') AS arrived,
         sum(mass_kg) FILTER (event_type = 'dispatch') AS shipped,
-        [min(event_ts) FILTER (event_type = 'arrival'), min(event_ts) FILTER (event_type <> 'arrival'),
+        [min(event_ts) FILTER (event_type = 'arrival'),
+            min(event_ts) FILTER (event_type <> 'arrival'),
             max(event_ts) FILTER (event_type <> 'arrival')] AS times
     FROM (SELECT DISTINCT * FROM ${clean_events})
     WHERE event_type IN ('arrival', 'dispatch', 'dispatch_eod')
@@ -16,7 +17,8 @@ WITH ledger AS (
     WHERE final_dispatch_ts IS NOT NULL
     GROUP BY ALL
 ), compared AS (
-    SELECT plant_id, fruit_type, batch_id, coalesce(l.n, 0) AS event_rows, coalesce(c.n, 0) AS batch_rows,
+    SELECT plant_id, fruit_type, batch_id, coalesce(l.n, 0) AS event_rows,
+        coalesce(c.n, 0) AS batch_rows,
         coalesce(l.arrived, 0) - coalesce(c.arrived, 0) AS arrival_gap_kg,
         coalesce(l.shipped, 0) - coalesce(c.shipped, 0) AS dispatch_gap_kg,
         CASE WHEN l.n IS NULL THEN 'no_events' WHEN c.n IS NULL THEN 'no_closed_row'
@@ -25,6 +27,7 @@ WITH ledger AS (
             WHEN l.times IS DISTINCT FROM c.times THEN 'time' END AS finding
     FROM ledger l FULL JOIN closed c USING (plant_id, fruit_type, batch_id)
 )
-SELECT plant_id, fruit_type, batch_id, finding, event_rows, batch_rows, arrival_gap_kg, dispatch_gap_kg
+SELECT plant_id, fruit_type, batch_id, finding, event_rows, batch_rows, arrival_gap_kg,
+    dispatch_gap_kg
 FROM compared
 WHERE finding IS NOT NULL

@@ -10,6 +10,7 @@ WITH cells AS (
 )
 SELECT raw_table, column_name, plant_id, date_trunc('month', datetime)::DATE AS month,
     count(*) AS row_count, count(*) FILTER (value IS NULL) AS null_count,
-    count(*) FILTER (isnan(value)) AS nan_count, (null_count + nan_count) / row_count AS missing_share
+    count(*) FILTER (isnan(value)) AS nan_count, (null_count + nan_count)
+        / row_count AS missing_share
 FROM cells
 GROUP BY raw_table, column_name, plant_id, month

@@ -5,7 +5,8 @@ WITH failing(test_name, plant_id) AS (
     UNION ALL SELECT 'allowed_values_check', plant_id FROM ${allowed_values_check}
     UNION ALL SELECT 'duplicate_key_check', plant_id FROM ${duplicate_key_check}
     UNION ALL SELECT 'batch_time_order_check', plant_id FROM ${batch_time_order_check}
-    UNION ALL SELECT 'ledger_mass_balance', plant_id FROM ${ledger_mass_balance} WHERE NOT is_balanced
+    UNION ALL SELECT 'ledger_mass_balance', plant_id
+        FROM ${ledger_mass_balance} WHERE NOT is_balanced
 ), expected AS (
     SELECT plant_id, unnest(['telemetry_range_check', 'telemetry_hour_completeness',
         'allowed_values_check', 'duplicate_key_check', 'batch_time_order_check',

@@ -3,7 +3,8 @@ WITH labelled AS (
     FROM ${instants} JOIN fruit_config USING (fruit_type)
     WHERE t_room IS NOT NULL
 )
-SELECT plant_id, fruit_type, min(datetime) AS start_ts, max(datetime) AS end_ts, count(*) AS instants,
+SELECT plant_id, fruit_type, min(datetime) AS start_ts, max(datetime) AS end_ts,
+    count(*) AS instants,
     max(t_room) AS peak_t_room, sum((t_room - setpoint) / 6) AS degree_minutes
 FROM ${labelled_runs}
 WHERE label

@@ -1,6 +1,7 @@
 -- The energy mart of the `readings` that the enclosing query defines.
 WITH judged AS (
-    SELECT *, cooling.output / cooling.power AS cop, cooling.power > 0.01 AND cop <= 2.5 AS believable
+    SELECT *, cooling.output / cooling.power AS cop,
+        cooling.power > 0.01 AND cop <= 2.5 AS believable
     FROM ${climate_hours}
 )
 SELECT plant_id, fruit_type, date::DATE AS date,

@@ -4,10 +4,12 @@ WITH knots AS (
         t2mdew AS dew_point, tsoil_54cm AS t_soil
     FROM ${merged_weather}
 ), spans AS (
-    SELECT plant_id, period, min(datetime) AS first_ts, max(datetime) AS last_ts FROM knots GROUP BY ALL
+    SELECT plant_id, period, min(datetime) AS first_ts, max(datetime) AS last_ts
+    FROM knots GROUP BY ALL
 ), minutes AS (
     SELECT plant_id, first_ts,
-        unnest(generate_series(date_trunc('minute', first_ts), last_ts, INTERVAL 1 MINUTE)) AS moment
+        unnest(generate_series(date_trunc('minute', first_ts), last_ts, INTERVAL 1 MINUTE))
+            AS moment
     FROM spans
 ), known AS (
     SELECT *, lead(datetime) OVER series AS next_ts, lead(value) OVER series AS next_value
@@ -16,11 +18,13 @@ WITH knots AS (
     WINDOW series AS (PARTITION BY plant_id, period, name ORDER BY datetime)
 ), filled AS (
     SELECT plant_id, moment, name,
-        value + coalesce((next_value - value) * epoch(moment - datetime) / epoch(next_ts - datetime), 0)
+        value + coalesce((next_value - value) * epoch(moment - datetime)
+            / epoch(next_ts - datetime), 0)
             AS value
     FROM (
         SELECT *, unnest(generate_series(
-            date_trunc('minute', datetime), coalesce(next_ts, last_ts), INTERVAL 1 MINUTE)) AS moment
+            date_trunc('minute', datetime), coalesce(next_ts, last_ts), INTERVAL 1 MINUTE))
+                AS moment
         FROM known)
     WHERE moment >= datetime AND moment IS DISTINCT FROM next_ts
 ), wide AS (

@@ -2,7 +2,8 @@ WITH documents AS MATERIALIZED (
     SELECT payload_id, plant_id, payload FROM weather_payloads WHERE json_valid(payload)
 ), arrays AS (
     SELECT payload_id, plant_id,
-        [if(regexp_full_match(t, '\d{4}-\d\d-\d\dT\d\d:\d\d'), try_strptime(t, '%Y-%m-%dT%H:%M'), NULL)
+        [if(regexp_full_match(t, '\d{4}-\d\d-\d\dT\d\d:\d\d'), try_strptime(t, '%Y-%m-%dT%H:%M'),
+            NULL)
             FOR t IN json_extract_string(payload, '$.hourly.time[*]')] AS times,
         [json_extract(payload, '$.hourly.temperature_2m[*]'),
             json_extract(payload, '$.hourly.relative_humidity_2m[*]'),
@@ -17,7 +18,8 @@ WITH documents AS MATERIALIZED (
     FROM arrays
     WHERE list_count(times) = len(times) AND list_min(times) >= DATE '2021-03-23'
         AND list_bool_and([len(s) = len(times) FOR s IN series])
-        AND list_bool_and([json_type(v) IN ('NULL', 'DOUBLE', 'BIGINT', 'UBIGINT') FOR v IN flatten(series)])
+        AND list_bool_and([json_type(v) IN ('NULL', 'DOUBLE', 'BIGINT', 'UBIGINT')
+            FOR v IN flatten(series)])
 ), hours AS (
     SELECT *, [try_cast(s[i] AS DOUBLE) FOR s IN series] AS v FROM positions
 )

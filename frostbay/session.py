@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even when that costs another shuffle further on.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Where one side of a join is measured to be small per partition, don't sort the other.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A room's day of 8,640 readings should fit a window's buffer.

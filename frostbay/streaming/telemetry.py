@@ -122,10 +122,11 @@ def stream_telemetry_staging(
     data_dir: str,
     out_dir: str | None = None,
     files_per_delivery: int | None = None,
+    keep_running: bool = False,
 ) -> DataFrame:
     """Stage the telemetry files not yet seen, and summarise the staging table by room and day."""
     root, readings = output_folder(spark, out_dir), _readings(spark, data_dir, files_per_delivery)
-    start_staging(readings, root).awaitTermination()
+    start_staging(readings, root, keep_running).awaitTermination()
     return (
         read_output(spark, root, STAGED, STAGED_TELEMETRY.rows(readings).schema)
         .groupBy(*ROOM, day_of("datetime").alias("date"))
@@ -144,10 +145,11 @@ def stream_telemetry_hourly(
     data_dir: str,
     out_dir: str | None = None,
     files_per_delivery: int | None = None,
+    keep_running: bool = False,
 ) -> DataFrame:
     """Bring the hourly climate, energy and duty table up to date with the files not yet seen."""
     root, readings = output_folder(spark, out_dir), _readings(spark, data_dir, files_per_delivery)
-    start_hourly(readings, root).awaitTermination()
+    start_hourly(readings, root, keep_running).awaitTermination()
     hours = hourly_table(readings, f"{root}/{HOURLY}").read()
     return hours.select(*PERIOD_KEY, "readings", *energy_models.climate_figures())
 
@@ -157,10 +159,11 @@ def stream_energy_mart(
     data_dir: str,
     out_dir: str | None = None,
     files_per_delivery: int | None = None,
+    keep_running: bool = False,
 ) -> DataFrame:
     """Bring the daily energy mart up to date, correcting the days that late readings belong to."""
     root, readings = output_folder(spark, out_dir), _readings(spark, data_dir, files_per_delivery)
-    start_energy_mart(readings, root).awaitTermination()
+    start_energy_mart(readings, root, keep_running).awaitTermination()
     return mart_table(readings, root).read()
 
 
