@@ -30,8 +30,8 @@ WITH RECURSIVE due AS (
             taken: takes[i]}) AS handled
         FROM (
             SELECT *, list_transform(
-                list_transform(masses, lambda kg,
-                    i: -delta_kg - coalesce(list_sum(masses[:i - 1]), 0)),
+                list_transform(masses,
+                    lambda kg, i: -delta_kg - coalesce(list_sum(masses[:i - 1]), 0)),
                 lambda wanted, i: if(wanted > 1e-9, least(wanted, masses[i]), 0)) AS takes
             FROM (
                 SELECT *, [b.mass_kg_remaining FOR b IN waiting] AS masses

@@ -10,12 +10,14 @@ The result keeps its `BLOCK` column, so a following operator reuses the partitio
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frostbay.functions.clock import day_of
+from frostbay.functions.values import as_column
 from frostbay.operators.windows import earlier, so_far
 
 BLOCK = "_block"
@@ -45,36 +47,57 @@ def in_shared_blocks(frame: DataFrame, keys: Sequence[str], time: str) -> DataFr
     return blocks.select(*keys, BLOCK, F.inline(F.array(F.struct(*payload))))
 
 
-def running_totals(
-    frame: DataFrame, keys: Sequence[str], time: str, values: Mapping[str, Column]
-) -> DataFrame:
-    """Add, for each value, its sum over the key's rows up to this one. Nulls add nothing."""
-    return _scan(
-        frame,
-        keys,
-        time,
-        values,
-        running=F.sum,
-        of_block=F.sum,
+class Running(NamedTuple):
+    """How a value accumulates: along ordered rows, over a whole block, and from block to block."""
+
+    value: Column
+    along: Callable[[Column], Column]
+    of_block: Callable[[Column, Column], Column]
+    combine: Callable[[Column, Column], Column]
+
+
+def total(value: Column | str) -> Running:
+    """The sum so far. Nulls add nothing."""
+    return Running(
+        as_column(value),
+        along=F.sum,
+        of_block=lambda value, _: F.sum(value),
         combine=lambda inherited, own: F.coalesce(inherited + own, inherited, own, F.lit(0)),
     )
 
 
-def carry_forward(
-    frame: DataFrame, keys: Sequence[str], time: str, values: Mapping[str, Column]
-) -> DataFrame:
-    """Add, for each value, the latest one that is not null among the key's rows up to this one."""
-    return _scan(
-        frame,
-        keys,
-        time,
-        values,
-        running=lambda value: F.last(value, ignorenulls=True),
-        of_block=lambda value: F.max_by(value, F.when(value.isNotNull(), F.col(time))),
+def lowest(value: Column | str) -> Running:
+    """The smallest value so far."""
+    return Running(as_column(value), F.min, lambda value, _: F.min(value), F.least)
+
+
+def last_known(value: Column | str) -> Running:
+    """The latest value so far that is not null."""
+    return Running(
+        as_column(value),
+        along=lambda value: F.last(value, ignorenulls=True),
+        of_block=lambda value, time: F.max_by(value, F.when(value.isNotNull(), time)),
         combine=lambda inherited, own: F.coalesce(own, inherited),
     )
 
 
+def scan(frame: DataFrame, keys: Sequence[str], time: str, **running: Running) -> DataFrame:
+    """Add each `running` value over the key's rows up to this one. Times are distinct per key."""
+    block = [*keys, BLOCK]
+    rows = in_shared_blocks(frame, keys, time)
+    earlier_blocks, block_so_far = earlier(keys, BLOCK), so_far(block, time)
+    summaries = rows.groupBy(*block).agg(
+        *[how.of_block(how.value, F.col(time)).alias(f"_{name}") for name, how in running.items()]
+    )
+    inherited, own, combined = {}, {}, {}
+    for name, how in running.items():
+        inherited[f"_{name}"] = how.along(F.col(f"_{name}")).over(earlier_blocks)
+        own[name] = how.along(how.value).over(block_so_far)
+        combined[name] = how.combine(F.col(f"_{name}"), F.col(name))
+    joined = rows.withColumns(own).join(summaries.withColumns(inherited), block, "left")
+    return joined.withColumns(combined).drop(*inherited)
+
+
 def latch(
     frame: DataFrame, keys: Sequence[str], time: str, name: str, on: Column, off: Column
 ) -> DataFrame:
@@ -82,33 +105,5 @@ def latch(
 
     It starts at 0.
     """
-    decided = carry_forward(frame, keys, time, {name: F.when(on, 1).when(off, 0)})
+    decided = scan(frame, keys, time, **{name: last_known(F.when(on, 1).when(off, 0))})
     return decided.withColumn(name, F.coalesce(name, F.lit(0)))
-
-
-def _scan(
-    frame: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    values: Mapping[str, Column],
-    running: Callable[[Column], Column],
-    of_block: Callable[[Column], Column],
-    combine: Callable[[Column, Column], Column],
-) -> DataFrame:
-    block = [*keys, BLOCK]
-    rows = in_shared_blocks(frame, keys, time)
-    summaries = rows.groupBy(*block).agg(
-        *[of_block(value).alias(name) for name, value in values.items()]
-    )
-    earlier_blocks, block_so_far = earlier(keys, BLOCK), so_far(block, time)
-    inherited = summaries.select(
-        *block, *[running(F.col(name)).over(earlier_blocks).alias(f"_{name}") for name in values]
-    )
-    own = rows.withColumns(
-        {name: running(value).over(block_so_far) for name, value in values.items()}
-    )
-    return (
-        own.join(inherited, block, "left")
-        .withColumns({name: combine(F.col(f"_{name}"), F.col(name)) for name in values})
-        .drop(*[f"_{name}" for name in values])
-    )

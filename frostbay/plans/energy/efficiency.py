@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from frostbay.domain import ROOM, STANDARD_ROOM, RoomDesign
 from frostbay.functions.clock import day_of, month_of
 from frostbay.functions.refrigeration import cooling_capacity_kw, reading_kwh, theoretical_cop
-from frostbay.operators.scans import BLOCK, running_totals
+from frostbay.operators.scans import BLOCK, scan, total
 from frostbay.plans.fruits import with_fruit_settings
 from frostbay.plans.warehouse import energy_models
 from frostbay.plans.warehouse.batch_models import is_closed
@@ -124,7 +124,7 @@ def rank_plants(readings: DataFrame, batches: DataFrame) -> DataFrame:
     )
     fleet = plants.groupBy(*league).agg(per_tonne.alias("fleet_kwh_per_tonne"))
     return (
-        running_totals(banded, league, "standing", {"efficiency_rank": F.lit(1)})
+        scan(banded, league, "standing", efficiency_rank=total(F.lit(1)))
         .join(fleet, league)
         .select(*plants.columns, "efficiency_rank", "fleet_kwh_per_tonne")
     )

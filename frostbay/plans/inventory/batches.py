@@ -17,7 +17,7 @@ from frostbay.functions.values import clamp, record
 from frostbay.operators.intervals import aggregate_over_intervals, condense
 from frostbay.operators.measures import Measure
 from frostbay.operators.reshape import fan_out
-from frostbay.operators.scans import running_totals
+from frostbay.operators.scans import scan, total
 from frostbay.plans.fruits import with_fruit_settings
 from frostbay.plans.warehouse.batch_models import is_closed
 from frostbay.sources.inputs import read_input
@@ -69,13 +69,13 @@ def allocate_energy(batches: DataFrame, readings: DataFrame) -> DataFrame:
         for name in ("recorded", "w_compressor_kw", "change", "change_kg")
     }
     stretches = condense(timeline, ROOM, "datetime", F.isnotnull("change"), sums)
-    present = {"present": F.col("change"), "present_kg": F.col("change_kg")}
+    present = {"present": total("change"), "present_kg": total("change_kg")}
     measures = {
         "instants": Measure(F.sum, F.col("recorded")),
         "kwh_per_kg": Measure(F.sum, F.try_divide(reading_kwh("w_compressor_kw"), "present_kg")),
     }
     occupied = (
-        running_totals(materialize(stretches), ROOM, "datetime", present)
+        scan(materialize(stretches), ROOM, "datetime", **present)
         .where("present > 0")
         .withColumns({name: measure.value for name, measure in measures.items()})
     )

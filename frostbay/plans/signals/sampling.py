@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from frostbay.domain import ROOM
 from frostbay.operators.dedupe import merge_instants
-from frostbay.operators.scans import running_totals
+from frostbay.operators.scans import scan, total
 from frostbay.sources.inputs import read_input
 from frostbay.sources.schemas import CALLS, SENSORS, TELEMETRY
 
@@ -16,7 +16,7 @@ def decimate(readings: DataFrame, factor: int = 10) -> DataFrame:
     """Every `factor`-th instant of each room's whole history, by position and not by the clock."""
     instants = merge_instants(readings, [*SENSORS, *CALLS])
     return (
-        running_totals(instants, ROOM, "datetime", {"seen": F.lit(1)})
+        scan(instants, ROOM, "datetime", seen=total(F.lit(1)))
         .withColumn("sample_index", F.col("seen") - 1)
         .where(F.col("sample_index") % factor == 0)
         .select(*ROOM, "datetime", "sample_index", *SENSORS, *CALLS)

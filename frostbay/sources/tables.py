@@ -29,10 +29,14 @@ _WHOLE, _PARTS, _REPLACED = "table", "partitions", "replaced"
 
 @dataclass(frozen=True)
 class Layout:
-    """Partition folders, as SQL expressions by folder name, and the row order inside each file."""
+    """Partition folders, as SQL expressions by folder name, and the row order inside each file.
+
+    Without `shuffled` every task writes to every folder, which is cheaper if there are only a few.
+    """
 
     partition_by: Mapping[str, str] = field(default_factory=dict)
     cluster_by: Sequence[str] = ()
+    shuffled: bool = True
 
     @property
     def pattern(self) -> str:
@@ -53,7 +57,9 @@ class Layout:
 
     def distribute(self, labelled: DataFrame) -> DataFrame:
         """Bring each partition's rows together. Rebalancing splits one that is too large."""
-        return labelled.hint("rebalance", *self.partition_by) if self.partition_by else labelled
+        if self.partition_by and self.shuffled:
+            return labelled.hint("rebalance", *self.partition_by)
+        return labelled
 
     def arrange(self, labelled: DataFrame) -> DataFrame:
         """Distribute and cluster rows for writing."""

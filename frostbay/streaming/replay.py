@@ -54,5 +54,5 @@ def _cut(rows: DataFrame, time: str, deliveries: int, path: str) -> None:
     shares = [number / deliveries for number in range(deliveries)]
     starts = rows.agg(F.percentile_approx(time, shares, 100 * deliveries)).first()[0] or []
     number = " + ".join(["0", *[f"int({time} >= TIMESTAMP_NTZ '{start}')" for start in starts[1:]]])
-    layout = Layout({"delivery": f"lpad({number}, 6, '0')"})
+    layout = Layout({"delivery": f"lpad({number}, 6, '0')"}, shuffled=False)
     Table(rows.sparkSession, path, rows.schema, layout).replace(rows)
