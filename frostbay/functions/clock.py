@@ -92,8 +92,10 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 
 def slot_number(time: Column | str, slot_seconds: int) -> Column:
-    """Which slot of the given length holds `time`, counting from the start of 1970."""
-    return F.floor(whole_units(wall_time(EPOCH), time, 1e-6) / (slot_seconds * 1_000_000))
+    """Which slot holds `time`, counting from the start of 1970. Slots must divide a day evenly."""
+    # Counting from the first possible day keeps the division from cutting earlier times upward.
+    before_1970 = (EPOCH - date.min) // timedelta(seconds=slot_seconds)
+    return whole_units(wall_time(date.min), time, slot_seconds) - before_1970
 
 
 def slot_start(number: Column | str, slot_seconds: float) -> Column:

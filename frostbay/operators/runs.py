@@ -46,7 +46,17 @@ def find_runs(
             *partial(measures),
         )
     )
+    return _joined_up(fragments, keys, max_gap, measures, min_rows)
 
+
+def _joined_up(
+    fragments: DataFrame,
+    keys: Sequence[str],
+    max_gap: Column,
+    measures: Mapping[str, Measure],
+    min_rows: int,
+) -> DataFrame:
+    """Edge fragments share one lane per key and label; all others keep to their own day's lane."""
     at_edge, long_enough = F.expr("_opens_day OR _ends_day"), F.col("instants") >= min_rows
     lane = [*keys, "series", "_lane"]
     in_lane = Window.partitionBy(*lane).orderBy("_start")

@@ -20,6 +20,7 @@ TIME_ORDER_RULES = {
     "final_before_arrival": ("final_dispatch_ts", "arrival_ts"),
 }
 
+_BATCH_KEY = [*ROOM, "batch_id"]
 _BATCH_TIMES = ("arrival_ts", "first_dispatch_ts", "final_dispatch_ts")
 
 
@@ -59,32 +60,6 @@ def disordered_batches(batches: DataFrame) -> DataFrame:
 
 def disagreements(events: DataFrame, batches: DataFrame) -> DataFrame:
     """Each batch id on which ledger and closed batch rows differ, with the gravest `finding`."""
-    key, time = [*ROOM, "batch_id"], F.col("event_ts")
-    ledger = (
-        events.where(F.col("event_type").isin(*EVENT_TYPES))
-        .distinct()
-        .groupBy(*key)
-        .agg(
-            F.count("*").alias("event_rows"),
-            F.count_if(is_arrival()).alias("arrivals"),
-            _mass_where(is_arrival()).alias("arrived_kg"),
-            _mass_where(F.col("event_type") == DISPATCH).alias("dispatched_kg"),
-            F.min(F.when(is_arrival(), time)).alias("booked_arrival_ts"),
-            F.min(F.when(~is_arrival(), time)).alias("booked_first_dispatch_ts"),
-            F.max(F.when(~is_arrival(), time)).alias("booked_final_dispatch_ts"),
-        )
-    )
-    lifecycles = (
-        batches.where(is_closed())
-        .distinct()
-        .groupBy(*key)
-        .agg(
-            F.count("*").alias("batch_rows"),
-            F.sum("mass_kg_initial").alias("initial_kg"),
-            F.sum(F.col("mass_kg_initial") - F.col("mass_kg_remaining")).alias("shipped_kg"),
-            *[F.min(name).alias(name) for name in _BATCH_TIMES],
-        )
-    )
     gaps = {
         "arrival_gap_kg": F.col("arrived_kg") - F.col("initial_kg"),
         "dispatch_gap_kg": F.col("dispatched_kg") - F.col("shipped_kg"),
@@ -97,10 +72,11 @@ def disagreements(events: DataFrame, batches: DataFrame) -> DataFrame:
         .when(~F.expr(" AND ".join(f"{name} <=> booked_{name}" for name in _BATCH_TIMES)), "time")
     )
     return (
-        ledger.join(lifecycles, key, "full")
+        _as_booked(events)
+        .join(_as_closed(batches), _BATCH_KEY, "full")
         .fillna(0)
         .withColumns(gaps)
-        .select(*key, finding.alias("finding"), "event_rows", "batch_rows", *gaps)
+        .select(*_BATCH_KEY, finding.alias("finding"), "event_rows", "batch_rows", *gaps)
         .where(F.isnotnull("finding"))
     )
 
@@ -120,5 +96,39 @@ def ledger_batch_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return disagreements(read_input(spark, data_dir, EVENTS), read_input(spark, data_dir, BATCHES))
 
 
+def _as_booked(events: DataFrame) -> DataFrame:
+    """What the ledger says about each batch id."""
+    time = F.col("event_ts")
+    return (
+        events.where(F.col("event_type").isin(*EVENT_TYPES))
+        .distinct()
+        .groupBy(*_BATCH_KEY)
+        .agg(
+            F.count("*").alias("event_rows"),
+            F.count_if(is_arrival()).alias("arrivals"),
+            _mass_where(is_arrival()).alias("arrived_kg"),
+            _mass_where(F.col("event_type") == DISPATCH).alias("dispatched_kg"),
+            F.min(F.when(is_arrival(), time)).alias("booked_arrival_ts"),
+            F.min(F.when(~is_arrival(), time)).alias("booked_first_dispatch_ts"),
+            F.max(F.when(~is_arrival(), time)).alias("booked_final_dispatch_ts"),
+        )
+    )
+
+
+def _as_closed(batches: DataFrame) -> DataFrame:
+    """What the closed rows of the batch table say about each batch id."""
+    return (
+        batches.where(is_closed())
+        .distinct()
+        .groupBy(*_BATCH_KEY)
+        .agg(
+            F.count("*").alias("batch_rows"),
+            F.sum("mass_kg_initial").alias("initial_kg"),
+            F.sum(F.col("mass_kg_initial") - F.col("mass_kg_remaining")).alias("shipped_kg"),
+            *[F.min(name).alias(name) for name in _BATCH_TIMES],
+        )
+    )
+
+
 def _mass_where(condition: Column) -> Column:
     return sum_or_zero(F.when(condition, F.col("mass_kg")))

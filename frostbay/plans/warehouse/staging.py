@@ -34,6 +34,7 @@ class StagingModel:
 
     @property
     def layout(self) -> Layout:
+        """Folders by day; inside them, rows by cluster and then by time."""
         time = TIME_COLUMN[self.source]
         return Layout({"day": f"to_date({time})"}, (*self.cluster_by, time))
 

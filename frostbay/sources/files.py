@@ -33,13 +33,16 @@ class Location:
 
     @property
     def name(self) -> str:
+        """The last part of the path."""
         return self.uri.rpartition("/")[2]
 
     @property
     def parent(self) -> Location:
+        """The folder that holds this one."""
         return self._at(self.uri.rpartition("/")[0])
 
     def exists(self) -> bool:
+        """Whether anything is at this path."""
         return self._file_system.exists(self._path())
 
     def size_in_bytes(self) -> int:
@@ -53,6 +56,7 @@ class Location:
         return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
 
     def make_folder(self) -> None:
+        """Create this folder and its parents, unless they exist."""
         self._file_system.mkdirs(self._path())
 
     def move_to(self, target: Location) -> None:

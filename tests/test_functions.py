@@ -72,3 +72,9 @@ def test_a_time_that_the_sessions_zone_skips_stays_where_it_is(value):
     assert value(clock.slot_start(clock.slot_number(skipped, 60), 60)) == at("2024-03-10T02:30")
     assert value(clock.seconds_between(clock.wall_time(date(2024, 3, 10)), skipped)) == 9015.5
     assert value(clock.parse_iso(clock.iso_text(skipped))) == at("2024-03-10T02:30:15.5")
+
+
+@pytest.mark.parametrize("year", [1969, 2024, 9999])
+def test_the_last_microsecond_of_a_slot_belongs_to_it_in_any_year(value, year):
+    number = clock.slot_number(clock.wall_time(at(f"{year}-12-31T23:59:59.999999")), 60)
+    assert value(clock.slot_start(number, 60)) == at(f"{year}-12-31T23:59")
