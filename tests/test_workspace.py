@@ -3,27 +3,35 @@
 from __future__ import annotations
 
 from types import SimpleNamespace
-from unittest.mock import Mock
 
 import pytest
 
 from frostbay.workspace import default_setting, output_folder, run_together, shared_folder
 
 
-def cluster_session(settings: dict[str, str]) -> SimpleNamespace:
-    context = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
+def session_on(master: str, settings: dict[str, str]) -> SimpleNamespace:
+    folders = [None]
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
     return SimpleNamespace(conf=settings, sparkContext=context)
 
 
 def test_output_goes_to_a_new_folder_in_the_one_the_cluster_names():
-    session = cluster_session({"spark.checkpoint.dir": "hdfs://store/shared/"})
+    session = session_on("yarn", {"spark.checkpoint.dir": "hdfs://store/shared/"})
     first, second = output_folder(session, None), output_folder(session, None)
     assert first != second and first.startswith("hdfs://store/shared/frostbay-")
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster_session({}))
+        shared_folder(session_on("yarn", {}))
+
+
+def test_a_local_session_without_the_setting_gets_one_temporary_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    session = session_on("local[2]", {})
+    assert shared_folder(session) == shared_folder(session) == str(*tmp_path.iterdir())
 
 
 def test_a_failing_step_lets_the_others_finish(spark):
