@@ -84,7 +84,7 @@ def learn_decision_list(
         held_out = remaining & (random.random(len(flagged)) < _PRUNING_SHARE)
         failures += 1
         if conditions := _grow(examples, flagged, remaining & ~held_out):
-            rule = _prune(conditions, examples, flagged, held_out)
+            rule = _prune(conditions, examples, (flagged - min_precision) * held_out)
             covered = remaining & rule.holds(examples)
             is_precise = all(
                 flagged[rows].sum() >= min_precision * rows.sum()
@@ -128,13 +128,7 @@ def _best_cut(
     return gains.max(), gap, Condition(name, is_above, float(inside + outside) / 2)
 
 
-def _prune(
-    conditions: list[Condition], examples: Examples, flagged: np.ndarray, held_out: np.ndarray
-) -> Rule:
-    """The shortest of the leading parts of a conjunction that do best on unseen examples."""
-
-    def worth(rule: Rule) -> float:
-        outcomes = flagged[held_out & rule.holds(examples)]
-        return 2 * outcomes.mean() - 1 if len(outcomes) else 0.0
-
-    return max((Rule(tuple(conditions[: n + 1])) for n in range(len(conditions))), key=worth)
+def _prune(conditions: list[Condition], examples: Examples, rewards: np.ndarray) -> Rule:
+    """The shortest of the leading parts of a conjunction that earn most by what they cover."""
+    parts = (Rule(tuple(conditions[: n + 1])) for n in range(len(conditions)))
+    return max(parts, key=lambda rule: round(rewards[rule.holds(examples)].sum(), 6))

@@ -11,12 +11,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from frostbay.llm.decision_list import DecisionList, learn_decision_list
 from frostbay.llm.relations import text_or_empty, with_fields
-from frostbay.llm.text_statistics import shape_statistics, terms_of, text_counts
+from frostbay.llm.text_statistics import lexicon_statistics, shape_statistics, terms_of, text_counts
 from frostbay.workspace import materialize
 
 MIN_WORDS = 20
@@ -24,7 +24,8 @@ MAX_REPEAT_PERCENT = 30
 
 # A term marks toxic text if this many labelled documents have it, and this share of them is toxic.
 _MIN_TERM_DOCUMENTS = 5
-_MIN_TERM_PRECISION = 0.95
+_MIN_TERM_PRECISION = 0.8
+_VOTES_PER_DOCUMENT = 8
 
 
 @dataclass(frozen=True)
@@ -37,7 +38,7 @@ class QualityRules:
 
 
 def learn_quality_rules(
-    documents: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_terms: int = 200
+    documents: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_terms: int = 300
 ) -> QualityRules:
     """Learn from at most `max_examples` labelled documents, chosen by a hash of their id.
 
@@ -47,7 +48,7 @@ def learn_quality_rules(
     """
     examples = materialize(_examples(documents, labels, max_examples))
     lexicon = _learn_lexicon(examples, max_terms)
-    statistics = {**shape_statistics(), **_lexicon_statistics()}
+    statistics = {**shape_statistics(), **lexicon_statistics()}
     rows = sorted(
         _with_counts(examples, lexicon)
         .select("doc_id", "poor", "toxic", *[it.alias(name) for name, it in statistics.items()])
@@ -57,7 +58,7 @@ def learn_quality_rules(
     )
     return QualityRules(
         poor=_learn(rows, "poor", list(shape_statistics())),
-        toxic=_learn(rows, "toxic", list(_lexicon_statistics())),
+        toxic=_learn(rows, "toxic", list(lexicon_statistics())),
         lexicon=lexicon,
     )
 
@@ -76,7 +77,7 @@ def judge_quality(documents: DataFrame, rules: QualityRules) -> DataFrame:
             "base_failed": _fails_base(),
             "kept": ~_fails_base() & rule.isNull(),
             "rule": rule,
-            "toxic": rules.toxic.first_match(_lexicon_statistics()).isNotNull(),
+            "toxic": rules.toxic.first_match(lexicon_statistics()).isNotNull(),
         }
     )
 
@@ -97,10 +98,6 @@ def _fails_base() -> Column:
     return (words < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * words)
 
 
-def _lexicon_statistics() -> dict[str, Column]:
-    return {"n_listed_terms": F.col("n_listed_terms")}
-
-
 def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """The sample is drawn among ids, so only its own texts are shuffled."""
     sample = (
@@ -121,7 +118,7 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
 def _learn_lexicon(examples: DataFrame, max_terms: int) -> tuple[str, ...]:
     """Each toxic example votes for the most widespread of its marking terms.
 
-    One vote each keeps the many rare terms of a much-copied document out of the lexicon.
+    A few votes each keep the many rare terms of a much-copied document out of the lexicon.
     """
     term = F.explode(F.array_distinct(terms_of(text_or_empty()))).alias("term")
     uses = examples.where("toxic IS NOT NULL").select("doc_id", "toxic", term)
@@ -131,11 +128,12 @@ def _learn_lexicon(examples: DataFrame, max_terms: int) -> tuple[str, ...]:
         .where(F.col("support") >= _MIN_TERM_DOCUMENTS)
         .where(F.col("support") >= _MIN_TERM_PRECISION * F.col("uses"))
     )
+    preference = Window.partitionBy("doc_id").orderBy(F.desc("support"), "term")
     votes = (
         uses.where("toxic")
         .join(marks, "term")
-        .groupBy("doc_id")
-        .agg(F.max(F.struct("support", "term"))["term"].alias("term"))
+        .withColumn("choice", F.row_number().over(preference))
+        .where(F.col("choice") <= _VOTES_PER_DOCUMENT)
     )
     elected = votes.groupBy("term").count().orderBy(F.desc("count"), "term").limit(max_terms)
     return tuple(row["term"] for row in elected.collect())

@@ -62,25 +62,34 @@ def text_counts(text: Column, lexicon: Sequence[str] = ()) -> Column:
 
 
 def shape_statistics() -> dict[str, Column]:
-    """What quality rules may test, from the columns of `text_counts`. A share of nothing is 0."""
+    """What rules about a text's form may test, from the columns of `text_counts`."""
+    return {
+        "n_words": F.col("n_words"),
+        "mean_word_length": _share("word_chars", "n_words"),
+        "words_per_line": _share("n_words", "n_lines"),
+        "symbols_per_word": _share("n_symbols", "n_words"),
+        "capital_share": _share("n_capitals", "word_chars"),
+        "digit_share": _share("n_digits", "word_chars"),
+        "alphanumeric_share": _share("term_chars", "word_chars"),
+        "distinct_term_share": _share("n_distinct_terms", "n_words"),
+        "dup_line_share": _share("n_dup_lines", "n_lines"),
+        "repeat_word_share": _share("n_repeat_words", "n_words"),
+    }
 
-    def share(part: str, whole: str) -> Column:
-        return F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0))
 
+def lexicon_statistics() -> dict[str, Column]:
+    """What rules about a text's use of the lexicon may test."""
     return {
-        "n_words": F.col("n_words"),
-        "mean_word_length": share("word_chars", "n_words"),
-        "words_per_line": share("n_words", "n_lines"),
-        "symbols_per_word": share("n_symbols", "n_words"),
-        "capital_share": share("n_capitals", "word_chars"),
-        "digit_share": share("n_digits", "word_chars"),
-        "alphanumeric_share": share("term_chars", "word_chars"),
-        "distinct_term_share": share("n_distinct_terms", "n_words"),
-        "dup_line_share": share("n_dup_lines", "n_lines"),
-        "repeat_word_share": share("n_repeat_words", "n_words"),
+        "n_listed_terms": F.col("n_listed_terms"),
+        "listed_term_share": _share("n_listed_terms", "n_distinct_terms"),
     }
 
 
+def _share(part: str, whole: str) -> Column:
+    """A share of nothing is 0."""
+    return F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0))
+
+
 def _repeat_words(words: Column) -> Column:
     """The words inside windows that occur twice. Hashes clear most texts without a sort."""
     hashes = let(
