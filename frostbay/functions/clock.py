@@ -6,7 +6,7 @@ zone and move those that fall into a daylight-saving gap. Nothing here depends o
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -67,6 +67,16 @@ def on_days(time: str, days: Collection[date]) -> Column:
     return (F.col(time) >= start) & (F.col(time) < end) & day_of(time).isin(*days)
 
 
+def in_spans(time: str, spans: Iterable[tuple[date, date]]) -> Column:
+    """Whether `time` lies in any of some disjoint, half-open spans, in a form that scans use."""
+    borders: set[date] = set()
+    for span in spans:
+        borders ^= {*span}
+    literals = [f"TIMESTAMP_NTZ '{border}'" for border in sorted(borders)]
+    tests = [f"{time} >= {a} AND {time} < {b}" for a, b in zip(literals[::2], literals[1::2])]
+    return F.expr(" OR ".join(tests) or "false")
+
+
 def hour_start(time: Column | str) -> Column:
     """The start of the clock hour.
 

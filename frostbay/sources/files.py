@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from typing import Any
 
@@ -52,9 +53,13 @@ class Location:
     def find(self, pattern: str) -> list[str]:
         """The paths below this folder that match a glob, relative to it and sorted."""
         found = self._file_system.globStatus((self / pattern)._path()) or []
-        depth = pattern.count("/") + 1
+        depth = pattern.partition(",")[0].count("/") + 1
         return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
 
+    def find_all(self, patterns: Collection[str]) -> list[str]:
+        """The paths that match any of some globs of equal depth, asked for in one call."""
+        return sorted({*self.find("{" + ",".join(patterns) + "}")}) if patterns else []
+
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""
         self._file_system.mkdirs(self._path())

@@ -8,6 +8,7 @@ from pyspark.sql.types import DoubleType
 
 from frostbay.sources.files import Location
 from frostbay.sources.schemas import LOOKUPS, SCHEMAS
+from frostbay.sources.tables import settled_path
 
 MAX_LOOKUP_BYTES = 4 * 1024 * 1024
 
@@ -19,8 +20,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table exactly as it was recorded."""
-    schema = SCHEMAS[name]
-    return spark.read.schema(schema).parquet(table_path(data_dir, name)).selectExpr(*schema.names)
+    schema, path = SCHEMAS[name], settled_path(spark, table_path(data_dir, name))
+    return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,7 +30,7 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     A lookup table is marked for broadcast if its files are as small as they should be. If not,
     joins with it shuffle like any other.
     """
-    path = table_path(data_dir, name)
+    path = settled_path(spark, table_path(data_dir, name))
     rows = without_nan(spark.read.schema(SCHEMAS[name]).parquet(path), name)
     is_small = name in LOOKUPS and Location.of(spark, path).size_in_bytes() <= MAX_LOOKUP_BYTES
     return F.broadcast(rows) if is_small else rows

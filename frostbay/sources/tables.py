@@ -2,8 +2,8 @@
 
 Spark's overwrite modes delete old files before the new ones are in place. Here a change is first
 written in full beside the table, then marked as pending, and only then swapped in by renaming
-folders. A failed job leaves the table as it was, and the next change finishes an interrupted swap.
-What a swap replaces is kept under `_versions/<table>/` and is never read again.
+folders. A failed job leaves the table as it was. An interrupted swap reads as if it had ended, and
+the next change finishes it. What a swap replaces is kept under `_versions/<table>/`.
 
 A table takes one writer at a time, on a file system that renames folders atomically.
 """
@@ -20,11 +20,14 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
-from frostbay.operators.reshape import derive
+from frostbay.operators.reshape import derive, union_all
 from frostbay.sources.files import Location, empty_parquet
 from frostbay.workspace import default_setting
 
-_WHOLE, _PARTS, _REPLACED = "table", "partitions", "replaced"
+# A version holds a whole table, or partitions that replace others and files that join others.
+_WHOLE, _PARTS, _ADDED, _REPLACED = "table", "partitions", "added", "replaced"
+
+RowFilter = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -41,7 +44,11 @@ class Layout:
     @property
     def pattern(self) -> str:
         """A glob that matches every partition folder."""
-        return self.folder(dict.fromkeys(self.partition_by, "*"))
+        return self.matching()
+
+    def matching(self, **values: object) -> str:
+        """A glob that matches the folders with the given values of some partition columns."""
+        return self.folder({**dict.fromkeys(self.partition_by, "*"), **values})
 
     def label(self, rows: DataFrame) -> DataFrame:
         """Add the partition columns."""
@@ -78,7 +85,7 @@ class Table:
 
     def recover(self) -> None:
         """Finish a swap that was interrupted. Only the table's writer may do so."""
-        for version in (self._versions / "pending").find("[0-9]*"):
+        for version in _pending(self._home):
             self._swap(version)
 
     def exists(self) -> bool:
@@ -88,17 +95,24 @@ class Table:
 
     def read(self, where: Column | str | None = None) -> DataFrame:
         """The table's rows. `where` may use the partition columns to skip folders."""
-        rows = self._scan([self._home] if self._home.exists() else [])
+        rows = self._current()
         return self._unlabelled(rows if where is None else rows.where(where))
 
     def read_folders(self, folders: Sequence[str]) -> DataFrame:
-        """The rows of some partitions, without listing any others."""
-        return self._unlabelled(self._scan([self._home / name for name in self._stored(folders)]))
+        """The rows of the partitions that some names or globs match, without listing any others."""
+        return self._unlabelled(self._current(folders))
 
     def folders_of(self, rows: DataFrame) -> list[str]:
         """The names of the partition folders that `rows` fall into."""
         return sorted(map(self.layout.folder, self.layout.labels_of(rows)))
 
+    def folders_holding(self, chosen: RowFilter, folders: Sequence[str]) -> list[str]:
+        """Those of some folders in which `chosen` finds a row."""
+        if not (stored := self._home.find_all(folders) if self.exists() else []):
+            return []
+        labels = chosen(self._scan(self._home, stored)).select(*self.layout.partition_by)
+        return sorted(map(self.layout.folder, labels.distinct().collect()))
+
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
         self.publish(self._write(self._labelled(rows), _WHOLE))
@@ -145,7 +159,7 @@ class Table:
         self,
         rows: DataFrame,
         folders: Sequence[str],
-        keep: Callable[[DataFrame], DataFrame] | None = None,
+        keep: RowFilter | None = None,
         create_empty: bool = False,
     ) -> str:
         """Write new content for some partitions and return the version to `publish`.
@@ -157,16 +171,47 @@ class Table:
         content = self._labelled(rows)
         if not self.exists():
             return self._write(content, _WHOLE, folders if create_empty else ())
-        stored = self._stored(folders)
+        stored = self._home.find_all(folders)
         if not stored:
             self._check_layout()
         elif keep is not None:
-            content = content.unionByName(keep(self._scan([self._home / name for name in stored])))
+            content = content.unionByName(keep(self._scan(self._home, stored)))
         version = self._write(content, _PARTS, folders if create_empty else stored)
         if strays := {*self._drafted_folders(version)} - {*folders}:
             raise ValueError(f"rows for {min(strays)} would displace that part of {self.path}")
         return version
 
+    def draft_append(
+        self,
+        rows: DataFrame,
+        stale: Sequence[str] = (),
+        keep: RowFilter | None = None,
+        expected: Sequence[str] = (),
+        label: str = "",
+    ) -> str:
+        """Write `rows` as further files of their partitions and return the version to `publish`.
+
+        Stored files stay untouched, except in the `stale` folders, of whose rows only what `keep`
+        leaves remains. An `expected` folder that would not exist gets a file with the schema.
+        """
+        content = self._labelled(rows)
+        if not self.exists():
+            return self._write(content, _WHOLE, expected, label)
+        self._check_layout()
+        stale = self._home.find_all(stale)
+        if stale and keep is not None:
+            content = content.unionByName(keep(self._scan(self._home, stale)))
+        absent = {*expected} - {*self._home.find_all(expected)}
+        version = self._write(content, _PARTS, [*stale, *absent], label)
+        draft = self._versions / version
+        for name in {*self._home.find_all(self._drafted_folders(version))} - {*stale}:
+            (draft / _PARTS / name).move_to(draft / _ADDED / name)
+        return version
+
+    def has_published(self, label: str) -> bool:
+        """Recover, then tell whether a change with this label is in the table."""
+        return self.exists() and bool(self._versions.find(f"*-{label}/published"))
+
     def publish(self, version: str) -> None:
         """Swap a written version in."""
         self.recover()
@@ -179,7 +224,7 @@ class Table:
 
     @cached_property
     def _versions(self) -> Location:
-        return self._home.parent / "_versions" / self._home.name
+        return _versions_of(self._home)
 
     def _unlabelled(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self.schema.names)
@@ -192,16 +237,31 @@ class Table:
         nulls = [f"CAST(NULL AS {it.dataType.simpleString()}) AS {it.name}" for it in self.schema]
         return self.layout.label(self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0"))
 
-    def _scan(self, folders: Sequence[Location]) -> DataFrame:
+    def _current(self, folders: Sequence[str] | None = None) -> DataFrame:
+        """All rows or those of some folders, taking what an unfinished swap has yet to move in."""
+        for version in _pending(self._home):
+            draft, wanted = self._versions / version, folders
+            if (draft / _WHOLE).exists():
+                return self._scan_matching(draft / _WHOLE, wanted)
+            if self.layout.partition_by:
+                wanted = [self.layout.pattern] if wanted is None else wanted
+                staying = {*self._home.find_all(wanted)} - {*self._drafted_folders(version)}
+                coming = [self._scan_matching(draft / scope, wanted) for scope in (_PARTS, _ADDED)]
+                return union_all([self._scan(self._home, sorted(staying)), *coming])
+        return self._scan_matching(self._home, folders)
+
+    def _scan_matching(self, base: Location, folders: Sequence[str] | None) -> DataFrame:
+        if not base.exists():
+            return self._no_rows
+        return self._scan(base, [""] if folders is None else base.find_all(folders))
+
+    def _scan(self, base: Location, folders: Sequence[str]) -> DataFrame:
         """The rows in some folders, with the partition columns that their paths spell."""
         if not folders:
             return self._no_rows
-        reader = self.spark.read.schema(self._no_rows.schema).option("basePath", self._home.uri)
+        reader = self.spark.read.schema(self._no_rows.schema).option("basePath", base.uri)
         with folders_listed_in_bulk(self.spark):
-            return reader.parquet(*[folder.uri for folder in folders])
-
-    def _stored(self, folders: Sequence[str]) -> list[str]:
-        return [name for name in folders if (self._home / name).exists()]
+            return reader.parquet(*[(base / name).uri for name in folders])
 
     def _check_layout(self) -> None:
         """Folders of two layouts in one table would make all of it unreadable."""
@@ -209,15 +269,17 @@ class Table:
         if foreign := found - {*self.layout.partition_by}:
             raise ValueError(f"{self.path} is partitioned by {min(foreign)}, unlike the new rows")
 
-    def _write(self, labelled: DataFrame, scope: str, expected: Sequence[str] = ()) -> str:
-        version = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    def _write(
+        self, labelled: DataFrame, scope: str, expected: Sequence[str] = (), label: str = ""
+    ) -> str:
+        moment = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}"
+        version = "-".join(filter(None, [moment, uuid.uuid4().hex[:12], label]))
         target = self._versions / version / scope
         arranged = self.layout.arrange(labelled)
         with folders_written_in_parallel(self.spark):
             arranged.write.partitionBy(*self.layout.partition_by).parquet(target.uri)
-        for name in expected:
-            if not (target / name).exists():
-                (target / name / f"empty-{version}.parquet").create(empty_parquet(self.schema))
+        for name in {*expected} - {*target.find_all(expected)}:
+            (target / name / f"empty-{version}.parquet").create(empty_parquet(self.schema))
         return version
 
     def _drafted_folders(self, version: str) -> list[str]:
@@ -238,9 +300,25 @@ class Table:
             if live.exists():
                 live.move_to(old)
             new.move_to(live)
+        if (source / _ADDED).exists():
+            for name in (source / _ADDED).find(f"{self.layout.pattern}/*.parquet"):
+                (source / _ADDED / name).move_to(self._home / name)
         (self._versions / "pending" / version).move_to(source / "published")
 
 
+def settled_path(spark: SparkSession, path: str) -> str:
+    """`path`, for reading it as plain Parquet. Amid a swap that would silently miss rows."""
+    if versions := _pending(Location.of(spark, path)):
+        raise OSError(f"{path} is amid change {versions[0]}; let its job end, or run it again")
+    return path
+
+
+def replaced_folders(spark: SparkSession, path: str) -> list[Location]:
+    """What each change took out of a table, oldest first, laid out as it was in the table."""
+    versions = _versions_of(Location.of(spark, path))
+    return [versions / name for name in versions.find(f"[0-9]*/{_REPLACED}")]
+
+
 def folders_written_in_parallel(spark: SparkSession) -> AbstractContextManager[None]:
     """Spark would leave a small table to one task, however many folders that has to create."""
     return default_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "8k")
@@ -257,3 +335,11 @@ def store(rows: DataFrame, path: str, layout: Layout | None = None) -> DataFrame
     table = Table(rows.sparkSession, path, rows.schema, layout or Layout())
     table.replace(rows)
     return table.read()
+
+
+def _versions_of(table: Location) -> Location:
+    return table.parent / "_versions" / table.name
+
+
+def _pending(table: Location) -> list[str]:
+    return (_versions_of(table) / "pending").find("[0-9]*")

@@ -10,7 +10,10 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_BYTES = 8 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,6 +44,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def broadcast_if_small(frame: DataFrame, row_bytes: Column | int) -> DataFrame:
+    """Compute `frame` once and measure it. If it is too large, joins with it shuffle."""
+    frame = materialize(frame)
+    size = frame.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
+    return F.broadcast(frame) if size <= MAX_BROADCAST_BYTES else frame
+
+
 @contextmanager
 def default_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
     """Give a tuning setting a value for the length of a block, unless the session has its own."""
