@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frostbay.domain import ARRIVAL, CLEAR, DISPATCH, NEGLIGIBLE_KG, ROOM
-from frostbay.functions.clock import day_of
+from frostbay.functions.clock import day_of, midnight, month_of, next_month_start
 from frostbay.functions.values import record, sum_or_zero
 from frostbay.operators.fifo import QUEUED
-from frostbay.operators.windows import earlier
+from frostbay.operators.reshape import union_all
+from frostbay.operators.windows import earlier, so_far
 
 _BATCH = ("batch_id", "arrival_ts", "mass_kg_initial", "tunnel_exit_temp_c", "quality_grade")
 
@@ -60,25 +61,31 @@ def final_states(movements: DataFrame, rooms: DataFrame) -> DataFrame:
 
 
 def states_at(movements: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    """Like `final_states`, but for midnights along the way, which `cutoffs` has as `next_start`."""
-    arrivals = (
-        movements.where(F.col("event_type") == ARRIVAL)
-        .groupBy(*ROOM, F.col("booked_on").alias("_since"))
-        .agg(F.count("*").alias("_arrivals"))
+    """Like `final_states`, for each month end on the way, which `cutoffs` has as `next_start`."""
+    month = [*ROOM, "next_start"]
+    arrivals = movements.where(F.col("event_type") == ARRIVAL).select(
+        *ROOM, next_month_start("booked_on").alias("next_start"), F.lit(1).alias("_arrivals")
     )
-    facts = _overnight_stays(movements).unionByName(arrivals, allowMissingColumns=True)
-    day = day_of("next_start")
-    holds = [
-        *[F.col(f"cutoffs.{key}") == F.col(f"facts.{key}") for key in ROOM],
-        F.col("_since") < day,
-        F.isnull("_until") | (day <= F.col("_until")),
-    ]
-    cutoffs = cutoffs.drop("queue")
-    return _advanced(
-        cutoffs.alias("cutoffs")
-        .join(facts.alias("facts"), holds, "left")
-        .groupBy(*[f"cutoffs.{name}" for name in cutoffs.columns])
-        .agg(*_state_totals())
+    facts = union_all([_held_over_month_ends(movements, cutoffs), arrivals])
+    booked = cutoffs.drop("queue").join(facts.groupBy(*month).agg(*_state_totals()), month, "left")
+    to_date = F.sum("_arrivals").over(so_far(ROOM, "next_start"))
+    return _advanced(booked.withColumn("_arrivals", to_date))
+
+
+def _held_over_month_ends(movements: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """One row per batch and cutoff at which it was queued."""
+    extent = cutoffs.groupBy(*ROOM).agg(
+        F.min("next_start").alias("_first_cutoff"), F.max("next_start").alias("_last_cutoff")
+    )
+    first = F.greatest(next_month_start("_since"), "_first_cutoff")
+    last = F.least(midnight("_until"), "_last_cutoff")
+    month_ends = F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
+    return (
+        _overnight_stays(movements)
+        .where(F.isnull("_until") | (month_of("_since") < month_of("_until")))
+        .join(extent, list(ROOM))
+        .where(first <= last)
+        .select(*ROOM, month_ends.alias("next_start"), "_place")
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
@@ -11,10 +12,12 @@ from pyspark.sql import functions as F
 
 from frostbay.domain import ROOM
 from frostbay.functions.clock import wall_time
-from frostbay.plans.loading.loader import MONTHLY, Cadence, Loader, in_periods
+from frostbay.plans.loading.loader import MONTHLY, Loader, in_periods
 from frostbay.sources.schemas import BATCHES, EVENTS, TELEMETRY, WEIGHINGS
 from frostbay.workspace import run_together
 
+_log = logging.getLogger(__name__)
+
 
 class Backfilled(NamedTuple):
     """The periods that a backfill covers, and all weighings and landed rows within them.
@@ -27,12 +30,14 @@ class Backfilled(NamedTuple):
 
 
 def backfill(loader: Loader, last_run: date | None, runs_per_step: int) -> Backfilled:
-    """Load every room through the run that holds `last_run`, by default the last with input.
+    """Load every room through the run that starts on `last_run`, by default the last with input.
 
     The ledger carries stock from one run to the next inside a single Spark job, so runs need not
-    wait for each other. They are still loaded `runs_per_step` at a time, each step ending with
-    saved states, which limits the work that a failure can undo. A failed step stops the rest.
+    wait for each other, and are loaded `runs_per_step` at a time. The step size changes no
+    outcome: a failing run stops the later ones, and all before it are loaded and saved.
     """
+    if runs_per_step < 1:
+        raise ValueError("a step must load at least one run")
     resumed = loader.lake.states.exists()
     given, runs, _ = run_together(
         loader.spark,
@@ -40,30 +45,31 @@ def backfill(loader: Loader, last_run: date | None, runs_per_step: int) -> Backf
         loader.runs_with_input,
         loader.quarantine_saves,
     )
-    ends = step_ends(runs, loader.cadence, last_run, runs_per_step)
-    for end in ends:
-        states = loader.states() if resumed else given
-        step = states.withColumn("period_end", wall_time(end))
-        loader.load(step, save_every_month=loader.cadence is MONTHLY)
-        resumed = True
-
-    periods = given.withColumn("period_end", wall_time(ends[-1]) if ends else F.col("next_start"))
-    weighings = loader.read(WEIGHINGS).select(*ROOM, "ts")
-    rows = loader.landed().unionByName(weighings, allowMissingColumns=True)
+    if last_run is not None:
+        runs = [run for run in runs if run < last_run] + [last_run]
+    for first in range(0, len(runs), runs_per_step):
+        states = loader.states() if resumed or first else given
+        _load_step(loader, states, runs[first : first + runs_per_step])
+
+    end = wall_time(loader.cadence.following(runs[-1])) if runs else F.col("next_start")
+    periods = given.withColumn("period_end", end)
+    weighings = loader.read(WEIGHINGS).where(loader.in_runs("ts", runs)).select(*ROOM, "ts")
+    rows = loader.landed(runs).unionByName(weighings, allowMissingColumns=True)
     return Backfilled(periods, in_periods(rows, periods, "ts"))
 
 
-def step_ends(
-    runs: Sequence[date], cadence: Cadence, last_run: date | None, runs_per_step: int
-) -> list[date]:
-    """The day after each step, if every step takes so many of the `runs` that have input."""
-    if runs_per_step < 1:
-        raise ValueError("a step must load at least one run")
-    ends = [cadence.following(run) for run in runs]
-    if last_run is not None:
-        final = cadence.following(last_run)
-        ends = [end for end in ends if end < final] + [final]
-    return [max(ends[at : at + runs_per_step]) for at in range(0, len(ends), runs_per_step)]
+def _load_step(loader: Loader, states: DataFrame, runs: Sequence[date]) -> None:
+    """Load some runs at once. If that fails, halve them until the failing run stands alone."""
+    periods = states.withColumn("period_end", wall_time(loader.cadence.following(runs[-1])))
+    try:
+        loader.load(periods, runs, save_every_month=loader.cadence is MONTHLY)
+        return
+    except Exception as failure:
+        if len(runs) == 1:
+            raise
+        _log.warning("retrying %s to %s in halves after: %.200s", runs[0], runs[-1], failure)
+    for half in (runs[: len(runs) // 2], runs[len(runs) // 2 :]):
+        _load_step(loader, loader.states(), half)
 
 
 def row_counts() -> list[Column]:

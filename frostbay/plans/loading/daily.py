@@ -42,7 +42,7 @@ def daily_load_run(
     loader = Loader(spark, data_dir, Lake(spark, output_folder(spark, out_dir)), DAILY, fruit)
     states, _ = run_together(spark, loader.states, loader.quarantine_saves)
     periods = states.withColumn("period_end", midnight(F.date_add(day_of("next_start"), 1)))
-    landed = in_periods(loader.landed(loader.load(periods, create_empty=True)), periods, "ts")
+    landed = in_periods(loader.landed(loader.load(periods)), periods, "ts")
     every_room = periods.select(*ROOM, F.col("next_start").alias("ts"))
     return _daily_report(periods, landed.unionByName(every_room, allowMissingColumns=True))
 
@@ -68,23 +68,21 @@ def _daily_report(opening: DataFrame, activity: DataFrame) -> DataFrame:
         "closed": F.sum("batch_rows").over(to_date),
         "gained_kg": F.sum(F.col("arrived_kg") - F.col("dispatched_kg")).over(to_date),
     }
-    start = opening.select(
-        *ROOM, "next_batch_id", F.col("queue.batch_id").alias("carried_ids"), *state.queue_figures()
-    )
+    start = opening.select(*ROOM, "next_batch_id", *state.queue_figures())
+    heads = opening.select(*ROOM, F.posexplode("queue.batch_id").alias("closed", "carried_head"))
     carried, closed = F.col("open_batches"), F.col("closed")
     still_open = carried + F.col("arrived") - closed
-    head = F.when(closed < carried, F.get("carried_ids", closed.cast("int"))).when(
-        still_open > 0, F.col("next_batch_id") + closed - carried
-    )
+    new_head = F.when(still_open > 0, F.col("next_batch_id") + closed - carried)
     open_mass = F.when(still_open > 0, F.col("open_mass_kg") + F.col("gained_kg")).otherwise(0.0)
     return (
         days.withColumns(running)
         .join(start, list(ROOM))
+        .join(heads, [*ROOM, "closed"], "left")
         .select(
             *days.drop("arrived_kg", "arrivals").columns,
             (F.col("next_batch_id") + F.col("arrived")).alias("next_batch_id"),
             still_open.alias("open_batches"),
             open_mass.alias("open_mass_kg"),
-            head.alias("head_batch_id"),
+            F.coalesce("carried_head", new_head).alias("head_batch_id"),
         )
     )

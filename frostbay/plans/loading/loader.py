@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +15,9 @@ from frostbay.functions.clock import (
     day_of,
     following_day,
     following_month,
+    in_spans,
     month_of,
     next_month_start,
-    wall_time,
 )
 from frostbay.operators import bookkeeping, fifo
 from frostbay.operators.reshape import union_all
@@ -48,13 +47,6 @@ MONTHLY = Cadence(month_of, following_month, Lake.monthly_drops, folder="month")
 DAILY = Cadence(day_of, following_day, Lake.daily_drops, folder="date")
 
 
-class Span(NamedTuple):
-    """The first days of the first and the last of some runs."""
-
-    first: date
-    last: date
-
-
 @dataclass(frozen=True)
 class Loader:
     """Loads the input waiting in `data_dir` into a lake, for all fruits or for one.
@@ -96,26 +88,33 @@ class Loader:
         return self.cadence.drops(self.lake, name, LOADED_AT[name])
 
     def load(
-        self, periods: DataFrame, create_empty: bool = False, save_every_month: bool = False
-    ) -> Span | None:
-        """Load the periods and return the runs they span, or None if all are empty.
+        self, periods: DataFrame, runs: Sequence[date] | None = None, save_every_month: bool = False
+    ) -> list[date]:
+        """Load the periods and return the first days of the runs that they reach.
 
-        All three tables are written before any is published, and the states are saved last. So a
-        stop never leaves a state ahead of its drops, and because each room's rows of the period
-        are replaced, loading the period again doubles nothing.
+        Every run gets its drops, if only empty ones. Given the `runs` that have input, all others
+        are skipped instead, and their drops are neither read nor written.
+
+        New rows are added as new files. Only a drop that already holds rows of a room's period is
+        rewritten, without them, so loading a period again doubles nothing. All three tables are
+        written before any is published and the states are saved last, so a stop never leaves a
+        state ahead of its drops.
         """
         periods = periods.where("next_start < period_end")
-        folders, span = self._reach(periods)
-        if span is None:
-            return None
-        frames = self.read(FRAMES).where(self._in(span, "minute_ts"))
+        folders, reached = self._reach(periods, runs)
+        if not reached and periods.isEmpty():
+            return []
+        frames = self.read(FRAMES).where(self.in_runs("minute_ts", reached))
 
         def draft(name: str, rows: DataFrame) -> str:
-            others = partial(in_periods, periods=periods, time=LOADED_AT[name], how="left_anti")
-            return self.drops(name).draft_merge(rows, folders, others, create_empty)
+            drops = self.drops(name)
+            own = partial(in_periods, periods=periods, time=LOADED_AT[name])
+            stale = drops.folders_holding(own, folders)
+            expected = folders if runs is None else ()
+            return drops.draft_append(rows, stale, partial(own, how="left_anti"), expected)
 
         def draft_ledger() -> list:
-            weighings = self.read(WEIGHINGS).where(self._in(span, "ts"))
+            weighings = self.read(WEIGHINGS).where(self.in_runs("ts", reached))
             movements = materialize(fifo.book(weighings, periods, self.cadence.run_of))
             return run_together(
                 self.spark,
@@ -133,42 +132,39 @@ class Loader:
         for name, version in ((TELEMETRY, telemetry), (EVENTS, events), (BATCHES, batches)):
             self.drops(name).publish(version)
         self.lake.states.publish(saves)
-        return span
+        return reached
 
-    def landed(self, span: Span | None = None) -> DataFrame:
-        """The rows in the drops, or in those of a span of runs, as one narrow table.
+    def landed(self, runs: Sequence[date]) -> DataFrame:
+        """The rows in the drops of some runs, as one narrow table. No other drop is listed.
 
         It has the room, `raw_table`, the row's time as `ts`, and for events `event_type` and
         `mass_kg`.
         """
 
         def narrow(name: str) -> DataFrame:
+            drops, time = self.drops(name), LOADED_AT[name]
+            folders = [drops.layout.matching(**{self.cadence.folder: run}) for run in runs]
             details = ("event_type", "mass_kg") if name == EVENTS else ()
-            chosen = None
-            if span is not None:
-                chosen = F.col(self.cadence.folder).between(*span) & self._in(span, LOADED_AT[name])
-            rows = self.drops(name).read(chosen)
-            return rows.selectExpr(
-                *ROOM, f"'{name}' AS raw_table", f"{LOADED_AT[name]} AS ts", *details
-            )
+            rows = drops.read_folders(folders).where(self.in_runs(time, runs))
+            return rows.selectExpr(*ROOM, f"'{name}' AS raw_table", f"{time} AS ts", *details)
 
         return self._of_fruit(union_all(map(narrow, LOADED_AT)))
 
+    def in_runs(self, time: str, runs: Sequence[date]) -> Column:
+        """Literal bounds reach the Parquet scan, which each room's own period cannot."""
+        return in_spans(time, [(run, self.cadence.following(run)) for run in runs])
+
     def _of_fruit(self, rows: DataFrame) -> DataFrame:
         return rows if self.fruit is None else rows.where(F.col("fruit_type") == self.fruit)
 
-    def _reach(self, periods: DataFrame) -> tuple[list[str], Span | None]:
+    def _reach(
+        self, periods: DataFrame, runs: Sequence[date] | None
+    ) -> tuple[list[str], list[date]]:
         """The drop folders that the periods fall into, the same in each table, and their runs."""
-        layout = self.drops(TELEMETRY).layout
+        layout, run = self.drops(TELEMETRY).layout, self.cadence.folder
         days = periods.select("fruit_type", _each_day().alias(LOADED_AT[TELEMETRY]))
-        labels = layout.labels_of(days)
-        runs = [label[self.cadence.folder] for label in labels]
-        return sorted(map(layout.folder, labels)), Span(min(runs), max(runs)) if runs else None
-
-    def _in(self, span: Span, time: str) -> Column:
-        """Literal bounds reach the Parquet scan, which each room's own period cannot."""
-        start, end = wall_time(span.first), wall_time(self.cadence.following(span.last))
-        return (F.col(time) >= start) & (F.col(time) < end)
+        labels = [label for label in layout.labels_of(days) if runs is None or label[run] in runs]
+        return sorted(map(layout.folder, labels)), sorted({label[run] for label in labels})
 
 
 def in_periods(rows: DataFrame, periods: DataFrame, time: str, how: str = "left_semi") -> DataFrame:

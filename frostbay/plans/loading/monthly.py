@@ -11,7 +11,7 @@ from frostbay.domain import CLEAR, ROOM
 from frostbay.functions.clock import following_month, month_of, next_month_start, wall_time
 from frostbay.functions.values import code_label, sum_or_zero
 from frostbay.plans.loading.backfill import backfill, row_counts
-from frostbay.plans.loading.loader import MONTHLY, Loader, Span, in_periods
+from frostbay.plans.loading.loader import MONTHLY, Loader, in_periods
 from frostbay.sources import state
 from frostbay.sources.inputs import read_input
 from frostbay.sources.lake import Lake
@@ -41,9 +41,9 @@ def monthly_load_run(
     loader = Loader(spark, data_dir, Lake(spark, output_folder(spark, out_dir)), MONTHLY, fruit)
     states, _ = run_together(spark, lambda: loader.states(resume), loader.quarantine_saves)
     periods = states.withColumn("period_end", next_month_start("next_start"))
-    span = loader.load(periods, create_empty=True)
+    runs = loader.load(periods)
 
-    counts = in_periods(loader.landed(span), periods, "ts").groupBy(*ROOM).agg(*row_counts())
+    counts = in_periods(loader.landed(runs), periods, "ts").groupBy(*ROOM).agg(*row_counts())
     loaded = periods.selectExpr(*ROOM, "next_start AS period_start").join(counts, [*ROOM], "left")
     return _with_saved_state(loaded.fillna(0), "period_start", loader.lake)
 
@@ -62,7 +62,7 @@ def backfill_months(
     the same `out_dir` goes on at the first month without a saved state.
     """
     loader = Loader(spark, data_dir, Lake(spark, output_folder(spark, out_dir)), MONTHLY, fruit)
-    activity = backfill(loader, last_month, months_per_step).activity
+    activity = backfill(loader, last_month and last_month.replace(day=1), months_per_step).activity
     cleared_kg = sum_or_zero(F.when(F.col("event_type") == CLEAR, F.col("mass_kg")))
     months = activity.groupBy(*ROOM, month_of("ts").alias("month")).agg(
         *row_counts(), cleared_kg.alias("cleared_kg")
@@ -91,7 +91,7 @@ def scheduled_month_close(
             "next_start": F.greatest("next_start", wall_time(month)),
             "period_end": wall_time(following_month(month)),
         }
-        loader.load(loader.states().withColumns(period), create_empty=True)
+        loader.load(loader.states().withColumns(period))
 
     payloads = read_input(spark, data_dir, PAYLOADS)
     weather, *_ = run_together(
@@ -101,7 +101,7 @@ def scheduled_month_close(
         loader.quarantine_saves,
         lambda: loader.lake.quarantine(PAYLOADS, unsound_payloads(payloads), "payload_id"),
     )
-    landed = loader.landed(Span(month, month)).unionByName(
+    landed = loader.landed([month]).unionByName(
         weather.selectExpr("plant_id", f"'{WEATHER}' AS raw_table", "datetime AS ts"),
         allowMissingColumns=True,
     )

@@ -102,6 +102,48 @@ def test_a_stopped_backfill_resumes_to_the_same_drops_and_states(spark, awkward_
     assert_same_rows(saved_states(spark, broken), saved_states(spark, unbroken))
 
 
+@pytest.mark.parametrize(
+    "job, reached",
+    [(loading.backfill_months, "2024-03-01"), (loading.daily_chunk_backfill, "2024-02-06")],
+)
+def test_a_failing_run_leaves_all_earlier_ones_loaded(spark, tmp_path, out, job, reached):
+    # Deliberately corrupted for the test: no ledger can hold the arrival in March.
+    masses = {1: 1.0, 2: 2.0, 3: 1e30, 4: 4.0}
+    waiting = [weighing(month, f"2024-0{month}-05", kg) for month, kg in masses.items()]
+    with pytest.raises(Exception, match="NUMERIC_VALUE_OUT_OF_RANGE"):
+        job(spark, samples.write_tables(tmp_path, mass_delta=waiting), out)
+    assert rows_of(read_input(spark, out, EVENTS), "mass_kg") == [(1.0,), (2.0,)]
+    assert max(saved_states(spark, out)["next_start"].to_pylist()) == at(reached)
+
+
+@pytest.mark.parametrize("job", [loading.backfill_months, loading.daily_chunk_backfill])
+def test_a_new_room_only_adds_files_to_a_filled_lake(spark, tmp_path, out, job):
+    days = ["2024-01-05", "2024-02-05"]
+    tables = {
+        "mass_delta": [weighing(n, day, 1.0) for n, day in enumerate(days)],
+        "sensor_frames": [frame(n, day) for n, day in enumerate(days)],
+    }
+    job(spark, samples.write_tables(tmp_path / "first", **tables), out)
+    before = {name: data_files(f"{out}/{name}.parquet") for name in LOADED_AT}
+
+    tables["mass_delta"].append(weighing(9, days[1], 9.0, plant_id="south"))
+    job(spark, samples.write_tables(tmp_path / "second", **tables), out)
+    after = {name: data_files(f"{out}/{name}.parquet") for name in LOADED_AT}
+    assert after[TELEMETRY] == before[TELEMETRY] and len(before[TELEMETRY]) == 2
+    assert after[EVENTS] > before[EVENTS] and len(after[EVENTS]) == 3
+    assert rows_of(read_input(spark, out, EVENTS), "mass_kg") == [(1.0,), (1.0,), (9.0,)]
+
+
+def test_a_lagging_room_does_not_widen_what_a_run_reads_back(spark, tmp_path, out):
+    history = [samples.reading(f"2024-0{month}-05", plant_id="other") for month in range(1, 6)]
+    saves = [samples.save(1, "2024-01-01"), samples.save(2, "2024-05-01", plant_id="south")]
+    data_dir = samples.write_tables(tmp_path, telemetry_ext=history, run_state=saves)
+    loading.telemetry_drop_merge(spark, data_dir, out)
+    read = loading.monthly_load_run(spark, data_dir, out).inputFiles()
+    months = {Path(file).parent.name for file in read if TELEMETRY in file}
+    assert months == {"month=2024-01-01", "month=2024-05-01"}
+
+
 def test_a_backfill_can_be_limited_to_a_fruit_and_a_last_month(spark, awkward_dir, out):
     report = loading.backfill_months(spark, awkward_dir, out, "plum", date(2024, 6, 15))
     expected = [
