@@ -29,13 +29,8 @@ PERIOD_KEY = (*ROOM, "date")
 _CLIMATE = ("t_room", "t_pulp", "rh_room", "co2_ppm", "o2_pct")
 
 
-def hourly_totals(readings: DataFrame) -> DataFrame:
-    """The totals of each room and clock hour."""
-    return totals_by(readings, *ROOM, hour_start("datetime").alias("date"))
-
-
-def totals_by(readings: DataFrame, *groups: Column | str) -> DataFrame:
-    """Per group: `readings`, and a `sum_…` and `count_…` for every averaged quantity."""
+def hourly_totals(readings: DataFrame, *others: Column) -> DataFrame:
+    """Per room and hour: `readings`, a `sum_…` and `count_…` of each quantity, and `others`."""
     cooling = F.col("cooling_call") == 1
     cooling_kw = sensible_cooling_kw(
         F.col("m_dot_evap_air_kg_s"), F.col("t_evap_in_air"), F.col("t_evap_out_air")
@@ -49,11 +44,9 @@ def totals_by(readings: DataFrame, *groups: Column | str) -> DataFrame:
         for name in (*_CLIMATE, *CALLS, "w_compressor_kw", *derived)
         for total in ("sum", "count")
     ]
-    return (
-        readings.withColumns(derived)
-        .groupBy(*groups)
-        .agg(F.count("*").alias("readings"), F.count_if(cooling).alias("cooling_readings"), *totals)
-    )
+    counts = [F.count("*").alias("readings"), F.count_if(cooling).alias("cooling_readings")]
+    hours = readings.withColumns(derived).groupBy(*ROOM, hour_start("datetime").alias("date"))
+    return hours.agg(*counts, *totals, *others)
 
 
 def climate_figures() -> list[Column]:

@@ -1,9 +1,9 @@
 """Structured Streaming jobs. Each resumes after a stop, losing and doubling nothing."""
 
 from frostbay.streaming.alerts import stream_excursion_alerts
+from frostbay.streaming.closed_hours import stream_closed_hours
 from frostbay.streaming.ledger import stream_fifo_ledger
 from frostbay.streaming.telemetry import (
-    stream_closed_hours,
     stream_energy_mart,
     stream_telemetry_hourly,
     stream_telemetry_staging,

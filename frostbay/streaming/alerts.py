@@ -76,13 +76,14 @@ def alarm_changes(instants: DataFrame, streaks: DataFrame | None) -> tuple[DataF
 
 
 def stream_excursion_alerts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 2
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int | None = None
 ) -> DataFrame:
     """Watch the recorded readings and any later deliveries as a stream; return the alerts."""
     root = output_folder(spark, out_dir)
     fruits = read_input(spark, data_dir, FRUITS)
     start_stream = partial(start_alerts, fruits=fruits, root=root, keep_running=True)
-    catch_up(spark, data_dir, TELEMETRY, "datetime", root, deliveries, start_stream)
+    needed = [*ROOM, "datetime", "t_room"]
+    catch_up(spark, data_dir, TELEMETRY, "datetime", root, deliveries, start_stream, needed)
     return read_output(spark, root, ALERTS, ALERT_SCHEMA)
 
 

@@ -45,24 +45,27 @@ def book_delivery(delivery: DataFrame, rooms: DataFrame) -> tuple[DataFrame, Dat
     Whether a day is over shows only when a later one begins. So each room's last weighing is booked
     again with the next delivery, moving nothing, and the day's clear can then be attributed to it.
     A delivery that reaches back into what is booked fails, because events cannot be taken back.
+    Rooms without a weighing in it keep their state as it is.
     """
     extent = delivery.groupBy(*ROOM).agg(
         F.min("ts").alias("oldest_ts"), F.max(F.struct("ts", "seq")).alias("newest")
     )
     too_late = F.raise_error(F.concat_ws(" ", F.lit("weighings delivered out of order for"), *ROOM))
     in_order = F.when(F.expr("oldest_ts <= last_weighing.ts"), too_late).otherwise(F.col("newest"))
-    known = state.or_initial(extent.join(rooms, list(ROOM), "full"))
+    known = state.or_initial(extent.join(rooms, list(ROOM), "left"))
     opening = materialize(known.withColumn("newest", in_order).drop("oldest_ts"))
     reopened = opening.select(*ROOM, "last_weighing.*")
     movements = materialize(
         fifo.book(delivery.unionByName(reopened, allowMissingColumns=True), opening)
     )
     seen = opening.withColumn("last_weighing", F.greatest("last_weighing", "newest")).drop("newest")
-    return bookkeeping.ledger_events(movements), bookkeeping.final_states(movements, seen)
+    idle = rooms.join(opening, list(ROOM), "left_anti")
+    states = bookkeeping.final_states(movements, seen).unionByName(idle)
+    return bookkeeping.ledger_events(movements), states
 
 
 def stream_fifo_ledger(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 2
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int | None = None
 ) -> DataFrame:
     """Book the recorded weighings and any later deliveries as a stream; return the ledger."""
     root = output_folder(spark, out_dir)

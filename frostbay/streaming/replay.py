@@ -7,16 +7,20 @@ therefore catches up by having them cut into spans of time and delivered one by
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from frostbay.sources.files import Location
-from frostbay.sources.inputs import read_raw
+from frostbay.sources.inputs import read_raw, table_path, without_nan
 from frostbay.sources.tables import Layout, Table
-from frostbay.streaming.runner import read_stream
+from frostbay.streaming.runner import read_files
+
+# Unless told otherwise, a delivery spans the time in which about this much was recorded.
+DELIVERY_BYTES = 64 << 30
 
 
 def catch_up(
@@ -25,20 +29,25 @@ def catch_up(
     name: str,
     time: str,
     root: str,
-    deliveries: int,
+    deliveries: int | None,
     start_stream: Callable[[DataFrame], StreamingQuery],
+    columns: Sequence[str] = ("*",),
 ) -> None:
     """Run a stream until it has seen the recorded table `name`, rows unchanged, and its inbox.
 
-    The table is cut by its column `time` only once. A later run goes on with the deliveries that
-    are still waiting after a stop, and with any that producers have put in the inbox since.
+    The table is cut by its column `time` only once, and only the `columns` that the stream needs
+    are copied. A later run goes on with the deliveries that are still waiting after a stop, and
+    with any that producers have put in the inbox since.
     """
     home = Location.of(spark, root)
     waiting, inbox = home / "backlog" / name, home / "inbox" / name
     if not waiting.exists():
-        _cut(read_raw(spark, data_dir, name), time, deliveries, waiting.uri)
+        if deliveries is None:
+            recorded = Location.of(spark, table_path(data_dir, name)).size_in_bytes()
+            deliveries = max(2, math.ceil(recorded / DELIVERY_BYTES))
+        _cut(read_raw(spark, data_dir, name).select(*columns), time, deliveries, waiting.uri)
     inbox.make_folder()
-    query = start_stream(read_stream(spark, inbox.uri, name))
+    query = start_stream(without_nan(read_files(spark, inbox.uri, name), name))
     try:
         query.processAllAvailable()
         for folder in waiting.find("delivery=*"):

@@ -2,31 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from frostbay.sources.inputs import without_nan
 from frostbay.sources.schemas import SCHEMAS
 from frostbay.sources.tables import Table
 from frostbay.workspace import run_together
 
 
-def read_stream(
+def read_files(
     spark: SparkSession, path: str, name: str, files_per_delivery: int | None = None
 ) -> DataFrame:
-    """The files at or below `path` as a stream of rows of table `name`, with NaN read as null.
-
-    Files must only ever be added there. The rows of a drop that was rewritten would count again.
-    """
+    """The files at or below `path` as a stream of rows of table `name`, each file once."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
     # By default Spark ignores a file that is a week older than the newest, as late drops can be.
     reader = reader.option("maxFileAge", "36500d")
     if files_per_delivery:
         reader = reader.option("maxFilesPerTrigger", files_per_delivery)
-    return without_nan(reader.parquet(path), name)
+    return reader.parquet(path)
 
 
 def start(writer: DataStreamWriter, root: str, name: str, keep_running: bool) -> StreamingQuery:
@@ -56,18 +53,26 @@ def start_stateful(
     """
 
     def apply(delivery: DataFrame, number: int) -> None:
-        spark, states = delivery.sparkSession, f"{root}/{name}_state"
-        previous = spark.read.parquet(f"{states}/delivery={number - 1}") if number else None
-        rows, state = step(delivery, previous)
-        run_together(
-            spark,
-            lambda: Table(spark, f"{root}/{name}/delivery={number}", rows.schema).replace(rows),
-            lambda: Table(spark, f"{states}/delivery={number}", state.schema).replace(state),
-        )
+        rows, state = step(delivery, state_before(delivery.sparkSession, root, name, number))
+        store_delivery(root, number, {name: rows, f"{name}_state": state})
 
     return start(stream.writeStream.foreachBatch(apply), root, name, keep_running)
 
 
+def state_before(spark: SparkSession, root: str, name: str, number: int) -> DataFrame | None:
+    """The table `<name>_state` as the delivery before this one left it."""
+    return spark.read.parquet(f"{root}/{name}_state/delivery={number - 1}") if number else None
+
+
+def store_delivery(root: str, number: int, tables: Mapping[str, DataFrame]) -> None:
+    """Store a delivery's part of some tables, in place of what an earlier attempt stored."""
+    parts = [
+        (Table(rows.sparkSession, f"{root}/{name}/delivery={number}", rows.schema), rows)
+        for name, rows in tables.items()
+    ]
+    run_together(parts[0][0].spark, *[partial(part.replace, rows) for part, rows in parts])
+
+
 def read_output(spark: SparkSession, root: str, name: str, schema: StructType | str) -> DataFrame:
     """What a stream has written to the table `name` so far."""
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -1,3 +1,6 @@
 -- What the stream has published once all readings have come in a single delivery.
-SELECT * FROM ${stream_telemetry_hourly}
-WHERE date + INTERVAL 1 HOUR <= (SELECT max(datetime) FROM telemetry_ext) - INTERVAL 15 MINUTE
+SELECT hours.*
+FROM ${stream_telemetry_hourly} hours
+JOIN (SELECT plant_id, fruit_type, max(datetime) AS newest FROM telemetry_ext GROUP BY ALL)
+    USING (plant_id, fruit_type)
+WHERE date + INTERVAL 1 HOUR <= newest - INTERVAL 15 MINUTE

@@ -3,6 +3,7 @@
 A logger can be offline for weeks, and its readings must still count. So the hourly and mart
 streams have no watermark. Their state is the stored hourly table itself, of which a delivery reads
 and rewrites only the days it touches, rather than a state store that would grow for ever.
+The days of a drop that was rewritten are replaced instead of added to.
 """
 
 from __future__ import annotations
@@ -12,73 +13,67 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from frostbay.domain import ROOM
-from frostbay.functions.clock import EPOCH, day_of, slot_start, wall_time, whole_units
+from frostbay.functions.clock import day_of, on_days
 from frostbay.plans.warehouse import energy_models
 from frostbay.plans.warehouse.energy_models import PERIOD_KEY
 from frostbay.plans.warehouse.incremental import BY_MONTH, hours_of_days
 from frostbay.plans.warehouse.staging import STAGED_TELEMETRY
 from frostbay.sources.inputs import table_path
 from frostbay.sources.schemas import TELEMETRY
-from frostbay.sources.tables import Layout, Table, folders_written_in_parallel
-from frostbay.streaming.runner import read_output, read_stream, start
+from frostbay.sources.tables import Layout, Table
+from frostbay.streaming.drops import Delivery, Drops
 from frostbay.workspace import materialize, output_folder
 
-STAGED, HOURLY, MART, CLOSED = "live_telemetry", "live_hourly", "live_energy_mart", "closed_hours"
+STAGED, HOURLY, MART = "live_telemetry", "live_hourly", "live_energy_mart"
 
 _BY_DAY = Layout({"day": "to_date(date)"}, PERIOD_KEY)
 
 
-def start_staging(readings: DataFrame, root: str, keep_running: bool = False) -> StreamingQuery:
-    """Append readings to the staging table. The file sink's log makes that exactly once."""
-    layout = STAGED_TELEMETRY.layout
-    staged = layout.distribute(layout.label(STAGED_TELEMETRY.rows(readings)))
-    writer = staged.writeStream.format("parquet").option("path", f"{root}/{STAGED}")
-    with folders_written_in_parallel(readings.sparkSession):
-        return start(writer.partitionBy(*layout.partition_by), root, STAGED, keep_running)
+def start_staging(drops: Drops, root: str, keep_running: bool = False) -> StreamingQuery:
+    """Add each delivery to the staging table as new files, unless the table already has it."""
 
+    def apply(delivery: Delivery) -> None:
+        staged, label = staging_table(delivery.readings, root), f"delivery{delivery.number}"
+        rows = STAGED_TELEMETRY.rows(delivery.readings)
+        if staged.has_published(label):
+            rows = rows.where(on_days("datetime", delivery.restated_days))
+        staged.publish(staged.draft_append(rows, _restated_folders(delivery), label=label))
 
-def start_hourly(readings: DataFrame, root: str, keep_running: bool = False) -> StreamingQuery:
+    return drops.start(root, STAGED, apply, keep_running)
+
+
+def start_hourly(drops: Drops, root: str, keep_running: bool = False) -> StreamingQuery:
     """Upsert the hours that each delivery changes."""
 
-    def apply(delivery: DataFrame, number: int) -> None:
-        add_to_hours(delivery, number, hourly_table(delivery, f"{root}/{HOURLY}"))
+    def apply(delivery: Delivery) -> None:
+        add_to_hours(delivery, hourly_table(delivery.readings, f"{root}/{HOURLY}"))
 
-    return start(readings.writeStream.foreachBatch(apply), root, HOURLY, keep_running)
+    return drops.start(root, HOURLY, apply, keep_running)
 
 
-def start_energy_mart(readings: DataFrame, root: str, keep_running: bool = False) -> StreamingQuery:
+def start_energy_mart(drops: Drops, root: str, keep_running: bool = False) -> StreamingQuery:
     """Recompute the days that each delivery touches, and update, insert or delete them."""
 
-    def apply(delivery: DataFrame, number: int) -> None:
-        hourly = hourly_table(delivery, f"{root}/{MART}_hours")
-        hours, folders = add_to_hours(delivery, number, hourly)
+    def apply(delivery: Delivery) -> None:
+        hourly = hourly_table(delivery.readings, f"{root}/{MART}_hours")
+        mart = mart_table(delivery.readings, root)
+        hours, folders = add_to_hours(delivery, hourly)
         days = hours.select(*ROOM, day_of("date").alias("date"))
+        if delivery.restated_days and mart.exists():
+            listed = mart.read(F.col("date").isin(delivery.restated_days))
+            days = days.unionByName(listed.select(*PERIOD_KEY))
         rows = energy_models.energy_overview_of_totals(
             hours_of_days(hourly.read_folders(folders), days)
         )
-        mart_table(delivery, root).upsert(rows, PERIOD_KEY, stale=days)
+        mart.upsert(rows, PERIOD_KEY, stale=days)
 
-    return start(readings.writeStream.foreachBatch(apply), root, MART, keep_running)
+    return drops.start(root, MART, apply, keep_running)
 
 
-def start_closed_hours(
-    readings: DataFrame, root: str, patience: str = "15 minutes", keep_running: bool = False
-) -> StreamingQuery:
-    """Append each hour once, when the newest reading is `patience` past its end.
-
-    This is the feed for consumers that cannot take corrections: a reading that comes after its
-    hour was published changes the hourly table but not this one.
-    """
-    instant = F.timestamp_micros(whole_units(wall_time(EPOCH), "datetime", 1e-6))
-    timed = readings.withColumn("instant", instant).withWatermark("instant", patience)
-    hours = energy_models.totals_by(timed, *ROOM, F.window("instant", "1 hour")).select(
-        *ROOM,
-        slot_start(F.unix_seconds("window.start"), 1).alias("date"),
-        "readings",
-        *energy_models.climate_figures(),
-    )
-    writer = hours.writeStream.format("parquet").option("path", f"{root}/{CLOSED}")
-    return start(writer, root, CLOSED, keep_running)
+def staging_table(readings: DataFrame, root: str) -> Table:
+    """The staged readings."""
+    schema = STAGED_TELEMETRY.rows(readings).schema
+    return Table(readings.sparkSession, f"{root}/{STAGED}", schema, STAGED_TELEMETRY.layout)
 
 
 def hourly_table(readings: DataFrame, path: str) -> Table:
@@ -93,17 +88,19 @@ def mart_table(readings: DataFrame, root: str) -> Table:
     return Table(readings.sparkSession, f"{root}/{MART}", schema, BY_MONTH)
 
 
-def add_to_hours(delivery: DataFrame, number: int, hourly: Table) -> tuple[DataFrame, list[str]]:
+def add_to_hours(delivery: Delivery, hourly: Table) -> tuple[DataFrame, list[str]]:
     """Add a delivery's totals to the stored hours; return its hours and the folders they are in.
 
     An hour that already carries the delivery's number is skipped, so a replay adds nothing.
     """
-    delivered = materialize(_delivered_totals(delivery, number))
-    folders = hourly.folders_of(delivered)
+    delivered = materialize(_delivered_totals(delivery.readings, delivery.number))
+    restated = _restated_folders(delivery)
+    added_to = [name for name in hourly.folders_of(delivered) if name not in restated]
+    folders = [*added_to, *restated]
     merged = delivered
     if hourly.exists():
-        stored = hourly.read_folders(folders).select(*delivered.columns)
-        applied = stored.where(F.col("last_delivery") >= number)
+        stored = hourly.read_folders(added_to).select(*delivered.columns)
+        applied = stored.where(F.col("last_delivery") >= delivery.number)
         totals = [name for name in delivered.columns if name not in (*PERIOD_KEY, "last_delivery")]
         merged = (
             stored.unionByName(delivered.join(applied, list(PERIOD_KEY), "left_anti"))
@@ -125,10 +122,11 @@ def stream_telemetry_staging(
     keep_running: bool = False,
 ) -> DataFrame:
     """Stage the telemetry files not yet seen, and summarise the staging table by room and day."""
-    root, readings = output_folder(spark, out_dir), _readings(spark, data_dir, files_per_delivery)
-    start_staging(readings, root, keep_running).awaitTermination()
+    root, drops = output_folder(spark, out_dir), _drops(spark, data_dir, files_per_delivery)
+    start_staging(drops, root, keep_running).awaitTermination()
     return (
-        read_output(spark, root, STAGED, STAGED_TELEMETRY.rows(readings).schema)
+        staging_table(drops.no_readings(), root)
+        .read()
         .groupBy(*ROOM, day_of("datetime").alias("date"))
         .agg(
             F.count("*").alias("row_count"),
@@ -148,9 +146,9 @@ def stream_telemetry_hourly(
     keep_running: bool = False,
 ) -> DataFrame:
     """Bring the hourly climate, energy and duty table up to date with the files not yet seen."""
-    root, readings = output_folder(spark, out_dir), _readings(spark, data_dir, files_per_delivery)
-    start_hourly(readings, root, keep_running).awaitTermination()
-    hours = hourly_table(readings, f"{root}/{HOURLY}").read()
+    root, drops = output_folder(spark, out_dir), _drops(spark, data_dir, files_per_delivery)
+    start_hourly(drops, root, keep_running).awaitTermination()
+    hours = hourly_table(drops.no_readings(), f"{root}/{HOURLY}").read()
     return hours.select(*PERIOD_KEY, "readings", *energy_models.climate_figures())
 
 
@@ -162,27 +160,18 @@ def stream_energy_mart(
     keep_running: bool = False,
 ) -> DataFrame:
     """Bring the daily energy mart up to date, correcting the days that late readings belong to."""
-    root, readings = output_folder(spark, out_dir), _readings(spark, data_dir, files_per_delivery)
-    start_energy_mart(readings, root, keep_running).awaitTermination()
-    return mart_table(readings, root).read()
+    root, drops = output_folder(spark, out_dir), _drops(spark, data_dir, files_per_delivery)
+    start_energy_mart(drops, root, keep_running).awaitTermination()
+    return mart_table(drops.no_readings(), root).read()
 
 
-def stream_closed_hours(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, patience: str = "15 minutes"
-) -> DataFrame:
-    """Publish each room's hour exactly once, as soon as the watermark has passed it."""
-    root, readings = output_folder(spark, out_dir), _readings(spark, data_dir)
-    start_closed_hours(readings, root, patience).awaitTermination()
-    shape = energy_models.hourly_totals(readings).select(
-        *PERIOD_KEY, "readings", *energy_models.climate_figures()
-    )
-    return read_output(spark, root, CLOSED, shape.schema)
+def _drops(spark: SparkSession, data_dir: str, files_per_delivery: int | None) -> Drops:
+    return Drops(spark, table_path(data_dir, TELEMETRY), files_per_delivery)
 
 
-def _readings(
-    spark: SparkSession, data_dir: str, files_per_delivery: int | None = None
-) -> DataFrame:
-    return read_stream(spark, table_path(data_dir, TELEMETRY), TELEMETRY, files_per_delivery)
+def _restated_folders(delivery: Delivery) -> list[str]:
+    """The staged readings and the hours both lie in folders of one day."""
+    return [_BY_DAY.matching(day=day) for day in delivery.restated_days]
 
 
 def _delivered_totals(readings: DataFrame, number: int) -> DataFrame:

@@ -10,12 +10,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from frostbay import streaming
+from frostbay.plans import loading
+from frostbay.sources.lake import Lake
 from frostbay.sources.schemas import TELEMETRY, WEIGHINGS
 from frostbay.sources.tables import Table
 from tests import samples
 from tests.comparing import assert_same_rows, by_room, data_files, rows_of, stated
 from tests.failures import stopped_at
-from tests.samples import at, reading, weighing
+from tests.samples import at, frame, reading, weighing
 
 
 def deliver(data_dir: Path, name: str, rows, modified: float | None = None) -> None:
@@ -50,6 +52,44 @@ def test_unordered_deliveries_restarts_and_a_replay_change_nothing(
     assert_same_rows(job(spark, str(tmp_path), out), stated(awkward_dir, name))
 
 
+@pytest.mark.parametrize(
+    "name", ["stream_telemetry_staging", "stream_telemetry_hourly", "stream_energy_mart"]
+)
+def test_a_stream_follows_a_lake_through_loads_merges_and_a_rerun(spark, tmp_path, out, name):
+    lake, job = str(tmp_path / "the lake"), getattr(streaming, name)
+    drops = Lake(spark, lake).monthly_drops(TELEMETRY)
+
+    def waiting(folder: str, *frames: dict) -> str:
+        return samples.write_tables(tmp_path / folder, sensor_frames=frames)
+
+    def assert_caught_up(**options) -> None:
+        assert_same_rows(job(spark, lake, out, **options), stated(lake, name))
+
+    first = waiting("a", frame(1, "2022-01-05"), frame(2, "2022-01-06"))
+    loading.monthly_load_run(spark, first, lake)
+    assert_caught_up()
+    later = [reading("2022-01-05", plant_id="south"), reading("2022-01-05", fruit_type="pear")]
+    drops.publish(drops.draft_append(samples.dataframe(spark, samples.arrow(TELEMETRY, later))))
+    assert_caught_up()
+
+    forget_last_commit(out)
+    corrected = frame(3, "2022-01-05", w_compressor_kw=[7.2] * 60)
+    merged = waiting("b", corrected, frame(4, "2022-01-05", fruit_type="fig"))
+    loading.telemetry_drop_merge(spark, merged, lake)
+    assert_caught_up(files_per_delivery=1)
+    drops.publish(drops.draft_merge(drops.read().limit(0), ["fruit=plum/month=2022-01-01"]))
+    assert_caught_up()
+
+
+def test_files_cleared_out_of_a_landing_folder_stay_counted(spark, tmp_path, out):
+    deliver(tmp_path, "first", [reading("2024-01-01T10:00")])
+    streaming.stream_telemetry_hourly(spark, str(tmp_path), out)
+    (tmp_path / f"{TELEMETRY}.parquet" / "first" / "drop.parquet").unlink()
+    deliver(tmp_path, "second", [reading("2024-01-01T10:30")])
+    hours = streaming.stream_telemetry_hourly(spark, str(tmp_path), out)
+    assert rows_of(hours, "readings") == [(2,)]
+
+
 def test_a_late_reading_can_take_a_day_out_of_the_mart(spark, tmp_path, out):
     deliver(tmp_path, "first", [reading("2024-01-01T10:00"), reading("2024-02-01T10:00")])
     assert streaming.stream_energy_mart(spark, str(tmp_path), out).count() == 2
@@ -69,6 +109,27 @@ def test_a_closed_hour_is_published_once_and_never_corrected(spark, tmp_path, ou
     assert published == [[], [(10, 2)], [(10, 2), (11, 2)]]
 
 
+def test_each_room_closes_its_own_hours_and_no_reading_is_lost(spark, tmp_path, out):
+    first_hours = {"east": 13, "west": 8, "faulty": 8}
+    deliver(tmp_path, "wrong clock", [reading("2099-01-01", plant_id="faulty")])
+    for step in range(3):
+        rows = [
+            reading(at("2024-01-01T00:20", 3600 * (hour + step)), plant_id=plant)
+            for plant, hour in first_hours.items()
+        ]
+        deliver(tmp_path, str(step), rows)
+        streaming.stream_closed_hours(spark, str(tmp_path), out)
+    forget_last_commit(out)
+    hours = streaming.stream_closed_hours(spark, str(tmp_path), out)
+
+    closed = [("east", 13), ("east", 14), ("faulty", 8), ("west", 8), ("west", 9)]
+    assert rows_of(hours, "plant_id", "hour(date)", "readings") == [(*it, 1) for it in closed]
+    late = spark.read.parquet(f"{out}/late_readings")
+    assert rows_of(late, "plant_id", "hour(datetime)") == [("faulty", 9), ("faulty", 10)]
+    state = spark.read.parquet(f"{out}/closed_hours_state/delivery=2").where("readings > 0")
+    assert rows_of(state, "plant_id", "hour(date)") == [("east", 15), ("faulty", 0), ("west", 10)]
+
+
 def test_the_live_ledger_equals_the_batch_ledger_after_a_stop(spark, awkward_dir, out):
     with stopped_at(Table, "publish", lambda table, _: table.path.endswith("_state/delivery=2")):
         streaming.stream_fifo_ledger(spark, awkward_dir, out, deliveries=5)
@@ -126,3 +187,5 @@ def test_streaks_and_alarms_carry_over_days_deliveries_and_a_stop(spark, tmp_pat
         streaming.stream_excursion_alerts(spark, data_dir, out, deliveries=4)
     alerts = streaming.stream_excursion_alerts(spark, data_dir, out, deliveries=4)
     assert_same_rows(alerts, walked_alerts(data_dir))
+    copied = pq.read_table(f"{out}/inbox/{TELEMETRY}", partitioning=None)
+    assert copied.column_names == ["plant_id", "fruit_type", "datetime", "t_room"]
