@@ -22,7 +22,7 @@ from frostbay.plans.warehouse.energy_models import PERIOD_KEY
 from frostbay.sources.frames import readings_of
 from frostbay.sources.inputs import read_input, read_raw
 from frostbay.sources.schemas import BATCHES, FRAMES, SCHEMAS, TELEMETRY
-from frostbay.sources.tables import Layout, Table
+from frostbay.sources.tables import Layout, RowFilter, Table
 from frostbay.workspace import materialize, output_folder, run_together
 
 BY_MONTH = Layout({"month": "trunc(to_date(date), 'month')"}, PERIOD_KEY)
@@ -46,8 +46,9 @@ def energy_mart_incremental(
 def refresh_energy_mart(readings: DataFrame, delivery: DataFrame, root: str) -> DataFrame:
     """Apply a delivery to the hourly, daily and mart tables under `root`; return the mart.
 
-    `readings` is all earlier telemetry. A delivered reading replaces those of its room and
-    instant, so it does not matter whether the delivery has been merged into them already.
+    `readings` is the recorded telemetry. Deliveries are stored under `root` too, and a delivered
+    reading replaces all earlier ones of its room and instant. So it does not matter whether this
+    delivery or an earlier one has been merged into `readings` already.
     """
     spark = readings.sparkSession
     (hourly, daily, mart), delivery = run_together(
@@ -58,11 +59,12 @@ def refresh_energy_mart(readings: DataFrame, delivery: DataFrame, root: str) ->
     months = sorted({BY_MONTH.folder({"month": day.replace(day=1)}) for day in dates})
     listed = mart.read_folders(months).select(*PERIOD_KEY, F.lit("refreshed").alias("outcome"))
     outcomes = touched.join(listed, list(PERIOD_KEY), "left").fillna("added", "outcome")
-    fresh, days = run_together(
-        spark,
-        lambda: materialize(_hours_of(_touched_readings(readings, delivery, dates))),
-        lambda: materialize(outcomes),
-    )
+
+    def touched_hours() -> DataFrame:
+        delivered = _with_earlier_deliveries(delivery, root, months)
+        return materialize(_hours_of(_touched_readings(readings, delivered, delivery, dates)))
+
+    fresh, days = run_together(spark, touched_hours, lambda: materialize(outcomes))
 
     hourly.upsert(fresh, PERIOD_KEY, folders=months)
     day_hours = hours_of_days(hourly.read_folders(months), days)
@@ -132,20 +134,34 @@ def refresh_quality_mart(history: DataFrame, delivery: DataFrame, root: str) ->
     )
 
 
-def _touched_readings(readings: DataFrame, delivery: DataFrame, dates: Sequence[date]) -> DataFrame:
-    """The delivery, and the earlier readings of its hours that it does not replace.
+def _with_earlier_deliveries(delivery: DataFrame, root: str, months: Sequence[str]) -> DataFrame:
+    """Store a delivery, and return all that has ever been delivered for its months."""
+    layout = Layout({"month": "trunc(to_date(datetime), 'month')"}, _READING_KEY)
+    delivered = Table(delivery.sparkSession, f"{root}/delivered_readings", delivery.schema, layout)
+
+    def matching(how: str) -> RowFilter:
+        return lambda stored: stored.join(delivery, _READING_KEY, how)
+
+    stale = delivered.folders_holding(matching("left_semi"), months)
+    delivered.publish(delivered.draft_append(delivery, stale, matching("left_anti")))
+    return delivered.read_folders(months)
 
-    The history is narrowed to the delivery's `dates` in the scan, so the rest is never shuffled.
+
+def _touched_readings(
+    readings: DataFrame, delivered: DataFrame, delivery: DataFrame, dates: Sequence[date]
+) -> DataFrame:
+    """In the delivery's hours, all `delivered` readings and the recorded ones that they spare.
+
+    Both are narrowed to the delivery's `dates` in the scan, so the rest is never shuffled.
     """
     hour = hour_start("datetime").alias("hour")
-    return (
-        readings.where(on_days("datetime", dates))
-        .select("*", hour)
-        .join(delivery.select(*ROOM, hour), [*ROOM, "hour"], "left_semi")
-        .drop("hour")
-        .join(delivery, _READING_KEY, "left_anti")
-        .unionByName(delivery)
-    )
+
+    def in_touched_hours(rows: DataFrame) -> DataFrame:
+        timed = rows.where(on_days("datetime", dates)).select("*", hour)
+        return timed.join(delivery.select(*ROOM, hour), [*ROOM, "hour"], "left_semi").drop("hour")
+
+    newer = in_touched_hours(delivered)
+    return in_touched_hours(readings).join(newer, _READING_KEY, "left_anti").unionByName(newer)
 
 
 def _hours_of(readings: DataFrame) -> DataFrame:

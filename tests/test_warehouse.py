@@ -121,6 +121,21 @@ def test_a_refresh_adds_updates_and_deletes_days_and_can_be_repeated(spark, tmp_
     assert energy == pytest.approx([0.01, 0.06, 0.07, 0.06])
 
 
+def test_deliveries_into_one_hour_add_up_and_the_later_of_two_readings_wins(spark, tmp_path, out):
+    deliveries = [
+        frame(1, "2024-01-01T10:05"),
+        frame(2, "2024-01-01T10:06"),
+        frame(3, "2024-01-01T10:05", w_compressor_kw=[7.2] * 60),
+    ]
+    history, energy = [reading("2024-01-01T10:00")], []
+    for number, delivery in enumerate(deliveries):
+        folder = tmp_path / str(number)
+        data_dir = samples.write_tables(folder, telemetry_ext=history, sensor_frames=[delivery])
+        mart = warehouse.energy_mart_incremental(spark, data_dir, out)
+        energy.append(mart.first().daily_compressor_energy_kwh)
+    assert energy == pytest.approx([0.07, 0.13, 0.19])
+
+
 def test_a_stopped_batch_merge_counts_nothing_twice(spark, awkward_dir, out):
     with stopped_at(Table, "draft_merge", lambda table, *_: "mart" in Path(table.path).name):
         warehouse.batch_mart_merge(spark, awkward_dir, out)
