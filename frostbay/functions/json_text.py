@@ -6,18 +6,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def parse_object(text: Column, members: str, allow_nan: bool = False) -> Column:
+def parse_object(text: Column, members: str) -> Column:
     """A generator of one row with the columns `document` and `is_complete`.
 
     `document` has the `members` given as DDL; one that is absent or of another type is null.
     `is_complete` is true if the text is one whole JSON value, and null otherwise.
 
     `from_json` alone stops after the first value and may hand back the readable start of a
-    cut-off text. So the text is embedded ahead of a marker that the parser reaches only if all
-    before it was sound. Being a generator keeps the optimizer from repeating the parse in every
-    expression that uses a member.
+    cut-off text. So the text is embedded in an object, ahead of a marker that the parser reaches
+    only if all before it was sound. It must also be the single element of an array, since nothing
+    can follow a value in both. Being a generator keeps the optimizer from repeating the parse in
+    every expression that uses a member.
     """
-    embedded = F.concat(F.lit('{"document":'), text, F.lit(',"is_complete":true}'))
-    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": str(allow_nan).lower()}
+    single = F.when(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, text)
+    embedded = F.concat(F.lit('{"document":'), single, F.lit(',"is_complete":true}'))
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     parsed = F.from_json(embedded, f"document struct<{members}>, is_complete boolean", options)
     return F.inline_outer(F.array(parsed))

@@ -1,6 +1,9 @@
 -- The state of every room that has a save, a weighing or a frame.
 WITH documents AS MATERIALIZED (
-    SELECT * FROM run_state WHERE json_valid(state_json)
+    SELECT * FROM run_state
+    WHERE json_valid(state_json)
+        AND NOT regexp_matches(
+            regexp_replace(state_json, '"(\\.|[^"\\])*"', '', 'g'), '(?i)nan|inf')
 ), newest AS (
     SELECT plant_id, fruit_type, save_id,
         try_cast(state_json ->> 'next_start' AS TIMESTAMP) AS next_start,

@@ -133,7 +133,7 @@ def _parsed(saves: DataFrame) -> DataFrame:
         .when(F.isnull("active_batches"), "active_batches is not a list of objects")
     )
     return (
-        saves.select("*", parse_object(F.col("state_json"), members, allow_nan=True))
+        saves.select("*", parse_object(F.col("state_json"), members))
         .select("*", "document.*")
         .withColumn("next_start", parse_iso(F.col("next_start")))
         .withColumn("reason", reason)

@@ -6,7 +6,8 @@ from frostbay.plans.loading import run_state_restore, telemetry_from_frames
 from frostbay.plans.weather import weather_payload_ingest
 from frostbay.sources import state
 from frostbay.sources.inputs import read_input
-from frostbay.sources.schemas import STATES
+from frostbay.sources.payloads import unsound_payloads
+from frostbay.sources.schemas import PAYLOADS, STATES
 from tests import samples
 from tests.comparing import rows_of
 from tests.samples import at
@@ -18,6 +19,11 @@ UNREADABLE = {
     SOUND[:-1]: "not complete JSON",
     SOUND + "}": "not complete JSON",
     SOUND + SOUND: "not complete JSON",
+    SOUND + ',"x":1': "not complete JSON",
+    SOUND + ',"is_complete":true}': "not complete JSON",
+    SOUND + "]": "not complete JSON",
+    SOUND.replace("[]", '[{"tunnel_exit_temp_c": NaN}]'): "not complete JSON",
+    SOUND.replace("{", '{"x": -Infinity, '): "not complete JSON",
     SOUND.replace('"', "'"): "not complete JSON",
     '{"active_batches": []}': "next_start is not an ISO time",
     SOUND.replace("2024-02-01T00:00:00", "2024"): "next_start is not an ISO time",
@@ -39,7 +45,7 @@ def test_unreadable_saves_are_named_and_passed_over(table):
 def test_a_batch_member_of_the_wrong_type_spoils_only_itself(table):
     queue = [
         samples.carried(1, "2024-01-05T10:00:00", 3.0, tunnel_exit_temp_c="warm"),
-        samples.carried(2, "2024-01-05T11:00:00", 4.0, tunnel_exit_temp_c=float("nan")),
+        samples.carried(2, "2024-01-05T11:00:00", 4.0, tunnel_exit_temp_c="NaN"),
     ]
     restored = state.restore(table(STATES, [samples.save(1, "2024-02-01T00:00:00", 3, queue)]))
     figures = rows_of(restored, "queue.mass_kg_remaining", "queue.tunnel_exit_temp_c")
@@ -83,3 +89,10 @@ def test_unsound_payloads_are_quarantined_with_a_reason(spark, awkward_dir, out)
         12: "no hourly times",
         13: "not complete JSON",
     }
+
+
+def test_a_payload_with_anything_after_its_object_is_unsound(table):
+    sound = samples.payload(1, "2024-01-01", 2, "2024-01-02")
+    trailing = {**sound, "payload_id": 2, "payload": sound["payload"] + ',"x":1'}
+    unsound = unsound_payloads(table(PAYLOADS, [sound, trailing]))
+    assert rows_of(unsound, "payload_id", "reason") == [(2, "not complete JSON")]
