@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frostbay.operators.reshape import derive, union_all
-from frostbay.workspace import materialize
+from frostbay.workspace import broadcast_if_small, materialize
 
 # How much of their reweighting curvature outliers keep in each trial step. At 1 the step is that
 # of reweighted least squares, which never overshoots; near 0 it is Newton's, which ends exactly.
 _DAMPINGS = [1.0, 0.3, 0.1, 0.03, 0.003, 1e-6]
-_MAX_PASSES = 100
+_LINE = ("points", "intercept", "slope", "loss")
 
 # A line is final when Newton's step would lower its loss by next to nothing.
 _CONVERGED = "intercept_step * pull_0 + slope_step * pull_1 <= 1e-7 * loss + 1e-24"
@@ -20,11 +22,14 @@ _CONVERGED = "intercept_step * pull_0 + slope_step * pull_1 <= 1e-7 * loss + 1e-
 _MAX_BROADCAST_KEYS = 20_000
 
 
-def huber_lines(points: DataFrame, key: str, x: str, y: str, threshold: float) -> DataFrame:
+def huber_lines(
+    points: DataFrame, key: str, x: str, y: str, threshold: float, max_passes: int = 100
+) -> DataFrame:
     """Per key: `points`, and the `intercept`, `slope` and `loss` of the line of least Huber loss.
 
     Starting from least squares, each pass scores several trial lines per key in one aggregate and
-    keeps the best. Keys drop out as they converge, usually all within five passes.
+    keeps the best. Keys drop out as they converge, usually all within five passes. Any that have
+    not after `max_passes` keep their best line so far, and a warning names them.
     """
     points = materialize(points.selectExpr(key, f"{x} AS x", f"{y} AS y"))
     trials = points.groupBy(key).agg(
@@ -32,11 +37,11 @@ def huber_lines(points: DataFrame, key: str, x: str, y: str, threshold: float) -
         F.coalesce(F.regr_intercept("y", "x"), F.avg("y")).alias("intercept"),
         F.coalesce(F.regr_slope("y", "x"), F.lit(0.0)).alias("slope"),
     )
-    finished = []
-    for _ in range(_MAX_PASSES):
+    trials, finished = broadcast_if_small(trials, F.octet_length(key) + 64), []
+    for _ in range(max_passes):
         scored = _best_trials(points.join(trials, key), key, threshold)
         best = materialize(_with_step(scored.withColumn("damping", F.lit(min(_DAMPINGS)))))
-        finished.append(best.where(_CONVERGED).select(key, "points", "intercept", "slope", "loss"))
+        finished.append(best.where(_CONVERGED).select(key, *_LINE))
         unfinished = best.where(f"NOT ({_CONVERGED})")
         remaining = unfinished.count()
         if not remaining:
@@ -47,7 +52,9 @@ def huber_lines(points: DataFrame, key: str, x: str, y: str, threshold: float) -
         )
         if remaining <= _MAX_BROADCAST_KEYS:
             trials = F.broadcast(trials)
-    raise ArithmeticError(f"{remaining} Huber fits did not converge in {_MAX_PASSES} passes")
+    named = ", ".join(str(row[key]) for row in unfinished.orderBy(key).take(10))
+    warnings.warn(f"{remaining} fits did not converge, such as: {named}", RuntimeWarning, 2)
+    return union_all([*finished, unfinished.select(key, *_LINE)])
 
 
 def _best_trials(points: DataFrame, key: str, threshold: float) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frostbay.operators.reshape import derive
+from frostbay.workspace import broadcast_if_small
 
 
 def least_squares(rows: DataFrame, features: Sequence[str], target: str) -> Column:
@@ -31,8 +32,9 @@ def mahalanobis(rows: DataFrame, key: str, features: Sequence[str], floor: float
     freed of what the ones before it explain, which takes only column arithmetic.
     """
     order = range(len(features))
+    models = _eliminated_covariance(rows, key, features, floor)
     scored = derive(
-        rows.join(_eliminated_covariance(rows, key, features, floor), key),
+        rows.join(broadcast_if_small(models, F.octet_length(key) + 8 * len(models.columns)), key),
         **{f"_rest{i}": f"{name} - _mean{i}" for i, name in enumerate(features)},
     )
     for pivot in order[:-1]:

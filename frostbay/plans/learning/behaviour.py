@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +28,12 @@ _NO_SPREAD = 1e-9
 
 
 def operating_modes(
-    readings: DataFrame, fruits: DataFrame, modes: int = 5, seed: int = 1
+    readings: DataFrame, fruits: DataFrame, modes: int = 5, seed: int = 1, max_passes: int = 100
 ) -> DataFrame:
-    """Per room-hour, its `MODE_FEATURES` and the k-means cluster of their standardised values."""
+    """Per room-hour, its `MODE_FEATURES` and the k-means cluster of their standardised values.
+
+    Clusters that still move after `max_passes` are returned as they are, with a warning.
+    """
     hours = well_recorded_hours(
         readings,
         t_room="t_room",
@@ -52,8 +57,11 @@ def operating_modes(
     if not standardised:
         return hours.withColumn("mode_id", F.lit(0))
     points = hours.withColumn("features", array_to_vector(F.array(*standardised)))
-    clustering = KMeans(k=modes, seed=seed, maxIter=100, tol=0.005, predictionCol="mode_id")
-    return clustering.fit(points).transform(points).drop("features")
+    clustering = KMeans(k=modes, seed=seed, maxIter=max_passes, tol=0.005, predictionCol="mode_id")
+    model = clustering.fit(points)
+    if model.summary.numIter >= max_passes:
+        warnings.warn(f"the modes did not converge in {max_passes} passes", RuntimeWarning, 2)
+    return model.transform(points).drop("features")
 
 
 def anomaly_scores(readings: DataFrame) -> DataFrame:

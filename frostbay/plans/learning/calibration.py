@@ -30,11 +30,12 @@ MIN_THERMAL_SAMPLES = 60
 MAX_SQUARED_COSINE = 0.999999
 
 
-def season_weights(events: DataFrame) -> DataFrame:
+def season_weights(events: DataFrame, max_steps: int = 200) -> DataFrame:
     """Per fruit and month, arrivals per working day as `month_rate` times `year_weight`.
 
     This is a Poisson fit, so the fitted arrivals of every year and of every month of the year add
     up to the real ones. Spark reduces each fruit to one row per month, and only those are fitted.
+    A fruit whose fit has not settled after `max_steps` gets null for all three fitted figures.
     """
     months = (
         events.where(is_arrival())
@@ -53,13 +54,15 @@ def season_weights(events: DataFrame) -> DataFrame:
         design = np.hstack([by_month, by_year])
         days, arrivals = cells["room_days"].to_numpy(float), cells["arrivals"].to_numpy(float)
         fitted = arrivals
-        for _ in range(200):
+        for _ in range(max_steps):
             working = np.log(fitted / days) + arrivals / fitted - 1
             scale = np.sqrt(fitted)
             logs, *_ = np.linalg.lstsq(design * scale[:, None], working * scale, rcond=None)
             previous, fitted = fitted, days * np.exp(design @ logs)
             if np.allclose(fitted, previous, rtol=1e-11, atol=0):
                 break
+        else:
+            logs, fitted = np.full_like(logs, np.nan), np.nan
         month_logs, year_logs = np.split(logs, [by_month.shape[1]])
         return cells.assign(
             month_rate=np.exp(by_month @ month_logs),

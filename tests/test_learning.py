@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from frostbay.operators.huber import huber_lines
 from frostbay.plans import learning
-from frostbay.plans.learning import behaviour, forecasts, sketches
+from frostbay.plans.learning import behaviour, calibration, forecasts, sketches
 from frostbay.sources.inputs import read_input
 from frostbay.sources.schemas import DOORS, EVENTS, FRUITS, TELEMETRY, WEATHER
 from frostbay.statements import statement
@@ -257,3 +257,16 @@ def test_fruits_with_constant_or_collinear_features_are_not_scored(table):
     totals = dict(rows_of(scores.groupBy("fruit_type").sum("score"), "*"))
     assert totals.pop("varied") == pytest.approx(4 * 19)
     assert totals == {"constant": None, "collinear": None, "lonely": None}
+
+
+def test_fits_that_are_cut_short_say_so(spark, sample_dir):
+    points = spark.range(200).selectExpr("'plum' AS fruit", "id AS x", "id + 999 * int(id > 150) y")
+    with pytest.warns(RuntimeWarning, match="did not converge, such as: plum"):
+        assert huber_lines(points, "fruit", "x", "y", 0.25, max_passes=1).count() == 1
+
+    tables = [read_input(spark, sample_dir, name) for name in (TELEMETRY, FRUITS)]
+    with pytest.warns(RuntimeWarning, match="did not converge"):
+        behaviour.operating_modes(*tables, max_passes=1)
+
+    weights = calibration.season_weights(read_input(spark, sample_dir, EVENTS), max_steps=1)
+    assert not weights.where("fitted_arrivals IS NULL AND month_rate IS NULL").isEmpty()
