@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from frostbay.domain import STANDARD_ROOM, RoomDesign
 from frostbay.functions.values import clamp
 
 # Physical constants, in SI units.
@@ -17,6 +18,7 @@ AIR_MOLAR_MASS = 0.02897
 CO2_MOLAR_MASS = 0.044
 AIR_HEAT_CAPACITY = 1006.0
 WATER_TO_AIR_MASS = 0.622
+STANDARD_PRESSURE = 101_325.0
 
 
 def saturation_pressure(temperature: Column) -> Column:
@@ -57,3 +59,9 @@ def latent_heat(temperature: Column) -> Column:
 def air_density(temperature: Column, pressure: Column) -> Column:
     """The density of dry air, in kg/m³."""
     return F.try_divide(pressure * AIR_MOLAR_MASS, GAS_CONSTANT * (temperature + ZERO_CELSIUS_K))
+
+
+def free_air_share(stock_kg: Column, design: RoomDesign = STANDARD_ROOM) -> Column:
+    """The part of a room's volume that its stock leaves to the air."""
+    taken = stock_kg / design.load_density / design.volume_m3
+    return clamp(1 - taken, low=design.least_free_air_share)

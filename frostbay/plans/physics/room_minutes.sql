@@ -4,7 +4,8 @@ WITH means AS (
         avg(COLUMNS(* EXCLUDE (plant_id, fruit_type, datetime))),
         avg(if(cooling_call = 1, 1006 * m_dot_evap_air_kg_s * (t_evap_in_air - t_evap_out_air), 0))
             AS removed_w,
-        avg(if(cooling_call = 1, m_dot_evap_air_kg_s, 0)) AS coil_kg_s
+        avg(if(cooling_call = 1, m_dot_evap_air_kg_s, 0)) AS coil_kg_s,
+        avg(second(datetime)) AS clock_s
     FROM ${readings_with_weather} GROUP BY ALL
 ), flows AS MATERIALIZED ${door_minute_flows},
 pulp AS (
@@ -14,10 +15,9 @@ pulp AS (
         AND minute_ts + INTERVAL 1 MINUTE > event_ts
 )
 SELECT m.*, cp_fruit, k_p, date_trunc('hour', minute_ts) AS hour_ts,
-    60 * minute(minute_ts) AS clock_s,
     10 + 0.2 * t_ambient AS t_hall,
-    1800 * p_pa * 0.02897 / (8.314 * (m.t_room + 273.15)) AS air_kg, air_kg * 2
-        / 86400 AS leak_kg_s,
+    greatest(1800 - stock / 250, 90) * p_pa * 0.02897 / (8.314 * (m.t_room + 273.15)) AS air_kg,
+    air_kg * 2 / 86400 AS leak_kg_s,
     if(outer_door.door IS NULL, 0, outer_door.kg_s) AS ext_kg_s,
     if(hall_door.door IS NULL, 0, hall_door.kg_s) AS int_kg_s
 FROM ${respiration_rates} m

@@ -6,17 +6,31 @@ WITH humid AS (
                 [t_evap_out_air, rh_evap_out]]]
         ] AS water
     FROM ${room_minutes}
+), terms AS (
+    SELECT plant_id, fruit_type, hour_ts, minute_ts, clock_s, stock,
+        air_kg AS capacity, water[1] AS level,
+        610.78 * (exp(17.27 * t_pulp / nullif(t_pulp + 237.3, 0))
+            - rh_room * exp(17.27 * t_room / nullif(t_room + 237.3, 0))) AS deficit,
+        ext_kg_s * (water[2] - level) + int_kg_s * (water[3] - level) AS doors_g_s,
+        leak_kg_s * (water[2] - level) AS leaks_g_s,
+        if(stock > 0.001, 1000 * stock * if(k_p * deficit < 0, 0, k_p * deficit), 0) AS fruit_g_s,
+        humidifier_call * 0.8 AS humidifier_g_s,
+        coil_kg_s * (level - water[4]) AS coil_g_s
+    FROM humid
+), steps AS (
+    SELECT plant_id, fruit_type, hour_ts, stock,
+        (COLUMNS('_g_s$') + lead(COLUMNS('_g_s$')) OVER in_hour) / 2,
+        (capacity + lead(capacity) OVER in_hour) * (lead(level) OVER in_hour - level) / 2
+            / (60 + lead(clock_s) OVER in_hour - clock_s) AS stored_g_s,
+        lead(minute_ts) OVER in_hour - minute_ts AS step
+    FROM terms
+    WINDOW in_hour AS (PARTITION BY plant_id, fruit_type, hour_ts ORDER BY minute_ts)
 )
-SELECT plant_id, fruit_type, hour_ts, count(*) AS minutes, avg(stock) AS stock_kg,
-    avg(ext_kg_s * (water[2] - water[1]) + int_kg_s * (water[3] - water[1])) AS doors_g_s,
-    avg(leak_kg_s * (water[2] - water[1])) AS leaks_g_s,
-    avg(if(stock > 0.001, 1000 * stock * if(k_p * deficit < 0, 0, k_p * deficit), 0)) AS fruit_g_s,
-    avg(humidifier_call * 0.8) AS humidifier_g_s,
-    avg(coil_kg_s * (water[1] - water[4])) AS coil_g_s,
-    avg(air_kg) * nullif(regr_slope(water[1], clock_s), 'NaN') AS stored_g_s,
-    stored_g_s + coil_g_s - doors_g_s - leaks_g_s - fruit_g_s - humidifier_g_s AS unexplained_g_s
+SELECT plant_id, fruit_type, hour_ts, count(*) AS minutes, count(unexplained_g_s) AS steps,
+    avg(stock) AS stock_kg, avg(COLUMNS('_g_s$')) FILTER (unexplained_g_s IS NOT NULL)
 FROM (
-    SELECT *, 610.78 * (exp(17.27 * t_pulp / nullif(t_pulp + 237.3, 0))
-        - rh_room * exp(17.27 * t_room / nullif(t_room + 237.3, 0))) AS deficit
-    FROM humid)
+    SELECT *, if(step = INTERVAL 1 MINUTE,
+        stored_g_s + coil_g_s - doors_g_s - leaks_g_s - fruit_g_s - humidifier_g_s,
+        NULL) AS unexplained_g_s
+    FROM steps)
 GROUP BY plant_id, fruit_type, hour_ts

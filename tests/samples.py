@@ -129,3 +129,9 @@ def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     for name in SCHEMAS:
         pq.write_table(arrow(name, tables.get(name, ())), folder / f"{name}.parquet")
     return str(folder)
+
+
+def copy_tables(source: str, folder: Path, **tables: Iterable[dict]) -> str:
+    """A copy of a data folder in which the given tables are exchanged."""
+    others = {name: pq.read_table(Path(source, f"{name}.parquet")).to_pylist() for name in SCHEMAS}
+    return write_tables(folder, **others | tables)
