@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostbay.domain import ROOM
-from frostbay.functions.clock import day_of, month_of, whole_units
+from frostbay.functions.clock import day_of, in_spans, month_of, whole_units
 from frostbay.sources.inputs import read_input
 from frostbay.sources.schemas import BATCHES
 from frostbay.sources.tables import store
@@ -54,9 +56,12 @@ def batch_quality(summary: DataFrame) -> DataFrame:
     )
 
 
-def quality_mart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mart's rows from raw batches, without storing anything."""
-    return batch_quality(batch_summary(read_input(spark, data_dir, BATCHES)))
+def quality_mart_rows(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
+    """The mart's rows from raw batches, without storing anything. A `year` narrows the scan."""
+    batches = read_input(spark, data_dir, BATCHES)
+    if year is not None:
+        batches = batches.where(in_spans("arrival_ts", [(date(year, 1, 1), date(year + 1, 1, 1))]))
+    return batch_quality(batch_summary(batches))
 
 
 def int_batch_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

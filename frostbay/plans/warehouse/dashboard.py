@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from frostbay.plans.warehouse.batch_models import quality_mart_rows
 from frostbay.plans.warehouse.energy_models import energy_mart_rows
+from frostbay.sources.tables import settled_path
 
 
 def dashboard_daily_energy(
@@ -45,9 +46,7 @@ def dashboard_monthly_throughput(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, year: int | None = None
 ) -> DataFrame:
     """Closed batches and their kilograms by fruit and month of arrival, optionally for one year."""
-    mart = _quality_mart(spark, data_dir, warehouse_dir)
-    if year is not None:
-        mart = mart.where(F.col("month").between(f"{year:04}-01-01", f"{year:04}-12-01"))
+    mart = _quality_mart(spark, data_dir, warehouse_dir, year)
     return mart.groupBy("fruit_type", "month").agg(
         F.year("month").alias("year"),
         F.sum("batch_count").alias("batch_count"),
@@ -76,11 +75,16 @@ def dashboard_grade_share(
 
 def _energy_mart(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> DataFrame:
     if warehouse_dir:
-        return spark.read.parquet(f"{warehouse_dir}/mart_energy_overview")
+        return spark.read.parquet(settled_path(spark, f"{warehouse_dir}/mart_energy_overview"))
     return energy_mart_rows(spark, data_dir)
 
 
-def _quality_mart(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> DataFrame:
-    if warehouse_dir:
-        return spark.read.parquet(f"{warehouse_dir}/mart_batch_quality")
-    return quality_mart_rows(spark, data_dir)
+def _quality_mart(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, year: int | None = None
+) -> DataFrame:
+    if not warehouse_dir:
+        return quality_mart_rows(spark, data_dir, year)
+    mart = spark.read.parquet(settled_path(spark, f"{warehouse_dir}/mart_batch_quality"))
+    if year is None:
+        return mart
+    return mart.where(F.col("month").between(f"{year:04}-01-01", f"{year:04}-12-01"))

@@ -86,3 +86,27 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(
     assert "BroadcastHashJoin" in executed_plan(job(spark, awkward_dir), capsys)
     monkeypatch.setattr("frostbay.sources.inputs.MAX_LOOKUP_BYTES", 10)
     assert "Broadcast" not in executed_plan(job(spark, awkward_dir), capsys)
+
+
+def test_a_year_of_the_throughput_chart_reaches_the_scan(spark, awkward_dir, capsys):
+    JOBS["dashboard_monthly_throughput"](spark, awkward_dir, year=2024).explain("formatted")
+    (pushed,) = re.findall(r"PushedFilters: .*", capsys.readouterr().out)
+    assert "GreaterThanOrEqual(arrival_ts,2024-01-01" in pushed
+    assert "LessThan(arrival_ts,2025-01-01" in pushed
+
+
+def test_the_lag_filter_shuffles_readings_only_to_merge_copies_and_to_form_days(
+    spark, awkward_dir, nothing_is_small, capsys
+):
+    plan = executed_plan(JOBS["sensor_lag_filter"](spark, awkward_dir), capsys)
+    from_scan_to_result = plan.partition("FileScan")[0]
+    assert from_scan_to_result.count(" Exchange ") == 2
+    assert " Exchange " not in from_scan_to_result.partition("MapInArrow")[0]
+    assert "ReusedExchange" in plan
+
+
+def test_room_hours_are_scored_without_a_shuffle_by_fruit(
+    spark, awkward_dir, nothing_is_small, capsys
+):
+    plan = executed_plan(JOBS["telemetry_anomaly_scores"](spark, awkward_dir), capsys)
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
