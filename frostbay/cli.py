@@ -1,6 +1,7 @@
 """The command line: `python -m frostbay <job> <data_dir> [options]`.
 
-A job's options are the optional parameters of its function.
+A job's options are the optional parameters of its function. One that stores tables must be told
+where, or they could be neither found nor resumed.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ FAILURE_CONDITIONS = {"warehouse_test_gate": "NOT passed"}
 _OPTION_TYPES = {
     "str": str,
     "int": int,
+    "float": float,
     "date": date.fromisoformat,
     "Mapping[str, str]": json.loads,
 }
@@ -62,6 +64,9 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFr
     for parameter in inspect.signature(job).parameters.values():
         if parameter.default is parameter.empty:
             continue
+        if parameter.name == "out_dir":
+            command.add_argument("--out-dir", required=True, help="folder for the job's tables")
+            continue
         flag = "--" + parameter.name.replace("_", "-")
         kind = parameter.annotation.removesuffix(" | None")
         if kind == "bool":

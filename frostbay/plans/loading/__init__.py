@@ -3,6 +3,7 @@
 from frostbay.plans.loading.daily import daily_chunk_backfill, daily_load_run
 from frostbay.plans.loading.drops import (
     raw_tables_register,
+    site_drops_import,
     telemetry_drop_merge,
     telemetry_from_frames,
     telemetry_per_second,
@@ -26,6 +27,7 @@ __all__ = [
     "run_state_restore",
     "run_state_save",
     "scheduled_month_close",
+    "site_drops_import",
     "telemetry_drop_merge",
     "telemetry_from_frames",
     "telemetry_per_second",

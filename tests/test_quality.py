@@ -6,6 +6,7 @@ from collections import Counter
 from datetime import date
 
 import pyarrow.parquet as pq
+import pytest
 
 from frostbay import cli
 from frostbay.plans import physics, quality
@@ -49,20 +50,27 @@ def test_the_gate_fails_on_dirty_data_and_stores_every_failing_row(spark, awkwar
     assert stored == failures
 
 
-def test_the_gate_passes_clean_data(spark, tmp_path, capsys):
+def test_the_gate_passes_clean_data(spark, tmp_path, out, capsys):
     data_dir = samples.write_tables(
         tmp_path,
         telemetry_ext=[reading(at("2024-01-01", 10 * step)) for step in range(360)],
         fruit_config=[samples.fruit()],
         respiration=[{"fruit": "plum"}],
     )
-    assert cli.main(["warehouse_test_gate", data_dir], spark) == 0
+    assert cli.main(["warehouse_test_gate", data_dir, "--out-dir", out], spark) == 0
     assert capsys.readouterr().out.count("true") == 6
 
 
 def test_a_jobs_parameters_become_typed_options():
-    parse = cli.build_parser().parse_args
-    backfill = parse(["backfill_months", "in", "--last-month=2024-06-01", "--months-per-step=1"])
+    parse, folders = cli.build_parser().parse_args, ["in", "--out-dir=out"]
+    limits = ["--last-month=2024-06-01", "--months-per-step=1"]
+    backfill = parse(["backfill_months", *folders, *limits])
     assert (backfill.last_month, backfill.months_per_step) == (date(2024, 6, 1), 1)
-    assert parse(["monthly_load_run", "in", "--no-resume"]).resume is False
+    assert parse(["monthly_load_run", *folders, "--no-resume"]).resume is False
     assert parse(["ledger_daily_flows", "in", "--labels", '{"a": "b"}']).labels == {"a": "b"}
+
+
+def test_a_job_that_stores_tables_must_be_told_where(capsys):
+    with pytest.raises(SystemExit):
+        cli.build_parser().parse_args(["monthly_load_run", "in"])
+    assert "required: --out-dir" in capsys.readouterr().err

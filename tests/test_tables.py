@@ -10,13 +10,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from frostbay import cli
 from frostbay.plans.loading import raw_tables_register
 from frostbay.sources.files import Location
 from frostbay.sources.inputs import read_input
 from frostbay.sources.lake import Lake
 from frostbay.sources.migration import import_drops
 from frostbay.sources.schemas import EVENTS, RAW_TABLES, SCHEMAS
-from frostbay.sources.tables import Layout, Table
+from frostbay.sources.tables import Layout, Table, settled_path
 from tests import samples
 from tests.comparing import assert_same_rows, data_files, rows_of
 from tests.failures import stopped_at
@@ -79,6 +80,8 @@ def test_a_swap_that_stopped_between_renames_is_finished_by_the_next_change(
     renames = count()
     with stopped_at(Location, "move_to", lambda *_: next(renames) == renames_done):
         tens.upsert(pairs((2, "new"), (12, "new")), ["key"])
+    assert rows_of(tens.read(), "key") == [(1,), (2,), (11,), (12,), (21,)]
+    assert rows_of(tens.read_folders(["ten=0"]), "*") == [(1, "old"), (2, "new")]
     tens.upsert(pairs((3, "later")), ["key"])
     expected = [(1, "old"), (2, "new"), (3, "later"), (11, "old"), (12, "new"), (21, "old")]
     assert rows_of(tens.read(), "*") == expected
@@ -87,10 +90,26 @@ def test_a_swap_that_stopped_between_renames_is_finished_by_the_next_change(
 def test_a_stopped_replacement_is_not_mistaken_for_an_absent_table(tens, pairs):
     with stopped_at(Location, "move_to", lambda source, target: source.name == "table"):
         tens.replace(pairs((7, "new")))
+    assert rows_of(tens.read(), "*") == [(7, "new")]
+    with pytest.raises(OSError, match="amid change"):
+        settled_path(tens.spark, tens.path)
     tens.create_if_absent(pairs((8, "never")))
     assert rows_of(tens.read(), "*") == [(7, "new")]
 
 
+@pytest.mark.parametrize("renames_done", range(5))
+def test_an_append_spares_stored_files_and_survives_a_stop(tens, pairs, out, renames_done):
+    stored, renames = data_files(f"{out}/ten=0"), count()
+    version = tens.draft_append(pairs((3, "new"), (35, "new")), stale=["ten=1"], label="once")
+    assert not tens.has_published("once")
+    with stopped_at(Location, "move_to", lambda *_: next(renames) == renames_done):
+        tens.publish(version)
+    for _ in ("amid the swap", "after it"):
+        assert rows_of(tens.read(), "key") == [(1,), (2,), (3,), (21,), (35,)]
+        assert tens.has_published("once")
+    assert stored < data_files(f"{out}/ten=0")
+
+
 def test_replaced_files_are_kept(tens, pairs, out):
     before = {path.name for path in data_files(out)}
     tens.replace(pairs((7, "new")))
@@ -129,8 +148,10 @@ def test_drops_written_by_pandas_for_one_site_can_be_imported_once(spark, tmp_pa
     drop.to_parquet(monthly / "march.parquet", index=False)
     pd.DataFrame(columns=drop.columns).to_parquet(monthly / "april.parquet", index=False)
 
-    arguments = (Lake(spark, out), EVENTS, str(monthly.parent), {"event_ts": "timestamp"})
-    import_drops(*arguments, constants={"plant_id": "north"}, nanoseconds=True)
-    assert_same_rows(read_input(spark, out, EVENTS), [arrival])
+    command = ["site_drops_import", str(tmp_path), "--out-dir", out, "--nanoseconds"]
+    command += ['--folders={"events_ext": "site"}', '--called={"event_ts": "timestamp"}']
+    for _ in range(2):
+        assert cli.main([*command, '--constants={"plant_id": "north"}'], spark) == 0
+        assert_same_rows(read_input(spark, out, EVENTS), [arrival])
     with pytest.raises(FileExistsError):
-        import_drops(*arguments)
+        import_drops(Lake(spark, out), EVENTS, str(monthly))
