@@ -73,11 +73,19 @@ def _entries(weighings: DataFrame, opening: DataFrame) -> DataFrame:
         "if(seq = 0, terms, NULL) AS _terms",
         f"if(seq = 0, date(terms.next_start), {_CARRY_DAY}) AS {BLOCK}",
     )
+    demand = f"greatest(delta_kg, -double('{_more_than_any_stock([weighings, inherited])}'))"
     change = f"""CASE WHEN delta_kg > 0 THEN greatest(delta_kg, {_LIGHTEST_KG})
-                      WHEN delta_kg < -{NEGLIGIBLE_KG} THEN delta_kg END"""
+                      WHEN delta_kg < -{NEGLIGIBLE_KG} THEN {demand} END"""
     return derive(union_all([weighed, inherited]), change_kg=f"coalesce({exact(change)}, 0)")
 
 
+def _more_than_any_stock(logs: Sequence[DataFrame]) -> float:
+    """A demand that empties any room. A larger one does the same, but may not fit a decimal."""
+    supplies = union_all(log.where("delta_kg > 0").select(*ROOM, "delta_kg") for log in logs)
+    by_room = supplies.groupBy(*ROOM).agg(F.sum("delta_kg").alias("received_kg"))
+    return 2 * (by_room.agg(F.max("received_kg")).first()[0] or 0) + 1
+
+
 def _positioned(entries: DataFrame) -> DataFrame:
     """Where each entry stands within its day, leaving out those before a mid-day `next_start`."""
     in_day = ordered([*ROOM, BLOCK], "ts", "seq")
