@@ -7,6 +7,7 @@ from frostbay.plans.energy.efficiency import (
     cop_rolling_trend,
     plant_efficiency_ranking,
 )
+from frostbay.plans.energy.latent import total_cop_hourly
 from frostbay.plans.energy.usage import compressor_cycles, energy_daily_gap_aware
 
 __all__ = [
@@ -17,4 +18,5 @@ __all__ = [
     "cop_rolling_trend",
     "energy_daily_gap_aware",
     "plant_efficiency_ranking",
+    "total_cop_hourly",
 ]

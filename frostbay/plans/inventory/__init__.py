@@ -1,6 +1,11 @@
 """Stock, flows and batches, from the booked ledger."""
 
-from frostbay.plans.inventory.batches import batch_energy_allocation, batch_storage_exposure
+from frostbay.plans.inventory.batches import (
+    batch_energy_allocation,
+    batch_storage_exposure,
+    batch_water_loss,
+)
+from frostbay.plans.inventory.door_use import expected_vs_actual_door_use
 from frostbay.plans.inventory.flows import (
     expected_vs_actual_arrivals,
     expected_vs_actual_shipments,
@@ -17,7 +22,9 @@ from frostbay.plans.inventory.stock import (
 __all__ = [
     "batch_energy_allocation",
     "batch_storage_exposure",
+    "batch_water_loss",
     "expected_vs_actual_arrivals",
+    "expected_vs_actual_door_use",
     "expected_vs_actual_shipments",
     "intake_temperature_daily",
     "inventory_level_series",

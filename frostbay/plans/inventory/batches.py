@@ -11,7 +11,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostbay.domain import READINGS_PER_MINUTE, ROOM
+from frostbay.domain import READING_SECONDS, READINGS_PER_MINUTE, ROOM
+from frostbay.functions import psychrometrics as air
+from frostbay.functions.clock import seconds_between
 from frostbay.functions.refrigeration import reading_kwh
 from frostbay.functions.values import clamp, record
 from frostbay.operators.intervals import aggregate_over_intervals, condense
@@ -56,13 +58,40 @@ def storage_exposure(batches: DataFrame, readings: DataFrame, fruits: DataFrame)
     )
 
 
+def water_losses(batches: DataFrame, readings: DataFrame, fruits: DataFrame) -> DataFrame:
+    """Per closed batch, the water that it gave up to the room's air, in percent of its mass.
+
+    Each instant of the stay with a known vapour deficit stands for ten seconds. `recorded_loss_pct`
+    covers just those, and `water_loss_pct` applies their mean rate to the whole stay. Both are
+    null without such an instant, or for a fruit without settings.
+    """
+    stays = _stays(batches)
+    timeline = _timeline(readings, ["t_room", "t_pulp", "rh_room"], stays)
+    vapour = air.vapour_pressure(F.col("t_room"), F.col("rh_room"))
+    drying = air.transpiration_rate(F.col("k_p"), air.vapour_deficit(F.col("t_pulp"), vapour))
+    timeline = with_fruit_settings(timeline, fruits, "k_p").withColumn("rate", 100 * drying)
+    measures = {
+        "instants": Measure(F.sum, F.isnotnull("rate").cast("int")),
+        "rate": Measure(F.sum, F.col("rate")),
+    }
+    stretches = condense(timeline, ROOM, "datetime", F.isnotnull("change"), measures)
+    stay_seconds = seconds_between("arrival_ts", "left_ts")
+    return _over_stays(stays, stretches, measures).select(
+        *_BATCH,
+        "left_ts",
+        F.coalesce("instants", F.lit(0)).alias("instants"),
+        (F.col("rate") * READING_SECONDS).alias("recorded_loss_pct"),
+        (F.try_divide("rate", "instants") * stay_seconds).alias("water_loss_pct"),
+    )
+
+
 def allocate_energy(batches: DataFrame, readings: DataFrame) -> DataFrame:
     """Per closed batch, its share by mass of the compressor energy used while it was present.
 
     Every kilogram present in a stretch gets the same energy. So that figure is computed once per
     stretch and summed over each stay, and no instant is ever paired with its batches.
     """
-    stays = _stays(batches.where("mass_kg_initial > 0")).where("arrival_ts < left_ts")
+    stays = materialize(_stays(batches.where("mass_kg_initial > 0")).where("arrival_ts < left_ts"))
     timeline = _timeline(readings.where("w_compressor_kw IS NOT NULL"), ["w_compressor_kw"], stays)
     sums = {
         name: Measure(F.sum, F.col(name))
@@ -99,6 +128,13 @@ def batch_storage_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def batch_water_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how much every closed batch really dried out, from the air it was kept in."""
+    return water_losses(
+        *[read_input(spark, data_dir, name) for name in (BATCHES, TELEMETRY, FRUITS)]
+    )
+
+
 def batch_energy_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost each batch by sharing compressor energy among the batches present, by mass."""
     return allocate_energy(
