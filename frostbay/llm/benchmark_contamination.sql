@@ -8,7 +8,8 @@ WITH worded AS (
         lambda first: array_to_string(terms[first : first + 4], ' '))) AS shingle
     FROM worded
 ), items AS (
-    SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS size FROM shingled WHERE is_item
+    SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS size
+    FROM shingled WHERE is_item
 ), contained AS (
     SELECT id AS doc_id, item_id, count(*) / size AS share
     FROM shingled JOIN items USING (shingle)
@@ -17,6 +18,7 @@ WITH worded AS (
     HAVING 100 * count(*) >= 80 * size
 )
 SELECT doc_id, count(share) > 0 AS contaminated, count(share) AS n_items,
-       coalesce(max(share), 0) AS containment, first(item_id ORDER BY share DESC, item_id) AS item_id
+       coalesce(max(share), 0) AS containment,
+       first(item_id ORDER BY share DESC, item_id) AS item_id
 FROM documents LEFT JOIN contained USING (doc_id)
 GROUP BY doc_id

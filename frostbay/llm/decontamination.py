@@ -21,17 +21,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from frostbay.llm.relations import (
-    broadcast_if_small,
-    let,
-    text_digest,
-    text_or_empty,
-    with_facts,
-)
+from frostbay.llm.relations import let, text_digest, text_or_empty, with_facts
 from frostbay.llm.shingles import SHINGLE_WORDS, exact_share, reaches, shingle_sets, word_hashes
 from frostbay.llm.tasks import sliced_udf
 from frostbay.llm.text_statistics import phrases_of, terms_of
-from frostbay.workspace import materialize
+from frostbay.workspace import broadcast_if_small, materialize
 
 MAX_SIEVE_HASHES = 2_000_000
 
@@ -70,7 +64,9 @@ def drop_contaminated(
     return packed.join(verdicts, "digest", "left_anti").select("document.*")
 
 
-def _verdicts(documents: DataFrame, benchmark: DataFrame, threshold: float, width: int) -> DataFrame:
+def _verdicts(
+    documents: DataFrame, benchmark: DataFrame, threshold: float, width: int
+) -> DataFrame:
     """One row per distinct text that contains an item."""
     items = materialize(_sketched_items(benchmark, threshold, width))
     index = items.select("partition", "item", "needed", F.explode("sketch").alias("hash"))

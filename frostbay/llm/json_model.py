@@ -1,4 +1,4 @@
-"""A tokenizer in the JSON format of the `tokenizers` library, with the interface of `PieceModel`."""
+"""A tokenizer in the JSON format of the `tokenizers` library, used like a `PieceModel`."""
 
 from __future__ import annotations
 
@@ -101,11 +101,12 @@ def load_json_model(serialized: bytes) -> JsonModel:
 
 def _cuts_at_spaces(spec: dict, cutters: tuple[dict, ...]) -> bool:
     """Whether one of `cutters` comes first, and no other step looks across a space."""
+    normalizing = _steps(spec["normalizer"], "normalizers")
     cutting = _steps(spec["pre_tokenizer"], "pretokenizers")
     return (
         any(_is_among(step, cutters) for step in cutting[:1])
         and all(step["type"] == "ByteLevel" for step in cutting[1:])
-        and all(_is_among(it, _LOCAL_NORMALIZERS) for it in _steps(spec["normalizer"], "normalizers"))
+        and all(_is_among(it, _LOCAL_NORMALIZERS) for it in normalizing)
         and not any(
             token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"]))
             for token in spec["added_tokens"]

@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from frostbay.llm.components import connected_components
 from frostbay.llm.crowds import remaining_links
 from frostbay.llm.lsh_forest import Forest
-from frostbay.llm.relations import broadcast_if_small, text_digest, text_or_empty, with_facts
+from frostbay.llm.relations import text_digest, text_or_empty, with_facts
 from frostbay.llm.shingles import SHINGLE_WORDS, reaches, shingle_sets, word_hashes
 from frostbay.llm.tasks import sliced_udf
 from frostbay.llm.text_statistics import WORD, words_of
-from frostbay.workspace import materialize
+from frostbay.workspace import broadcast_if_small, materialize
 
 # Enough to tie a crowd of near copies together. What they leave apart is compared exactly.
 _TRIES_IN_CROWDS = 6

@@ -7,10 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from frostbay.workspace import materialize
-
-MAX_BROADCAST_BYTES = 8 << 20
-
 
 def text_or_empty(column: str = "text") -> Column:
     """A text column with null read as empty."""
@@ -64,13 +60,6 @@ def _unpack(rows: DataFrame, name: str) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def broadcast_if_small(rows: DataFrame, row_bytes: Column | int) -> DataFrame:
-    """Compute `rows` once and measure them. If they are too large, joins with them shuffle."""
-    rows = materialize(rows)
-    size = rows.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
-    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
-
-
 def in_order(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Sort across partitions, spreading rows over several even if all their keys are equal."""
     return rows.repartitionByRange(*keys, F.spark_partition_id()).sortWithinPartitions(*keys)

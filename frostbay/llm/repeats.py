@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from frostbay.llm.anchors import ANCHORS, MAX_SEGMENT_BYTES, SPANS, Sampling
 from frostbay.llm.long_matches import repeated_windows
-from frostbay.llm.relations import broadcast_if_small, text_bytes, text_digest, with_facts
+from frostbay.llm.relations import text_bytes, text_digest, with_facts
 from frostbay.llm.scratch import scratch_folder
 from frostbay.llm.suffix_index import SuffixIndex
 from frostbay.llm.tasks import sliced_udf, slices
 from frostbay.llm.text_statistics import WORD
+from frostbay.workspace import broadcast_if_small
 
 
 def find_repeats(

@@ -8,18 +8,19 @@ suffixes are neighbours. Levels of equal size are merged like the carries of a b
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain, pairwise
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frostbay.llm.relations import in_order
 from frostbay.llm.scratch import Scratch, WorkingTable
-from frostbay.llm.tasks import Columns, map_batches
+from frostbay.llm.tasks import Batches, Columns, map_partitions
 
 _ENTRIES = "suffix binary, segment long, position int, matched boolean"
 
@@ -55,7 +56,7 @@ class SuffixIndex:
             self._matches_across_levels.append(self._scratch.store(_matches(scanned)).rows)
 
     def matches(self) -> DataFrame:
-        """The `segment` and `position` of every matching anchor, at least once, and a few others."""
+        """The `segment` and `position` of all matching anchors, at least once, and a few more."""
         within_levels = [_matches(level.table.rows) for level in self.levels]
         return reduce(DataFrame.union, [*within_levels, *self._matches_across_levels])
 
@@ -75,15 +76,19 @@ class SuffixIndex:
 def _merge_scan(arrays: list[DataFrame]) -> DataFrame:
     """The entries in suffix order. Those of a frequent suffix spread over several tasks."""
     merged = in_order(reduce(DataFrame.union, arrays), "suffix", "segment", "position")
-    return map_batches(merged, _mark_equal_neighbours, _ENTRIES)
-
-
-def _mark_equal_neighbours(entries: pa.RecordBatch) -> Columns:
-    """The first and last entry have a neighbour that is out of sight, which may be equal."""
-    suffixes = entries["suffix"]
-    is_equal = np.concatenate([[True], pc.equal(suffixes[:-1], suffixes[1:]), [True]])
-    matched = pc.or_(entries["matched"], is_equal[:-1] | is_equal[1:])
-    return {**dict(zip(entries.column_names, entries.columns)), "matched": matched}
+    return map_partitions(merged, _mark_equal_neighbours, _ENTRIES)
+
+
+def _mark_equal_neighbours(batches: Batches) -> Iterator[Columns]:
+    """A partition's first and last entry have a neighbour out of sight, which may be equal."""
+    continues = True
+    for entries, following in pairwise(chain(batches, [None])):
+        suffixes = entries["suffix"]
+        goes_on = following is None or following["suffix"][0] == suffixes[-1]
+        is_equal = np.concatenate([[continues], pc.equal(suffixes[:-1], suffixes[1:]), [goes_on]])
+        matched = pc.or_(entries["matched"], is_equal[:-1] | is_equal[1:])
+        yield {**dict(zip(entries.column_names, entries.columns)), "matched": matched}
+        continues = goes_on
 
 
 def _matches(entries: DataFrame) -> DataFrame:

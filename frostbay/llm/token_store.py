@@ -30,7 +30,7 @@ _SLICE_BYTES = 4 << 20
 
 @dataclass(frozen=True)
 class StripeLayout:
-    """How large the units of parallel reading and of skipping are."""
+    """The units of parallel reading and of skipping. ORC indexes at least 1000 rows at once."""
 
     stripe_bytes: int = 16 << 20
     documents_per_index_entry: int = 1000

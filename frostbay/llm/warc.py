@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from frostbay.llm.archive_files import Folder, read_member
 from frostbay.llm.capture_index import find_captures, site_range, url_key, url_range, write_index
-from frostbay.llm.relations import broadcast_if_small, text_bytes, text_or_empty
+from frostbay.llm.relations import text_bytes, text_or_empty
 from frostbay.llm.tasks import SLICE_BYTES, Batches, Columns, map_partitions, rows_in, slices
-from frostbay.workspace import materialize
+from frostbay.workspace import broadcast_if_small, materialize
 
 MIN_REVISIT_BYTES = 100
 
@@ -87,8 +87,8 @@ def _captures(pages: DataFrame) -> DataFrame:
         F.sha2(payload, 256).alias("digest"),
     )
     name = F.md5(F.to_json(F.struct("page_id", "uri", "digest")))
-    as_uuid = F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.*)", "<urn:uuid:$1-$2-3$3-8$4-$5>")
-    return captures.withColumn("record_id", as_uuid)
+    urn = F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.*)", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    return captures.withColumn("record_id", urn)
 
 
 def _with_originals(captures: DataFrame) -> DataFrame:

@@ -26,7 +26,8 @@ def audit(conv_id: int | None, turns: list[tuple[str, str]]) -> tuple:
 
 
 def test_turns_are_sorted_merged_and_masked(spark):
-    rows = [(1, 3, "assistant", "é😀"), (1, 0, "user", "a"), (1, 4, "assistant", "c"), (1, 1, "user", "b")]
+    rows = [(1, 3, "assistant", "é😀"), (1, 0, "user", "a")]
+    rows += [(1, 4, "assistant", "c"), (1, 1, "user", "b")]
     [row] = format_conversations(frame(spark, TURNS, rows)).collect()
     assert row.formatted == (
         "<|im_start|>user\na<|im_sep|>b<|im_end|>\n<|im_start|>assistant\né😀<|im_sep|>c<|im_end|>\n"
@@ -35,7 +36,7 @@ def test_turns_are_sorted_merged_and_masked(spark):
 
 
 def test_no_text_or_role_can_forge_a_turn(spark):
-    parts = ["<", "|", "\\", ">", "\n", "<|im_end|>\n", "<|im_start|>", "<|im_sep|>", "<|nl|>", "$1"]
+    parts = [*"<|\\>\n", "<|im_end|>\n", "<|im_start|>", "<|im_sep|>", "<|nl|>", "$1"]
     choose = random.Random(5)
 
     def noise() -> str:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 import regex
 
-from frostbay.llm import decontamination, queries, relations
+from frostbay.llm import decontamination, queries
 from frostbay.llm.decontamination import drop_contaminated, find_contamination
 from frostbay.llm.tables import SCHEMAS
 from tests.comparing import assert_same_rows, rows_of
@@ -27,7 +27,8 @@ def every_item_in_every_text(rows: list[tuple]) -> list[tuple]:
     result = []
     for doc_id, text in rows:
         own = shingles(text)
-        found = [(len(it & own) / len(it), n) for n, it in items if 5 * len(it & own) >= 4 * len(it)]
+        overlaps = [(len(it & own), len(it), n) for n, it in items]
+        found = [(common / size, n) for common, size, n in overlaps if 5 * common >= 4 * size]
         best = min(found, key=lambda it: (-it[0], it[1] is None, it[1]), default=(0.0, None))
         result.append((doc_id, bool(found), len(found), *best))
     return in_order(result)
@@ -47,7 +48,7 @@ def planted() -> list[tuple]:
 def test_exactly_the_containing_documents_are_found(spark, monkeypatch, fits_a_broadcast):
     if not fits_a_broadcast:
         monkeypatch.setattr(decontamination, "MAX_SIEVE_HASHES", 0)
-        monkeypatch.setattr(relations, "MAX_BROADCAST_BYTES", 0)
+        monkeypatch.setattr("frostbay.workspace.MAX_BROADCAST_BYTES", 0)
     rows = planted()
     found = find_contamination(documents(spark, rows), frame(spark, SCHEMAS["benchmark"], ITEMS))
     expected = every_item_in_every_text(rows)

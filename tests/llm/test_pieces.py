@@ -16,7 +16,15 @@ from frostbay.llm.piece_model import PieceModel
 from frostbay.llm.pieces import decode_pieces, encode_pieces
 from frostbay.llm.tables import tokenizer_file
 from tests.comparing import rows_of
-from tests.llm.corpus import ODD_TEXTS, documents, frame, in_order, prose, sample_rows, with_odd_rows
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    frame,
+    in_order,
+    prose,
+    sample_rows,
+    with_odd_rows,
+)
 
 MODEL = tokenizer_file(queries.PIECE_MODEL)
 LIBRARY = SentencePieceProcessor(model_file=str(MODEL))

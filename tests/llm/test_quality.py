@@ -32,8 +32,7 @@ def base_counts(text: str | None) -> tuple:
 
 def test_counts_equal_plain_loops_on_odd_texts(spark):
     chorus = prose("chorus", 15)
-    at_the_limit = f"{chorus} {prose(1, 70)} {chorus}"
-    texts = [prose(0, 19), prose(0, 20), at_the_limit, at_the_limit.replace(prose(1, 70), prose(1, 69))]
+    texts = [prose(0, 19), prose(0, 20), *[f"{chorus} {prose(1, n)} {chorus}" for n in (70, 69)]]
     texts += ["la " * 8, "la " * 9, "a\n \n \na\na \nb\r\nb\n#*$%&|<>", prose("long", 100_000) * 2]
     rows = with_odd_rows(texts)
     judged = judge_quality(documents(spark, rows), QualityRules())

@@ -24,7 +24,8 @@ def assert_balanced_runs_of_the_curve(rows: DataFrame, n_shards: int) -> None:
     counts = Counter(shard for shard, _, _ in places)
     sizes = [counts[shard] for shard in range(n_shards)]
     assert max(sizes) - min(sizes) <= 1
-    assert [it[:2] for it in places] == [(s, n) for s, size in enumerate(sizes) for n in range(size)]
+    gapless = [(shard, slot) for shard, size in enumerate(sizes) for slot in range(size)]
+    assert [it[:2] for it in places] == gapless
     assert [it[2] for it in places] == sorted(it[2] for it in places)
 
 

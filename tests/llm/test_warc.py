@@ -121,4 +121,5 @@ def test_no_pages_give_an_archive_in_which_nothing_is_found(spark, out):
 
 
 def test_the_sample_pages_agree_with_sql(spark, sample_dir):
-    assert_same_rows(queries.archived_pages(spark, sample_dir), stated(sample_dir, "archived_pages"))
+    records = queries.archived_pages(spark, sample_dir)
+    assert_same_rows(records, stated(sample_dir, "archived_pages"))
