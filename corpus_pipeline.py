@@ -21,7 +21,7 @@ from frostbay.workspace import output_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the rules learned from `labels` reject as poor or toxic, and null or short texts."""
+    """Drop null and short texts, and what rules learned from `labels` reject as poor or toxic."""
     return drop_rejected(docs, learn_quality_rules(docs, read_table(spark, sf_dir, "labels")))
 
 
