@@ -26,6 +26,9 @@ MAX_REPEAT_PERCENT = 30
 _MIN_TERM_DOCUMENTS = 5
 _MIN_TERM_PRECISION = 0.8
 _VOTES_PER_DOCUMENT = 8
+# How often a rule must be right. Any listed term reaches its own precision on the examples that it
+# was chosen from, so a rule about such terms has to do clearly better.
+_MIN_RULE_PRECISION = {"poor": 0.8, "toxic": 0.95}
 
 
 @dataclass(frozen=True)
@@ -142,4 +145,5 @@ def _learn_lexicon(examples: DataFrame, max_terms: int) -> tuple[str, ...]:
 def _learn(rows: Sequence[Row], label: str, statistics: Sequence[str]) -> DecisionList:
     labelled = [row for row in rows if row[label] is not None]
     examples = {name: np.array([row[name] for row in labelled], float) for name in statistics}
-    return learn_decision_list(examples, np.array([row[label] for row in labelled], bool))
+    flagged = np.array([row[label] for row in labelled], bool)
+    return learn_decision_list(examples, flagged, _MIN_RULE_PRECISION[label])

@@ -11,7 +11,7 @@ from frostbay.sources.inputs import table_path
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "labels": "doc_id long, quality int, toxic int",
+    "labels": "doc_id long, quality long, toxic long",
     "benchmark": "item_id long, text string",
     "pages": "page_id long, url string, html string",
     "conversations": "conv_id long, turn long, role string, text string",

@@ -78,10 +78,11 @@ def shape_statistics() -> dict[str, Column]:
 
 
 def lexicon_statistics() -> dict[str, Column]:
-    """What rules about a text's use of the lexicon may test."""
+    """What rules about the lexicon may test. A first listed term is discounted as chance."""
+    further = F.greatest(F.col("n_listed_terms") - 1, F.lit(0))
     return {
-        "n_listed_terms": F.col("n_listed_terms"),
-        "listed_term_share": _share("n_listed_terms", "n_distinct_terms"),
+        "further_listed_terms": further,
+        "further_listed_share": further / F.greatest("n_distinct_terms", F.lit(1)),
     }
 
 
