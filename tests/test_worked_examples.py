@@ -223,3 +223,163 @@ def test_a_frame_gives_sixty_clamped_seconds_and_its_last_upload_wins(run):
     frames = [samples.frame(1, MIDNIGHT), samples.frame(2, MIDNIGHT, rh_room=rising)]
     readings = run("telemetry_per_second", sensor_frames=frames)
     assert rows_of(readings, "second(datetime)", "rh_room") == [*enumerate(rising[:50] + [1] * 10)]
+
+
+def test_a_clear_closes_a_batch_without_lowering_its_mass(run):
+    changes = {-30: 10.0, -20: -4.0, -10: 0.0, 0: 7.0}
+    weighings = [weighing(100 + time, at(MIDNIGHT, time), kg) for time, kg in changes.items()]
+    closed = run("fifo_closed_batches", mass_delta=weighings)
+    assert rows_of(closed, "mass_kg_remaining", "first_dispatch_ts", "final_dispatch_ts") == [
+        (6.0, at(MIDNIGHT, -20), at(MIDNIGHT, -10))
+    ]
+
+
+def test_plants_weigh_the_same_in_the_cop_chart(run):
+    readings = [near_midnight(0, w_compressor_kw=5.03)] * 3
+    readings += [near_midnight(0, w_compressor_kw=2.515, plant_id="south")]
+    chart = run("dashboard_daily_cop", telemetry_ext=readings)
+    assert rows_of(chart, "plants", "mean_sensible_cop") == roughly((2, 1.5))
+
+
+def test_grade_shares_count_closed_rows_by_fruit_and_overall(run):
+    kinds = [{}, {}, {"quality_grade": None}, {"fruit_type": "fig"}]
+    batches = [batch(1, MIDNIGHT, MIDNIGHT, **kind) for kind in kinds] + [batch(2, MIDNIGHT, None)]
+    shares = run("dashboard_grade_share", batches_ext=batches).where("quality_grade = 'A'")
+    assert rows_of(shares, "fruit_type", "share") == [(None, 0.75), ("fig", 1), ("plum", 2 / 3)]
+
+
+def test_weather_is_interpolated_within_a_month_but_remembered_across_months(run):
+    tables = {
+        "satellite_ext": [samples.weather(at(MIDNIGHT, -3600 * n), t2m=6.0 * n) for n in (1, 2)],
+        "telemetry_ext": [near_midnight(seconds) for seconds in (-7201, -5370, 0)],
+    }
+    aligned = rows_of(run("telemetry_weather_aligned", **tables), "datetime", "t_ambient")
+    known = rows_of(run("telemetry_weather_asof", **tables), "datetime", "t_ambient", "age_seconds")
+    assert [row[1] for row in aligned] == [None, 9.0, None]
+    assert [row[1:] for row in known] == [(None, None), (12.0, 1830), (6.0, 3600)]
+
+
+@pytest.mark.parametrize(
+    "name, sensor, values",
+    [
+        ("cooling_deadband_replay", "t_room", [2.5, 2.6, None, 1.5, 1.4]),
+        ("humidifier_deadband_replay", "rh_room", [0.899, 0.897, None, 0.911, 0.912]),
+    ],
+)
+def test_a_control_holds_its_state_inside_its_band_for_days(run, name, sensor, values):
+    readings = [near_midnight(86_400 * (day - 2), **{sensor: it}) for day, it in enumerate(values)]
+    replayed = rows_of(run(name, telemetry_ext=readings), "datetime", "replayed_call")
+    assert [call for _, call in replayed] == [0, 1, 1, 1, 0]
+
+
+def test_thinning_counts_instants_across_midnight(run):
+    readings = [near_midnight(7 * step) for step in range(-4, 17)]
+    kept = run("telemetry_decimate", telemetry_ext=readings * 2)
+    assert rows_of(kept, "datetime") == [(at(MIDNIGHT, seconds),) for seconds in (-28, 42, 112)]
+
+
+def test_batches_share_the_instants_from_their_arrival_until_before_they_leave(run):
+    heavy = batch(2, MIDNIGHT, at(MIDNIGHT, 20), mass_kg_initial=300.0)
+    tables = {
+        "batches_ext": [batch(1, at(MIDNIGHT, -10), at(MIDNIGHT, 10)), heavy],
+        "telemetry_ext": [near_midnight(10 * n, t_room=5.0 + 6 * n) for n in (-1, 0, 1, 2)],
+    }
+    costs = run("batch_energy_allocation", **tables)
+    exposure = run("batch_storage_exposure", **tables)
+    assert rows_of(costs, "batch_id", "energy_kwh") == roughly((1, 0.0125), (2, 0.0175))
+    assert rows_of(exposure, "batch_id", "avg_t_room", "degree_minutes") == [(1, 2, 0.5), (2, 8, 2)]
+
+
+def test_stock_its_oldest_batch_and_its_balance_follow_the_ledger(run):
+    events = [event("2024-01-31T22:30", "arrival", 7, 10.0), event(MIDNIGHT, "arrival", 3, 5.0)]
+    events += [event("2024-02-01T01:59", "dispatch", 7, 10.0)] * 2
+    levels = rows_of(run("inventory_level_series", events_ext=events), "event_ts", "level_kg")
+    heads = rows_of(run("oldest_open_batch", events_ext=events), "hour_ts", "batch_id", "age_hours")
+    assert [kg for _, kg in levels] == [10, 15, 5]
+    assert [row[1:] for row in heads] == [(7, 0.5), (7, 2.5), (3, 2.0)]
+    assert rows_of(run("ledger_mass_balance", events_ext=events), "imbalance_kg") == [(-5.0,)]
+
+
+def test_a_tonne_at_freezing_and_half_humidity_loses_nine_tenths_of_a_gram_an_instant(run):
+    half_humid = {"t_room": 0.0, "t_pulp": 0.0, "rh_room": 0.5}
+    tables = {
+        "events_ext": [event(at(MIDNIGHT, -20), "arrival", 1, 1000.0)],
+        "telemetry_ext": [near_midnight(seconds, **half_humid) for seconds in (-30, -20, -10, 0)],
+    }
+    losses = rows_of(run("water_loss_running", **tables), "datetime", "day_loss_g")
+    air = rows_of(run("psychrometrics_enrich", **tables), "vpd_pa", "transpiration_g_per_tonne_h")
+    assert [grams for _, grams in losses] == pytest.approx([0, 0.91617, 1.83234, 0.91617])
+    assert air == roughly((305.39, 329.8212)) * 4
+
+
+def test_still_air_ten_degrees_warmer_than_the_room_comes_through_shell_and_door(run):
+    outdoors = {"t2m": 12.5, "ws10m": 0, "allsky_sfc_sw_dwn": 0, "ps": 100, "tsoil_54cm": 12.5}
+    tables = {
+        "satellite_ext": [samples.weather(MIDNIGHT, **outdoors)],
+        "telemetry_ext": [near_midnight(0, t_room=2.5)],
+        "door_openings": [opening(1, MIDNIGHT, 1.0)],
+    }
+    shell = rows_of(run("envelope_heat_load", **tables), "floor_w", "total_w")
+    door = rows_of(run("door_infiltration_load", **tables), "air_kg", "heat_kwh")
+    ideal = rows_of(run("cop_benchmark", **tables), "theoretical_cop")
+    assert shell + door + ideal == roughly((2250, 3764), (78.9, 0.2205), (4.907,), tolerance=1e-3)
+
+
+def test_a_rate_that_doubles_every_ten_degrees_has_a_q10_of_two(run):
+    table = [{"fruit": "plum", "r_0": " 3 ", "r_5": "<7", "r_10": "nd", "r_15": "0", "r_20": "12"}]
+    cells = rows_of(run("respiration_long", respiration=table), "* EXCEPT (fruit)")
+    fit = rows_of(run("respiration_q10_fit", respiration=table), "points", "q10", "r_ref")
+    assert cells[:4] == [(0, 3, None), (5, None, 7), (10, None, None), (15, 0, None)]
+    assert fit == roughly((2, 2, 6))
+
+
+def test_the_recent_cop_covers_seven_calendar_days(run):
+    cops = {0: 2.0, 1: 1.0, 7: 0.5}
+    readings = [near_midnight(86_400 * day, w_compressor_kw=5.03 / it) for day, it in cops.items()]
+    latest = run("cop_rolling_trend", telemetry_ext=readings).where("day(date) = 8")
+    assert rows_of(latest, "recent_days", "baseline_days", "cop_ratio") == roughly((2, 1, 0.375))
+
+
+def test_plants_with_equal_energy_per_tonne_rank_by_name(run):
+    tonnes = {"a": 1, "B": 1, "c": 2}
+    ranking = run(
+        "plant_efficiency_ranking",
+        telemetry_ext=[near_midnight(0, plant_id=plant) for plant in tonnes],
+        batches_ext=[
+            batch(1, MIDNIGHT, MIDNIGHT, plant_id=plant, mass_kg_initial=1000.0 * weight)
+            for plant, weight in tonnes.items()
+        ],
+    )
+    assert rows_of(ranking, "efficiency_rank", "plant_id", "fleet_kwh_per_tonne") == roughly(
+        (1, "c", 0.0075), (2, "B", 0.0075), (3, "a", 0.0075)
+    )
+
+
+def test_each_data_test_finds_its_one_fault(run):
+    tables = {
+        "telemetry_ext": [near_midnight(0, t_room=it) for it in (None, math.nan)],
+        "batches_ext": [batch(1, MIDNIGHT, at(MIDNIGHT, -1), quality_grade="a")],
+        "respiration": [{"fruit": "plum"}],
+    }
+    findings = {
+        "allowed_values_check": {"rule_name": "quality_grade", "bad_value": "a"},
+        "batch_time_order_check": {"first_before_arrival": True, "final_before_first": False},
+        "duplicate_key_check": {"row_count": 2, "is_conflict": False},
+        "telemetry_hour_completeness": {"missing_slots": 359, "surplus_rows": 1},
+    }
+    for name, finding in findings.items():
+        assert rows_of(run(name, **tables), *finding) == [tuple(finding.values())], name
+    missing = run("missing_value_profile", **tables).where("missing_share > 0")
+    assert rows_of(missing, "column_name", "null_count", "nan_count") == [("t_room", 1, 1)]
+
+
+def test_a_rooms_leak_and_cooling_are_recovered_from_an_hour_that_obeys_them(run):
+    celsius, readings = 2.0, []
+    for minute in range(61):
+        power = 4.0 * (minute % 3 == 0)
+        readings.append(near_midnight(60 * minute, t_room=celsius, w_compressor_kw=power))
+        celsius += 0.002 * (20 - celsius) - 0.03 * power
+    weather = [samples.weather(MIDNIGHT, t2m=20.0)]
+    fit = run("room_thermal_calibration", telemetry_ext=readings, satellite_ext=weather)
+    figures = rows_of(fit, "samples", "leak_per_min", "cooling_c_per_kw_min")
+    assert figures == roughly((60, 0.002, 0.03))
