@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frostbay.llm.tasks import Batches, Columns, map_partitions
-from frostbay.workspace import materialize
+from frostbay.workspace import broadcast_if_small, materialize
 
 LINKS = "node long, parent long"
 
@@ -23,13 +23,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     and a join then lets every node skip to its parent's parent, until only stars are left. That
     takes a number of passes logarithmic in the diameter, and no step gathers a component.
     """
-    links = map_partitions(links.select("node", "parent"), _collapse, LINKS)
+    links = materialize(links.select("node", "parent"))
+    # The more links a task sees together, the more of them collapse before any shuffle.
+    n_tasks = max(
+        links.sparkSession.sparkContext.defaultParallelism, links.count() // _MAX_LINKS_AT_ONCE
+    )
     while True:
-        by_node = links.repartition("node").sortWithinPartitions("node")
-        links = materialize(map_partitions(by_node, _collapse, LINKS))
-        if _are_stars(links):
+        collapsed = map_partitions(links.coalesce(n_tasks), _collapse, LINKS)
+        by_node = collapsed.repartition("node").sortWithinPartitions("node")
+        links = materialize(map_partitions(by_node, _collapse, LINKS)).coalesce(n_tasks)
+        onward = broadcast_if_small(_unsettled(links).coalesce(n_tasks), row_bytes=32)
+        if onward.isEmpty():
             return links
-        onward = links.groupBy("node").agg(F.min("parent")).toDF("parent", "onward")
         links = links.join(onward, "parent", "left").select(
             "node", F.coalesce("onward", "parent").alias("parent")
         )
@@ -62,8 +67,8 @@ def _collapse(batches: Batches) -> Iterator[Columns]:
     yield stars(*links)
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether no node has a second parent, and no parent has one itself."""
-    ends = links.selectExpr("stack(2, node, true, parent, false) AS (id, is_child)")
-    roles = ends.groupBy("id").agg(F.max("is_child").alias("is_child"), F.count("*").alias("n"))
-    return roles.where("is_child AND n > 1").count() == 0
+def _unsettled(links: DataFrame) -> DataFrame:
+    """The least parent of each node that has a second one, or children. Stars have no such node."""
+    ends = links.selectExpr("stack(2, node, parent, parent, NULL) AS (parent, onward)")
+    roles = ends.groupBy("parent").agg(F.min("onward").alias("onward"), F.count("*").alias("n"))
+    return roles.where("onward IS NOT NULL AND n > 1").drop("n")

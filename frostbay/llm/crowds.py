@@ -19,7 +19,7 @@ from frostbay.llm.components import LINKS, stars
 from frostbay.llm.ragged import Ragged
 from frostbay.llm.shingles import reaches
 from frostbay.llm.tasks import Columns, map_groups
-from frostbay.workspace import materialize
+from frostbay.workspace import broadcast_if_small, materialize
 
 # A block has about this many shingles, in which a set counts as at least `_MIN_WEIGHT`.
 _BLOCK_SHINGLES = 1 << 18
@@ -36,7 +36,7 @@ def remaining_links(members: DataFrame, sets: DataFrame, threshold: float) -> Da
     if contested.isEmpty():
         return contested.select("node", F.col("component").alias("parent"))
     nodes = contested.select("node", "component").distinct().join(sets, "node")
-    hopeful = materialize(_able_to_link(nodes, threshold))
+    hopeful = broadcast_if_small(_able_to_link(nodes, threshold), row_bytes=32)
     crowds = _in_contested_regions(contested.join(hopeful, "node")).drop("region").distinct()
     tiles = _tiles(materialize(crowds)).join(sets, "node")
     return map_groups(tiles, ["crowd", "row", "column"], partial(_link_tile, threshold), LINKS)
@@ -53,8 +53,9 @@ def _in_contested_regions(members: DataFrame) -> DataFrame:
         .groupBy("region")
         .agg(F.max(F.struct("count", "component")).alias("largest"), F.count("*").alias("n"))
         .where("n > 1")
+        .selectExpr("region", "largest.component AS crowd")
     )
-    return members.join(contested.selectExpr("region", "largest.component AS crowd"), "region")
+    return members.join(broadcast_if_small(contested, row_bytes=32), "region")
 
 
 def _able_to_link(nodes: DataFrame, threshold: float) -> DataFrame:

@@ -74,13 +74,13 @@ def _classes(documents: DataFrame, threshold: float, width: int, forest: Forest)
     found = materialize(forest.neighbours(texts.where("n_shingles > 0")))
     sets = materialize(_full_sets(documents, texts, found, width))
 
-    parents = connected_components(_confirmed(_candidates(found), sets, threshold))
+    parents = _parents(_confirmed(_candidates(found), sets, threshold))
     in_open_regions = found.where("open_region IS NOT NULL").select(
         "node", F.xxhash64("tree", "open_region").alias("region")
     )
     rest = materialize(remaining_links(_with_component(in_open_regions, parents), sets, threshold))
     if not rest.isEmpty():
-        parents = connected_components(parents.union(rest))
+        parents = _parents(parents.union(rest))
 
     members = _with_component(texts.drop("signature"), parents)
     rank = F.struct(F.isnull("doc_id").alias("is_last"), "doc_id", "digest")
@@ -153,6 +153,10 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame
     return both.where(reaches(common, union, threshold))
 
 
+def _parents(links: DataFrame) -> DataFrame:
+    return broadcast_if_small(connected_components(links), row_bytes=32)
+
+
 def _with_component(nodes: DataFrame, parents: DataFrame) -> DataFrame:
     joined = nodes.join(parents, "node", "left")
     return joined.withColumn("component", F.coalesce("parent", "node")).drop("parent")
