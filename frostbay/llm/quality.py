@@ -25,6 +25,8 @@ MAX_REPEAT_PERCENT = 30
 # A term marks toxic text if this many labelled documents have it, and this share of them is toxic.
 _MIN_TERM_DOCUMENTS = 5
 _MIN_TERM_PRECISION = 0.8
+# It is a sure sign if this many have it, and all are toxic.
+_SURE_TERM_DOCUMENTS = 10
 _VOTES_PER_DOCUMENT = 8
 # How often a rule must be right. Any listed term reaches its own precision on the examples that it
 # was chosen from, so a rule about such terms has to do clearly better.
@@ -38,6 +40,7 @@ class QualityRules:
     poor: DecisionList = DecisionList()
     toxic: DecisionList = DecisionList()
     lexicon: tuple[str, ...] = ()
+    sure_terms: tuple[str, ...] = ()
 
 
 def learn_quality_rules(
@@ -50,8 +53,8 @@ def learn_quality_rules(
     Without labels of both kinds a list stays empty and flags nothing.
     """
     examples = materialize(_examples(documents, labels, max_examples))
-    lexicon = _learn_lexicon(examples, max_terms)
-    statistics = {**shape_statistics(), **lexicon_statistics()}
+    lexicon, sure_terms = _learn_lexicon(examples, max_terms)
+    statistics = {**shape_statistics(), **lexicon_statistics(sure_terms)}
     rows = sorted(
         _with_counts(examples, lexicon)
         .select("doc_id", "poor", "toxic", *[it.alias(name) for name, it in statistics.items()])
@@ -61,8 +64,9 @@ def learn_quality_rules(
     )
     return QualityRules(
         poor=_learn(rows, "poor", list(shape_statistics())),
-        toxic=_learn(rows, "toxic", list(lexicon_statistics())),
+        toxic=_learn(rows, "toxic", list(lexicon_statistics(sure_terms))),
         lexicon=lexicon,
+        sure_terms=sure_terms,
     )
 
 
@@ -80,7 +84,7 @@ def judge_quality(documents: DataFrame, rules: QualityRules) -> DataFrame:
             "base_failed": _fails_base(),
             "kept": ~_fails_base() & rule.isNull(),
             "rule": rule,
-            "toxic": rules.toxic.first_match(lexicon_statistics()).isNotNull(),
+            "toxic": rules.toxic.first_match(lexicon_statistics(rules.sure_terms)).isNotNull(),
         }
     )
 
@@ -118,10 +122,11 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
     )
 
 
-def _learn_lexicon(examples: DataFrame, max_terms: int) -> tuple[str, ...]:
-    """Each toxic example votes for the most widespread of its marking terms.
+def _learn_lexicon(examples: DataFrame, max_terms: int) -> tuple[tuple[str, ...], tuple[str, ...]]:
+    """The terms that mark toxic text, and the sure ones among them.
 
-    A few votes each keep the many rare terms of a much-copied document out of the lexicon.
+    Each toxic example votes for the most widespread of its marking terms. Having only a few votes,
+    a much-copied document cannot fill the lexicon with its rare terms.
     """
     term = F.explode(F.array_distinct(terms_of(text_or_empty()))).alias("term")
     uses = examples.where("toxic IS NOT NULL").select("doc_id", "toxic", term)
@@ -138,8 +143,10 @@ def _learn_lexicon(examples: DataFrame, max_terms: int) -> tuple[str, ...]:
         .withColumn("choice", F.row_number().over(preference))
         .where(F.col("choice") <= _VOTES_PER_DOCUMENT)
     )
-    elected = votes.groupBy("term").count().orderBy(F.desc("count"), "term").limit(max_terms)
-    return tuple(row["term"] for row in elected.collect())
+    is_sure = (F.col("support") >= _SURE_TERM_DOCUMENTS) & (F.col("support") == F.col("uses"))
+    counted = votes.groupBy("term", is_sure).count()
+    elected = counted.orderBy(F.desc("count"), "term").limit(max_terms).collect()
+    return tuple(term for term, _, _ in elected), tuple(term for term, sure, _ in elected if sure)
 
 
 def _learn(rows: Sequence[Row], label: str, statistics: Sequence[str]) -> DecisionList:

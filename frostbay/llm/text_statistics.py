@@ -37,10 +37,10 @@ def phrases_of(words: Column, width: int) -> Column:
 
 
 def text_counts(text: Column, lexicon: Sequence[str] = ()) -> Column:
-    """A struct of the counts of a text that is not null. `n_listed_terms` counts `lexicon`."""
+    """A struct of the counts of a text that is not null, and of its `listed_terms` of `lexicon`."""
 
     def counts(words: Column, terms: Column, lines: Column) -> Column:
-        listed = F.lit(list(lexicon)).cast("array<string>")
+        listed = F.array_intersect(terms, _strings(lexicon)).alias("listed_terms")
         named = {
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
@@ -52,9 +52,8 @@ def text_counts(text: Column, lexicon: Sequence[str] = ()) -> Column:
             "n_digits": F.regexp_count(text, F.lit("[0-9]")),
             "term_chars": F.length(F.array_join(terms, "")),
             "n_distinct_terms": F.size(F.array_distinct(terms)),
-            "n_listed_terms": F.size(F.array_intersect(terms, listed)),
         }
-        return F.struct(*[count.cast("long").alias(name) for name, count in named.items()])
+        return F.struct(*[count.cast("long").alias(name) for name, count in named.items()], listed)
 
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     parts = F.array(words_of(text), terms_of(text), lines)
@@ -77,15 +76,20 @@ def shape_statistics() -> dict[str, Column]:
     }
 
 
-def lexicon_statistics() -> dict[str, Column]:
-    """What rules about the lexicon may test. A first listed term is discounted as chance."""
-    further = F.greatest(F.col("n_listed_terms") - 1, F.lit(0))
+def lexicon_statistics(sure_terms: Sequence[str]) -> dict[str, Column]:
+    """What rules about the lexicon may test. A lone term counts as chance unless it is sure."""
+    further = F.greatest(F.size("listed_terms") - 1, F.lit(0))
     return {
+        "n_sure_terms": F.size(F.array_intersect("listed_terms", _strings(sure_terms))),
         "further_listed_terms": further,
         "further_listed_share": further / F.greatest("n_distinct_terms", F.lit(1)),
     }
 
 
+def _strings(values: Sequence[str]) -> Column:
+    return F.lit(list(values)).cast("array<string>")
+
+
 def _share(part: str, whole: str) -> Column:
     """A share of nothing is 0."""
     return F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0))
