@@ -20,8 +20,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """For links between `node` and `parent`, link each node to the least of its component.
 
     Nodes that are the least themselves have no row. Tasks collapse the links they see into stars,
-    and a join then lets every node skip to its parent's parent, until only stars are left. That
-    takes a number of passes logarithmic in the diameter, and no step gathers a component.
+    and a join then lets every node skip to its parent's parent, until only stars are left. Each
+    pass halves the chains of parents, and no step needs a whole component in one task.
     """
     links = materialize(links.select("node", "parent"))
     # The more links a task sees together, the more of them collapse before any shuffle.
