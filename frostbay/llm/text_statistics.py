@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,23 +25,18 @@ def terms_of(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
-def windows_of(words: Column, width: int, form: Callable[[Column], Column]) -> Column:
-    """`form` of every `width` consecutive words. `words` must be a column or bound by `let`."""
-    starts = F.sequence(F.lit(1), F.size(words) - width + 1)
-    formed = F.transform(starts, lambda start: form(F.slice(words, start, width)))
-    return F.when(F.size(words) >= width, formed).otherwise(F.array())
-
-
 def phrases_of(words: Column, width: int) -> Column:
-    """Every `width` consecutive words, joined by spaces."""
-    return windows_of(words, width, lambda window: F.array_join(window, " "))
+    """Every `width` consecutive words, joined. `words` must be a column or bound by `let`."""
+    starts = F.sequence(F.lit(1), F.size(words) - width + 1)
+    phrases = F.transform(starts, lambda start: F.array_join(F.slice(words, start, width), " "))
+    return F.when(F.size(words) >= width, phrases).otherwise(F.array())
 
 
 def text_counts(text: Column, lexicon: Sequence[str] = ()) -> Column:
     """A struct of the counts of a text that is not null, and of its `listed_terms` of `lexicon`."""
 
-    def counts(words: Column, terms: Column, lines: Column) -> Column:
-        listed = F.array_intersect(terms, _strings(lexicon)).alias("listed_terms")
+    def counts(words: Column, terms: Column, lines: Column, distinct_terms: Column) -> Column:
+        listed = F.array_intersect(distinct_terms, _strings(lexicon)).alias("listed_terms")
         named = {
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
@@ -51,13 +47,13 @@ def text_counts(text: Column, lexicon: Sequence[str] = ()) -> Column:
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
             "n_digits": F.regexp_count(text, F.lit("[0-9]")),
             "term_chars": F.length(F.array_join(terms, "")),
-            "n_distinct_terms": F.size(F.array_distinct(terms)),
+            "n_distinct_terms": F.size(distinct_terms),
         }
         return F.struct(*[count.cast("long").alias(name) for name, count in named.items()], listed)
 
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     parts = F.array(words_of(text), terms_of(text), lines)
-    return let(parts, lambda it: counts(it[0], it[1], it[2]))
+    return let(parts, lambda it: let(F.array_distinct(it[1]), partial(counts, it[0], it[1], it[2])))
 
 
 def shape_statistics() -> dict[str, Column]:
@@ -97,11 +93,7 @@ def _share(part: str, whole: str) -> Column:
 
 def _repeat_words(words: Column) -> Column:
     """The words inside windows that occur twice. Hashes clear most texts without a sort."""
-    hashes = let(
-        F.transform(words, lambda word: F.xxhash64(word)),
-        lambda hashed: windows_of(hashed, REPEAT_WINDOW, F.xxhash64),
-    )
-    may_repeat = F.size(F.array_distinct(hashes)) <= F.size(words) - REPEAT_WINDOW
+    may_repeat = F.size(F.array_distinct(_window_hashes(words, REPEAT_WINDOW))) < F.size(words)
     placed = F.transform(
         phrases_of(words, REPEAT_WINDOW),
         lambda phrase, start: F.struct(phrase.alias("phrase"), start.alias("start")),
@@ -110,6 +102,18 @@ def _repeat_words(words: Column) -> Column:
     return F.when(may_repeat, let(starts, _covered_words)).otherwise(0)
 
 
+def _window_hashes(words: Column, width: int) -> Column:
+    """A hash of the `width` words from each word on, from those of its halves."""
+    if width == 1:
+        return words
+
+    def combine(halves: Column) -> Column:
+        second_halves = F.slice(halves, width // 2 + 1, F.size(halves))
+        return F.zip_with(halves, second_halves, lambda first, second: F.xxhash64(first, second))
+
+    return let(_window_hashes(words, width - width // 2), combine)
+
+
 def _starts_of_equal_neighbours(windows: Column) -> Column:
     def has_twin(window: Column, place: Column) -> Column:
         before, after = F.get(windows, place - 1), F.get(windows, place + 1)
