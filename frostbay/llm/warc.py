@@ -69,6 +69,15 @@ def read_sites(hosts: DataFrame, path: str) -> DataFrame:
     return _read_ranges(hosts.select(site_range(F.col("host"))), path)
 
 
+def with_payloads(records: DataFrame, path: str) -> DataFrame:
+    """Give the revisits among some records their payload, by looking up the responses they name."""
+    revisits = materialize(records.where("record_type = 'revisit'").drop("payload"))
+    named = read_urls(revisits.select(F.col("refers_to_url").alias("url")), path)
+    payloads = named.where("record_type = 'response'").select("payload_digest", "payload")
+    filled = revisits.join(payloads.dropDuplicates(["payload_digest"]), "payload_digest")
+    return records.where("record_type = 'response'").unionByName(filled)
+
+
 def _target_uri() -> Column:
     """The URL in a form that cannot break out of its header line."""
     uri = F.make_valid_utf8(text_or_empty("url"))

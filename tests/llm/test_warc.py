@@ -14,7 +14,7 @@ from frostbay.llm import queries
 from frostbay.llm.archive_files import Folder
 from frostbay.llm.capture_index import url_key
 from frostbay.llm.tables import SCHEMAS
-from frostbay.llm.warc import read_sites, read_urls, write_archive
+from frostbay.llm.warc import read_sites, read_urls, with_payloads, write_archive
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import frame, in_order, prose, stated
 
@@ -57,6 +57,14 @@ def test_every_page_is_found_once_and_equal_payloads_are_stored_once(spark, arch
     assert rows_of(records, *columns) == in_order(expected(n, html) for n, _, html in PAGES)
 
 
+def test_a_revisit_gets_its_payload_from_a_response_that_was_not_asked_for(spark, archive):
+    records = read_urls(frame(spark, SCHEMAS["pages"], [PAGES[0], PAGES[10]]), archive)
+    assert rows_of(with_payloads(records, archive), "page_id", "record_type", "payload") == [
+        (5, "revisit", BODY.encode()),
+        (12, "response", b"<p>"),
+    ]
+
+
 def test_the_files_are_warc_that_a_plain_sequential_reader_understands(archive):
     records, files = [], list(Path(archive, "records").iterdir())
     for file in files:
