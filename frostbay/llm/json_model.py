@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import os
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +40,8 @@ _SPACE_DROPPERS = (
 _SPACE_KEEPERS = ({"type": "ByteLevel", "use_regex": True},)
 
 _WORDS_PER_CALL = 256
+# A rare word that is one token in most vocabularies.
+_DIVIDER = "~"
 
 
 class JsonModel:
@@ -67,8 +68,7 @@ class JsonModel:
         if self._drops_spaces:
             words = pc.ascii_split_whitespace(texts)
             return self._words.encode(words.flatten().cast(pa.binary()), words.offsets.to_numpy())
-        encoded = self._library.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-        return Ragged.of_rows([np.array(it.ids, np.int32) for it in encoded])
+        return Ragged.of_rows(self._library_ids(texts.to_pylist()))
 
     def encode_with_spans(self, texts: pa.Array) -> tuple[Ragged, Ragged, Ragged]:
         """The ids of each UTF-8 text, and the byte offsets at which its tokens start and end."""
@@ -84,13 +84,19 @@ class JsonModel:
     def _encode_words(self, words: pa.Array) -> pa.Array:
         texts = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
         calls = [texts[at : at + _WORDS_PER_CALL] for at in range(0, len(texts), _WORDS_PER_CALL)]
-        ids, lengths = [], []
-        for call in calls:
-            encoded = self._library.encode(call, is_pretokenized=True, add_special_tokens=False)
-            ids.append(encoded.ids)
-            lengths.append(np.bincount(np.array(encoded.word_ids, int), minlength=len(call)))
-        values = np.fromiter(chain.from_iterable(ids), np.int32)
-        return Ragged.of_lengths(values, np.concatenate(lengths)).to_lists()
+        return pa.concat_arrays([self._encode_together(call).to_lists() for call in calls])
+
+    def _encode_together(self, words: list[str]) -> Ragged:
+        """One text of divided words is cheaper than many, if no word has the divider's token."""
+        divider, ids = self._library_ids([_DIVIDER, f" {_DIVIDER} ".join([*words, ""])])
+        is_divider = np.isin(ids, divider)
+        if len(divider) != 1 or is_divider.sum() != len(words):
+            return Ragged.of_rows(self._library_ids(words))
+        return Ragged(ids, np.append(0, np.flatnonzero(is_divider) + 1)).where(~is_divider)
+
+    def _library_ids(self, texts: list[str]) -> list[np.ndarray]:
+        encoded = self._library.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(it.ids, np.int32) for it in encoded]
 
 
 @lru_cache(maxsize=1)
