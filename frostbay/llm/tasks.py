@@ -73,6 +73,7 @@ def sliced_udf(
         for values in batches:
             for part in slices(values):
                 yield compute(values[part])
+        _release_memory()
 
     return F.arrow_udf(by_slice, returns)
 
@@ -87,6 +88,7 @@ def map_partitions(
     def by_partition(batches: Batches) -> Batches:
         for columns in compute(batch for batch in batches if batch.num_rows):
             yield from pa.table(columns, schema).to_batches()
+        _release_memory()
 
     return rows.mapInArrow(by_partition, returns)
 
@@ -109,3 +111,9 @@ def map_groups(
         return pa.table(compute(pa.concat_batches(group.to_batches())), schema)
 
     return rows.groupBy(*keys).applyInArrow(by_group, returns)
+
+
+def _release_memory() -> None:
+    """Spark keeps idle workers, whose allocators would each hold on to their peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
