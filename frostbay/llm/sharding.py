@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from frostbay.llm.hilbert import hilbert_index
-from frostbay.llm.relations import in_order, sum_of_earlier_runs
+from frostbay.llm.relations import in_order, sum_of_earlier_runs, text_bytes
 from frostbay.llm.scratch import Scratch, scratch_folder
 from frostbay.llm.tasks import ship_package, sliced_udf
 
 _PLACE = ("shard", "run", "slot", "curve")
+_BALLAST_BYTES = 2048
 
 
 def write_shards(
@@ -39,8 +40,8 @@ def write_shards(
     documents = documents.drop(*_PLACE)
     with scratch_folder(documents.sparkSession) as scratch:
         curve = _curve(documents, dimensions, bits, scratch)
-        located = documents.select(curve.alias("curve"), F.struct("*").alias("row"))
-        ranked, n_rows = _ranked(located, ["curve", "row.doc_id"], F.lit(1), scratch)
+        located, is_row = _with_ballast(documents, curve), F.isnotnull("row").cast("int")
+        ranked, n_rows = _ranked(located, ["curve", "doc_id"], is_row, scratch)
         # Shard s begins at rank ceil(s * n_rows / n_shards).
         shard = f"rank * {n_shards} DIV {max(n_rows, 1)}"
         slot = f"rank - (({shard}) * {n_rows} + {n_shards - 1}) DIV {n_shards}"
@@ -96,10 +97,24 @@ def _cell(value: Column, starts: Sequence[tuple[int, object]]) -> Column:
     return upper.otherwise(_cell(value, starts[:middle]))
 
 
+def _with_ballast(documents: DataFrame, curve: Column) -> DataFrame:
+    """Each `row` at its place on the curve, with an empty one for every few kilobytes of its text.
+
+    Spark cuts a sort into equally many rows, and long texts may be neighbours on the curve. With
+    the empty rows it cuts into about equally many bytes.
+    """
+    size = F.length(text_bytes()) if "text" in documents.columns else F.lit(0)
+    located = documents.select(
+        curve.alias("curve"), "doc_id", F.struct("*").alias("row"), size.alias("size")
+    )
+    copies = located.withColumn("copy", F.expr(f"explode(sequence(0, size DIV {_BALLAST_BYTES}))"))
+    return copies.selectExpr("curve", "doc_id", "if(copy = 0, row, NULL) AS row")
+
+
 def _ranked(
     rows: DataFrame, keys: Sequence[str], weight: Column, scratch: Scratch
 ) -> tuple[DataFrame, int]:
-    """The rows with `rank`, the weight of all rows before them, and the weight of all.
+    """The rows that weigh anything with `rank`, the weight before them, and the weight of all.
 
     Each sorted partition, a `run`, counts for itself, and only the runs' totals meet in one place.
     """
@@ -108,7 +123,7 @@ def _ranked(
     counted = in_order(rows.withColumn("weight", weight), *keys).withColumns(
         {"run": F.spark_partition_id(), "rank": earlier("weight")}
     )
-    runs = scratch.store(counted).rows
+    runs = scratch.store(counted.where("weight > 0")).rows
     totals = runs.groupBy("run").agg(F.sum("weight").alias("total"))
     starts = scratch.store(totals.withColumn("start", sum_of_earlier_runs("total", "run"))).rows
     ranked = runs.join(F.broadcast(starts), "run").withColumn("rank", F.expr("start + rank"))

@@ -66,6 +66,15 @@ def test_a_range_of_either_dimension_skips_most_files(spark, out):
     assert read_shards(spark, out, {"x": (70, 80)}).collect() == []
 
 
+def test_long_texts_that_are_neighbours_on_the_curve_spread_over_the_tasks(spark, out):
+    sized = spark.range(2000).selectExpr("id AS doc_id", "if(id < 1920, 1, 1000) AS n_chars")
+    noise = "array_join(transform(sequence(1, n_chars), n -> sha2(doc_id || '/' || n, 256)), '')"
+    write_shards(sized.withColumn("text", F.expr(noise)), out, ["n_chars"], n_shards=2)
+    runs = read_shards(spark, out).groupBy("run").agg(F.sum("n_chars").alias("size"))
+    sizes = [size for (size,) in rows_of(runs, "size")]
+    assert max(sizes) < 0.4 * sum(sizes)
+
+
 def test_the_sample_corpus_is_stored_whole(spark, sample_dir):
     shards = queries.document_shards(spark, sample_dir)
     assert_balanced_runs_of_the_curve(shards, 8)
