@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from frostbay.llm.relations import let, text_digest, text_or_empty, with_facts
 from frostbay.llm.shingles import SHINGLE_WORDS, exact_share, reaches, shingle_sets, word_hashes
-from frostbay.llm.tasks import sliced_udf
+from frostbay.llm.tasks import sliced_udf, small_batches
 from frostbay.llm.text_statistics import phrases_of, terms_of
 from frostbay.workspace import broadcast_if_small, materialize
 
@@ -70,7 +70,8 @@ def _verdicts(
     """One row per distinct text that contains an item."""
     items = materialize(_sketched_items(benchmark, threshold, width))
     index = items.select("partition", "item", "needed", F.explode("sketch").alias("hash"))
-    suspects = materialize(_suspects(documents, _sieves(index), width))
+    with small_batches(documents.sparkSession):
+        suspects = materialize(_suspects(documents, _sieves(index), width))
     candidates = (
         suspects.select("digest", F.explode("sketch").alias("hash"))
         .join(broadcast_if_small(index, row_bytes=48), "hash")

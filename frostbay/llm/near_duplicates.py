@@ -19,7 +19,7 @@ from frostbay.llm.crowds import remaining_links
 from frostbay.llm.lsh_forest import Forest
 from frostbay.llm.relations import text_digest, text_or_empty, with_facts
 from frostbay.llm.shingles import SHINGLE_WORDS, reaches, shingle_sets, word_hashes
-from frostbay.llm.tasks import sliced_udf
+from frostbay.llm.tasks import sliced_udf, small_batches
 from frostbay.llm.text_statistics import WORD, words_of
 from frostbay.workspace import broadcast_if_small, materialize
 
@@ -70,7 +70,8 @@ def drop_near_duplicates(
 
 def _classes(documents: DataFrame, threshold: float, width: int, forest: Forest) -> DataFrame:
     """Per distinct text: `digest`, `n_shingles`, `component_id`, and whether it `leads`."""
-    texts = materialize(_signed_texts(documents, width, forest))
+    with small_batches(documents.sparkSession):
+        texts = materialize(_signed_texts(documents, width, forest))
     found = materialize(forest.neighbours(texts.where("n_shingles > 0")))
     sets = materialize(_full_sets(documents, texts, found, width))
 

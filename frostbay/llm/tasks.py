@@ -7,6 +7,7 @@ import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 from itertools import pairwise
 from pathlib import Path
 
@@ -21,7 +22,7 @@ from pyspark.sql.udf import UserDefinedFunction
 
 import frostbay
 from frostbay.sources.files import Location
-from frostbay.workspace import shared_folder
+from frostbay.workspace import default_setting, shared_folder
 
 SLICE_BYTES = 2 << 20
 
@@ -46,6 +47,11 @@ def ship_package(spark: SparkSession) -> None:
     _supplied_contexts.add(spark.sparkContext)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """For actions that send whole texts to Python. Each batch is buffered on both sides."""
+    return default_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", 2 * SLICE_BYTES)
+
+
 def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut byte strings or lists into runs of at most `limit` bytes plus one value."""
     if pa.types.is_list(values.type):
