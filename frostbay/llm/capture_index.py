@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frostbay.llm.archive_files import Folder, read_member
-from frostbay.llm.relations import in_order, let
+from frostbay.llm.relations import in_order, let, spread
 from frostbay.llm.tasks import Batches, Columns, map_batches, map_partitions, rows_in
 
 _CAPTURE = ("key", "file", "offset", "length")
@@ -88,7 +88,7 @@ def find_captures(ranges: DataFrame, path: str) -> DataFrame:
     listed = spark.read.schema(_INDEX_FILES).parquet(f"{path}/files").collect()
     files = sorted(map(tuple, listed))
     routed = map_batches(ranges.select("low", "high").distinct(), partial(_route, files), _ROUTED)
-    by_file = routed.repartition("file").sortWithinPartitions("file", "low")
+    by_file = spread(routed, "file").sortWithinPartitions("file", "low")
     return map_partitions(by_file, partial(_search, Folder.of(spark, path)), _CAPTURES)
 
 

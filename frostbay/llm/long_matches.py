@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from frostbay.llm.anchors import Sampling
 from frostbay.llm.ragged import Ragged, run_numbers
-from frostbay.llm.relations import in_order
+from frostbay.llm.relations import in_order, shuffle_partitions
 from frostbay.llm.scratch import Scratch
 from frostbay.llm.tasks import Columns, map_batches, map_groups
 
@@ -36,8 +36,7 @@ def repeated_windows(
 ) -> DataFrame:
     """Rows of `segment`, `start` and `end` that cover all repeated windows of matching anchors."""
     most_windows = matches.count() * (sampling.length - sampling.depth + 1)
-    n_partitions = int(segments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_buckets = max(n_partitions, most_windows // _WINDOWS_PER_BUCKET)
+    n_buckets = max(shuffle_partitions(segments), most_windows // _WINDOWS_PER_BUCKET)
 
     ordered = in_order(_contexts(segments, matches), "suffix", "segment", "position")
     compare = partial(_compare, sampling, n_buckets)

@@ -65,6 +65,16 @@ def in_order(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartitionByRange(*keys, F.spark_partition_id()).sortWithinPartitions(*keys)
 
 
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Partition small rows that stand for much work, which Spark would leave to few tasks."""
+    return rows.repartition(shuffle_partitions(rows), *keys)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's number of tasks after a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def sum_of_earlier_runs(amount: str, run: str) -> Column:
     """The sum over all earlier rows of a summary that has one row per sorted partition."""
     earlier = Window.orderBy(run).rowsBetween(Window.unboundedPreceding, -1)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from frostbay.llm.archive_files import Folder, read_member
 from frostbay.llm.capture_index import find_captures, site_range, url_key, url_range, write_index
-from frostbay.llm.relations import text_bytes, text_or_empty
+from frostbay.llm.relations import spread, text_bytes, text_or_empty
 from frostbay.llm.tasks import SLICE_BYTES, Batches, Columns, map_partitions, rows_in, slices
 from frostbay.workspace import broadcast_if_small, materialize
 
@@ -162,12 +162,9 @@ def _write_records(folder: Folder, max_file_bytes: int, batches: Batches) -> Ite
 
 
 def _read_ranges(ranges: DataFrame, path: str) -> DataFrame:
-    places = (
-        find_captures(ranges, f"{path}/index")
-        .select("file", "offset", "length")
-        .repartition("file", F.floor(F.col("offset") / _READ_BYTES))
-        .sortWithinPartitions("file", "offset")
-    )
+    found = find_captures(ranges, f"{path}/index").select("file", "offset", "length")
+    stretch = F.floor(F.col("offset") / _READ_BYTES)
+    places = spread(found, "file", stretch).sortWithinPartitions("file", "offset")
     read = partial(_read_records, Folder.of(ranges.sparkSession, f"{path}/records"))
     return _parse(map_partitions(places, read, "warc string, http string, payload binary"))
 
