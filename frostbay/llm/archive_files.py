@@ -54,7 +54,7 @@ class Folder:
         A task that is run again therefore replaces its file by an equal one or writes another,
         and never changes bytes that some index points to.
         """
-        files, folder = self._resolve()
+        files, folder = self.resolve()
         files.create_dir(folder)
         draft = f"{folder}/_{uuid.uuid4().hex}.open"
         with files.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
@@ -65,10 +65,11 @@ class Folder:
 
     def open(self, name: str) -> pa.NativeFile:
         """A file for `read_member`."""
-        files, folder = self._resolve()
+        files, folder = self.resolve()
         return files.open_input_file(f"{folder}/{name}")
 
-    def _resolve(self) -> tuple[FileSystem, str]:
+    def resolve(self) -> tuple[FileSystem, str]:
+        """PyArrow's file system for this folder, and the folder's path in it."""
         return FileSystem.from_uri(self.uri.removeprefix("file:").replace("s3a://", "s3://", 1))
 
 
