@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostbay.llm.decontamination import find_contamination
+from frostbay.llm.lexical_search import search, write_search_index
 from frostbay.llm.near_duplicates import near_duplicates
 from frostbay.llm.pieces import encode_pieces
+from frostbay.llm.prefix_trie import FIGURES, build_trie
 from frostbay.llm.quality import judge_quality, learn_quality_rules
 from frostbay.llm.ragged import Ragged
 from frostbay.llm.relations import text_bytes
@@ -25,6 +27,7 @@ from frostbay.llm.tables import read_table, tokenizer_file
 from frostbay.llm.tasks import sliced_udf
 from frostbay.llm.token_counts import count_tokens
 from frostbay.llm.token_store import read_tokens, write_tokens
+from frostbay.llm.toxicity import learn_lexicon, score_toxicity
 from frostbay.llm.warc import read_urls, write_archive
 from frostbay.workspace import output_folder
 
@@ -33,6 +36,7 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 CONTEXT_TOKENS = 4096
 SHARD_DIMENSIONS = ("lang", "source", "n_chars")
+TOXIC_SCORE = 0.7
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,6 +136,41 @@ def piece_round_trip(
     )
 
 
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every distinct beginning of a conversation, with who shares it and what that saves."""
+    return prefix_report(read_table(spark, data_dir, "conversations"))
+
+
+def prefix_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The figures of each node of `build_trie`, and a digest of the ids that end there."""
+    return build_trie(turns, conversations).with_end_digests().select(*FIGURES, "ends_sha256")
+
+
+def benchmark_neighbours(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 10
+) -> DataFrame:
+    """Index all documents, and rank the `k` that match each benchmark item best by BM25."""
+    path = f"{output_folder(spark, out_dir)}/search_index"
+    write_search_index(_texts(spark, data_dir), path)
+    return search(read_table(spark, data_dir, "benchmark"), path, k)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn a lexicon from two thirds of the labels, and score every document with it.
+
+    The labels of the `held_out` third stay unseen, so that they can measure the scores.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    documents = _texts(spark, data_dir)
+    lexicon = learn_lexicon(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(documents, lexicon).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+    )
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
