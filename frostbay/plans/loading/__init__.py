@@ -15,6 +15,7 @@ from frostbay.plans.loading.ledger import (
     run_state_save,
 )
 from frostbay.plans.loading.monthly import backfill_months, monthly_load_run, scheduled_month_close
+from frostbay.plans.loading.recovery import run_state_rebuild
 
 __all__ = [
     "backfill_months",
@@ -24,6 +25,7 @@ __all__ = [
     "fifo_ledger_events",
     "monthly_load_run",
     "raw_tables_register",
+    "run_state_rebuild",
     "run_state_restore",
     "run_state_save",
     "scheduled_month_close",

@@ -39,7 +39,7 @@ def run_state_restore(spark: SparkSession, data_dir: str, out_dir: str | None =
     def restore_and_initialise() -> DataFrame:
         states = materialize(opening_states(spark, data_dir))
         unsaved = states.where(F.isnull("save_id")).join(lake.saves(), list(ROOM), "left_anti")
-        lake.save_states(state.as_saves(unsaved))
+        lake.states.append(state.as_saves(unsaved))
         return states
 
     restored, _ = run_together(
@@ -85,12 +85,12 @@ def run_state_save(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     booked_until = F.when(F.col("last_ts") >= F.col("next_start"), next_month_start("last_ts"))
     ends = opening.withColumn("next_start", F.coalesce(booked_until, "next_start"))
     closing = materialize(bookkeeping.final_states(fifo.book(weighings, opening), ends))
-    Lake(spark, output_folder(spark, out_dir)).save_states(state.as_saves(closing))
+    Lake(spark, output_folder(spark, out_dir)).states.append(state.as_saves(closing))
     return closing.select(
         *ROOM,
         "next_start",
         "next_batch_id",
         *state.queue_figures(),
-        F.array_join(F.col("queue.batch_id").cast("array<string>"), ",").alias("open_batch_ids"),
+        state.queue_ids(),
         state.state_json().alias("state_json"),
     )

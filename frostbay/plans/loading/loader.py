@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +24,7 @@ from frostbay.sources import state
 from frostbay.sources.frames import readings_of, unsound_frames
 from frostbay.sources.inputs import read_input
 from frostbay.sources.lake import Lake
+from frostbay.sources.provenance import LOAD, is_loaded, signed
 from frostbay.sources.schemas import BATCHES, EVENTS, FRAMES, STATES, TELEMETRY, WEIGHINGS
 from frostbay.sources.tables import Table
 from frostbay.workspace import materialize, run_together
@@ -39,7 +39,7 @@ class Cadence:
 
     run_of: Callable[[Column | str], Column]
     following: Callable[[date], date]
-    drops: Callable[[Lake, str, str], Table]
+    drops: Callable[..., Table]
     folder: str
 
 
@@ -53,6 +53,9 @@ class Loader:
 
     It works on *periods*: states with one more column, `period_end`. A room's period runs from
     its `next_start` up to, not including, that midnight, at which a run must end.
+
+    The input includes the late rows that the lake has taken in, and any further `late` ones. It
+    can be narrowed to some `rooms`.
     """
 
     spark: SparkSession
@@ -60,16 +63,18 @@ class Loader:
     lake: Lake
     cadence: Cadence
     fruit: str | None = None
+    rooms: DataFrame | None = None
+    late: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def read(self, name: str) -> DataFrame:
         """One of the waiting inputs."""
-        return self._of_fruit(read_input(self.spark, self.data_dir, name))
+        return self._narrowed(self._whole_input(name))
 
     def states(self, resume: bool = True) -> DataFrame:
         """Every room's state. `resume` counts the saves that loads have left in the lake."""
         saves = self.read(STATES)
         if resume:
-            saves = saves.unionByName(self._of_fruit(self.lake.saves()))
+            saves = saves.unionByName(self._narrowed(self.lake.saves()))
         return materialize(state.restore(saves, self.read(WEIGHINGS), self.read(FRAMES)))
 
     def quarantine_saves(self) -> None:
@@ -78,8 +83,8 @@ class Loader:
 
     def runs_with_input(self) -> list[date]:
         """The first days of the months or days for which any fruit has input, in order."""
-        weighed = read_input(self.spark, self.data_dir, WEIGHINGS).select("ts")
-        logged = read_input(self.spark, self.data_dir, FRAMES).select("minute_ts")
+        weighed = self._whole_input(WEIGHINGS).select("ts")
+        logged = self._whole_input(FRAMES).select("minute_ts")
         runs = weighed.union(logged).select(self.cadence.run_of("ts")).distinct()
         return sorted(run for (run,) in runs.collect())
 
@@ -95,8 +100,8 @@ class Loader:
         Every run gets its drops, if only empty ones. Given the `runs` that have input, all others
         are skipped instead, and their drops are neither read nor written.
 
-        New rows are added as new files. Only a drop that already holds rows of a room's period is
-        rewritten, without them, so loading a period again doubles nothing. All three tables are
+        New rows take the place of what earlier loads wrote for the same periods, and of stored
+        readings and batches with their key. All other stored rows stay. All three tables are
         written before any is published and the states are saved last, so a stop never leaves a
         state ahead of its drops.
         """
@@ -107,11 +112,13 @@ class Loader:
         frames = self.read(FRAMES).where(self.in_runs("minute_ts", reached))
 
         def draft(name: str, rows: DataFrame) -> str:
-            drops = self.drops(name)
-            own = partial(in_periods, periods=periods, time=LOADED_AT[name])
-            stale = drops.folders_holding(own, folders)
-            expected = folders if runs is None else ()
-            return drops.draft_append(rows, stale, partial(own, how="left_anti"), expected)
+            time = LOADED_AT[name]
+            return self.lake.traced(name, self.cadence.drops, time).draft_load(
+                signed(rows, LOAD, self.cadence.run_of(time)),
+                folders,
+                own=lambda stored, how: in_periods(stored, periods, time, how, only=is_loaded()),
+                expected=folders if runs is None else (),
+            )
 
         def draft_ledger() -> list:
             weighings = self.read(WEIGHINGS).where(self.in_runs("ts", reached))
@@ -120,7 +127,9 @@ class Loader:
                 self.spark,
                 lambda: draft(EVENTS, bookkeeping.ledger_events(movements)),
                 lambda: draft(BATCHES, bookkeeping.closed_batches(movements)),
-                lambda: self.lake.draft_states(_saves(movements, periods, save_every_month)),
+                lambda: self.lake.states.draft_append(
+                    signed(_saves(movements, periods, save_every_month), LOAD)
+                ),
             )
 
         (events, batches, saves), telemetry, _ = run_together(
@@ -135,7 +144,7 @@ class Loader:
         return reached
 
     def landed(self, runs: Sequence[date]) -> DataFrame:
-        """The rows in the drops of some runs, as one narrow table. No other drop is listed.
+        """The rows that loads wrote for some runs, as one narrow table. No other drop is listed.
 
         It has the room, `raw_table`, the row's time as `ts`, and for events `event_type` and
         `mass_kg`.
@@ -145,16 +154,24 @@ class Loader:
             drops, time = self.drops(name), LOADED_AT[name]
             folders = [drops.layout.matching(**{self.cadence.folder: run}) for run in runs]
             details = ("event_type", "mass_kg") if name == EVENTS else ()
-            rows = drops.read_folders(folders).where(self.in_runs(time, runs))
+            rows = drops.scan(folders).where(is_loaded() & self.in_runs(time, runs))
             return rows.selectExpr(*ROOM, f"'{name}' AS raw_table", f"{time} AS ts", *details)
 
-        return self._of_fruit(union_all(map(narrow, LOADED_AT)))
+        return self._narrowed(union_all(map(narrow, LOADED_AT)))
 
     def in_runs(self, time: str, runs: Sequence[date]) -> Column:
         """Literal bounds reach the Parquet scan, which each room's own period cannot."""
         return in_spans(time, [(run, self.cadence.following(run)) for run in runs])
 
-    def _of_fruit(self, rows: DataFrame) -> DataFrame:
+    def _whole_input(self, name: str) -> DataFrame:
+        parts = [read_input(self.spark, self.data_dir, name)]
+        if (taken_in := self.lake.late_input(name)).is_readable():
+            parts.append(taken_in.read())
+        return union_all(parts + [self.late[name]] if name in self.late else parts)
+
+    def _narrowed(self, rows: DataFrame) -> DataFrame:
+        if self.rooms is not None:
+            rows = rows.join(self.rooms, list(ROOM), "left_semi").select(*rows.columns)
         return rows if self.fruit is None else rows.where(F.col("fruit_type") == self.fruit)
 
     def _reach(
@@ -167,8 +184,14 @@ class Loader:
         return sorted(map(layout.folder, labels)), sorted({label[run] for label in labels})
 
 
-def in_periods(rows: DataFrame, periods: DataFrame, time: str, how: str = "left_semi") -> DataFrame:
-    """The rows whose `time` lies in their room's period, or with `left_anti` all others.
+def in_periods(
+    rows: DataFrame,
+    periods: DataFrame,
+    time: str,
+    how: str = "left_semi",
+    only: Column | None = None,
+) -> DataFrame:
+    """The rows that meet `only` and lie in their room's period, or with `left_anti` all others.
 
     The join is on room and day, so that a busy room spreads over its days.
     """
@@ -177,7 +200,7 @@ def in_periods(rows: DataFrame, periods: DataFrame, time: str, how: str = "left_
     )
     same_room = " AND ".join(f"{key} = _{key}" for key in ROOM)
     inside = F.expr(f"{same_room} AND date({time}) = _day AND {time} >= next_start")
-    return rows.join(days, inside, how)
+    return rows.join(days, inside if only is None else inside & only, how)
 
 
 def _each_day() -> Column:

@@ -21,6 +21,7 @@ from frostbay.sources.payloads import (
     unsound_payloads,
     weather_hours,
 )
+from frostbay.sources.provenance import LOAD, is_loaded, no_rows, signed
 from frostbay.sources.schemas import PAYLOADS, RAW_TABLES, SOIL_DEFAULTS, WEATHER, WEIGHINGS
 from frostbay.workspace import output_folder, run_together
 
@@ -128,17 +129,14 @@ def _month_to_close(loader: Loader, trigger_date: date | None) -> date:
 
 
 def _load_weather(loader: Loader, payloads: DataFrame, month: date) -> DataFrame:
-    """Upsert the month's fetched hours into its weather drop and return that drop."""
+    """Upsert the month's fetched hours into its weather drop and return all loaded ones."""
     fetched = weather_hours(payloads, read_input(loader.spark, loader.data_dir, SOIL_DEFAULTS))
     hours = newest_hours(fetched.where(month_of("datetime") == str(month)))
-    table = loader.lake.monthly_drops(WEATHER)
-    folders = [table.layout.folder({"month": month})]
-
-    def others(stored: DataFrame) -> DataFrame:
-        return stored.join(hours, ["plant_id", "datetime"], "left_anti")
-
-    table.publish(table.draft_merge(hours, folders, others, create_empty=True))
-    return table.read_folders(folders)
+    weather = loader.lake.traced(WEATHER, Lake.monthly_drops)
+    folders = [weather.drops.layout.folder({"month": month})]
+    loaded = signed(hours, LOAD, month_of("datetime"))
+    weather.drops.publish(weather.draft_load(loaded, folders, own=no_rows, expected=folders))
+    return weather.drops.scan(folders).where(is_loaded())
 
 
 def _with_saved_state(report: DataFrame, month: str, lake: Lake) -> DataFrame:

@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import re
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import Any
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# What tells one state of a file from another. `file` is a URI, with its special characters escaped.
+FILE_FACTS = "file string, bytes bigint, modified timestamp"
+
 
 @dataclass(frozen=True)
 class Location:
-    """A file or folder. It can be looked at, created and moved, but never deleted."""
+    """A file or folder. Only `own_files` deletes anything through it."""
 
     uri: str
     _file_system: Any
@@ -30,7 +36,11 @@ class Location:
         return cls(file_system.makeQualified(given).toString(), file_system, path_class)
 
     def __truediv__(self, child: str) -> Location:
-        return self._at(f"{self.uri}/{child}")
+        return self.resolve(f"{self.uri}/{child}")
+
+    def resolve(self, uri: str) -> Location:
+        """Another place on the same file system, given in full."""
+        return Location(uri, self._file_system, self._path_class)
 
     @property
     def name(self) -> str:
@@ -40,7 +50,7 @@ class Location:
     @property
     def parent(self) -> Location:
         """The folder that holds this one."""
-        return self._at(self.uri.rpartition("/")[0])
+        return self.resolve(self.uri.rpartition("/")[0])
 
     def exists(self) -> bool:
         """Whether anything is at this path."""
@@ -60,6 +70,15 @@ class Location:
         """The paths that match any of some globs of equal depth, asked for in one call."""
         return sorted({*self.find("{" + ",".join(patterns) + "}")}) if patterns else []
 
+    def find_first(self, pattern: str) -> Location | None:
+        """One match of a glob, reached through only the first match of each of its parts."""
+        place = self
+        for part in pattern.strip("/").split("/"):
+            if not (found := self._file_system.globStatus((place / part)._path())):
+                return None
+            place = place / found[0].getPath().getName()
+        return place
+
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""
         self._file_system.mkdirs(self._path())
@@ -78,15 +97,51 @@ class Location:
         finally:
             stream.close()
 
-    def _at(self, uri: str) -> Location:
-        return Location(uri, self._file_system, self._path_class)
+    def read(self) -> bytes:
+        """The content of a small file."""
+        stream = self._file_system.open(self._path())
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def delete_file(self) -> None:
+        """Delete this file. A folder with content is refused."""
+        self._file_system.delete(self._path(), False)
 
     def _path(self) -> Any:
         return self._path_class(self.uri)
 
 
+def file_facts() -> list[Column]:
+    """The `FILE_FACTS` of the file that a row was read from."""
+    known_as = {"file": "file_path", "bytes": "file_size", "modified": "file_modification_time"}
+    return [F.col(f"_metadata.{fact}").alias(name) for name, fact in known_as.items()]
+
+
+def list_files(spark: SparkSession, places: Sequence[str]) -> DataFrame:
+    """The `FILE_FACTS` of all data files at or below some places. None of them is opened."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return reader.load([without_globs(place) for place in places]).select(*file_facts())
+
+
+def literal_path(file: str) -> str:
+    """The path under which Spark's readers find the `file` of some facts, and nothing else."""
+    return without_globs(unquote(file))
+
+
+def without_globs(path: str) -> str:
+    """A path in which Spark's readers take no character for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def empty_parquet(schema: StructType) -> bytes:
     """A Parquet file with typed columns and no rows."""
+    return parquet_bytes(to_arrow_schema(schema).empty_table())
+
+
+def parquet_bytes(rows: pa.Table) -> bytes:
+    """A few rows as a Parquet file."""
     sink = pa.BufferOutputStream()
-    pq.write_table(to_arrow_schema(schema).empty_table(), sink)
+    pq.write_table(rows, sink)
     return sink.getvalue().to_pybytes()

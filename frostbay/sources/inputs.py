@@ -2,16 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from frostbay.functions.clock import on_days
 from frostbay.sources.files import Location
-from frostbay.sources.schemas import LOOKUPS, SCHEMAS
+from frostbay.sources.schemas import BATCHES, LOOKUPS, SCHEMAS, TIME_COLUMN
 from frostbay.sources.tables import settled_path
 
 MAX_LOOKUP_BYTES = 4 * 1024 * 1024
 
+_DATED_FOLDERS = ("date=????-??-??", "month=????-??-01", "fruit=*/month=????-??-01")
+
+
+class DatedFolders(NamedTuple):
+    """A table's folders by the first day of their `date` or `month`, whichever is the `unit`."""
+
+    unit: str
+    by_start: dict[date, list[str]]
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table `name` lies in a data folder."""
@@ -36,6 +50,48 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return F.broadcast(rows) if is_small else rows
 
 
+def read_if_present(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like `read_input`, but a table that the folder lacks has no rows."""
+    is_present = Location.of(spark, settled_path(spark, table_path(data_dir, name))).exists()
+    return read_input(spark, data_dir, name) if is_present else no_input(spark, name)
+
+
+def read_days(spark: SparkSession, data_dir: str, name: str, days: Collection[date]) -> DataFrame:
+    """Like `read_input`, for some days of a raw table. In a lake, no other drop is even listed.
+
+    That cannot hold for batches, which are dated by their arrival but filed when they close.
+    """
+    path = settled_path(spark, table_path(data_dir, name))
+    dated, is_wanted = dated_folders(spark, path), on_days(TIME_COLUMN[name], days)
+    if dated is None or name == BATCHES:
+        return read_input(spark, data_dir, name).where(is_wanted)
+    starts = sorted({day.replace(day=1) if dated.unit == "month" else day for day in days})
+    if not (folders := [folder for start in starts for folder in dated.by_start.get(start, ())]):
+        return no_input(spark, name)
+    rows = spark.read.schema(SCHEMAS[name]).option("basePath", path).parquet(*folders)
+    return without_nan(rows.where(F.col(dated.unit).isin(starts) & is_wanted), name)
+
+
+def dated_folders(spark: SparkSession, path: str) -> DatedFolders | None:
+    """The folders of a table that lies wholly in folders of days or months, else None."""
+    home = Location.of(spark, path)
+    for pattern in _DATED_FOLDERS:
+        found, anything = home.find(pattern), "/".join("[^_.]*" for _ in pattern.split("/"))
+        if found and found == home.find(anything):
+            by_start: dict[date, list[str]] = {}
+            for folder in found:
+                start = date.fromisoformat(folder.rpartition("=")[2])
+                by_start.setdefault(start, []).append((home / folder).uri)
+            return DatedFolders("date" if pattern.startswith("date") else "month", by_start)
+    return None
+
+
+def no_input(spark: SparkSession, name: str) -> DataFrame:
+    """Table `name` without any rows."""
+    nulls = [f"CAST(NULL AS {it.dataType.simpleString()}) AS {it.name}" for it in SCHEMAS[name]]
+    return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+
+
 def without_nan(rows: DataFrame, name: str) -> DataFrame:
     """The declared columns of table `name`, with NaN replaced by null.
 

@@ -5,15 +5,18 @@ Its tables are named like inputs, so a lake is itself a data folder that any job
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from frostbay.domain import ROOM
 from frostbay.sources.files import Location, empty_parquet
-from frostbay.sources.inputs import table_path
-from frostbay.sources.schemas import RAW_TABLES, SCHEMAS, STATES, TIME_COLUMN, WEATHER
+from frostbay.sources.inputs import read_raw, table_path
+from frostbay.sources.provenance import WRITER, TracedDrops
+from frostbay.sources.schemas import RAW_TABLES, ROW_KEYS, SCHEMAS, STATES, TIME_COLUMN, WEATHER
 from frostbay.sources.tables import Layout, Table
+from frostbay.workspace import run_together
 
 # Any fruit name as a distinct, non-empty folder name that needs no escaping on any file system.
 _FRUIT_FOLDER = "if(fruit_type = '', '~', translate(url_encode(fruit_type), '%*', '~!'))"
@@ -38,9 +41,29 @@ class Lake:
         time = time or TIME_COLUMN[name]
         return self._table(name, Layout({"date": f"to_date({time})"}, ("plant_id", time)))
 
+    def traced(
+        self, name: str, drops: Callable[..., Table], time: str | None = None
+    ) -> TracedDrops:
+        """A raw table as `monthly_drops` or `daily_drops`, with the rows that were displaced."""
+        displaced = drops(Lake(self.spark, f"{self.root}/displaced"), name)
+        return TracedDrops(drops(self, name, time), displaced, ROW_KEYS[name])
+
+    def fill_from(self, data_dir: str, names: Sequence[str] = RAW_TABLES) -> None:
+        """Store the recorded history of each raw table that the lake lacks as monthly drops."""
+
+        def fill(name: str) -> None:
+            if not (drops := self.monthly_drops(name)).exists():
+                drops.replace(read_raw(self.spark, data_dir, name))
+
+        run_together(self.spark, *[partial(fill, name) for name in names])
+
+    def late_input(self, name: str) -> Table:
+        """The rows of a waiting input that came late, and that a rerun has taken in."""
+        return Table(self.spark, table_path(f"{self.root}/late_input", name), SCHEMAS[name])
+
     @property
     def states(self) -> Table:
-        """The saved carry-over states, in the same form as the `run_state` input."""
+        """The carry-over states, in the form of the `run_state` input. Saves are only added."""
         return self._table(STATES, Layout())
 
     def saves(self) -> DataFrame:
@@ -48,14 +71,6 @@ class Lake:
         self.states.recover()
         return self.states.read()
 
-    def draft_states(self, saves: DataFrame) -> str:
-        """Write the state table with `run_state` rows upserted; return the version to publish."""
-        return self.states.draft_upsert(saves, ["save_id", *ROOM])
-
-    def save_states(self, saves: DataFrame) -> None:
-        """Upsert `run_state` rows, all of them or none."""
-        self.states.publish(self.draft_states(saves))
-
     def quarantine(self, name: str, rejected: DataFrame, key: str) -> None:
         """Keep rejected rows of input `name` for inspection, each `key` once."""
         path = f"{self.root}/quarantine/{name}"
@@ -81,7 +96,7 @@ class Lake:
         return view
 
     def _table(self, name: str, layout: Layout) -> Table:
-        return Table(self.spark, table_path(self.root, name), SCHEMAS[name], layout)
+        return Table(self.spark, table_path(self.root, name), SCHEMAS[name], layout, [WRITER])
 
 
 def _quoted(identifier: str) -> str:

@@ -1,54 +1,171 @@
-"""Taking over the drops of a single site, whose files differ a little from the lake's."""
+"""Taking the drops of single sites into the shared lake.
+
+Such files were written by many versions of many tools. Each is therefore read by its own footer:
+names match in any case or by a known older name, types are converted, and a plant or fruit that a
+file has no column for is taken from the site. The files themselves are only read.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import partial
+from urllib.parse import unquote
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import StructField
 
+from frostbay.domain import ROOM
 from frostbay.functions.clock import slot_start
+from frostbay.operators.reshape import union_all
+from frostbay.sources.files import Location, literal_path
+from frostbay.sources.footers import StoredColumn, files_by_columns
+from frostbay.sources.inputs import no_input
 from frostbay.sources.lake import Lake
-from frostbay.sources.schemas import SCHEMAS
-from frostbay.workspace import default_setting
+from frostbay.sources.provenance import is_history
+from frostbay.sources.schemas import RAW_TABLES, SCHEMAS, TIME_COLUMN
+from frostbay.sources.tables import folders_listed_in_bulk
+from frostbay.workspace import broadcast_if_small, default_setting, run_together
 
+# What older installations call a column.
+OLDER_NAMES = {"event_ts": "timestamp"}
 
-def import_drops(
-    lake: Lake,
-    name: str,
-    path: str,
-    called: Mapping[str, str] | None = None,
-    constants: Mapping[str, object] | None = None,
-    nanoseconds: bool = False,
+# The Spark type that can read a column, by how Arrow's name of its type begins. Others are text.
+_NANOSECONDS = "timestamp[ns"
+_READ_AS = {
+    _NANOSECONDS: "bigint",
+    "timestamp": "timestamp_ntz",
+    "date": "date",
+    "bool": "boolean",
+    "int": "bigint",
+    "uint64": "decimal(20, 0)",
+    "uint": "bigint",
+    "float": "float",
+    "double": "double",
+}
+
+
+@dataclass(frozen=True)
+class Site:
+    """An installation's folder, with the plant and fruit to assume where its files name none.
+
+    `tables` says where in the folder each raw table to import lies. By default all four are, from
+    a folder such as `events` or `events_ext.parquet`, whichever exists.
+    """
+
+    folder: str
+    plant_id: str | None = None
+    fruit_type: str | None = None
+    tables: Mapping[str, str] = field(default_factory=dict)
+
+    def places(self, spark: SparkSession) -> list[tuple[str, Location]]:
+        """Each raw table that the site has, with its folder."""
+        home = Location.of(spark, self.folder)
+        usual = [(it, home / it.removesuffix("_ext")) for it in RAW_TABLES]
+        usual += [(it, home / f"{it}.parquet") for it in RAW_TABLES]
+        named = [(name, Location.of(spark, f"{home.uri}/{it}")) for name, it in self.tables.items()]
+        places = named or [(name, place) for name, place in usual if place.exists()]
+        if not places or not self.tables.keys() <= {*RAW_TABLES}:
+            raise ValueError(f"{self.folder} must hold some of {', '.join(RAW_TABLES)}")
+        return places
+
+
+def import_sites(
+    lake: Lake, sites: Sequence[Site], called: Mapping[str, str] | None = None
 ) -> None:
-    """Make all Parquet files below `path` the first content of the lake's raw table `name`.
+    """Import some sites at once, each in place of what was imported for its plant before.
 
-    Column names match in any case, and `called` gives those that the files spell differently, as in
-    `{"event_ts": "timestamp"}`. `constants` fills columns the files lack, such as the `plant_id` of
-    one site's weather. `nanoseconds` is for times in the unit that pandas 2 writes by default.
+    A site with a fruit leaves the plant's other rooms alone. Rows that loads or merges wrote stay,
+    and so do all values, NaN, wall times and repeated rows. `called` gives further names by which
+    the files know a column. Each table changes as a whole or not at all.
     """
-    drops, called, constants = lake.monthly_drops(name), called or {}, constants or {}
-    if drops.exists():
-        raise FileExistsError(f"{drops.path} already holds drops")
-
-    def in_nanoseconds(field: StructField) -> bool:
-        return nanoseconds and field.dataType == TimestampNTZType()
-
-    def as_stored(field: StructField) -> StructField:
-        kind = LongType() if in_nanoseconds(field) else field.dataType
-        return StructField(called.get(field.name, field.name), kind)
-
-    def as_declared(field: StructField) -> Column:
-        if field.name in constants:
-            return F.lit(constants[field.name]).cast(field.dataType)
-        value = F.col(as_stored(field).name)
-        if in_nanoseconds(field):
-            return slot_start(F.call_function("div", value, F.lit(1000)), 1e-6)
-        return value
-
-    fields = SCHEMAS[name].fields
-    reader = lake.spark.read.schema(StructType([as_stored(field) for field in fields]))
+    places = {name: {} for name in RAW_TABLES}
+    for site in sites:
+        for name, place in site.places(lake.spark):
+            places[name][place.uri] = site
+    names = OLDER_NAMES | dict(called or {})
+    steps = [partial(_import_table, lake, name, it, names) for name, it in places.items() if it]
     with default_setting(lake.spark, "spark.sql.legacy.parquet.nanosAsLong", "true"):
-        files = reader.option("recursiveFileLookup", True).parquet(path)
-        drops.replace(files.select(*[as_declared(field).alias(field.name) for field in fields]))
+        with folders_listed_in_bulk(lake.spark):
+            run_together(lake.spark, *steps)
+
+
+def _import_table(
+    lake: Lake, name: str, sites: Mapping[str, Site], called: Mapping[str, str]
+) -> None:
+    groups = files_by_columns(lake.spark, list(sites)).items()
+    parts = [_read_alike(lake.spark, name, *group, sites, called) for group in groups]
+    history = union_all([no_input(lake.spark, name), *parts])
+    traced = lake.traced(name, Lake.monthly_drops)
+    if not traced.drops.exists():
+        traced.drops.replace(history)
+        return
+
+    claims = broadcast_if_small(_claims(history, list(sites.values())), row_bytes=100)
+    is_claimed = is_history() & (F.col("plant_id") == F.col("_plant"))
+    if "fruit_type" in history.columns:
+        is_claimed &= F.isnull("_fruit") | (F.col("fruit_type") == F.col("_fruit"))
+    version = traced.draft_import(history, lambda stored, how: stored.join(claims, is_claimed, how))
+    traced.drops.publish(version)
+
+
+def _claims(history: DataFrame, sites: Sequence[Site]) -> DataFrame:
+    """The rooms whose history an import replaces. A null `_fruit` stands for the whole plant."""
+    declared = history.sparkSession.createDataFrame(_tags(sites))
+    fruit = "fruit_type" if "fruit_type" in history.columns else "NULL"
+    return declared.union(history.selectExpr("plant_id", fruit)).distinct().toDF("_plant", "_fruit")
+
+
+def _read_alike(
+    spark: SparkSession,
+    name: str,
+    columns: Sequence[StoredColumn],
+    files: Sequence[str],
+    sites: Mapping[str, Site],
+    called: Mapping[str, str],
+) -> DataFrame:
+    """The rows of files that have the same columns, as raw table `name`."""
+    spelled, declared = {column.name.lower(): column for column in columns}, SCHEMAS[name]
+    aliases = {it: called.get(it, it).lower() for it in declared.names}
+    sources = {it: spelled.get(it, spelled.get(alias)) for it, alias in aliases.items()}
+    if sources[TIME_COLUMN[name]] is None:
+        raise ValueError(f"{files[0]} has no column for {TIME_COLUMN[name]}")
+    schema = ", ".join(f"`{it.name}` {_read_as(it)}" for it in sources.values() if it)
+    stored = spark.read.schema(schema).parquet(*map(literal_path, files), recursiveFileLookup=True)
+
+    lacking = [it for it in ROOM if it in sources and sources[it] is None]
+    values = [_converted(sources[it.name], it) for it in declared if it.name not in lacking]
+    if not lacking:
+        return stored.select(*values)
+    tags = _tags([_site_of(file, sites) for file in files]).select(lacking)
+    if unknown := [it for it in lacking if tags[it].null_count]:
+        raise ValueError(f"files like {files[0]} have no {unknown[0]}, and their site names none")
+    by_file = spark.createDataFrame(tags.append_column("file", pa.array(files)))
+    rows = stored.select(*values, F.col("_metadata.file_path").alias("file"))
+    return rows.join(broadcast_if_small(by_file, F.length("file") + 100), "file").drop("file")
+
+
+def _read_as(column: StoredColumn) -> str:
+    fitting = (kind for start, kind in _READ_AS.items() if column.kind.startswith(start))
+    return next(fitting, "string")
+
+
+def _converted(source: StoredColumn | None, target: StructField) -> Column:
+    value = F.col(f"`{source.name}`") if source else F.lit(None)
+    if source and source.kind.startswith(_NANOSECONDS):
+        value = slot_start(F.call_function("div", value, F.lit(1000)), 1e-6)
+    return value.cast(target.dataType).alias(target.name)
+
+
+def _site_of(file: str, sites: Mapping[str, Site]) -> Site:
+    place = unquote(file)
+    while place and place not in sites:
+        place = place.rpartition("/")[0]
+    return sites[place]
+
+
+def _tags(sites: Sequence[Site]) -> pa.Table:
+    columns = [pa.array([getattr(site, name) for site in sites], pa.string()) for name in ROOM]
+    return pa.table(columns, list(ROOM))

@@ -45,6 +45,14 @@ TIME_COLUMN = {
     WEATHER: "datetime",
 }
 
+# What makes two rows of a raw table versions of each other. Events have no such key.
+ROW_KEYS = {
+    TELEMETRY: ("plant_id", "fruit_type", "datetime"),
+    EVENTS: (),
+    BATCHES: ("plant_id", "fruit_type", "batch_id", "arrival_ts"),
+    WEATHER: ("plant_id", "datetime"),
+}
+
 SENSORS = (
     "t_room",
     "t_pulp",

@@ -25,7 +25,10 @@ INITIAL_BATCH_ID = 1
 # How a missing time is written in saved states.
 NO_TIME = "NaT"
 
-_QUEUE_FIELDS = {
+# A point in a room's history, which can be saved more than once.
+POINT_KEY = (*ROOM, "next_start")
+
+QUEUE_FIELDS = {
     "batch_id": "bigint",
     "arrival_ts": "timestamp_ntz",
     "mass_kg_initial": "double",
@@ -61,11 +64,18 @@ def or_initial(states: DataFrame) -> DataFrame:
     return states.withColumns({name: F.coalesce(name, value) for name, value in initial.items()})
 
 
-def readable_saves(saves: DataFrame) -> DataFrame:
-    """Every readable save as a state, not only each room's newest."""
-    queue = F.transform("active_batches", _typed_batch).alias("queue")
+def saved_points(saves: DataFrame) -> DataFrame:
+    """The newest readable save of each room and `next_start`, with its state in place of JSON."""
     readable = _parsed(saves).where(F.isnull("reason"))
-    return readable.select(*ROOM, "next_start", "next_batch_id", queue)
+    parsed = readable.select(*saves.columns, "next_start", "next_batch_id", "active_batches")
+    newest = latest(parsed.drop("state_json"), POINT_KEY, ["saved_at", "save_id"])
+    queue = F.transform("active_batches", _typed_batch)
+    return newest.withColumn("queue", queue).drop("active_batches")
+
+
+def readable_saves(saves: DataFrame) -> DataFrame:
+    """The state of every room at every point that was saved, not only at its last."""
+    return saved_points(saves).select(*POINT_KEY, "next_batch_id", "queue")
 
 
 def unreadable_saves(saves: DataFrame) -> DataFrame:
@@ -76,17 +86,13 @@ def unreadable_saves(saves: DataFrame) -> DataFrame:
 def as_saves(states: DataFrame) -> DataFrame:
     """States as `run_state` rows that outrank the save they continue, named by `saved_at`.
 
-    A room's later states outrank its earlier ones. `save_id` follows from room and `next_start`,
-    so saving the same point again replaces the earlier save in an upsert.
+    A room's later states outrank its earlier ones. Saving a point again takes a new `save_id`.
     """
     now = wall_time(datetime.now(timezone.utc).replace(tzinfo=None))
     ordinal = F.row_number().over(Window.partitionBy(*ROOM).orderBy("next_start"))
-    return states.select(
-        F.shiftrightunsigned(F.xxhash64(*ROOM, "next_start"), 1).alias("save_id"),
-        *ROOM,
-        (F.greatest("saved_at", now) + ordinal * seconds(1e-6)).alias("saved_at"),
-        state_json().alias("state_json"),
-    )
+    timed = states.withColumn("saved_at", F.greatest("saved_at", now) + ordinal * seconds(1e-6))
+    save_id = F.shiftrightunsigned(F.xxhash64(*POINT_KEY, "saved_at", now), 1).alias("save_id")
+    return timed.select(save_id, *ROOM, "saved_at", state_json().alias("state_json"))
 
 
 def state_json() -> Column:
@@ -122,9 +128,14 @@ def queue_figures() -> list[Column]:
     return [F.array_size("queue").cast("bigint").alias("open_batches"), mass.alias("open_mass_kg")]
 
 
+def queue_ids() -> Column:
+    """`open_batch_ids`: the ids of the current row's queue in order, joined by commas."""
+    return F.array_join(F.col("queue.batch_id").cast("array<string>"), ",").alias("open_batch_ids")
+
+
 def _parsed(saves: DataFrame) -> DataFrame:
     """Batch members are read as text, so that one of a wrong type spoils only itself."""
-    batch = ", ".join(f"{name} string" for name in _QUEUE_FIELDS)
+    batch = ", ".join(f"{name} string" for name in QUEUE_FIELDS)
     members = f"next_start string, next_batch_id bigint, active_batches array<struct<{batch}>>"
     reason = (
         F.when(F.isnull("is_complete"), "not complete JSON")
@@ -146,7 +157,7 @@ def _typed_batch(batch: Column) -> Column:
             return parse_iso(text)
         return nan_as_null(text.try_cast(kind)) if kind == "double" else text.try_cast(kind)
 
-    return record(**{name: typed(batch[name], kind) for name, kind in _QUEUE_FIELDS.items()})
+    return record(**{name: typed(batch[name], kind) for name, kind in QUEUE_FIELDS.items()})
 
 
 def _time_text(time: Column) -> Column:

@@ -3,7 +3,8 @@
 Spark's overwrite modes delete old files before the new ones are in place. Here a change is first
 written in full beside the table, then marked as pending, and only then swapped in by renaming
 folders. A failed job leaves the table as it was. An interrupted swap reads as if it had ended, and
-the next change finishes it. What a swap replaces is kept under `_versions/<table>/`.
+the next change finishes it. What a swap replaces is kept under `_versions/<table>/`, beside the
+record of the changes.
 
 A table takes one writer at a time, on a file system that renames folders atomically.
 """
@@ -21,11 +22,13 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from frostbay.operators.reshape import derive, union_all
+from frostbay.sources import own_files
+from frostbay.sources.changes import WHOLE_TABLE, Change, ChangeLog
 from frostbay.sources.files import Location, empty_parquet
 from frostbay.workspace import default_setting
 
 # A version holds a whole table, or partitions that replace others and files that join others.
-_WHOLE, _PARTS, _ADDED, _REPLACED = "table", "partitions", "added", "replaced"
+_WHOLE, _PARTS, _ADDED, REPLACED = "table", "partitions", "added", "replaced"
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
@@ -35,11 +38,13 @@ class Layout:
     """Partition folders, as SQL expressions by folder name, and the row order inside each file.
 
     Without `shuffled` every task writes to every folder, which is cheaper if there are only a few.
+    A task starts another file after `max_file_rows`, if that is set.
     """
 
     partition_by: Mapping[str, str] = field(default_factory=dict)
     cluster_by: Sequence[str] = ()
     shuffled: bool = True
+    max_file_rows: int | None = None
 
     @property
     def pattern(self) -> str:
@@ -76,16 +81,21 @@ class Layout:
 
 @dataclass(frozen=True)
 class Table:
-    """A table with a declared schema, which need not exist yet."""
+    """A table with a declared schema, which need not exist yet.
+
+    `audit` names further text columns that rows may bring along. They are stored and survive every
+    rewrite, but only `scan` shows them.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     layout: Layout = field(default_factory=Layout)
+    audit: Sequence[str] = ()
 
     def recover(self) -> None:
         """Finish a swap that was interrupted. Only the table's writer may do so."""
-        for version in _pending(self._home):
+        for version in self._log.pending_versions():
             self._swap(version)
 
     def exists(self) -> bool:
@@ -93,21 +103,54 @@ class Table:
         self.recover()
         return self._home.exists()
 
+    def is_readable(self) -> bool:
+        """Like `exists`, for a reader, who must leave an interrupted swap as it is."""
+        return self._home.exists() or bool(self._log.pending_versions())
+
+    def is_partitioned(self) -> bool:
+        """Recover, then tell whether the table exists and has no files outside its folders."""
+        return self.exists() and self._home.find_first("*.parquet") is None
+
+    def marks(self) -> dict[str, int]:
+        """Recover, then give the marks that were published with the table's changes."""
+        self.recover()
+        return self._log.marks()
+
     def read(self, where: Column | str | None = None) -> DataFrame:
         """The table's rows. `where` may use the partition columns to skip folders."""
-        rows = self._current()
+        rows = self.scan()
         return self._unlabelled(rows if where is None else rows.where(where))
 
     def read_folders(self, folders: Sequence[str]) -> DataFrame:
         """The rows of the partitions that some names or globs match, without listing any others."""
-        return self._unlabelled(self._current(folders))
+        return self._unlabelled(self.scan(folders))
+
+    def scan(self, folders: Sequence[str] | None = None) -> DataFrame:
+        """All rows or those of some folders, with their partition and audit columns."""
+        for version in self._log.pending_versions():
+            draft, wanted = self._log.versions / version, folders
+            if (draft / _WHOLE).exists():
+                return self._scan_matching(draft / _WHOLE, wanted)
+            staying = [WHOLE_TABLE]
+            if self.layout.partition_by:
+                wanted = [self.layout.pattern] if wanted is None else wanted
+                staying = sorted({*self._home.find_all(wanted)} - {*self._drafted_folders(version)})
+            coming = [self._scan_matching(draft / scope, wanted) for scope in (_PARTS, _ADDED)]
+            return union_all([self._scan(self._home, staying), *coming])
+        return self._scan_matching(self._home, folders)
 
     def folders_of(self, rows: DataFrame) -> list[str]:
         """The names of the partition folders that `rows` fall into."""
         return sorted(map(self.layout.folder, self.layout.labels_of(rows)))
 
-    def folders_holding(self, chosen: RowFilter, folders: Sequence[str]) -> list[str]:
-        """Those of some folders in which `chosen` finds a row."""
+    def files_in(self, folders: Sequence[str]) -> list[str]:
+        """The data files of the partitions that some names or globs match."""
+        patterns = [f"{folder}/[^_.]*.parquet" for folder in folders]
+        return self._home.find_all(patterns) if self.exists() else []
+
+    def folders_holding(self, chosen: RowFilter, folders: Sequence[str] | None = None) -> list[str]:
+        """Those of some folders, by default all, in which `chosen` finds a row."""
+        folders = [self.layout.pattern] if folders is None else folders
         if not (stored := self._home.find_all(folders) if self.exists() else []):
             return []
         labels = chosen(self._scan(self._home, stored)).select(*self.layout.partition_by)
@@ -115,7 +158,11 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self.publish(self._write(self._labelled(rows), _WHOLE))
+        self.publish(self.draft_replacement(rows))
+
+    def append(self, rows: DataFrame) -> None:
+        """Add `rows` as further files."""
+        self.publish(self.draft_append(rows))
 
     def create_if_absent(self, rows: DataFrame) -> None:
         """Make `rows` the table unless it exists already."""
@@ -135,6 +182,10 @@ class Table:
         """
         self.publish(self.draft_upsert(rows, keys, stale, folders))
 
+    def draft_replacement(self, rows: DataFrame) -> str:
+        """Write `rows` as the whole table and return the version to `publish`."""
+        return self._write(self._labelled(rows), _WHOLE)
+
     def draft_upsert(
         self,
         rows: DataFrame,
@@ -151,7 +202,7 @@ class Table:
         if not self.exists():
             return self._write(self._labelled(rows), _WHOLE)
         if not self.layout.partition_by:
-            return self._write(self._labelled(rows).unionByName(others(self.read())), _WHOLE)
+            return self._write(union_all([self._labelled(rows), others(self.scan())]), _WHOLE)
         reached = self.folders_of(stale) if folders is None else folders
         return self.draft_merge(rows, reached, others)
 
@@ -175,7 +226,7 @@ class Table:
         if not stored:
             self._check_layout()
         elif keep is not None:
-            content = content.unionByName(keep(self._scan(self._home, stored)))
+            content = union_all([content, keep(self._scan(self._home, stored))])
         version = self._write(content, _PARTS, folders if create_empty else stored)
         if strays := {*self._drafted_folders(version)} - {*folders}:
             raise ValueError(f"rows for {min(strays)} would displace that part of {self.path}")
@@ -187,7 +238,6 @@ class Table:
         stale: Sequence[str] = (),
         keep: RowFilter | None = None,
         expected: Sequence[str] = (),
-        label: str = "",
     ) -> str:
         """Write `rows` as further files of their partitions and return the version to `publish`.
 
@@ -196,64 +246,56 @@ class Table:
         """
         content = self._labelled(rows)
         if not self.exists():
-            return self._write(content, _WHOLE, expected, label)
+            return self._write(content, _WHOLE, expected)
         self._check_layout()
+        if not self.layout.partition_by:
+            return self._write(content, _ADDED)
         stale = self._home.find_all(stale)
         if stale and keep is not None:
-            content = content.unionByName(keep(self._scan(self._home, stale)))
+            content = union_all([content, keep(self._scan(self._home, stale))])
         absent = {*expected} - {*self._home.find_all(expected)}
-        version = self._write(content, _PARTS, [*stale, *absent], label)
-        draft = self._versions / version
+        version = self._write(content, _PARTS, [*stale, *absent])
+        draft = self._log.versions / version
         for name in {*self._home.find_all(self._drafted_folders(version))} - {*stale}:
             (draft / _PARTS / name).move_to(draft / _ADDED / name)
         return version
 
-    def has_published(self, label: str) -> bool:
-        """Recover, then tell whether a change with this label is in the table."""
-        return self.exists() and bool(self._versions.find(f"*-{label}/published"))
-
-    def publish(self, version: str) -> None:
-        """Swap a written version in."""
-        self.recover()
-        (self._versions / "pending" / version).create()
+    def publish(self, version: str, **marks: int) -> Change:
+        """Swap a written version in, together with new values for some of the table's marks."""
+        marks, draft = self.marks() | marks, self._log.versions / version
+        replaced = self._home.find_all(self._drafted_folders(version))
+        if (draft / _WHOLE).exists() and self._home.exists():
+            replaced = [WHOLE_TABLE]
+        change = Change(version, replaced, self._drafted_folders(version, _ADDED), marks)
+        self._log.begin(change)
         self._swap(version)
+        return change
 
     @cached_property
     def _home(self) -> Location:
         return Location.of(self.spark, self.path)
 
     @cached_property
-    def _versions(self) -> Location:
-        return _versions_of(self._home)
+    def _log(self) -> ChangeLog:
+        return ChangeLog(self._home)
 
     def _unlabelled(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self.schema.names)
 
     def _labelled(self, rows: DataFrame) -> DataFrame:
-        return self.layout.label(self._unlabelled(rows))
+        audit = [name for name in self.audit if name in rows.columns]
+        return self.layout.label(rows.selectExpr(*self.schema.names, *audit))
 
     @cached_property
     def _no_rows(self) -> DataFrame:
         nulls = [f"CAST(NULL AS {it.dataType.simpleString()}) AS {it.name}" for it in self.schema]
+        nulls += [f"string(NULL) AS {name}" for name in self.audit]
         return self.layout.label(self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0"))
 
-    def _current(self, folders: Sequence[str] | None = None) -> DataFrame:
-        """All rows or those of some folders, taking what an unfinished swap has yet to move in."""
-        for version in _pending(self._home):
-            draft, wanted = self._versions / version, folders
-            if (draft / _WHOLE).exists():
-                return self._scan_matching(draft / _WHOLE, wanted)
-            if self.layout.partition_by:
-                wanted = [self.layout.pattern] if wanted is None else wanted
-                staying = {*self._home.find_all(wanted)} - {*self._drafted_folders(version)}
-                coming = [self._scan_matching(draft / scope, wanted) for scope in (_PARTS, _ADDED)]
-                return union_all([self._scan(self._home, sorted(staying)), *coming])
-        return self._scan_matching(self._home, folders)
-
     def _scan_matching(self, base: Location, folders: Sequence[str] | None) -> DataFrame:
         if not base.exists():
             return self._no_rows
-        return self._scan(base, [""] if folders is None else base.find_all(folders))
+        return self._scan(base, [WHOLE_TABLE] if folders is None else base.find_all(folders))
 
     def _scan(self, base: Location, folders: Sequence[str]) -> DataFrame:
         """The rows in some folders, with the partition columns that their paths spell."""
@@ -269,31 +311,35 @@ class Table:
         if foreign := found - {*self.layout.partition_by}:
             raise ValueError(f"{self.path} is partitioned by {min(foreign)}, unlike the new rows")
 
-    def _write(
-        self, labelled: DataFrame, scope: str, expected: Sequence[str] = (), label: str = ""
-    ) -> str:
-        moment = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}"
-        version = "-".join(filter(None, [moment, uuid.uuid4().hex[:12], label]))
-        target = self._versions / version / scope
-        arranged = self.layout.arrange(labelled)
+    def _write(self, labelled: DataFrame, scope: str, expected: Sequence[str] = ()) -> str:
+        version = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+        target = self._log.versions / version / scope
+        writer = self.layout.arrange(labelled).write.partitionBy(*self.layout.partition_by)
+        if self.layout.max_file_rows:
+            writer = writer.option("maxRecordsPerFile", self.layout.max_file_rows)
         with folders_written_in_parallel(self.spark):
-            arranged.write.partitionBy(*self.layout.partition_by).parquet(target.uri)
-        for name in {*expected} - {*target.find_all(expected)}:
-            (target / name / f"empty-{version}.parquet").create(empty_parquet(self.schema))
+            writer.parquet(target.uri)
+        if written := target.find_first(f"{self.layout.pattern}/*.parquet"):
+            own_files.remember(self._home, written.name)
+        if unwritten := {*expected} - {*target.find_all(expected)}:
+            own_files.remember(self._home, empty := f"empty-{uuid.uuid4()}.parquet")
+            for name in unwritten:
+                (target / name / empty).create(empty_parquet(self.schema))
         return version
 
-    def _drafted_folders(self, version: str) -> list[str]:
-        drafted = self._versions / version / _PARTS
-        return drafted.find(self.layout.pattern) if drafted.exists() else []
+    def _drafted_folders(self, version: str, scope: str = _PARTS) -> list[str]:
+        drafted = self._log.versions / version / scope
+        is_divided = self.layout.partition_by and drafted.exists()
+        return drafted.find(self.layout.pattern) if is_divided else []
 
     def _swap(self, version: str) -> None:
         """Move in what is left of a version. Stopping between any two renames is safe."""
-        source = self._versions / version
+        source = self._log.versions / version
         if (source / _WHOLE).exists():
-            moves = [(source / _WHOLE, self._home, source / _REPLACED)]
+            moves = [(source / _WHOLE, self._home, source / REPLACED)]
         else:
             moves = [
-                (source / _PARTS / name, self._home / name, source / _REPLACED / name)
+                (source / _PARTS / name, self._home / name, source / REPLACED / name)
                 for name in self._drafted_folders(version)
             ]
         for new, live, old in moves:
@@ -301,24 +347,18 @@ class Table:
                 live.move_to(old)
             new.move_to(live)
         if (source / _ADDED).exists():
-            for name in (source / _ADDED).find(f"{self.layout.pattern}/*.parquet"):
+            for name in (source / _ADDED).find(f"{self.layout.pattern}/*.parquet".lstrip("/")):
                 (source / _ADDED / name).move_to(self._home / name)
-        (self._versions / "pending" / version).move_to(source / "published")
+        self._log.finish(version)
 
 
 def settled_path(spark: SparkSession, path: str) -> str:
     """`path`, for reading it as plain Parquet. Amid a swap that would silently miss rows."""
-    if versions := _pending(Location.of(spark, path)):
+    if versions := ChangeLog(Location.of(spark, path)).pending_versions():
         raise OSError(f"{path} is amid change {versions[0]}; let its job end, or run it again")
     return path
 
 
-def replaced_folders(spark: SparkSession, path: str) -> list[Location]:
-    """What each change took out of a table, oldest first, laid out as it was in the table."""
-    versions = _versions_of(Location.of(spark, path))
-    return [versions / name for name in versions.find(f"[0-9]*/{_REPLACED}")]
-
-
 def folders_written_in_parallel(spark: SparkSession) -> AbstractContextManager[None]:
     """Spark would leave a small table to one task, however many folders that has to create."""
     return default_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "8k")
@@ -335,11 +375,3 @@ def store(rows: DataFrame, path: str, layout: Layout | None = None) -> DataFrame
     table = Table(rows.sparkSession, path, rows.schema, layout or Layout())
     table.replace(rows)
     return table.read()
-
-
-def _versions_of(table: Location) -> Location:
-    return table.parent / "_versions" / table.name
-
-
-def _pending(table: Location) -> list[str]:
-    return (_versions_of(table) / "pending").find("[0-9]*")

@@ -25,5 +25,10 @@ def has_statement(name: str) -> bool:
 
 def statement(name: str) -> str:
     """The text of `<name>.sql` with its subqueries filled in."""
-    text = _files()[name].read_text(encoding="utf-8")
+    return with_subqueries(_files()[name])
+
+
+def with_subqueries(file: Path) -> str:
+    """The text of any SQL file, with the statements that it names filled in."""
+    text = file.read_text(encoding="utf-8")
     return _SUBQUERY.sub(lambda used: f"(\n{statement(used[1])})", text)

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from frostbay.domain import ROOM
 from frostbay.sources.schemas import SCHEMAS
@@ -30,7 +31,8 @@ def duck(data_dir: str | Path, sql: str) -> pa.Table:
         for name in SCHEMAS:
             path = Path(data_dir) / f"{name}.parquet"
             if path.exists() and name in sql:
-                database.register(name, pq.read_table(path, partitioning=None))
+                schema = to_arrow_schema(SCHEMAS[name])
+                database.register(name, pq.read_table(path, schema=schema, partitioning=None))
         return database.sql(sql).to_arrow_table()
 
 

@@ -22,3 +22,14 @@ def stopped_at(owner: object, name: str, when: Callable[..., bool]) -> Iterator[
         patch.setattr(owner, name, guarded)
         with pytest.raises(Exception, match="stopped by the test"):
             yield
+
+
+def publishing(name: str, after: int = 0) -> Callable[..., bool]:
+    """Accepts the publication of a table once it has been published `after` times."""
+    seen = []
+
+    def when(table, version):
+        seen.append(is_named := table.path.endswith(f"{name}.parquet"))
+        return is_named and sum(seen) > after
+
+    return when

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+import os
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -135,3 +137,21 @@ def copy_tables(source: str, folder: Path, **tables: Iterable[dict]) -> str:
     """A copy of a data folder in which the given tables are exchanged."""
     others = {name: pq.read_table(Path(source, f"{name}.parquet")).to_pylist() for name in SCHEMAS}
     return write_tables(folder, **others | tables)
+
+
+@contextmanager
+def unreadable(*files: Path) -> Iterator[None]:
+    """Deliberately corrupt some files for a block, keeping their size and time."""
+
+    def overwrite(file: Path, content: bytes) -> None:
+        modified = file.stat().st_mtime_ns
+        file.write_bytes(content)
+        os.utime(file, ns=(modified, modified))
+
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        overwrite(file, bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        overwrite(file, content)

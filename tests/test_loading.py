@@ -10,41 +10,16 @@ import pytest
 
 from frostbay.plans import loading, warehouse
 from frostbay.plans.loading.loader import LOADED_AT
-from frostbay.sources import state
 from frostbay.sources.inputs import read_input
 from frostbay.sources.schemas import BATCHES, EVENTS, SCHEMAS, STATES, TELEMETRY, WEATHER
 from frostbay.sources.tables import Table
 from tests import samples
 from tests.comparing import assert_same_rows, data_files, rows_of, stated
-from tests.failures import stopped_at
+from tests.failures import publishing, stopped_at
+from tests.lakes import assert_same_drops, drops_of, saved_states
 from tests.samples import at, frame, weighing
 
 
-def drops_of(spark, lake):
-    return {name: read_input(spark, lake, name).toArrow() for name in LOADED_AT}
-
-
-def assert_same_drops(actual, expected):
-    for name in expected:
-        assert_same_rows(actual[name], expected[name])
-
-
-def saved_states(spark, lake):
-    saves = state.readable_saves(read_input(spark, lake, STATES))
-    return saves.selectExpr("* EXCEPT (queue)", "inline_outer(queue)").toArrow()
-
-
-def publishing(name, after=0):
-    """Accepts the publication of a table once it has been published `after` times."""
-    seen = []
-
-    def when(table, version):
-        seen.append(table.path.endswith(f"{name}.parquet"))
-        return seen[-1] and sum(seen) > after
-
-    return when
-
-
 def test_a_month_repeated_from_the_same_state_leaves_the_same_drops(spark, awkward_dir, out):
     with stopped_at(Table, "publish", publishing(BATCHES)):
         loading.monthly_load_run(spark, awkward_dir, out)

@@ -10,12 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from frostbay import cli
 from frostbay.plans.loading import raw_tables_register
 from frostbay.sources.files import Location
-from frostbay.sources.inputs import read_input
 from frostbay.sources.lake import Lake
-from frostbay.sources.migration import import_drops
 from frostbay.sources.schemas import EVENTS, RAW_TABLES, SCHEMAS
 from frostbay.sources.tables import Layout, Table, settled_path
 from tests import samples
@@ -100,13 +97,13 @@ def test_a_stopped_replacement_is_not_mistaken_for_an_absent_table(tens, pairs):
 @pytest.mark.parametrize("renames_done", range(5))
 def test_an_append_spares_stored_files_and_survives_a_stop(tens, pairs, out, renames_done):
     stored, renames = data_files(f"{out}/ten=0"), count()
-    version = tens.draft_append(pairs((3, "new"), (35, "new")), stale=["ten=1"], label="once")
-    assert not tens.has_published("once")
+    version = tens.draft_append(pairs((3, "new"), (35, "new")), stale=["ten=1"])
+    assert tens.marks() == {}
     with stopped_at(Location, "move_to", lambda *_: next(renames) == renames_done):
-        tens.publish(version)
+        tens.publish(version, delivery=3)
     for _ in ("amid the swap", "after it"):
         assert rows_of(tens.read(), "key") == [(1,), (2,), (3,), (21,), (35,)]
-        assert tens.has_published("once")
+        assert tens.marks() == {"delivery": 3}
     assert stored < data_files(f"{out}/ten=0")
 
 
@@ -137,21 +134,3 @@ def test_a_named_table_sees_later_drops_and_ignores_untyped_empty_ones(spark, ou
     arrival = samples.arrow(EVENTS, [samples.event("2024-02-03", "arrival", 1, 5.0)])
     pq.write_table(arrival, filled / "drop.parquet")
     assert_same_rows(spark.table(name), arrival)
-
-
-def test_drops_written_by_pandas_for_one_site_can_be_imported_once(spark, tmp_path, out):
-    arrival = samples.event("2024-03-10T02:30:00.000007", "arrival", 1, 5.0, tunnel_exit_temp_c=1.0)
-    drop = pd.DataFrame([arrival]).drop(columns="plant_id").astype({"event_ts": "datetime64[ns]"})
-    drop = drop.rename(columns={"event_ts": "timestamp", "mass_kg": "Mass_KG"})
-    monthly = tmp_path / "site" / "monthly"
-    monthly.mkdir(parents=True)
-    drop.to_parquet(monthly / "march.parquet", index=False)
-    pd.DataFrame(columns=drop.columns).to_parquet(monthly / "april.parquet", index=False)
-
-    command = ["site_drops_import", str(tmp_path), "--out-dir", out, "--nanoseconds"]
-    command += ['--folders={"events_ext": "site"}', '--called={"event_ts": "timestamp"}']
-    for _ in range(2):
-        assert cli.main([*command, '--constants={"plant_id": "north"}'], spark) == 0
-        assert_same_rows(read_input(spark, out, EVENTS), [arrival])
-    with pytest.raises(FileExistsError):
-        import_drops(Lake(spark, out), EVENTS, str(monthly))
