@@ -17,8 +17,10 @@ from frostbay.plans.warehouse.energy_models import (
 from frostbay.plans.warehouse.incremental import batch_mart_merge, energy_mart_incremental
 from frostbay.plans.warehouse.plants import plant_dimension
 from frostbay.plans.warehouse.staging import stg_batches, stg_events, stg_satellite, stg_telemetry
+from frostbay.plans.warehouse.workflows import backfill_to_dashboard, lake_retention
 
 __all__ = [
+    "backfill_to_dashboard",
     "batch_mart_merge",
     "dashboard_daily_cop",
     "dashboard_daily_energy",
@@ -29,6 +31,7 @@ __all__ = [
     "int_energy_daily",
     "int_evaporator_hourly",
     "int_telemetry_hourly",
+    "lake_retention",
     "mart_batch_quality",
     "mart_energy_overview",
     "plant_dimension",

@@ -1,27 +1,53 @@
-"""The warehouse run: all ten models, each built from the stored models before it."""
+"""The warehouse run: all ten models, each built from the stored models before it.
+
+Each raw table feeds a branch of models in which no row depends on two months. Staging tables lie in
+folders of a day and the others in folders of a month, so single months can be built again.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from frostbay.domain import ROOM
+from frostbay.functions.clock import month_of
 from frostbay.operators.reshape import union_all
-from frostbay.plans.warehouse import batch_models, energy_models, staging
-from frostbay.sources.tables import store
+from frostbay.plans.warehouse import batch_models, energy_models
+from frostbay.plans.warehouse.staging import STAGING
+from frostbay.sources.files import FILE_FACTS, file_facts
+from frostbay.sources.inputs import no_input, read_raw
+from frostbay.sources.schemas import BATCHES, RAW_TABLES, TELEMETRY, TIME_COLUMN
+from frostbay.sources.tables import Layout, Table
 from frostbay.workspace import materialize, output_folder, run_together
 
-# Each model's layer, and the column whose sum serves as its control total.
+# Takes a model's name and rows, and returns the rows on which later models build.
+Keep = Callable[[str, DataFrame], DataFrame]
+
+
+class Model(NamedTuple):
+    """A model's layer, the column that dates its rows, and the one whose sum checks them."""
+
+    layer: str
+    time: str
+    control: str
+
+
 MODELS = {
-    "stg_telemetry": ("staging", "w_compressor_kw"),
-    "stg_events": ("staging", "mass_kg"),
-    "stg_batches": ("staging", "mass_kg_initial"),
-    "stg_satellite": ("staging", "temp_2m"),
-    "int_telemetry_hourly": ("intermediate", "compressor_energy_kwh"),
-    "int_evaporator_hourly": ("intermediate", "q_sensible_kw"),
-    "int_energy_daily": ("intermediate", "daily_compressor_energy_kwh"),
-    "int_batch_summary": ("intermediate", "mass_kg_initial"),
-    "mart_energy_overview": ("marts", "daily_compressor_energy_kwh"),
-    "mart_batch_quality": ("marts", "total_mass_kg"),
+    "stg_telemetry": Model("staging", "datetime", "w_compressor_kw"),
+    "stg_events": Model("staging", "event_ts", "mass_kg"),
+    "stg_batches": Model("staging", "arrival_ts", "mass_kg_initial"),
+    "stg_satellite": Model("staging", "datetime", "temp_2m"),
+    "int_telemetry_hourly": Model("intermediate", "date", "compressor_energy_kwh"),
+    "int_evaporator_hourly": Model("intermediate", "date", "q_sensible_kw"),
+    "int_energy_daily": Model("intermediate", "date", "daily_compressor_energy_kwh"),
+    "int_batch_summary": Model("intermediate", "arrival_date", "mass_kg_initial"),
+    "mart_energy_overview": Model("marts", "date", "daily_compressor_energy_kwh"),
+    "mart_batch_quality": Model("marts", "month", "total_mass_kg"),
 }
 
 
@@ -39,49 +65,78 @@ def build_warehouse(spark: SparkSession, raw_dir: str, warehouse_dir: str) -> di
     The four raw tables feed independent branches, which run side by side. A model that fails
     keeps its old table and ends its branch; the others finish before the failure is raised.
     """
-    tables: dict[str, DataFrame] = {}
+    steps = [partial(build_branch, spark, raw_dir, warehouse_dir, it) for it in RAW_TABLES]
+    return {name: rows for branch in run_together(spark, *steps) for name, rows in branch.items()}
+
 
-    def stage(model: staging.StagingModel) -> DataFrame:
-        tables[model.name] = model.build(spark, raw_dir, warehouse_dir)
-        return tables[model.name]
+def build_branch(
+    spark: SparkSession, raw_dir: str, warehouse_dir: str, source: str
+) -> dict[str, DataFrame]:
+    """Replace the models of one raw table, then the record of the files they were built from."""
+    raw, record = read_raw(spark, raw_dir, source), files_taken(spark, warehouse_dir, source)
+    models: dict[str, DataFrame] = {}
 
     def keep(name: str, rows: DataFrame) -> DataFrame:
-        tables[name] = store(rows, f"{warehouse_dir}/{name}")
-        return tables[name]
+        table = _table(warehouse_dir, source, name, rows)
+        table.replace(rows)
+        models[name] = table.read()
+        return models[name]
 
-    def energy_branch() -> None:
-        readings = stage(staging.STAGED_TELEMETRY)
-        totals = materialize(energy_models.hourly_totals(readings))
+    _, taken = run_together(
+        spark,
+        lambda: derive_branch(source, raw, keep),
+        lambda: record.draft_replacement(months_by_file(raw, source)),
+    )
+    record.publish(taken)
+    return models
+
+
+def derive_branch(
+    source: str, raw: DataFrame, keep: Keep, share: Callable[[DataFrame], DataFrame] = materialize
+) -> None:
+    """Pass each model of a raw table's rows to `keep`. `share` gets what two models both read."""
+    staged = keep(STAGING[source].name, STAGING[source].rows(raw))
+    if source == TELEMETRY:
+        totals = share(energy_models.hourly_totals(staged))
         hourly, evaporator = run_together(
-            spark,
+            raw.sparkSession,
             lambda: keep("int_telemetry_hourly", energy_models.telemetry_hourly(totals)),
             lambda: keep("int_evaporator_hourly", energy_models.evaporator_hourly(totals)),
         )
         daily = keep("int_energy_daily", energy_models.energy_daily(hourly))
         keep("mart_energy_overview", energy_models.energy_overview(daily, evaporator))
-
-    def quality_branch() -> None:
-        batches = stage(staging.STAGED_BATCHES)
-        summary = keep("int_batch_summary", batch_models.batch_summary(batches))
+    elif source == BATCHES:
+        summary = keep("int_batch_summary", batch_models.batch_summary(staged))
         keep("mart_batch_quality", batch_models.batch_quality(summary))
 
-    run_together(
-        spark,
-        energy_branch,
-        quality_branch,
-        lambda: stage(staging.STAGED_EVENTS),
-        lambda: stage(staging.STAGED_WEATHER),
-    )
+
+def branch_tables(spark: SparkSession, warehouse_dir: str, source: str) -> dict[str, Table]:
+    """The stored models of one raw table by name, whether or not they exist."""
+    tables: dict[str, Table] = {}
+
+    def declare(name: str, rows: DataFrame) -> DataFrame:
+        tables[name] = _table(warehouse_dir, source, name, rows)
+        return rows
+
+    derive_branch(source, no_input(spark, source), declare, share=lambda rows: rows)
     return tables
 
 
-def control_totals(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+def files_taken(spark: SparkSession, warehouse_dir: str, source: str) -> Table:
+    """The `months_by_file` of a raw table as its models last saw it."""
+    schema = StructType.fromDDL(f"{FILE_FACTS}, month date")
+    return Table(spark, f"{warehouse_dir}/_taken/{source}", schema)
+
+
+def months_by_file(raw: DataFrame, source: str) -> DataFrame:
+    """One row for each file of a raw table and month that it has rows of."""
+    return raw.select(*file_facts(), month_of(TIME_COLUMN[source]).alias("month")).distinct()
+
+
+def control_totals(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per model, also for an empty one."""
     figures = (
-        union_all(
-            tables[name].selectExpr(f"'{name}' AS model", "plant_id", f"{column} AS value")
-            for name, (_, column) in MODELS.items()
-        )
+        control_values(tables)
         .groupBy("model")
         .agg(
             F.count("*").alias("row_count"),
@@ -89,6 +144,26 @@ def control_totals(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFra
             F.sum("value").alias("control_total"),
         )
     )
-    listed = ", ".join(f"('{name}', '{layer}')" for name, (layer, _) in MODELS.items())
+    listed = ", ".join(f"('{name}', '{model.layer}')" for name, model in MODELS.items())
     models = spark.sql(f"VALUES {listed} AS models(model, layer)")
     return models.join(figures, "model", "left").fillna(0, ["row_count", "plant_count"])
+
+
+def control_values(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The `model`, plant, `month` and control `value` of every row of some models."""
+    return union_all(
+        rows.select(
+            F.lit(name).alias("model"),
+            "plant_id",
+            month_of(MODELS[name].time).alias("month"),
+            F.col(MODELS[name].control).alias("value"),
+        )
+        for name, rows in tables.items()
+    )
+
+
+def _table(warehouse_dir: str, source: str, name: str, rows: DataFrame) -> Table:
+    layout, time = STAGING[source].layout, MODELS[name].time
+    if name != STAGING[source].name:
+        layout = Layout({"period": f"trunc(to_date({time}), 'month')"}, (*ROOM, time))
+    return Table(rows.sparkSession, f"{warehouse_dir}/{name}", rows.schema, layout)

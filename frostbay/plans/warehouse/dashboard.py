@@ -9,9 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from frostbay.operators.reshape import union_all
 from frostbay.plans.warehouse.batch_models import quality_mart_rows
+from frostbay.plans.warehouse.build import branch_tables
 from frostbay.plans.warehouse.energy_models import energy_mart_rows
-from frostbay.sources.tables import settled_path
+from frostbay.sources.schemas import BATCHES, TELEMETRY
+from frostbay.sources.tables import Table
 
 
 def dashboard_daily_energy(
@@ -73,9 +76,25 @@ def dashboard_grade_share(
     return grades.select("scope", "fruit_type", "quality_grade", "batch_count", share)
 
 
+def all_charts(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """The four charts of a stored warehouse as one table, with the `value` that each one plots."""
+    plotted = {
+        dashboard_daily_energy: ("date", "NULL", "plants", "compressor_energy_kwh"),
+        dashboard_daily_cop: ("date", "NULL", "plants", "mean_sensible_cop"),
+        dashboard_monthly_throughput: ("month", "NULL", "batch_count", "throughput_kg"),
+        dashboard_grade_share: ("NULL", "quality_grade", "batch_count", "share"),
+    }
+    return union_all(
+        chart(spark, warehouse_dir, warehouse_dir)
+        .selectExpr(f"'{chart.__name__}'", "fruit_type", *columns)
+        .toDF("chart", "fruit_type", "period", "quality_grade", "item_count", "value")
+        for chart, columns in plotted.items()
+    )
+
+
 def _energy_mart(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> DataFrame:
     if warehouse_dir:
-        return spark.read.parquet(settled_path(spark, f"{warehouse_dir}/mart_energy_overview"))
+        return _stored(spark, warehouse_dir, TELEMETRY, "mart_energy_overview").read()
     return energy_mart_rows(spark, data_dir)
 
 
@@ -84,7 +103,14 @@ def _quality_mart(
 ) -> DataFrame:
     if not warehouse_dir:
         return quality_mart_rows(spark, data_dir, year)
-    mart = spark.read.parquet(settled_path(spark, f"{warehouse_dir}/mart_batch_quality"))
+    mart = _stored(spark, warehouse_dir, BATCHES, "mart_batch_quality").read()
     if year is None:
         return mart
     return mart.where(F.col("month").between(f"{year:04}-01-01", f"{year:04}-12-01"))
+
+
+def _stored(spark: SparkSession, warehouse_dir: str, source: str, name: str) -> Table:
+    mart = branch_tables(spark, warehouse_dir, source)[name]
+    if not mart.is_readable():
+        raise FileNotFoundError(f"{mart.path} has not been built")
+    return mart

@@ -20,7 +20,7 @@ from frostbay.plans.warehouse import energy_models
 from frostbay.plans.warehouse.batch_models import QUALITY_KEY, batch_quality, batch_summary
 from frostbay.plans.warehouse.energy_models import PERIOD_KEY
 from frostbay.sources.frames import readings_of
-from frostbay.sources.inputs import read_input, read_raw
+from frostbay.sources.inputs import no_input, read_days, read_input, read_raw
 from frostbay.sources.schemas import BATCHES, FRAMES, SCHEMAS, TELEMETRY
 from frostbay.sources.tables import Layout, RowFilter, Table
 from frostbay.workspace import materialize, output_folder, run_together
@@ -38,21 +38,21 @@ def energy_mart_incremental(
 
     `outcome` tells whether a day was `kept` untouched, `refreshed` or `added`.
     """
-    readings = read_input(spark, data_dir, TELEMETRY)
     delivery = readings_of(read_raw(spark, data_dir, FRAMES))
-    return refresh_energy_mart(readings, delivery, output_folder(spark, out_dir))
+    return refresh_energy_mart(data_dir, delivery, output_folder(spark, out_dir))
 
 
-def refresh_energy_mart(readings: DataFrame, delivery: DataFrame, root: str) -> DataFrame:
+def refresh_energy_mart(data_dir: str, delivery: DataFrame, root: str) -> DataFrame:
     """Apply a delivery to the hourly, daily and mart tables under `root`; return the mart.
 
-    `readings` is the recorded telemetry. Deliveries are stored under `root` too, and a delivered
-    reading replaces all earlier ones of its room and instant. So it does not matter whether this
-    delivery or an earlier one has been merged into `readings` already.
+    `data_dir` has the recorded telemetry, of which only the delivery's days are read once the
+    tables exist. Deliveries are stored under `root` too, and a delivered reading replaces all
+    earlier ones of its room and instant. So it does not matter whether this delivery or an earlier
+    one has been merged into the recorded telemetry already.
     """
-    spark = readings.sparkSession
+    spark = delivery.sparkSession
     (hourly, daily, mart), delivery = run_together(
-        spark, lambda: _energy_tables(readings, root), lambda: materialize(delivery)
+        spark, lambda: _energy_tables(spark, data_dir, root), lambda: materialize(delivery)
     )
     touched = delivery.select(*ROOM, day_of("datetime").alias("date")).distinct()
     dates = sorted(day for (day,) in touched.select("date").distinct().collect())
@@ -62,6 +62,7 @@ def refresh_energy_mart(readings: DataFrame, delivery: DataFrame, root: str) ->
 
     def touched_hours() -> DataFrame:
         delivered = _with_earlier_deliveries(delivery, root, months)
+        readings = read_days(spark, data_dir, TELEMETRY, dates)
         return materialize(_hours_of(_touched_readings(readings, delivered, delivery, dates)))
 
     fresh, days = run_together(spark, touched_hours, lambda: materialize(outcomes))
@@ -171,16 +172,18 @@ def _hours_of(readings: DataFrame) -> DataFrame:
     )
 
 
-def _energy_tables(readings: DataFrame, root: str) -> tuple[Table, Table, Table]:
-    """The hourly, daily and mart tables, each built from `readings` if it is absent."""
-    spark = readings.sparkSession
+def _energy_tables(spark: SparkSession, data_dir: str, root: str) -> tuple[Table, Table, Table]:
+    """The hourly, daily and mart tables, each built from the recorded readings if it is absent."""
 
     def table(name: str, rows: DataFrame) -> Table:
         stored = Table(spark, f"{root}/{name}", rows.schema, BY_MONTH)
         stored.create_if_absent(rows)
         return stored
 
-    hourly = table("energy_hourly", _hours_of(readings))
+    schema = _hours_of(no_input(spark, TELEMETRY)).schema
+    hourly = Table(spark, f"{root}/energy_hourly", schema, BY_MONTH)
+    if not hourly.exists():
+        hourly.replace(_hours_of(read_input(spark, data_dir, TELEMETRY)))
     hours = hourly.read()
     daily, mart = run_together(
         spark,

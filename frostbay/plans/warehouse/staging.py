@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from frostbay.domain import ROOM
-from frostbay.sources.inputs import read_raw, without_nan
+from frostbay.sources.inputs import no_input, read_raw, without_nan
 from frostbay.sources.schemas import (
     BATCHES,
     CALLS,
@@ -19,7 +19,7 @@ from frostbay.sources.schemas import (
     TIME_COLUMN,
     WEATHER,
 )
-from frostbay.sources.tables import Layout, store
+from frostbay.sources.tables import Layout, Table, store
 from frostbay.workspace import output_folder
 
 
@@ -42,6 +42,10 @@ class StagingModel:
         """The staged form of a batch or stream of raw rows."""
         return without_nan(raw, self.source).selectExpr(*self.columns)
 
+    def table(self, spark: SparkSession, path: str) -> Table:
+        """The staging table at `path`."""
+        return Table(spark, path, self.rows(no_input(spark, self.source)).schema, self.layout)
+
     def build(self, spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
         """Replace the stored table in full and read it back."""
         staged = self.rows(read_raw(spark, data_dir, self.source))
@@ -90,6 +94,10 @@ STAGED_WEATHER = StagingModel(
     ),
     cluster_by=("plant_id",),
 )
+STAGING = {
+    model.source: model
+    for model in (STAGED_TELEMETRY, STAGED_EVENTS, STAGED_BATCHES, STAGED_WEATHER)
+}
 
 
 def stg_telemetry(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 from pathlib import Path
 
@@ -11,12 +12,13 @@ import pytest
 from frostbay.plans import loading, warehouse, weather
 from frostbay.plans.warehouse import batch_models, energy_models
 from frostbay.sources.files import Location
-from frostbay.sources.inputs import read_input
+from frostbay.sources.inputs import read_days, read_input
 from frostbay.sources.schemas import BATCHES, TELEMETRY
 from frostbay.sources.tables import Table
 from tests import samples
 from tests.comparing import assert_same_rows, data_files, rows_of, stated
 from tests.failures import stopped_at
+from tests.lakes import filled_lake
 from tests.samples import batch, frame, payload, reading
 
 
@@ -121,6 +123,23 @@ def test_a_refresh_adds_updates_and_deletes_days_and_can_be_repeated(spark, tmp_
     assert energy == pytest.approx([0.01, 0.06, 0.07, 0.06])
 
 
+def test_a_refresh_from_a_lake_prunes_all_drops_but_those_of_its_months(spark, tmp_path, out):
+    history = [reading(f"2024-0{month}-01T10:00") for month in (1, 2, 3)]
+    lake = filled_lake(spark, samples.write_tables(tmp_path, telemetry_ext=history), tmp_path / "l")
+    wanted = read_days(spark, lake, TELEMETRY, [date(2024, 2, 1), date(2024, 5, 9)])
+    assert [Path(file).parent.name for file in wanted.inputFiles()] == ["month=2024-02-01"]
+    plan = wanted._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[month#\d+ IN \(2024-02-01,2024-05-01\)\]", plan)
+
+    frames = Path(lake, "sensor_frames.parquet")
+    pq.write_table(samples.arrow("sensor_frames", []), frames)
+    warehouse.energy_mart_incremental(spark, lake, out)
+    pq.write_table(samples.arrow("sensor_frames", [frame(1, "2024-02-01T10:30")]), frames)
+    with samples.unreadable(*Path(lake).rglob("month=2024-0[13]-01/*.parquet")):
+        mart = warehouse.energy_mart_incremental(spark, lake, out).toArrow()
+    assert_same_rows(mart, stated(lake, "energy_mart_incremental"))
+
+
 def test_deliveries_into_one_hour_add_up_and_the_later_of_two_readings_wins(spark, tmp_path, out):
     deliveries = [
         frame(1, "2024-01-01T10:05"),
