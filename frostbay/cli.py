@@ -14,7 +14,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from frostbay.jobs import JOBS
+from frostbay.jobs import COMMANDS
 from frostbay.session import build_session
 from frostbay.sources.tables import store
 
@@ -34,7 +34,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one job, show or store its result, and return the exit status."""
     options = vars(build_parser().parse_args(argv))
     name, cores, report, shown = map(options.pop, ("job", "local_cores", "report", "show"))
-    result = JOBS[name](spark or build_session(f"frostbay {name}", cores), **options)
+    result = COMMANDS[name](spark or build_session(f"frostbay {name}", cores), **options)
     if report:
         result = store(result, report)
     if shown:
@@ -47,7 +47,7 @@ def build_parser() -> argparse.ArgumentParser:
     """One sub-command per job."""
     parser = argparse.ArgumentParser(prog="frostbay", description="Cold-store analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in COMMANDS.items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.add_argument("data_dir", help="folder that holds the input tables")

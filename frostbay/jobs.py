@@ -18,6 +18,10 @@ from frostbay.plans import (
     warehouse,
     weather,
 )
+from frostbay.plans.loading.rerun import rerun_loaded_months
+from frostbay.plans.warehouse.catch_up import catch_up_warehouse
+from frostbay.sources.retention import apply_retention
+from frostbay.streaming.staging import compact_staging
 
 SUBJECTS = (
     loading,
@@ -35,3 +39,8 @@ SUBJECTS = (
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(subject, name) for subject in SUBJECTS for name in subject.__all__
 }
+
+# Jobs that tend what others have stored, and so have nothing to do in a plain data folder.
+UPKEEP = (apply_retention, catch_up_warehouse, compact_staging, rerun_loaded_months)
+
+COMMANDS = JOBS | {job.__name__: job for job in UPKEEP}

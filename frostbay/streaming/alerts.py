@@ -20,7 +20,7 @@ from frostbay.plans.signals.climate import is_too_warm, room_temperatures
 from frostbay.sources.inputs import read_input
 from frostbay.sources.schemas import FRUITS, TELEMETRY
 from frostbay.streaming.replay import catch_up
-from frostbay.streaming.runner import read_output, start_stateful
+from frostbay.streaming.runner import Inbox, read_output, start_stateful
 from frostbay.workspace import materialize, output_folder
 
 ALERTS = "alerts"
@@ -33,7 +33,7 @@ _WARM, _BETWEEN, _COOL = 1, 0, -1
 
 
 def start_alerts(
-    readings: DataFrame, fruits: DataFrame, root: str, keep_running: bool = False
+    readings: Inbox, fruits: DataFrame, root: str, keep_running: bool = False
 ) -> StreamingQuery:
     """Append each alarm that a delivery raises or clears to the alert table."""
 

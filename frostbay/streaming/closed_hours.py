@@ -1,18 +1,24 @@
 """A feed of hours that are published once, for consumers that cannot take corrections.
 
 Times are local, and loggers lag by different amounts, so there is no common watermark: an hour
-closes when its own room's newest reading is far enough past it. Every reading ends up in exactly
-one of three places: a published hour, an open hour of the state, or the table of late readings.
+closes when its own room's clock is far enough past it. A wrong time must not move that clock, or it
+would turn all later readings into late ones. So readings from the future are set aside, and a
+reading that leaps ahead of all others counts for the clock only once a further one bears it out.
+
+Every reading ends up in exactly one place: a published hour, an open hour of the state, the table
+of late readings, or the table of those from the future.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import datetime, timedelta, timezone
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from frostbay.domain import ROOM
-from frostbay.functions.clock import hour_start, on_days
+from frostbay.functions.clock import hour_start, on_days, wall_time
 from frostbay.operators.reshape import union_all
 from frostbay.plans.warehouse.energy_models import PERIOD_KEY, climate_figures, hourly_totals
 from frostbay.sources.inputs import table_path
@@ -21,18 +27,27 @@ from frostbay.streaming.drops import Delivery, Drops
 from frostbay.streaming.runner import read_output, state_before, store_delivery
 from frostbay.workspace import materialize, output_folder
 
-CLOSED, LATE = "closed_hours", "late_readings"
+CLOSED, LATE, FUTURE = "closed_hours", "late_readings", "future_readings"
+
+# No wall clock on earth is this far ahead of universal time.
+MAX_CLOCK_LEAD = timedelta(days=1)
+# A reading moves its room's clock if the room has an earlier one at most this long before.
+MAX_LEAP = "INTERVAL 1 DAY"
 
 
 def start_closed_hours(
     drops: Drops, root: str, patience: str = "15 minutes", keep_running: bool = False
 ) -> StreamingQuery:
-    """Append each hour once, when its room's newest reading is `patience` past its end."""
+    """Append each hour once, when its room's clock is `patience` past its end."""
 
     def apply(delivery: Delivery) -> None:
-        before = state_before(delivery.readings.sparkSession, root, CLOSED, delivery.number)
-        tables = zip((CLOSED, LATE, f"{CLOSED}_state"), close_hours(delivery, before, patience))
-        store_delivery(root, delivery.number, dict(tables))
+        readings, now = delivery.readings, datetime.now(timezone.utc).replace(tzinfo=None)
+        is_possible = F.col("datetime") <= wall_time(now + MAX_CLOCK_LEAD)
+        before = state_before(readings.sparkSession, root, CLOSED, delivery.number)
+        possible = delivery._replace(readings=readings.where(is_possible))
+        tables = zip((CLOSED, LATE, f"{CLOSED}_state"), close_hours(possible, before, patience))
+        set_aside = {FUTURE: readings.where(~is_possible)}
+        store_delivery(root, delivery.number, dict(tables) | set_aside)
 
     return drops.start(root, CLOSED, apply, keep_running)
 
@@ -43,31 +58,36 @@ def close_hours(
     """The hours that a delivery closes, its readings of hours closed before, and the new state.
 
     The state has the totals of the open hours, and for each room a row without a `date` that keeps
-    its `newest` time. A late reading `is_restated` if it came with a rewritten drop; it may then
-    have been counted in the published hour already.
+    its clock as `newest`. A late reading `is_restated` if it came with a rewritten drop; it may
+    then have been counted in the published hour already.
     """
-    is_closed = F.expr(f"date + INTERVAL 1 HOUR + INTERVAL '{patience}' <= newest_of_room")
-    totals = hourly_totals(delivery.readings, F.max("datetime").alias("newest"))
+    is_closed = F.expr(f"(date + INTERVAL 1 HOUR + INTERVAL '{patience}' <= clock) IS TRUE")
+    extent = F.min("datetime").alias("oldest"), F.max("datetime").alias("newest")
+    totals = hourly_totals(delivery.readings, *extent)
     state = totals.limit(0) if state is None else state
-    marks = state.where("date IS NULL").select(*ROOM, F.col("newest").alias("newest_of_room"))
-    is_late = is_closed.eqNullSafe(True)
-    judged = materialize(totals.join(marks, list(ROOM), "left").withColumn("is_late", is_late))
+    clocks = state.where("date IS NULL").select(*ROOM, F.col("newest").alias("clock"))
+    judged = materialize(totals.join(clocks, list(ROOM), "left").withColumn("is_late", is_closed))
 
     standing = state.where(F.isnull("date") | ~on_days("date", delivery.restated_days))
-    summed = [name for name in totals.columns if name not in (*PERIOD_KEY, "newest")]
+    summed = [name for name in totals.columns if name not in (*PERIOD_KEY, "oldest", "newest")]
     hours = (
-        standing.unionByName(judged.where("NOT is_late").select(*totals.columns))
+        union_all([standing, judged.where("NOT is_late").select(*totals.columns)])
         .groupBy(*PERIOD_KEY)
-        .agg(*[F.sum(name).alias(name) for name in summed], F.max("newest").alias("newest"))
-        .withColumn("newest_of_room", F.max("newest").over(Window.partitionBy(*ROOM)))
+        .agg(
+            *[F.sum(name).alias(name) for name in summed],
+            F.min("oldest").alias("oldest"),
+            F.max("newest").alias("newest"),
+        )
+        .withColumn("clock", F.when(_is_borne_out(), F.col("newest")))
+        .withColumn("clock", F.max("clock").over(Window.partitionBy(*ROOM)))
     )
     late = (
         delivery.readings.select("*", hour_start("datetime").alias("date"))
         .join(judged.where("is_late"), list(PERIOD_KEY), "left_semi")
         .withColumn("is_restated", on_days("date", delivery.restated_days))
     )
-    rooms = hours.groupBy(*ROOM).agg(F.max("newest").alias("newest"))
-    still_open = hours.where(~is_closed).select(*totals.columns)
+    rooms = hours.groupBy(*ROOM).agg(F.max("clock").alias("newest"))
+    still_open = hours.where(F.isnotnull("date") & ~is_closed).select(*totals.columns)
     return _published(hours.where(is_closed)), late, union_all([still_open, rooms])
 
 
@@ -84,5 +104,11 @@ def stream_closed_hours(
     return read_output(spark, root, CLOSED, _published(hourly_totals(drops.no_readings())).schema)
 
 
+def _is_borne_out() -> Column:
+    """Whether a row's `newest` is the room's clock already, or closely follows an earlier time."""
+    previous = f"lag(newest) OVER (PARTITION BY {', '.join(ROOM)} ORDER BY newest)"
+    return F.expr(f"date IS NULL OR oldest < newest OR oldest - {previous} <= {MAX_LEAP}")
+
+
 def _published(totals: DataFrame) -> DataFrame:
     return totals.select(*PERIOD_KEY, "readings", *climate_figures())

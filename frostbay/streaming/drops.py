@@ -1,8 +1,9 @@
 """Following a folder of telemetry drops in which a drop may be rewritten.
 
 To Spark's file source, the files of a rewritten drop are simply new, and their rows would count
-twice. So each stream notes which days every file had. When a noted file turns up among those that
-the table has replaced, its days are *restated*: read again from the files that count now.
+twice. So each stream notes which days every file had, and keeps its place in the table's record of
+changes. When a change has taken out a noted file, that file's days are *restated*: read again from
+the files that count now. The replaced files themselves are not needed, and may have expired.
 
 Only a replacement by one of this library's tables has that effect. Files that are merely cleared
 out of a landing folder stay counted.
@@ -10,10 +11,12 @@ out of a landing folder stay counted.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +24,16 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from frostbay.functions.clock import on_days
-from frostbay.sources.inputs import without_nan
+from frostbay.sources.changes import WHOLE_TABLE, ChangeLog
+from frostbay.sources.compaction import compact_if_crowded
+from frostbay.sources.files import Location, list_files, without_globs
+from frostbay.sources.inputs import no_input, without_nan
 from frostbay.sources.schemas import SCHEMAS, TELEMETRY
-from frostbay.sources.tables import Layout, Table, replaced_folders, settled_path
+from frostbay.sources.tables import Layout, Table
 from frostbay.streaming.runner import read_files, start
 
 _NOTES = "file string, day date, is_replaced boolean, number long"
+_NOTES_LAYOUT = Layout({"month": "trunc(day, 'month')"}, ("file",))
 
 
 class Delivery(NamedTuple):
@@ -47,58 +54,91 @@ class Drops:
 
     def no_readings(self) -> DataFrame:
         """An empty table of readings, from which the schemas of results can be derived."""
-        return self.spark.createDataFrame([], SCHEMAS[TELEMETRY])
+        return no_input(self.spark, TELEMETRY)
 
     def start(
         self, root: str, name: str, apply: Callable[[Delivery], None], keep_running: bool
     ) -> StreamingQuery:
         """Start or resume the stream `name`. After a stop, its last delivery may come again."""
-        schema, layout = StructType.fromDDL(_NOTES), Layout({"delivery": "number"})
+        schema = StructType.fromDDL(_NOTES)
 
         def deliver(rows: DataFrame, number: int) -> None:
-            notes = Table(rows.sparkSession, f"{root}/_files/{name}", schema, layout)
+            notes = Table(rows.sparkSession, f"{root}/_files/{name}", schema, _NOTES_LAYOUT)
             days = self._note(rows, number, notes)
             if days:
                 rows = rows.where(~on_days("datetime", days)).unionByName(self._reread(days, notes))
             apply(Delivery(number, without_nan(rows, TELEMETRY), days))
 
-        files = read_files(self.spark, self.path, TELEMETRY, self.files_per_delivery)
+        files = read_files(self.spark, self.path, SCHEMAS[TELEMETRY], self.files_per_delivery)
         writer = files.select("*", self._file()).writeStream.foreachBatch(deliver)
         return start(writer, root, name, keep_running)
 
     def _note(self, rows: DataFrame, number: int, notes: Table) -> list[date]:
         """Note the delivered files and the newly replaced ones, and return the latter's days.
 
-        Notes are only ever added, so a replay restates all that its first attempt did.
+        The notes' marks say which changes a delivery took: those `since` one number `until`
+        another. A replay starts where its first attempt did, and so restates all that that did.
         """
-        spark = rows.sparkSession
+        log, marks = ChangeLog(Location.of(notes.spark, self.path)), notes.marks()
+        is_replay = marks.get("delivery") == number
+        since = marks["since" if is_replay else "until"] if marks else log.last_number()
+        unfinished, finished = log.unfinished(), log.since(since)
+        folders = {folder for change in finished + unfinished for folder in change.replaced}
+
         new = rows.selectExpr("file", "date(datetime) AS day", "false AS is_replaced")
-        if folders := [folder.uri for folder in replaced_folders(spark, self.path)]:
-            listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-            replaced = listing.load(folders).select(_path_below("replaced"))
-            gone = _counting(notes).join(replaced, "file", "left_semi")
-            new = new.unionByName(gone.withColumn("is_replaced", F.lit(True)))
-        notes.publish(notes.draft_append(new.distinct().withColumn("number", F.expr(f"{number}L"))))
+        if folders:
+            new = new.unionByName(self._gone(folders, notes).withColumn("is_replaced", F.lit(True)))
+        version = notes.draft_append(new.distinct().withColumn("number", F.expr(f"{number}L")))
+        change = notes.publish(version, delivery=number, since=since, until=since + len(finished))
+        compact_if_crowded(notes, change.added)
         if not folders:
             return []
-        noted = notes.read_folders([notes.layout.matching(delivery=number)]).where("is_replaced")
-        return sorted(day for (day,) in noted.select("day").distinct().collect())
+        noted = notes.read_folders(_notes_about(folders))
+        days = noted.where(f"is_replaced AND number = {number}").select("day").distinct()
+        return sorted(day for (day,) in days.collect())
+
+    def _gone(self, folders: Collection[str], notes: Table) -> DataFrame:
+        """The notes of the files that counted in some replaced folders and are there no more."""
+        noted = _counting(notes, _notes_about(folders))
+        if WHOLE_TABLE not in folders:
+            noted = noted.where(_folder().isin(*folders))
+        left = list_files(notes.spark, self._existing(folders)).select(self._file("file"))
+        return noted.join(left, "file", "left_anti")
 
     def _reread(self, days: list[date], notes: Table) -> DataFrame:
         """Files that no delivery has brought yet are left out, since one still will."""
+        months = {_NOTES_LAYOUT.matching(month=day.replace(day=1)) for day in days}
+        files = _counting(notes, sorted(months)).where(F.col("day").isin(days))
+        folders = [unquote(it) for (it,) in files.select(_folder()).distinct().collect()]
         reader = notes.spark.read.schema(SCHEMAS[TELEMETRY]).option("recursiveFileLookup", True)
-        rows = reader.parquet(settled_path(notes.spark, self.path)).where(on_days("datetime", days))
-        return rows.select("*", self._file()).join(_counting(notes), "file", "left_semi")
+        paths = map(without_globs, self._existing(folders))
+        rows = reader.parquet(*paths).select("*", self._file())
+        return rows.where(on_days("datetime", days)).join(files, "file", "left_semi")
+
+    def _existing(self, folders: Collection[str]) -> list[str]:
+        """Some folders' paths, but for those that are missing or lie within another."""
+        home, outermost = Location.of(self.spark, self.path), []
+        for place in sorted(f"{home.uri}/{folder}".rstrip("/") + "/" for folder in folders):
+            if not (outermost and place.startswith(outermost[-1])) and home.resolve(place).exists():
+                outermost.append(place)
+        return outermost
+
+    def _file(self, path: str = "_metadata.file_path") -> Column:
+        table = self.path.rstrip("/").rpartition("/")[2]
+        return F.substring_index(path, f"/{table}/", -1).alias("file")
+
 
-    def _file(self) -> Column:
-        return _path_below(self.path.rstrip("/").rpartition("/")[2])
+def _folder() -> Column:
+    return F.regexp_extract("file", "(.*)/", 1)
 
 
-def _path_below(folder: str) -> Column:
-    return F.substring_index("_metadata.file_path", f"/{folder}/", -1).alias("file")
+def _notes_about(folders: Collection[str]) -> list[str]:
+    """The folders of the notes that can mention some drops: their months, if they are dated."""
+    dated = [re.search(r"\b(?:month|date)=(\d{4}-\d\d)-", folder) for folder in folders]
+    return sorted({_NOTES_LAYOUT.matching(month=f"{it[1]}-01" if it else "*") for it in dated})
 
 
-def _counting(notes: Table) -> DataFrame:
+def _counting(notes: Table, months: list[str]) -> DataFrame:
     """The days of the files that were delivered and are not known to be replaced."""
-    status = notes.read().groupBy("file", "day").agg(F.max("is_replaced").alias("is_replaced"))
-    return status.where("NOT is_replaced")
+    days = notes.read_folders(months).groupBy("file", "day")
+    return days.agg(F.max("is_replaced").alias("is_replaced")).where("NOT is_replaced")

@@ -14,7 +14,7 @@ from frostbay.sources import state
 from frostbay.sources.inputs import read_input
 from frostbay.sources.schemas import STATES, WEIGHINGS
 from frostbay.streaming.replay import catch_up
-from frostbay.streaming.runner import read_output, start_stateful
+from frostbay.streaming.runner import Inbox, read_output, start_stateful
 from frostbay.workspace import materialize, output_folder
 
 LEDGER = "live_ledger"
@@ -25,7 +25,7 @@ LEDGER_SCHEMA = (
 
 
 def start_ledger(
-    weighings: DataFrame, saves: DataFrame, root: str, keep_running: bool = False
+    weighings: Inbox, saves: DataFrame, root: str, keep_running: bool = False
 ) -> StreamingQuery:
     """Append the events of each delivery to the ledger, starting from the rooms' `saves`."""
 

@@ -1,27 +1,34 @@
 """The inbox of a stream that needs its deliveries in time order.
 
 A delivery is a folder that is moved into `<root>/inbox/<table>/` whole, so that no instant is ever
-split. Recorded files are in no particular order and cannot be streamed as they lie. A new stream
-therefore catches up by having them cut into spans of time and delivered one by one.
+split. A new stream catches up on the recorded table through the same inbox. If that table lies in
+folders of days or months, a delivery only links to some of them, and they are read where they are.
+Other recorded files are in no particular order, so they are first copied into spans of time.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from frostbay.sources.files import Location
-from frostbay.sources.inputs import read_raw, table_path, without_nan
-from frostbay.sources.tables import Layout, Table
-from frostbay.streaming.runner import read_files
+from frostbay.sources.files import Location, parquet_bytes
+from frostbay.sources.inputs import DatedFolders, dated_folders, read_raw, table_path, without_nan
+from frostbay.sources.schemas import SCHEMAS
+from frostbay.sources.tables import Layout, Table, settled_path
+from frostbay.streaming.runner import Inbox, read_files
 
 # Unless told otherwise, a delivery spans the time in which about this much was recorded.
 DELIVERY_BYTES = 64 << 30
 
+_LINK = "linked_folder"
+
 
 def catch_up(
     spark: SparkSession,
@@ -30,36 +37,69 @@ def catch_up(
     time: str,
     root: str,
     deliveries: int | None,
-    start_stream: Callable[[DataFrame], StreamingQuery],
+    start_stream: Callable[[Inbox], StreamingQuery],
     columns: Sequence[str] = ("*",),
 ) -> None:
     """Run a stream until it has seen the recorded table `name`, rows unchanged, and its inbox.
 
-    The table is cut by its column `time` only once, and only the `columns` that the stream needs
-    are copied. A later run goes on with the deliveries that are still waiting after a stop, and
-    with any that producers have put in the inbox since.
+    A dated folder is delivered once and must be complete by then; a later run adds those with later
+    dates. An undated table is cut by its column `time` only once, and only the `columns` that the
+    stream needs are copied. A later run also goes on with the deliveries that are still waiting
+    after a stop, and with any that producers have put in the inbox since.
     """
-    home = Location.of(spark, root)
+    home, recorded = Location.of(spark, root), settled_path(spark, table_path(data_dir, name))
     waiting, inbox = home / "backlog" / name, home / "inbox" / name
-    if not waiting.exists():
-        if deliveries is None:
-            recorded = Location.of(spark, table_path(data_dir, name)).size_in_bytes()
-            deliveries = max(2, math.ceil(recorded / DELIVERY_BYTES))
-        _cut(read_raw(spark, data_dir, name).select(*columns), time, deliveries, waiting.uri)
+    if deliveries is None:
+        size = Location.of(spark, recorded).size_in_bytes()
+        deliveries = max(2, math.ceil(size / DELIVERY_BYTES))
+    if deliveries < 1:
+        raise ValueError("catching up takes at least one delivery")
+
     inbox.make_folder()
-    query = start_stream(without_nan(read_files(spark, inbox.uri, name), name))
+    if dated := dated_folders(spark, recorded):
+        due, source = _links(dated, deliveries, waiting, inbox), _with_links(spark, inbox, name)
+    else:
+        if not waiting.exists():
+            _cut(read_raw(spark, data_dir, name).select(*columns), time, deliveries, waiting.uri)
+        due = (waiting / folder for folder in waiting.find("delivery=*"))
+        files = read_files(spark, inbox.uri, SCHEMAS[name])
+        source = Inbox(files, lambda delivery: without_nan(delivery, name))
+    query = start_stream(source)
     try:
         query.processAllAvailable()
-        for folder in waiting.find("delivery=*"):
-            (waiting / folder).move_to(inbox / folder)
+        for delivery in due:
+            delivery.move_to(inbox / delivery.name)
             query.processAllAvailable()
     finally:
         query.stop()
 
 
+def _links(
+    dated: DatedFolders, deliveries: int, waiting: Location, inbox: Location
+) -> Iterator[Location]:
+    """Deliveries for the folders after the last one linked, each named after its own last."""
+    linked = max(inbox.find("through=*"), default="")
+    starts = [start for start in sorted(dated.by_start) if f"through={start}" > linked]
+    size = math.ceil(len(dated.by_start) / deliveries)
+    for span in (starts[first : first + size] for first in range(0, len(starts), size)):
+        folders = pa.table({_LINK: [folder for start in span for folder in dated.by_start[start]]})
+        delivery = waiting / uuid.uuid4().hex / f"through={span[-1]}"
+        (delivery / "links.parquet").create(parquet_bytes(folders))
+        yield delivery
+
+
+def _with_links(spark: SparkSession, inbox: Location, name: str) -> Inbox:
+    def rows_of(delivery: DataFrame) -> DataFrame:
+        folders = [folder for (folder,) in delivery.select(_LINK).dropna().collect()]
+        reader = delivery.sparkSession.read.schema(delivery.schema)
+        linked = reader.parquet(*folders, recursiveFileLookup=True)
+        return without_nan(delivery.where(F.isnull(_LINK)).unionByName(linked), name)
+
+    schema = StructType(list(SCHEMAS[name])).add(_LINK, "string")
+    return Inbox(read_files(spark, inbox.uri, schema), rows_of)
+
+
 def _cut(rows: DataFrame, time: str, deliveries: int, path: str) -> None:
-    if deliveries < 1:
-        raise ValueError("catching up takes at least one delivery")
     shares = [number / deliveries for number in range(deliveries)]
     starts = rows.agg(F.percentile_approx(time, shares, 100 * deliveries)).first()[0] or []
     number = " + ".join(["0", *[f"int({time} >= TIMESTAMP_NTZ '{start}')" for start in starts[1:]]])

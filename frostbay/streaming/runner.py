@@ -4,21 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from frostbay.sources.schemas import SCHEMAS
 from frostbay.sources.tables import Table
 from frostbay.workspace import run_together
 
 
+class Inbox(NamedTuple):
+    """A stream of files, and how to get the rows that one delivery of them stands for."""
+
+    files: DataFrame
+    rows_of: Callable[[DataFrame], DataFrame]
+
+
 def read_files(
-    spark: SparkSession, path: str, name: str, files_per_delivery: int | None = None
+    spark: SparkSession, path: str, schema: StructType, files_per_delivery: int | None = None
 ) -> DataFrame:
-    """The files at or below `path` as a stream of rows of table `name`, each file once."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
+    """The files at or below `path` as a stream of rows, each file once."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     # By default Spark ignores a file that is a week older than the newest, as late drops can be.
     reader = reader.option("maxFileAge", "36500d")
     if files_per_delivery:
@@ -36,7 +43,7 @@ def start(writer: DataStreamWriter, root: str, name: str, keep_running: bool) ->
 
 
 def start_stateful(
-    stream: DataFrame,
+    inbox: Inbox,
     root: str,
     name: str,
     step: Callable[[DataFrame, DataFrame | None], tuple[DataFrame, DataFrame]],
@@ -53,10 +60,11 @@ def start_stateful(
     """
 
     def apply(delivery: DataFrame, number: int) -> None:
-        rows, state = step(delivery, state_before(delivery.sparkSession, root, name, number))
+        before = state_before(delivery.sparkSession, root, name, number)
+        rows, state = step(inbox.rows_of(delivery), before)
         store_delivery(root, number, {name: rows, f"{name}_state": state})
 
-    return start(stream.writeStream.foreachBatch(apply), root, name, keep_running)
+    return start(inbox.files.writeStream.foreachBatch(apply), root, name, keep_running)
 
 
 def state_before(spark: SparkSession, root: str, name: str, number: int) -> DataFrame | None:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from frostbay.domain import ROOM
-from frostbay.functions.clock import day_of, on_days
+from frostbay.functions.clock import day_of
 from frostbay.plans.warehouse import energy_models
 from frostbay.plans.warehouse.energy_models import PERIOD_KEY
 from frostbay.plans.warehouse.incremental import BY_MONTH, hours_of_days
@@ -22,6 +22,7 @@ from frostbay.sources.inputs import table_path
 from frostbay.sources.schemas import TELEMETRY
 from frostbay.sources.tables import Layout, Table
 from frostbay.streaming.drops import Delivery, Drops
+from frostbay.streaming.staging import stage_delivery
 from frostbay.workspace import materialize, output_folder
 
 STAGED, HOURLY, MART = "live_telemetry", "live_hourly", "live_energy_mart"
@@ -33,11 +34,7 @@ def start_staging(drops: Drops, root: str, keep_running: bool = False) -> Stream
     """Add each delivery to the staging table as new files, unless the table already has it."""
 
     def apply(delivery: Delivery) -> None:
-        staged, label = staging_table(delivery.readings, root), f"delivery{delivery.number}"
-        rows = STAGED_TELEMETRY.rows(delivery.readings)
-        if staged.has_published(label):
-            rows = rows.where(on_days("datetime", delivery.restated_days))
-        staged.publish(staged.draft_append(rows, _restated_folders(delivery), label=label))
+        stage_delivery(staging_table(delivery.readings.sparkSession, root), delivery)
 
     return drops.start(root, STAGED, apply, keep_running)
 
@@ -70,10 +67,9 @@ def start_energy_mart(drops: Drops, root: str, keep_running: bool = False) -> St
     return drops.start(root, MART, apply, keep_running)
 
 
-def staging_table(readings: DataFrame, root: str) -> Table:
+def staging_table(spark: SparkSession, root: str) -> Table:
     """The staged readings."""
-    schema = STAGED_TELEMETRY.rows(readings).schema
-    return Table(readings.sparkSession, f"{root}/{STAGED}", schema, STAGED_TELEMETRY.layout)
+    return STAGED_TELEMETRY.table(spark, f"{root}/{STAGED}")
 
 
 def hourly_table(readings: DataFrame, path: str) -> Table:
@@ -94,7 +90,7 @@ def add_to_hours(delivery: Delivery, hourly: Table) -> tuple[DataFrame, list[str
     An hour that already carries the delivery's number is skipped, so a replay adds nothing.
     """
     delivered = materialize(_delivered_totals(delivery.readings, delivery.number))
-    restated = _restated_folders(delivery)
+    restated = [_BY_DAY.matching(day=day) for day in delivery.restated_days]
     added_to = [name for name in hourly.folders_of(delivered) if name not in restated]
     folders = [*added_to, *restated]
     merged = delivered
@@ -125,7 +121,7 @@ def stream_telemetry_staging(
     root, drops = output_folder(spark, out_dir), _drops(spark, data_dir, files_per_delivery)
     start_staging(drops, root, keep_running).awaitTermination()
     return (
-        staging_table(drops.no_readings(), root)
+        staging_table(spark, root)
         .read()
         .groupBy(*ROOM, day_of("datetime").alias("date"))
         .agg(
@@ -169,11 +165,6 @@ def _drops(spark: SparkSession, data_dir: str, files_per_delivery: int | None) -
     return Drops(spark, table_path(data_dir, TELEMETRY), files_per_delivery)
 
 
-def _restated_folders(delivery: Delivery) -> list[str]:
-    """The staged readings and the hours both lie in folders of one day."""
-    return [_BY_DAY.matching(day=day) for day in delivery.restated_days]
-
-
 def _delivered_totals(readings: DataFrame, number: int) -> DataFrame:
     totals = energy_models.hourly_totals(readings)
     return totals.withColumn("last_delivery", F.lit(number).cast("bigint"))

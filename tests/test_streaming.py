@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 import os
+import shutil
+from datetime import date
 from itertools import product
 from pathlib import Path
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
 from frostbay import streaming
 from frostbay.plans import loading
 from frostbay.sources.lake import Lake
+from frostbay.sources.retention import apply_retention
 from frostbay.sources.schemas import TELEMETRY, WEIGHINGS
 from frostbay.sources.tables import Table
 from tests import samples
 from tests.comparing import assert_same_rows, by_room, data_files, rows_of, stated
 from tests.failures import stopped_at
+from tests.lakes import filled_lake
 from tests.samples import at, frame, reading, weighing
 
 
@@ -81,6 +86,20 @@ def test_a_stream_follows_a_lake_through_loads_merges_and_a_rerun(spark, tmp_pat
     assert_caught_up()
 
 
+def test_a_rewritten_drop_is_restated_after_retention_without_other_months(spark, tmp_path, out):
+    history = [reading("2024-01-05"), reading("2024-01-06"), reading("2024-02-05")]
+    late = [frame(1, "2024-01-05")]
+    data_dir = samples.write_tables(tmp_path, telemetry_ext=history, sensor_frames=late)
+    lake = filled_lake(spark, data_dir, tmp_path / "lake")
+    streaming.stream_telemetry_hourly(spark, lake, out)
+    loading.telemetry_drop_merge(spark, data_dir, lake)
+    assert rows_of(apply_retention(spark, lake, keep=0), "removed") == [(True,)]
+
+    with samples.unreadable(*tmp_path.rglob("month=2024-02-01/*.parquet")):
+        hours = streaming.stream_telemetry_hourly(spark, lake, out)
+    assert_same_rows(hours, stated(lake, "stream_telemetry_hourly"))
+
+
 def test_files_cleared_out_of_a_landing_folder_stay_counted(spark, tmp_path, out):
     deliver(tmp_path, "first", [reading("2024-01-01T10:00")])
     streaming.stream_telemetry_hourly(spark, str(tmp_path), out)
@@ -111,7 +130,8 @@ def test_a_closed_hour_is_published_once_and_never_corrected(spark, tmp_path, ou
 
 def test_each_room_closes_its_own_hours_and_no_reading_is_lost(spark, tmp_path, out):
     first_hours = {"east": 13, "west": 8, "faulty": 8}
-    deliver(tmp_path, "wrong clock", [reading("2099-01-01", plant_id="faulty")])
+    wrong_times = ["2099-01-01", "2099-01-01T00:00:10", "2024-06-01", "2024-06-01"]
+    deliver(tmp_path, "wrong clock", [reading(time, plant_id="faulty") for time in wrong_times])
     for step in range(3):
         rows = [
             reading(at("2024-01-01T00:20", 3600 * (hour + step)), plant_id=plant)
@@ -122,12 +142,41 @@ def test_each_room_closes_its_own_hours_and_no_reading_is_lost(spark, tmp_path,
     forget_last_commit(out)
     hours = streaming.stream_closed_hours(spark, str(tmp_path), out)
 
-    closed = [("east", 13), ("east", 14), ("faulty", 8), ("west", 8), ("west", 9)]
-    assert rows_of(hours, "plant_id", "hour(date)", "readings") == [(*it, 1) for it in closed]
-    late = spark.read.parquet(f"{out}/late_readings")
-    assert rows_of(late, "plant_id", "hour(datetime)") == [("faulty", 9), ("faulty", 10)]
+    closed = [(plant, hour + step, 1) for plant, hour in first_hours.items() for step in range(2)]
+    assert rows_of(hours, "plant_id", "hour(date)", "readings") == sorted(closed)
+    assert spark.read.parquet(f"{out}/late_readings").isEmpty()
+    assert rows_of(spark.read.parquet(f"{out}/future_readings"), "year(datetime)") == [(2099,)] * 2
     state = spark.read.parquet(f"{out}/closed_hours_state/delivery=2").where("readings > 0")
-    assert rows_of(state, "plant_id", "hour(date)") == [("east", 15), ("faulty", 0), ("west", 10)]
+    still_open = [("east", 15), ("faulty", 0), ("faulty", 10), ("west", 10)]
+    assert rows_of(state, "plant_id", "hour(date)") == still_open
+
+
+def test_a_room_that_resumes_after_a_pause_moves_its_clock_with_its_second_reading(
+    spark, tmp_path, out
+):
+    published = []
+    for name, time in enumerate(["01-01T10:00", "03-01T10:00", "03-01T10:01", "01-01T10:30"]):
+        deliver(tmp_path, str(name), [reading(f"2024-{time}")])
+        published.append(streaming.stream_closed_hours(spark, str(tmp_path), out).count())
+    assert published == [0, 0, 1, 1]
+    assert rows_of(spark.read.parquet(f"{out}/late_readings"), "minute(datetime)") == [(30,)]
+
+
+def test_dated_folders_are_streamed_where_they_lie(spark, awkward_dir, tmp_path, out):
+    weighings = pq.read_table(f"{awkward_dir}/{WEIGHINGS}.parquet")
+    dated = weighings.append_column("date", weighings["ts"].cast("date32"))
+    is_early = pc.field("date") < date(2024, 6, 15)
+    shutil.copy(f"{awkward_dir}/run_state.parquet", tmp_path)
+
+    pq.write_to_dataset(dated.filter(is_early), tmp_path / f"{WEIGHINGS}.parquet", ["date"])
+    with stopped_at(Table, "publish", lambda table, _: table.path.endswith("_state/delivery=1")):
+        streaming.stream_fifo_ledger(spark, str(tmp_path), out)
+    pq.write_to_dataset(dated.filter(~is_early), tmp_path / f"{WEIGHINGS}.parquet", ["date"])
+    events = streaming.stream_fifo_ledger(spark, str(tmp_path), out)
+
+    assert_same_rows(events, stated(awkward_dir, "fifo_ledger_events"))
+    links = pq.read_table(f"{out}/inbox/{WEIGHINGS}", partitioning=None)
+    assert links.column_names == ["linked_folder"] and not data_files(f"{out}/backlog")
 
 
 def test_the_live_ledger_equals_the_batch_ledger_after_a_stop(spark, awkward_dir, out):
