@@ -84,6 +84,8 @@ class RoomDesign:
     ceiling_film: float = 6.0
     outer_door: Door = Door(width_m=3.5, height_m=4.0, flow_share=0.3, wind_factor=0.15)
     hall_door: Door = Door(width_m=3.0, height_m=3.5, flow_share=0.2, wind_factor=0.0)
+    # How much more air the doors admit while both are open.
+    cross_flow_factor: float = 1.15
     air_changes_per_day: float = 2.0
     # The packing hall next door settles at hall_base_c + hall_slope * outdoor temperature.
     hall_base_c: float = 10.0

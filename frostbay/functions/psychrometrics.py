@@ -18,7 +18,6 @@ AIR_MOLAR_MASS = 0.02897
 CO2_MOLAR_MASS = 0.044
 AIR_HEAT_CAPACITY = 1006.0
 WATER_TO_AIR_MASS = 0.622
-STANDARD_PRESSURE = 101_325.0
 
 
 def saturation_pressure(temperature: Column) -> Column:
@@ -61,6 +60,11 @@ def air_density(temperature: Column, pressure: Column) -> Column:
     return F.try_divide(pressure * AIR_MOLAR_MASS, GAS_CONSTANT * (temperature + ZERO_CELSIUS_K))
 
 
+def moist_air_density(temperature: Column, pressure: Column, ratio: Column) -> Column:
+    """The density of air with the given humidity ratio, in kg/m³. Vapour makes it lighter."""
+    return F.try_divide(air_density(temperature, pressure), 1 + 0.608 * ratio)
+
+
 def free_air_share(stock_kg: Column, design: RoomDesign = STANDARD_ROOM) -> Column:
     """The part of a room's volume that its stock leaves to the air."""
     taken = stock_kg / design.load_density / design.volume_m3

@@ -7,7 +7,7 @@ from frostbay.plans.energy.efficiency import (
     cop_rolling_trend,
     plant_efficiency_ranking,
 )
-from frostbay.plans.energy.latent import total_cop_hourly
+from frostbay.plans.energy.latent import evaporator_total_cop
 from frostbay.plans.energy.usage import compressor_cycles, energy_daily_gap_aware
 
 __all__ = [
@@ -17,6 +17,6 @@ __all__ = [
     "cop_benchmark",
     "cop_rolling_trend",
     "energy_daily_gap_aware",
+    "evaporator_total_cop",
     "plant_efficiency_ranking",
-    "total_cop_hourly",
 ]

@@ -5,51 +5,57 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostbay.domain import ROOM
+from frostbay.domain import READING_SECONDS, ROOM
 from frostbay.functions import psychrometrics as air
-from frostbay.functions.clock import hour_start
+from frostbay.functions.clock import hour_start, minute_start
 from frostbay.functions.refrigeration import sensible_cooling_kw
 from frostbay.functions.values import clamp
-from frostbay.plans.warehouse.energy_models import MIN_COOLING_POWER_KW
+from frostbay.plans.weather.minutes import with_minute_weather
 from frostbay.sources.inputs import read_input
-from frostbay.sources.schemas import TELEMETRY
+from frostbay.sources.schemas import TELEMETRY, WEATHER
 
 
-def total_cop(readings: DataFrame, pressure_pa: float = air.STANDARD_PRESSURE) -> DataFrame:
-    """Per room and hour of cooling: the water condensed, both kinds of cooling, and both COPs.
+def total_cop(readings: DataFrame, weather: DataFrame) -> DataFrame:
+    """Per room and hour of cooling: both kinds of load, the water condensed, and the total COP.
 
-    Air enters the coil with the room's moisture and leaves with its own recorded humidity, and a
-    coil never adds water. All means are over the same readings, those that know every input. The
-    COPs are null where the meter saw no power.
+    Air enters the coil with the room's moisture and leaves with its own recorded humidity, both at
+    the plant's pressure of that minute, and a coil never adds water. All figures are of the same
+    `readings`, those that know every input, and are null without any. So is a ratio to zero.
     """
 
     def moisture(temperature: str, humidity: str) -> Column:
         vapour = air.vapour_pressure(F.col(temperature), F.col(humidity))
-        return air.humidity_ratio(vapour, F.lit(pressure_pa))
+        return air.humidity_ratio(vapour, F.col("p_pa"))
+
+    def if_complete(name: str) -> Column:
+        return F.when(F.col("is_complete"), F.col(name))
 
     flow = F.col("m_dot_evap_air_kg_s")
     dried = moisture("t_room", "rh_room") - moisture("t_evap_out_air", "rh_evap_out")
-    condensed_kg_s = clamp(flow * dried, low=0.0)
-    rates = {
-        "condensate_kg_h": condensed_kg_s * 3600,
-        "sensible_kw": sensible_cooling_kw(flow, F.col("t_evap_in_air"), F.col("t_evap_out_air")),
-        "latent_kw": condensed_kg_s * air.latent_heat(F.col("t_room")) / 1000,
-        "compressor_kw": F.col("w_compressor_kw"),
+    powers = {
+        "q_sensible_kw": sensible_cooling_kw(flow, F.col("t_evap_in_air"), F.col("t_evap_out_air")),
+        "q_latent_kw": F.col("condensed_kg_s") * air.latent_heat(F.col("t_room")) / 1000,
+        "w_compressor_kw": F.col("w_compressor_kw"),
     }
-    power = F.when(F.col("compressor_kw") > MIN_COOLING_POWER_KW, F.col("compressor_kw"))
+    cooling = readings.where("cooling_call = 1").withColumn("minute", minute_start("datetime"))
+    load = F.col("q_sensible_kw") + F.col("q_latent_kw")
     return (
-        readings.where("cooling_call = 1")
-        .withColumns(rates)
-        .dropna(subset=list(rates))
+        with_minute_weather(cooling, weather, "minute", ["p_pa"])
+        .withColumn("dried", dried)
+        .withColumn("condensed_kg_s", flow * clamp(F.col("dried"), low=0.0))
+        .withColumns(powers)
+        .withColumn("is_complete", F.expr(" + ".join(powers)).isNotNull())
         .groupBy(*ROOM, hour_start("datetime").alias("hour_ts"))
-        .agg(F.count("*").alias("readings"), *[F.avg(name).alias(name) for name in rates])
-        .withColumn("sensible_cop", F.col("sensible_kw") / power)
-        .withColumn("total_cop", (F.col("sensible_kw") + F.col("latent_kw")) / power)
+        .agg(
+            F.count_if("is_complete").alias("readings"),
+            *[F.avg(if_complete(name)).alias(name) for name in powers],
+            (F.sum(if_complete("condensed_kg_s")) * READING_SECONDS).alias("condensate_kg"),
+        )
+        .withColumn("total_cop", F.try_divide(load, "w_compressor_kw"))
+        .withColumn("sensible_heat_ratio", F.try_divide("q_sensible_kw", load))
     )
 
 
-def total_cop_hourly(
-    spark: SparkSession, data_dir: str, pressure_pa: float = air.STANDARD_PRESSURE
-) -> DataFrame:
+def evaporator_total_cop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the latent load of drying the air to each cooling hour, and give its total COP."""
-    return total_cop(read_input(spark, data_dir, TELEMETRY), pressure_pa)
+    return total_cop(read_input(spark, data_dir, TELEMETRY), read_input(spark, data_dir, WEATHER))

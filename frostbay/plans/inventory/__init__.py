@@ -5,13 +5,14 @@ from frostbay.plans.inventory.batches import (
     batch_storage_exposure,
     batch_water_loss,
 )
-from frostbay.plans.inventory.door_use import expected_vs_actual_door_use
+from frostbay.plans.inventory.door_use import door_use_vs_profile
 from frostbay.plans.inventory.flows import (
     expected_vs_actual_arrivals,
     expected_vs_actual_shipments,
     intake_temperature_daily,
     ledger_daily_flows,
 )
+from frostbay.plans.inventory.shipments import shipment_trace
 from frostbay.plans.inventory.stock import (
     inventory_level_series,
     oldest_open_batch,
@@ -23,13 +24,14 @@ __all__ = [
     "batch_energy_allocation",
     "batch_storage_exposure",
     "batch_water_loss",
+    "door_use_vs_profile",
     "expected_vs_actual_arrivals",
-    "expected_vs_actual_door_use",
     "expected_vs_actual_shipments",
     "intake_temperature_daily",
     "inventory_level_series",
     "ledger_daily_flows",
     "oldest_open_batch",
     "room_fill_daily",
+    "shipment_trace",
     "stock_mix_temperature",
 ]

@@ -8,26 +8,28 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from frostbay.domain import READING_SECONDS, READINGS_PER_MINUTE, ROOM
+from frostbay.domain import DISPATCH, READING_SECONDS, READINGS_PER_MINUTE, ROOM
 from frostbay.functions import psychrometrics as air
 from frostbay.functions.clock import seconds_between
 from frostbay.functions.refrigeration import reading_kwh
 from frostbay.functions.values import clamp, record
 from frostbay.operators.intervals import aggregate_over_intervals, condense
 from frostbay.operators.measures import Measure
+from frostbay.operators.movements import stock_movements
 from frostbay.operators.reshape import fan_out
 from frostbay.operators.scans import scan, total
 from frostbay.plans.fruits import with_fruit_settings
 from frostbay.plans.warehouse.batch_models import is_closed
 from frostbay.sources.inputs import read_input
-from frostbay.sources.schemas import BATCHES, FRUITS, TELEMETRY
+from frostbay.sources.schemas import BATCHES, EVENTS, FRUITS, TELEMETRY
 from frostbay.workspace import materialize
 
 # Ids restart where a room lost its state, so a batch is also told apart by its arrival.
 _BATCH = (*ROOM, "batch_id", "arrival_ts")
+_STAY = ("arrival_ts", "left_ts")
 
 
 def storage_exposure(batches: DataFrame, readings: DataFrame, fruits: DataFrame) -> DataFrame:
@@ -58,30 +60,45 @@ def storage_exposure(batches: DataFrame, readings: DataFrame, fruits: DataFrame)
     )
 
 
-def water_losses(batches: DataFrame, readings: DataFrame, fruits: DataFrame) -> DataFrame:
-    """Per closed batch, the water that it gave up to the room's air, in percent of its mass.
+def water_losses(
+    batches: DataFrame, events: DataFrame, readings: DataFrame, fruits: DataFrame
+) -> DataFrame:
+    """Per closed batch that weighed something, the water that it gave up to the room's air.
 
-    Each instant of the stay with a known vapour deficit stands for ten seconds. `recorded_loss_pct`
-    covers just those, and `water_loss_pct` applies their mean rate to the whole stay. Both are
-    null without such an instant, or for a fruit without settings.
+    Each instant of the stay with a known drying rate stands for ten seconds, and dries the mass
+    that the batch's dispatches had left by then. Nothing is assumed for gaps: `coverage` is the
+    share of the stay that the `instants` make up, and without any the loss is null.
     """
-    stays = _stays(batches)
-    timeline = _timeline(readings, ["t_room", "t_pulp", "rh_room"], stays)
+    stays = materialize(_stays(batches.where("mass_kg_initial > 0")))
+    holdings = materialize(_holdings(stays.where("arrival_ts < left_ts"), events))
+    bounds = ("since_ts", "until_ts")
+    timeline = _timeline(readings, ["t_room", "t_pulp", "rh_room"], holdings, bounds)
     vapour = air.vapour_pressure(F.col("t_room"), F.col("rh_room"))
     drying = air.transpiration_rate(F.col("k_p"), air.vapour_deficit(F.col("t_pulp"), vapour))
-    timeline = with_fruit_settings(timeline, fruits, "k_p").withColumn("rate", 100 * drying)
+    timeline = with_fruit_settings(timeline, fruits, "k_p").withColumn("rate", drying)
     measures = {
         "instants": Measure(F.sum, F.isnotnull("rate").cast("int")),
         "rate": Measure(F.sum, F.col("rate")),
     }
     stretches = condense(timeline, ROOM, "datetime", F.isnotnull("change"), measures)
-    stay_seconds = seconds_between("arrival_ts", "left_ts")
-    return _over_stays(stays, stretches, measures).select(
-        *_BATCH,
-        "left_ts",
-        F.coalesce("instants", F.lit(0)).alias("instants"),
-        (F.col("rate") * READING_SECONDS).alias("recorded_loss_pct"),
-        (F.try_divide("rate", "instants") * stay_seconds).alias("water_loss_pct"),
+    lost_kg = F.sum(F.col("rate") * F.col("mass_kg")) * READING_SECONDS
+    losses = (
+        _over_stays(holdings, stretches, measures, bounds)
+        .groupBy(*_BATCH)
+        .agg(F.sum("instants").alias("instants"), lost_kg.alias("water_loss_kg"))
+    )
+    stay_s = seconds_between("arrival_ts", "left_ts")
+    return (
+        stays.join(losses, list(_BATCH), "left")
+        .fillna(0, "instants")
+        .select(
+            *_BATCH,
+            "mass_kg",
+            "instants",
+            F.when(stay_s > 0, READING_SECONDS * F.col("instants") / stay_s).alias("coverage"),
+            "water_loss_kg",
+            (100 * F.col("water_loss_kg") / F.col("mass_kg")).alias("water_loss_pct"),
+        )
     )
 
 
@@ -131,7 +148,7 @@ def batch_storage_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_water_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how much every closed batch really dried out, from the air it was kept in."""
     return water_losses(
-        *[read_input(spark, data_dir, name) for name in (BATCHES, TELEMETRY, FRUITS)]
+        *[read_input(spark, data_dir, name) for name in (BATCHES, EVENTS, TELEMETRY, FRUITS)]
     )
 
 
@@ -150,12 +167,33 @@ def _stays(batches: DataFrame) -> DataFrame:
     )
 
 
-def _timeline(readings: DataFrame, columns: Sequence[str], stays: DataFrame) -> DataFrame:
+def _holdings(stays: DataFrame, events: DataFrame) -> DataFrame:
+    """The `mass_kg` that each batch held from one of its dispatches up to the next."""
+    dispatches = stock_movements(events).where(F.col("event_type") == DISPATCH)
+    during_stay = (
+        stays.join(dispatches.drop("mass_kg"), [*ROOM, "batch_id"])
+        .where("arrival_ts <= event_ts AND event_ts < left_ts")
+        .select(*stays.columns, F.col("event_ts").alias("since_ts"), "change_kg")
+    )
+    arrivals = stays.selectExpr("*", "arrival_ts AS since_ts", "mass_kg AS change_kg")
+    changes = arrivals.unionByName(during_stay).groupBy(*_BATCH, "left_ts", "since_ts")
+    in_batch = Window.partitionBy(*_BATCH).orderBy("since_ts")
+    return changes.agg(F.sum("change_kg").alias("change_kg")).select(
+        *_BATCH,
+        "since_ts",
+        F.coalesce(F.lead("since_ts").over(in_batch), "left_ts").alias("until_ts"),
+        F.greatest(F.sum("change_kg").over(in_batch), F.lit(0.0)).alias("mass_kg"),
+    )
+
+
+def _timeline(
+    readings: DataFrame, columns: Sequence[str], stays: DataFrame, bounds: tuple[str, str] = _STAY
+) -> DataFrame:
     """One row per instant that was `recorded` or at which the batches present `change`."""
     mass = F.col("mass_kg")
     comings_and_goings = [
-        record(datetime="arrival_ts", change=F.lit(1), change_kg=mass),
-        record(datetime="left_ts", change=F.lit(-1), change_kg=-mass),
+        record(datetime=bounds[0], change=F.lit(1), change_kg=mass),
+        record(datetime=bounds[1], change=F.lit(-1), change_kg=-mass),
     ]
     return (
         readings.select(*ROOM, "datetime", *columns, F.lit(1).alias("recorded"))
@@ -169,8 +207,10 @@ def _timeline(readings: DataFrame, columns: Sequence[str], stays: DataFrame) ->
 
 
 def _over_stays(
-    stays: DataFrame, stretches: DataFrame, measures: Mapping[str, Measure]
+    stays: DataFrame,
+    stretches: DataFrame,
+    measures: Mapping[str, Measure],
+    bounds: tuple[str, str] = _STAY,
 ) -> DataFrame:
     recorded = materialize(stretches.where("instants > 0").select(*ROOM, "datetime", *measures))
-    bounds = ("arrival_ts", "left_ts")
     return aggregate_over_intervals(stays, recorded, ROOM, bounds, "datetime", measures)

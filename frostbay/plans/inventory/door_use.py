@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostbay.domain import ARRIVAL, DISPATCH, ROOM
-from frostbay.functions.clock import month_of
+from frostbay.functions.clock import day_of, month_of
 from frostbay.functions.values import code_label, record
 from frostbay.operators.reshape import fan_out, union_all
 from frostbay.plans.signals.doors import DOOR_NAMES, HALL_DOOR, OUTER_DOOR
@@ -31,13 +31,20 @@ OPENING_SHARE = {OUTER_DOOR: 0.5, HALL_DOOR: 0.7}
 
 
 def door_use(openings: DataFrame, events: DataFrame) -> DataFrame:
-    """Per room, month, hour of day and door: the openings expected and recorded, and their ratio.
+    """Per room, month, door and hour of day: the openings, what explains them, and their ratio.
 
     Every arrival needs the hall door once and every shipment the outer door, however many batches
-    it moves. Errands are added for each day on which the room had any event or opening.
+    it moves. Errands make up the `background`. Both count only on the days with some opening, since
+    on the others the door log was evidently off.
     """
     opened = openings.where(F.col("door").isin(*DOOR_NAMES)).distinct()
-    moved = events.select(*ROOM, F.col("event_ts").alias("ts"), "event_type").distinct()
+    logged_days = opened.select(*ROOM, day_of("opened_ts").alias("day")).distinct()
+    moved = (
+        events.where(F.col("event_type").isin(*DOOR_OF_MOVEMENT))
+        .select(*ROOM, day_of("event_ts").alias("day"), F.col("event_ts").alias("ts"), "event_type")
+        .distinct()
+        .join(logged_days, logged_days.columns)
+    )
     uses = [
         opened.selectExpr(*ROOM, "opened_ts AS ts", "door AS opened"),
         moved.withColumn("needed", code_label(F.col("event_type"), DOOR_OF_MOVEMENT)),
@@ -53,28 +60,28 @@ def door_use(openings: DataFrame, events: DataFrame) -> DataFrame:
         .agg(F.expr("bit_or(shiftleft(1L, day(ts))) AS days"), record(**counted).alias("counts"))
         .groupBy(*ROOM, "month")
         .agg(
-            F.expr("bigint(bit_count(bit_or(days))) AS active_days"),
+            F.expr("bigint(bit_count(bit_or(days))) AS logged_days"),
             F.map_from_entries(F.collect_list(F.struct("hour", "counts"))).alias("by_hour"),
         )
         .withColumn("hour_of_day", F.explode(F.sequence(F.lit(0), F.lit(23))))
     )
-    keys = [*ROOM, "month", "hour_of_day", "active_days"]
-    doors = fan_out(hours, keys, map(_figures_of, DOOR_NAMES))
-    return doors.withColumn("opening_index", F.try_divide("actual_openings", "expected_openings"))
+    doors = fan_out(hours, [*ROOM, "month"], map(_figures_of, DOOR_NAMES))
+    return doors.withColumn("use_index", F.expr("try_divide(openings, background + movements)"))
 
 
-def expected_vs_actual_door_use(spark: SparkSession, data_dir: str) -> DataFrame:
+def door_use_vs_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each door's openings by month and hour of day with what the room's work explains."""
     return door_use(read_input(spark, data_dir, DOORS), read_input(spark, data_dir, EVENTS))
 
 
 def _figures_of(door: str) -> Column:
     counts = F.try_element_at("by_hour", "hour_of_day")
-    movements = F.coalesce(counts[f"needed_{door}"], F.lit(0))
     errands = F.lit([rate * OPENING_SHARE[door] for rate in ERRANDS_PER_HOUR[door]])
     return record(
         door=F.lit(door),
-        movements=movements,
-        expected_openings=movements + F.col("active_days") * F.get(errands, "hour_of_day"),
-        actual_openings=F.coalesce(counts[f"opened_{door}"], F.lit(0)),
+        hour_of_day="hour_of_day",
+        logged_days="logged_days",
+        openings=F.coalesce(counts[f"opened_{door}"], F.lit(0)),
+        movements=F.coalesce(counts[f"needed_{door}"], F.lit(0)),
+        background=F.col("logged_days") * F.get(errands, "hour_of_day"),
     )

@@ -11,8 +11,8 @@ from frostbay.domain import ARRIVAL, CLEAR, DISPATCH, ROOM
 from frostbay.functions import seasons
 from frostbay.functions.clock import day_of, month_of
 from frostbay.functions.values import code_label, weighted_mean
+from frostbay.operators.movements import intake, is_arrival
 from frostbay.plans.fruits import with_fruit_settings
-from frostbay.plans.inventory.movements import intake, is_arrival
 from frostbay.sources.inputs import read_input
 from frostbay.sources.schemas import EVENTS, FRUITS
 

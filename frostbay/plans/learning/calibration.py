@@ -13,9 +13,9 @@ from frostbay.domain import PROBE_NOISE_C, ROOM
 from frostbay.functions.clock import day_of, hour_start, minute_start, month_of
 from frostbay.functions.values import clamp, record
 from frostbay.operators.huber import huber_lines
+from frostbay.operators.movements import is_arrival
 from frostbay.operators.neighbours import with_close_next
 from frostbay.operators.reshape import fan_out
-from frostbay.plans.inventory.movements import is_arrival
 from frostbay.plans.learning.room_hours import well_recorded_hours
 from frostbay.plans.quality.readings import probe_steps, rated_noise
 from frostbay.plans.weather.minutes import hourly_ambient

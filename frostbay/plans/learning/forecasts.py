@@ -16,8 +16,8 @@ from frostbay.functions.clock import day_of, hour_start
 from frostbay.functions.seasons import season_weight
 from frostbay.functions.values import clamp
 from frostbay.operators.moments import least_squares
+from frostbay.operators.movements import intake
 from frostbay.plans.fruits import with_fruit_settings
-from frostbay.plans.inventory.movements import intake
 from frostbay.plans.learning.room_hours import well_recorded_hours
 from frostbay.plans.signals.doors import DOOR_NAMES, open_minutes
 from frostbay.sources.inputs import read_input

@@ -6,6 +6,7 @@ from frostbay.plans.physics.balances import (
     room_moisture_balance,
 )
 from frostbay.plans.physics.heat_loads import door_infiltration_load, envelope_heat_load
+from frostbay.plans.physics.minutes import room_minute_state
 from frostbay.plans.physics.moisture import psychrometrics_enrich, water_loss_running
 from frostbay.plans.physics.respiration import (
     respiration_enrich,
@@ -22,6 +23,7 @@ __all__ = [
     "respiration_q10_fit",
     "room_co2_balance",
     "room_heat_balance",
+    "room_minute_state",
     "room_moisture_balance",
     "water_loss_running",
 ]

@@ -12,11 +12,16 @@ pulp AS (
     SELECT m.*, greatest(level_kg, 0) AS stock
     FROM means m ASOF LEFT JOIN ${inventory_level_series} l
         ON l.plant_id = m.plant_id AND l.fruit_type = m.fruit_type
-        AND minute_ts + INTERVAL 1 MINUTE > event_ts
+        AND minute_ts >= event_ts
 )
 SELECT m.*, cp_fruit, k_p, date_trunc('hour', minute_ts) AS hour_ts,
     10 + 0.2 * t_ambient AS t_hall,
-    greatest(1800 - stock / 250, 90) * p_pa * 0.02897 / (8.314 * (m.t_room + 273.15)) AS air_kg,
+    rh_room * 610.78 * exp(17.27 * m.t_room / nullif(m.t_room + 237.3, 0)) AS room_vapour,
+    0.622 * room_vapour / nullif(p_pa - room_vapour, 0) AS humidity_ratio,
+    greatest(1800 - stock / 250, 90) AS free_m3,
+    free_m3 * p_pa * 0.02897 / (8.314 * (1 + 0.608 * humidity_ratio) * (m.t_room + 273.15))
+        AS air_kg,
+    if(outer_door.door IS NULL OR hall_door.door IS NULL, 1, 1.15)::DOUBLE AS cross_flow,
     air_kg * 2 / 86400 AS leak_kg_s,
     if(outer_door.door IS NULL, 0, outer_door.kg_s) AS ext_kg_s,
     if(hall_door.door IS NULL, 0, hall_door.kg_s) AS int_kg_s

@@ -11,7 +11,7 @@ WITH humid AS (
         air_kg AS capacity, water[1] AS level,
         610.78 * (exp(17.27 * t_pulp / nullif(t_pulp + 237.3, 0))
             - rh_room * exp(17.27 * t_room / nullif(t_room + 237.3, 0))) AS deficit,
-        ext_kg_s * (water[2] - level) + int_kg_s * (water[3] - level) AS doors_g_s,
+        cross_flow * (ext_kg_s * (water[2] - level) + int_kg_s * (water[3] - level)) AS doors_g_s,
         leak_kg_s * (water[2] - level) AS leaks_g_s,
         if(stock > 0.001, 1000 * stock * if(k_p * deficit < 0, 0, k_p * deficit), 0) AS fruit_g_s,
         humidifier_call * 0.8 AS humidifier_g_s,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from frostbay.domain import AUDIT_TOLERANCE_KG, CLEAR, DISPATCH, EVENT_TYPES, ROOM
 from frostbay.functions.values import sum_or_zero
-from frostbay.plans.inventory.movements import is_arrival
+from frostbay.operators.movements import is_arrival
 from frostbay.plans.warehouse.batch_models import is_closed
 from frostbay.sources import state
 from frostbay.sources.inputs import read_input

@@ -113,14 +113,16 @@ def test_an_openings_impact_includes_both_ends_of_its_window(run):
 
 
 def test_doors_are_expected_to_open_once_per_movement_and_for_errands(run):
-    events = [event("2024-02-01T09:10", "arrival", 1, 5.0), event("2024-02-02", "recount", 1, 0)]
+    events = [event(f"2024-02-0{day}T09:10", "arrival", 1, 5.0) for day in (1, 3)]
     events += [event("2024-02-01T09:30", "dispatch", number, 1.0) for number in (1, 2)]
+    events += [event("2024-02-02T09:00", "recount", 1, 0)]
     openings = [opening(number, "2024-02-01T09:30", 1.0) for number in (1, 1, 2)]
-    use = run("expected_vs_actual_door_use", events_ext=events, door_openings=openings)
-    figures = ("door", "active_days", "movements", "expected_openings", "opening_index")
+    openings += [opening(3, "2024-02-02T23:00", None, door="int")]
+    use = run("door_use_vs_profile", events_ext=events, door_openings=openings)
+    figures = ("door", "logged_days", "movements", "background", "use_index")
     assert use.count() == 48
     assert rows_of(use.where("hour_of_day = 9"), *figures) == roughly(
-        ("ext", 2, 1, 1.25, 1.6), ("int", 2, 1, 2.68, 0.0)
+        ("ext", 2, 1, 0.25, 1.6), ("int", 2, 1, 1.68, 0.0)
     )
 
 
@@ -164,36 +166,81 @@ def test_steps_of_a_tenth_of_a_degree_mean_a_noise_of_just_under_that(run):
     assert figures == roughly((4, 0.08, 0.0886227))
 
 
-def test_drying_the_air_adds_a_latent_load_and_wetting_it_none(run):
+def test_drying_the_air_adds_a_latent_load_at_the_plants_own_pressure(run):
     at_zero = {"t_room": 0.0, "rh_room": 1.0, "t_evap_in_air": 1.0, "t_evap_out_air": 0.0}
     readings = [near_midnight(0, **at_zero, rh_evap_out=0.9), near_midnight(10, rh_evap_out=None)]
-    readings += [near_midnight(3600, rh_room=0.5)]
+    readings += [near_midnight(3600, rh_room=0.5), near_midnight(10_800)]
     readings += [near_midnight(7200, rh_room=0.5, w_compressor_kw=0.0)]
-    hours = run("total_cop_hourly", telemetry_ext=readings)
-    # Air at 0 °C holds 3.7721 g/kg when saturated and 3.3928 g/kg at 90 %.
-    latent_kw = 5 * (3.7721 - 3.3928) / 1000 * 2501
-    assert rows_of(hours, "hour(hour_ts)", "readings", "latent_kw", "total_cop") == roughly(
-        (0, 1, latent_kw, (5.03 + latent_kw) / 3.6),
-        (1, 1, 0.0, 5.03 / 3.6),
-        (2, 1, 0.0, None),
+    thin_air = [samples.weather(at(MIDNIGHT, seconds), ps=93.0) for seconds in (0, 7200)]
+    hours = run("evaporator_total_cop", telemetry_ext=readings, satellite_ext=thin_air)
+    # At 93 kPa, air at 0 °C holds 4.1120 g/kg when saturated and 3.6984 g/kg at 90 %.
+    condensed_kg_s = 5 * (4.1120 - 3.6984) / 1000
+    load_kw = 5.03 + condensed_kg_s * 2501
+    figures = ("hour(hour_ts)", "readings", "condensate_kg", "total_cop", "sensible_heat_ratio")
+    assert rows_of(hours, *figures) == roughly(
+        (0, 1, 10 * condensed_kg_s, load_kw / 3.6, 5.03 / load_kw),
+        (1, 1, 0.0, 5.03 / 3.6, 1.0),
+        (2, 1, 0.0, None, 1.0),
+        (3, 0, None, None, None),
         tolerance=1e-3,
     )
 
 
-def test_a_batch_dries_at_the_rate_of_the_instants_within_its_stay(run):
-    humidities = {-10: 0.5, 0: 1.2, 10: None, 90: 0.0}
+def test_a_batch_dries_by_the_mass_that_it_holds_and_only_at_recorded_instants(run):
+    humidities = {-10: 0.5, 0: 1.2, 10: None, 60: 0.5, 80: 0.5, 90: 0.0}
+    moves = [(-20, "dispatch", 99.0), (60, "dispatch", 50.0), (60, "dispatch", 50.0)]
+    moves += [(0, "dispatch_eod", 10.0), (70, "dispatch", 70.0)]
     losses = run(
         "batch_water_loss",
         batches_ext=[batch(1, at(MIDNIGHT, -10), at(MIDNIGHT, 90)), batch(2, MIDNIGHT, MIDNIGHT)],
+        events_ext=[event(at(MIDNIGHT, seconds), kind, 1, kg) for seconds, kind, kg in moves],
         telemetry_ext=[
             near_midnight(seconds, t_room=0.0, t_pulp=0.0, rh_room=humidity)
             for seconds, humidity in humidities.items()
         ],
     )
-    percent_per_s = 100 * 3e-10 * 305.39
-    figures = ("batch_id", "instants", "recorded_loss_pct", "water_loss_pct")
+    lost_kg = 10 * (100 + 50 + 0) * 3e-10 * 305.39
+    figures = ("batch_id", "instants", "coverage", "water_loss_kg", "water_loss_pct")
     assert rows_of(losses, *figures) == roughly(
-        (1, 2, 10 * percent_per_s, 50 * percent_per_s), (2, 0, None, None)
+        (1, 4, 0.4, lost_kg, lost_kg), (2, 0, None, None, None)
+    )
+
+
+def test_a_shipment_is_exposed_for_as_long_as_its_batches_sat_in_an_episode(run):
+    warm = [near_midnight(seconds, t_room=4.0) for seconds in range(-300, 301, 60)]
+    moves = [(-900, "arrival", 10), (-300, "dispatch", 10), (-90, "arrival", 9)]
+    moves += [(-600, "arrival", 3), (300, "arrival", 3)]
+    moves += [(60, "dispatch", 10), (60, "dispatch_eod", 9), (60, "dispatch", 77)]
+    moves += [(400, "dispatch", 3), (500, "dispatch", 10), (600, "dispatch", 5)]
+    events = [event(at(MIDNIGHT, seconds), kind, number, 2.0) for seconds, kind, number in moves]
+    shipments = run("shipment_trace", telemetry_ext=warm, events_ext=events * 2)
+    figures = ("batches", "untraced_kg", "exposed_kg", "max_warm_minutes", "exposed_batch_ids")
+    assert [row[1:] for row in rows_of(shipments, "shipped_ts", *figures)] == [
+        (1, 0, 0, 0, ""),
+        (3, 2, 4, 6, "9,10"),
+        (1, 0, 0, 0, ""),
+        (1, 0, 2, 10, "10"),
+        (1, 2, 0, None, ""),
+    ]
+
+
+def test_a_minute_has_the_stock_of_its_start_and_a_draught_between_two_open_doors(run):
+    outdoors = {"t2m": 12.5, "ws10m": 0.0, "ps": 100.0}
+    opened = at(MIDNIGHT, 60)
+    minutes = run(
+        "room_minute_state",
+        telemetry_ext=[near_midnight(it, t_room=0.0, rh_room=1.0) for it in (30, 60, 120)],
+        satellite_ext=[samples.weather(at(MIDNIGHT, seconds), **outdoors) for seconds in (0, 60)],
+        events_ext=[event(at(MIDNIGHT, seconds), "arrival", 1, 25_000.0) for seconds in (0, 0.5)],
+        door_openings=[opening(1, opened, 2.0), opening(2, opened, 1.0, door="int")],
+    )
+    # Saturated air at 0 °C and 100 kPa weighs 1.27271 kg/m³.
+    figures = ("stock_kg", "air_kg", "cross_flow", "sign(ext_kg_s)", "sign(int_kg_s)")
+    assert rows_of(minutes, "minute(minute_ts)", *figures) == roughly(
+        (0, 25_000, 1700 * 1.27271, 1.0, 0, 0),
+        (1, 50_000, 1600 * 1.27271, 1.15, 1, 1),
+        (2, 50_000, None, 1.0, None, 0),
+        tolerance=1e-5,
     )
 
 
