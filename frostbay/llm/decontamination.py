@@ -9,18 +9,21 @@ partitioned by size, and each partition gets its own MinHash parameters:
 - Its ceiling is the greatest hash in those sketches. A document's sketch for the partition is all
   its hashes up to the ceiling, so it grows with the document and length costs no recall.
 
+An item that is shorter than a shingle is one shingle of its own width, in a partition of its own.
 Candidates are then verified on the shingles' words themselves.
 """
 
 from __future__ import annotations
 
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from frostbay.llm.ragged import Ragged
 from frostbay.llm.relations import let, text_digest, text_or_empty, with_facts
 from frostbay.llm.shingles import SHINGLE_WORDS, exact_share, reaches, shingle_sets, word_hashes
 from frostbay.llm.tasks import sliced_udf, small_batches
@@ -30,9 +33,21 @@ from frostbay.workspace import broadcast_if_small, materialize
 MAX_SIEVE_HASHES = 2_000_000
 
 _ITEMS_PER_CHECK = 256
+_PARTITION = ("width", "partition")
 
-# A size partition's ceiling, and its sketches' hashes in ascending order if they are few enough.
-Sieve = tuple[int, np.ndarray | None]
+# Scripts that put no spaces between words: Thai and Lao, Myanmar, Khmer, kana, and Han.
+_UNSPACED = (
+    r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF"
+    r"\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
+)
+
+
+class Sieve(NamedTuple):
+    """A size partition's shingle width and ceiling, and its sorted hashes if they are few."""
+
+    width: int
+    ceiling: int
+    known: np.ndarray | None
 
 
 def find_contamination(
@@ -42,8 +57,9 @@ def find_contamination(
 
     `n_items` counts such items, and `item_id` and `containment` are of the best contained one,
     with the least id on a tie; they are null and 0 for a clean document. Case and punctuation are
-    ignored. Null texts and texts of fewer than `width` words have no shingles, and neither
-    contain nor are contained. A repeated benchmark row counts once.
+    ignored, and in scripts without spaces each character is a word. An item of fewer than `width`
+    words must occur whole. Null and wordless texts neither contain nor are contained. A repeated
+    benchmark row counts once.
     """
     verdicts = _verdicts(documents, benchmark, threshold, width)
     return with_facts(documents, verdicts).withColumns(
@@ -69,7 +85,7 @@ def _verdicts(
 ) -> DataFrame:
     """One row per distinct text that contains an item."""
     items = materialize(_sketched_items(benchmark, threshold, width))
-    index = items.select("partition", "item", "needed", F.explode("sketch").alias("hash"))
+    index = items.select(*_PARTITION, "item", "needed", F.explode("sketch").alias("hash"))
     with small_batches(documents.sparkSession):
         suspects = materialize(_suspects(documents, _sieves(index), width))
     candidates = (
@@ -79,7 +95,7 @@ def _verdicts(
         .count()
         .where("count >= needed")
     )
-    found = _containments(candidates, suspects, items, width)
+    found = _containments(candidates, suspects, items)
     rank = F.struct(-F.col("containment"), F.isnull("item_id"), "item_id")
     verdicts = (
         found.where(reaches(F.col("common"), F.col("size"), threshold))
@@ -94,6 +110,10 @@ def _verdicts(
     return broadcast_if_small(verdicts, row_bytes=80)
 
 
+def _words() -> Column:
+    return terms_of(F.regexp_replace(text_or_empty(), _UNSPACED, " $0 "))
+
+
 def _sketched_items(benchmark: DataFrame, threshold: float, width: int) -> DataFrame:
     """Each item's `phrases`, size `partition`, `sketch`, and how much of that is `needed`."""
     share = exact_share(threshold)
@@ -106,13 +126,15 @@ def _sketched_items(benchmark: DataFrame, threshold: float, width: int) -> DataF
     )
     terms = F.col("terms")
     return (
-        benchmark.select("item_id", terms_of(text_or_empty()).alias("terms"))
-        .where(F.size(terms) >= width)
+        benchmark.select("item_id", _words().alias("terms"))
+        .where(F.size(terms) > 0)
         .distinct()
+        .withColumn("width", F.least(F.size(terms), F.lit(width)))
         .select(
             F.monotonically_increasing_id().alias("item"),
             "item_id",
-            F.array_distinct(phrases_of(terms, width)).alias("phrases"),
+            "width",
+            F.array_distinct(phrases_of(terms, F.col("width"))).alias("phrases"),
             hashes(word_hashes(terms)).alias("hashes"),
         )
         .withColumn("partition", F.length(F.bin(F.size("hashes"))))
@@ -124,18 +146,17 @@ def _sketched_items(benchmark: DataFrame, threshold: float, width: int) -> DataF
 
 def _sieves(index: DataFrame) -> list[Sieve]:
     """With the hashes at hand, tasks pass on only true hits. Without, the join sorts them out."""
-    ceilings = dict(index.groupBy("partition").agg(F.max("hash")).collect())
-    if index.count() > MAX_SIEVE_HASHES:
-        return [(ceiling, None) for ceiling in ceilings.values()]
-    partitions, hashes = map(np.asarray, index.select("partition", "hash").toArrow().columns)
-    return [(ceiling, np.sort(hashes[partitions == it])) for it, ceiling in ceilings.items()]
+    few = F.collect_set("hash") if index.count() <= MAX_SIEVE_HASHES else F.lit(None)
+    known = F.sort_array(few.cast("array<long>"))
+    sieves = index.groupBy(*_PARTITION).agg(F.max("hash"), known).drop("partition").collect()
+    return [Sieve(width, ceiling, hashes and np.array(hashes)) for width, ceiling, hashes in sieves]
 
 
 def _suspects(documents: DataFrame, sieves: list[Sieve], width: int) -> DataFrame:
     """The distinct texts whose sketches pass a sieve, and what of them does."""
     sift = sliced_udf(documents.sparkSession, partial(_sift, sieves, width), "array<long>")
     # Spark would otherwise compute the sketch once for the filter and once for the result.
-    sketch = sift.asNondeterministic()(word_hashes(terms_of(text_or_empty())))
+    sketch = sift.asNondeterministic()(word_hashes(_words()))
     return (
         documents.select("text", sketch.alias("sketch"))
         .where(F.size("sketch") > 0)
@@ -144,28 +165,37 @@ def _suspects(documents: DataFrame, sieves: list[Sieve], width: int) -> DataFram
     )
 
 
-def _sift(sieves: list[Sieve], width: int, hashed_words: pa.Array) -> pa.Array:
-    sets = shingle_sets(hashed_words, width)
-    passes = np.zeros(len(sets.values), bool)
-    for ceiling, known in sieves:
-        sketch = np.flatnonzero(sets.values <= ceiling)
+def _sift(sieves: list[Sieve], full_width: int, hashed_words: pa.Array) -> pa.Array:
+    hashes, owners = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for width in {sieve.width for sieve in sieves}:
+        sets = shingle_sets(hashed_words, width, full_width)
+        passing = sets.where(_passes(sets.values, [it for it in sieves if it.width == width]))
+        hashes.append(passing.values)
+        owners.append(passing.owners)
+    rows = np.concatenate(owners)
+    by_row = np.concatenate(hashes)[np.argsort(rows, kind="stable")]
+    return Ragged.of_lengths(by_row, np.bincount(rows, minlength=len(hashed_words))).to_lists()
+
+
+def _passes(shingles: np.ndarray, sieves: list[Sieve]) -> np.ndarray:
+    passes = np.zeros(len(shingles), bool)
+    for _, ceiling, known in sieves:
+        sketch = np.flatnonzero(shingles <= ceiling)
         if known is not None:
-            hashes = sets.values[sketch]
+            hashes = shingles[sketch]
             sketch = sketch[known[np.searchsorted(known, hashes)] == hashes]
         passes[sketch] = True
-    return sets.where(passes).to_lists()
+    return passes
 
 
-def _containments(
-    candidates: DataFrame, suspects: DataFrame, items: DataFrame, width: int
-) -> DataFrame:
+def _containments(candidates: DataFrame, suspects: DataFrame, items: DataFrame) -> DataFrame:
     """Each candidate's exact overlap. A text is shingled once for a whole lot of its items."""
     number = F.row_number().over(Window.partitionBy("digest").orderBy("item"))
     lots = (
-        candidates.join(items.select("item", "item_id", "phrases"), "item")
+        candidates.join(items.select("item", "item_id", "width", "phrases"), "item")
         .withColumn("lot", F.ceil(number / _ITEMS_PER_CHECK))
         .groupBy("digest", "lot")
-        .agg(F.collect_list(F.struct("item_id", "phrases")).alias("items"))
+        .agg(F.collect_list(F.struct("item_id", "width", "phrases")).alias("items"))
     )
 
     def overlaps(present: Column) -> Column:
@@ -178,6 +208,9 @@ def _containments(
             ),
         )
 
-    phrases = let(terms_of(F.col("text")), lambda terms: phrases_of(terms, width))
-    present = F.array_intersect(phrases, F.flatten("items.phrases"))
+    def phrases(words: Column) -> Column:
+        widths = F.array_distinct("items.width")
+        return F.flatten(F.transform(widths, lambda width: phrases_of(words, width)))
+
+    present = F.array_intersect(let(_words(), phrases), F.flatten("items.phrases"))
     return lots.join(suspects, "digest").select("digest", F.inline(let(present, overlaps)))

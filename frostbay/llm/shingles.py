@@ -31,14 +31,19 @@ def word_hashes(words: Column) -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
-def shingle_sets(hashed_words: pa.Array, width: int) -> Ragged:
-    """Each row's distinct shingles in ascending order. Fewer than `width` words make just one."""
+def shingle_sets(hashed_words: pa.Array, width: int, full_width: int | None = None) -> Ragged:
+    """Each row's distinct shingles in ascending order. Fewer than `width` words make just one.
+
+    Given a greater `full_width`, each is hashed as a row of only its words would be at that width.
+    """
+    full_width = full_width or width
     words = Ragged.of_lists(hashed_words)
     counts = np.maximum(words.lengths - width + 1, np.minimum(words.lengths, 1))
     firsts, ends = ranges(words.offsets[:-1], counts), np.repeat(words.offsets[1:], counts)
-    values = np.append(words.values, np.zeros(width, np.int64)).view(np.uint64)
+    ends = np.minimum(ends, firsts + width)
+    values = np.append(words.values, np.zeros(full_width, np.int64)).view(np.uint64)
     hashes = np.zeros(len(firsts), np.uint64)
-    for step in range(width):
+    for step in range(full_width):
         hashes = mix(hashes, values[firsts + step] * (firsts + step < ends))
     shingles = Ragged.of_lengths(hashes.view(np.int64), counts)
     for row in shingles:

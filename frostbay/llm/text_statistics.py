@@ -25,7 +25,7 @@ def terms_of(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
-def phrases_of(words: Column, width: int) -> Column:
+def phrases_of(words: Column, width: Column | int) -> Column:
     """Every `width` consecutive words, joined. `words` must be a column or bound by `let`."""
     starts = F.sequence(F.lit(1), F.size(words) - width + 1)
     phrases = F.transform(starts, lambda start: F.array_join(F.slice(words, start, width), " "))
@@ -36,7 +36,7 @@ def text_counts(text: Column, lexicon: Sequence[str] = ()) -> Column:
     """A struct of the counts of a text that is not null, and of its `listed_terms` of `lexicon`."""
 
     def counts(words: Column, terms: Column, lines: Column, distinct_terms: Column) -> Column:
-        listed = F.array_intersect(distinct_terms, _strings(lexicon)).alias("listed_terms")
+        listed = _among(distinct_terms, lexicon).alias("listed_terms")
         named = {
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
@@ -76,14 +76,15 @@ def lexicon_statistics(sure_terms: Sequence[str]) -> dict[str, Column]:
     """What rules about the lexicon may test. A lone term counts as chance unless it is sure."""
     further = F.greatest(F.size("listed_terms") - 1, F.lit(0))
     return {
-        "n_sure_terms": F.size(F.array_intersect("listed_terms", _strings(sure_terms))),
+        "n_sure_terms": F.size(_among(F.col("listed_terms"), sure_terms)),
         "further_listed_terms": further,
         "further_listed_share": further / F.greatest("n_distinct_terms", F.lit(1)),
     }
 
 
-def _strings(values: Sequence[str]) -> Column:
-    return F.lit(list(values)).cast("array<string>")
+def _among(terms: Column, listed: Sequence[str]) -> Column:
+    """Spark hashes the list once, so its length does not matter."""
+    return F.filter(terms, lambda term: term.isin(*listed))
 
 
 def _share(part: str, whole: str) -> Column:

@@ -12,22 +12,29 @@ from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import documents, edited, frame, in_order, prose, stated, with_odd_rows
 
 RESULT = ("doc_id", "contaminated", "n_items", "containment", "item_id")
-# Made up for the tests: items of many sizes, then ones too short, repeated, or without an id.
+# Made up for the tests: items of many sizes, then short, repeated, nameless and unspaced ones.
 ITEMS = [(n, prose(f"item {n}", size)) for n, size in enumerate([14, 5, 6, 20, 37, 70, 300, 2000])]
 ITEMS += [(20, "one"), (21, None), (22, ""), ITEMS[3], (23, ITEMS[4][1]), (None, prose("?", 30))]
+ITEMS += [(30, prose("short", 4)), (31, prose("pair", 2)), (32, "下列哪一种水果最适合放在冷库里保存？")]
 
 
-def shingles(text: str | None) -> set[tuple]:
-    terms = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
-    return {tuple(terms[at : at + 5]) for at in range(len(terms) - 4)}
+def terms_of(text: str | None) -> list[str]:
+    spaced = regex.sub(r"(?=\p{L})\p{Han}", r" \g<0> ", text or "")
+    return regex.findall(r"[\p{L}\p{M}\p{N}]+", spaced.lower())
+
+
+def shingles(terms: list[str], width: int) -> set[tuple]:
+    return set(zip(*[terms[at:] for at in range(width)]))
 
 
 def every_item_in_every_text(rows: list[tuple]) -> list[tuple]:
-    items = [(item_id, shingles(text)) for item_id, text in {*ITEMS} if shingles(text)]
+    worded = [(item_id, terms_of(text)) for item_id, text in {*ITEMS} if terms_of(text)]
+    items = [(n, width := min(len(terms), 5), shingles(terms, width)) for n, terms in worded]
     result = []
     for doc_id, text in rows:
-        own = shingles(text)
-        overlaps = [(len(it & own), len(it), n) for n, it in items]
+        terms = terms_of(text)
+        own = {width: shingles(terms, width) for width in range(1, 6)}
+        overlaps = [(len(it & own[width]), len(it), n) for n, width, it in items]
         found = [(common / size, n) for common, size, n in overlaps if 5 * common >= 4 * size]
         best = min(found, key=lambda it: (-it[0], it[1] is None, it[1]), default=(0.0, None))
         result.append((doc_id, bool(found), len(found), *best))
@@ -56,6 +63,14 @@ def test_exactly_the_containing_documents_are_found(spark, monkeypatch, fits_a_b
     assert 0.8 in [row[3] for row in expected]
 
 
+def test_short_and_unspaced_items_are_found_but_not_their_fragments(spark):
+    (_, short), (_, unspaced) = ITEMS[-3], ITEMS[-1]
+    rows = [(1, short), (2, short.rpartition(" ")[0])]
+    rows += [(3, f"请问{unspaced[:-1]}呢"), (4, unspaced[:9])]
+    found = find_contamination(documents(spark, rows), frame(spark, SCHEMAS["benchmark"], ITEMS))
+    assert rows_of(found, "doc_id", "item_id") == [(1, 30), (2, None), (3, 32), (4, None)]
+
+
 def test_contaminated_rows_go_and_the_others_are_untouched(spark):
     rows = planted()
     corpus = documents(spark, rows)
