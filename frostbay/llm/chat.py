@@ -16,7 +16,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from frostbay.llm.digests import digests_of_pieces
 from frostbay.llm.relations import let, text_or_empty
+from frostbay.llm.turns import split_by_length, with_spread_places
+from frostbay.operators.reshape import union_all
+from frostbay.workspace import materialize
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 # A line break inside a role, where a real one would end it.
@@ -29,46 +33,39 @@ _NO_SPANS = "CAST(array() AS array<struct<start: int, length: int>>)"
 def format_conversations(
     turns: DataFrame, trained_roles: Sequence[str] = ("assistant",), turns_per_part: int = 1024
 ) -> DataFrame:
-    """One row per conversation: `conv_id`, `part`, `formatted` and `loss_spans`.
+    """One row per conversation: `conv_id`, `formatted` and `loss_spans`, as `part` 0 of `n_parts`.
 
     The spans, in code points from 0, cover exactly the texts of the trained roles. So that no row
-    has to hold an endless conversation, each `turns_per_part` turn numbers make a part, and the
-    parts' texts in order are the conversation.
+    has to hold an endless conversation, one of more than `turns_per_part` turns comes in parts of
+    that many. Their texts in order are the very text that one part would have. A part that goes on
+    with the message of the one before names that `continued_role`.
 
-    Turns are ordered by `turn`, then role and text; those without a number make a last part, which
-    is null. A null role or text is empty, and a repeated row is said again. Each row without a
-    `conv_id` is a conversation of its own. Other columns are ignored.
+    Turns are ordered by `turn`, nulls last, then by role and text. A null role or text is empty,
+    and a repeated row is said again. Each row without a `conv_id` is a conversation of its own.
+    Other columns are ignored.
     """
-    turn = F.struct("turn", text_or_empty("role").alias("role"), text_or_empty().alias("text"))
-    part = F.floor(F.col("turn") / turns_per_part)
-    rows = turns.select("conv_id", part.alias("part"), turn.alias("turn"))
-    together = (
-        rows.where("conv_id IS NOT NULL")
-        .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-    )
-    alone = rows.where("conv_id IS NULL").select("conv_id", "part", F.array("turn").alias("turns"))
-    messages = F.aggregate("turns", F.expr(_NO_MESSAGES), _merge_turn)
-    pieces = F.flatten(F.transform(messages, lambda message: _pieces(message, trained_roles)))
-    return (
-        together.unionByName(alone)
-        .select("conv_id", "part", pieces.alias("pieces"))
-        .select(
-            "conv_id",
-            "part",
-            F.array_join("pieces.text", "").alias("formatted"),
-            _loss_spans(F.col("pieces")).alias("loss_spans"),
-        )
+    said = [text_or_empty(name).alias(name) for name in ("role", "text")]
+    turn = F.struct(F.isnull("turn").alias("is_last"), "turn", *said)
+    short, long = split_by_length(turns.select("conv_id", turn.alias("turn")), turns_per_part)
+    together = short.where("conv_id IS NOT NULL").groupBy("conv_id").agg(_sorted_turns())
+    alone = short.where("conv_id IS NULL").select("conv_id", F.array("turn").alias("turns"))
+    whole = together.union(alone).selectExpr(
+        "*", "0L AS part", "1L AS n_parts", *[f"string(NULL) AS {it}" for it in ("before", "after")]
     )
+    parts = [whole] if long is None else [whole, _parts(long, turns_per_part)]
+    return union_all(_formatted(rows, trained_roles) for rows in parts)
 
 
-def parse_turns(formatted: Column) -> Column:
-    """The turns that a formatted text was made of, as structs of `role` and `text`."""
+def parse_turns(formatted: Column, continued_role: Column | None = None) -> Column:
+    """The turns that a formatted conversation or part was made of, as `role` and `text`."""
 
     def turns_of(message: Column) -> Column:
         return let(F.split(message, "\n", 2), lambda it: _parse_message(it[0], it[1]))
 
-    message = F.lit(f"(?s){re.escape(START)}(.*?){re.escape(END)}")
+    if continued_role is not None:
+        body = F.substr(formatted, F.lit(len(SEPARATOR) + 1))
+        formatted = F.coalesce(F.concat(_header(continued_role), body), formatted)
+    message = F.lit(rf"(?s){re.escape(START)}(.*?)(?:{re.escape(END)}|\z)")
     return F.flatten(F.transform(F.regexp_extract_all(formatted, message, 1), turns_of))
 
 
@@ -82,35 +79,81 @@ def trained_texts(formatted: Column, loss_spans: Column) -> Column:
 def audit_conversations(parts: DataFrame) -> DataFrame:
     """Read formatted conversations back, and give the counts and digests of what they hold.
 
-    A digest is of a whole conversation, so this puts the parts of each into one row.
+    The parts of a long conversation are read one by one, and stream through its digests in order.
     """
-    text = F.col("formatted")
-    part = F.struct(
-        F.isnull("part").alias("is_last"),
-        "part",
-        parse_turns(text).alias("turns"),
-        F.array_join(trained_texts(text, F.col("loss_spans")), "").alias("trained"),
-        F.length(text).alias("chars"),
+    text, trained = F.col("formatted"), F.col("loss_sha256")
+    lines = F.transform("turns", lambda it: F.concat_ws("\n", it["role"], it["text"], F.lit("")))
+    read = parts.withColumns(
+        {
+            "turns": parse_turns(text, F.col("continued_role")),
+            "loss_sha256": F.array_join(trained_texts(text, F.col("loss_spans")), ""),
+        }
+    ).withColumn("turns_sha256", F.array_join(lines, ""))
+    counts = {
+        "n_turns": F.size("turns").cast("long"),
+        "loss_chars": F.length(trained).cast("long"),
+        "formatted_chars": F.length(text).cast("long"),
+    }
+    hashed = ("turns_sha256", "loss_sha256")
+    whole = read.where("n_parts = 1").withColumns(counts | {it: F.sha2(it, 256) for it in hashed})
+    audits = [whole]
+    if not parts.where("n_parts > 1").isEmpty():
+        pieces = materialize(read.where("n_parts > 1"))
+        totals = pieces.groupBy("conv_id").agg(*[F.sum(it).alias(n) for n, it in counts.items()])
+        audits.append(totals.join(digests_of_pieces(pieces, "conv_id", "part", *hashed), "conv_id"))
+    columns = ("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")
+    return union_all(audit.select(*columns) for audit in audits)
+
+
+def _sorted_turns() -> Column:
+    return F.sort_array(F.collect_list("turn")).alias("turns")
+
+
+def _parts(rows: DataFrame, size: int) -> DataFrame:
+    """Long conversations cut by rank, each part with the roles just `before` and `after` it."""
+    placed = with_spread_places(rows, ["turn"]).selectExpr(
+        "*", f"(place - 1) DIV {size} AS part", f"(n_turns - 1) DIV {size} + 1 AS n_parts"
     )
-    read = parts.select("conv_id", part.alias("part"))
-    whole = (
-        read.where("conv_id IS NOT NULL")
-        .groupBy("conv_id")
-        .agg(F.sort_array(F.collect_list("part")).alias("parts"))
-        .union(read.where("conv_id IS NULL").select("conv_id", F.array("part")))
-    )
-    turns, trained = F.flatten("parts.turns"), F.array_join("parts.trained", "")
-    lines = F.transform(turns, lambda it: F.concat_ws("\n", it["role"], it["text"], F.lit("")))
-    return whole.select(
-        "conv_id",
-        F.size(turns).cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length(trained).cast("long").alias("loss_chars"),
-        F.sha2(trained, 256).alias("loss_sha256"),
-        F.expr("aggregate(parts.chars, 0L, (total, n) -> total + n)").alias("formatted_chars"),
+    keys = ("conv_id", "n_parts")
+    lasts = placed.where(f"place % {size} = 0 AND place < n_turns")
+    firsts = placed.where(f"(place - 1) % {size} = 0 AND place > 1")
+    neighbours = [
+        lasts.selectExpr(*keys, "part + 1 AS part", "turn.role AS before"),
+        firsts.selectExpr(*keys, "part - 1 AS part", "turn.role AS after"),
+    ]
+    parts = union_all([placed, *neighbours]).groupBy(*keys, "part")
+    return parts.agg(_sorted_turns(), *[F.max(it).alias(it) for it in ("before", "after")])
+
+
+def _formatted(parts: DataFrame, trained_roles: Sequence[str]) -> DataFrame:
+    continued_role = F.expr("if(before = turns[0].role, before, NULL)")
+    goes_on = F.expr("after <=> element_at(turns, -1).role")
+
+    def pieces_of(message: Column, place: Column) -> Column:
+        is_continued = (place == 0) & F.isnotnull("continued_role")
+        is_unfinished = (place == F.size("messages") - 1) & goes_on
+        return _pieces(message, trained_roles, is_continued, is_unfinished)
+
+    return (
+        parts.withColumn("continued_role", continued_role)
+        .withColumn("messages", F.aggregate("turns", F.expr(_NO_MESSAGES), _merge_turn))
+        .withColumn("pieces", F.flatten(F.transform("messages", pieces_of)))
+        .select(
+            "conv_id",
+            "part",
+            "n_parts",
+            "continued_role",
+            F.array_join("pieces.text", "").alias("formatted"),
+            _loss_spans(F.col("pieces")).alias("loss_spans"),
+        )
     )
 
 
+def _header(role: Column) -> Column:
+    line = F.replace(_escape(role), F.lit("\n"), F.lit(ROLE_BREAK))
+    return F.concat(F.lit(START), line, F.lit("\n"))
+
+
 def _escape(text: Column) -> Column:
     return F.regexp_replace(text, r"<(\\*+\|)", r"<\\$1")
 
@@ -130,14 +173,15 @@ def _merge_turn(messages: Column, turn: Column) -> Column:
     return F.array_append(F.slice(messages, 1, F.size(messages) - continues.cast("int")), message)
 
 
-def _pieces(message: Column, trained_roles: Sequence[str]) -> Column:
+def _pieces(
+    message: Column, trained_roles: Sequence[str], is_continued: Column, is_unfinished: Column
+) -> Column:
     """A message's markup and texts in order, each with whether it is trained on."""
 
     def piece(text: Column, is_trained: Column | bool = False) -> Column:
         return F.struct(text.alias("text"), F.lit(is_trained).alias("is_trained"))
 
-    role = F.replace(_escape(message["role"]), F.lit("\n"), F.lit(ROLE_BREAK))
-    header = F.concat(F.lit(START), role, F.lit("\n"))
+    header = F.when(is_continued, SEPARATOR).otherwise(_header(message["role"]))
     body = F.transform(
         message["texts"],
         lambda text, place: F.array(
@@ -145,7 +189,7 @@ def _pieces(message: Column, trained_roles: Sequence[str]) -> Column:
             piece(_escape(text), message["role"].isin(list(trained_roles))),
         ),
     )
-    return F.array_append(F.flatten(body), piece(F.lit(END)))
+    return F.array_append(F.flatten(body), piece(F.when(is_unfinished, "").otherwise(END)))
 
 
 def _loss_spans(pieces: Column) -> Column:

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from frostbay.llm.chat import audit_conversations, format_conversations
 from frostbay.llm.decontamination import find_contamination
 from frostbay.llm.lexical_search import search, write_search_index
 from frostbay.llm.near_duplicates import near_duplicates
@@ -45,6 +46,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "contaminated", "n_items", "containment", "item_id")
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format every conversation, and read its turns and trained text back from the output."""
+    return audit_conversations(format_conversations(read_table(spark, data_dir, "conversations")))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn quality rules from the labels, and give every document its counts and verdict."""
     documents = _texts(spark, data_dir)

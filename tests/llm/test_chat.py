@@ -7,12 +7,15 @@ import re
 from hashlib import sha256
 from itertools import groupby
 
+import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from frostbay.llm import queries
 from frostbay.llm.chat import audit_conversations, format_conversations, parse_turns, trained_texts
 from frostbay.llm.tables import SCHEMAS, read_table
-from tests.comparing import rows_of
-from tests.llm.corpus import frame, in_order, plan_of, prose, sample_rows
+from tests.comparing import assert_same_rows, rows_of
+from tests.llm.corpus import frame, in_order, plan_of, prose, sample_rows, stated
 
 TURNS = SCHEMAS["conversations"]
 AUDIT = ("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256")
@@ -82,6 +85,34 @@ def test_an_endless_conversation_is_formatted_in_parts(spark):
     assert rows_of(audit_conversations(parts), *AUDIT) == [audit(7, turns)]
 
 
+@pytest.mark.parametrize("turns_per_part, first, step", [(1, 0, 1), (3, 1023, 2000), (99, 1022, 1)])
+def test_neither_turn_numbers_nor_parts_change_the_text(spark, turns_per_part, first, step):
+    roles = ["user", "user", "assistant", "assistant", "assistant", "", "user", "user", "a\nb"]
+    talks = {n: [(role, f"<|{at}" * (at % 3)) for at, role in enumerate(roles[:n])] for n in (3, 9)}
+
+    def formatted(first: int, step: int, size: int) -> DataFrame:
+        rows = [(n, first + step * at, *it) for n in talks for at, it in enumerate(talks[n])]
+        return format_conversations(frame(spark, TURNS, rows), turns_per_part=size)
+
+    parts, whole = formatted(first, step, turns_per_part), formatted(0, 1, 1024)
+    by_conversation = groupby(rows_of(parts, "conv_id", "part", "formatted"), lambda row: row[0])
+    joined = [(n, "".join(row[2] for row in rows)) for n, rows in by_conversation]
+    assert joined == rows_of(whole, "conv_id", "formatted")
+    assert rows_of(audit_conversations(parts), *AUDIT, "formatted_chars") == [
+        (*audit(n, talks[n]), len(text)) for n, text in joined
+    ]
+
+
+def test_rows_that_share_one_turn_number_are_cut_into_parts_too(spark):
+    parts = format_conversations(frame(spark, TURNS, [(1, None, "user", "again")] * 3000))
+    assert rows_of(parts, "part", "continued_role") == [(0, None), (1, "user"), (2, "user")]
+
+
+def test_the_sample_table_agrees_with_sql(spark, sample_dir):
+    audited = queries.formatted_conversations(spark, sample_dir)
+    assert_same_rows(audited, stated(sample_dir, "formatted_conversations"))
+
+
 def test_the_sample_conversations_come_back_whole_without_python(spark, sample_dir):
     rows = sorted(sample_rows(sample_dir, "conversations", "conv_id", "turn", "role", "text"))
     formatted = format_conversations(read_table(spark, sample_dir, "conversations"))
