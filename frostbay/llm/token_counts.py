@@ -3,7 +3,8 @@
 A long text is cut into overlapping chunks, which are encoded with offsets in separate tasks. Near
 its ends a chunk's tokens may be wrong, because the text around it is missing. So two neighbours
 are spliced where both put a token boundary and the tokenizer can prove that nothing on one side
-affects the other. A text with a seam that has no such place is tried again with wider overlaps.
+affects the other. Only the chunks around a seam without such a place are tried again, with wider
+overlaps.
 """
 
 from __future__ import annotations
@@ -23,7 +24,10 @@ from frostbay.llm.tokenizer import Model, model_loader
 from frostbay.workspace import materialize
 
 _WIDENING = 8
-_ENCODED = "digest binary, start long, n_tokens long, head map<long, long>, tail map<long, long>"
+_ENCODED = (
+    "digest binary, origin int, start int, end int, n_tokens long, "
+    "head map<long, long>, tail map<long, long>"
+)
 
 
 def count_tokens(
@@ -35,7 +39,7 @@ def count_tokens(
     """Add `n_tokens`: what the tokenizer gives for the whole `text`, without special tokens.
 
     Also adds `n_chunks`, the number of chunks whose counts were spliced. Chunks grow with their
-    overlaps, so a text without any stable boundary ends up as one chunk and is still exact. Texts
+    overlaps, so a stretch without a stable boundary ends up as one chunk and is still exact. Texts
     that fit one chunk are not shuffled, and copies of a long text are encoded once. A null or
     empty text has no tokens; ids play no part.
     """
@@ -59,27 +63,30 @@ def count_tokens(
 def _resynchronize(
     texts: DataFrame, load: Callable[[], Model], stride: int, overlap: int
 ) -> DataFrame:
-    """Each text's count, from the narrowest overlap at which all of its seams align."""
-    settled = []
+    """Each text's count. A stretch from `origin` to `end` is pending until its seams align."""
+    pending, settled = texts.selectExpr("*", "0 AS origin", "length(data) AS end"), []
     while True:
         encode = partial(_encode_chunks, load, stride, overlap)
-        chunks = map_partitions(_chunks(texts, stride, overlap), encode, _ENCODED)
-        counts = materialize(_splice(chunks))
-        settled.append(counts.where("aligned").drop("aligned"))
-        failed = counts.where("NOT aligned")
+        chunks = map_partitions(_chunks(pending, stride, overlap), encode, _ENCODED)
+        settled.append(stretches := materialize(_splice(chunks)))
+        failed = stretches.where("n_chunks = 0").select("digest", "origin", "end")
         if failed.isEmpty():
-            return reduce(DataFrame.unionByName, settled)
-        texts = texts.join(failed, "digest", "left_semi")
+            totals = [F.sum(name).alias(name) for name in ("n_tokens", "n_chunks")]
+            return reduce(DataFrame.unionByName, settled).groupBy("digest").agg(*totals)
+        pending = texts.join(failed, "digest")
         overlap *= _WIDENING
         stride = max(stride, 2 * overlap)
 
 
-def _chunks(texts: DataFrame, stride: int, overlap: int) -> DataFrame:
+def _chunks(stretches: DataFrame, stride: int, overlap: int) -> DataFrame:
     """One row per distinct chunk. The shuffle that drops copies also spreads a text over tasks."""
-    last_start = F.greatest(F.length("data") - overlap - 1, F.lit(0))
-    starts = texts.withColumn("start", F.explode(F.sequence(F.lit(0), last_start, F.lit(stride))))
-    chunk = F.substring("data", F.col("start") + 1, F.lit(stride + overlap))
-    return starts.select("digest", "start", chunk.alias("data")).distinct()
+    starts = F.expr(f"sequence(origin, greatest(end - {overlap} - 1, origin), {stride})")
+    return (
+        stretches.withColumn("start", F.explode(starts))
+        .withColumn("end", F.expr(f"start + int(least({stride + overlap}, end - start))"))
+        .withColumn("data", F.expr("substring(data, start + 1, end - start)"))
+        .distinct()
+    )
 
 
 def _encode_chunks(
@@ -96,8 +103,7 @@ def _encode_chunks(
             heads.append(find(start, start + overlap))
             tails.append(find(start + stride, start + stride + overlap))
         yield {
-            "digest": chunks["digest"],
-            "start": chunks["start"],
+            **{name: chunks[name] for name in ("digest", "origin", "start", "end")},
             "n_tokens": ids.lengths,
             "head": heads,
             "tail": tails,
@@ -127,19 +133,26 @@ def _stable_boundaries(
 
 
 def _splice(chunks: DataFrame) -> DataFrame:
-    """Add up each text's chunks, each from the boundary at one seam to that at the next."""
-    following = F.lead("head").over(Window.partitionBy("digest").orderBy("start"))
+    """One row per stretch between aligned seams, with what it adds to its text's count.
+
+    At an aligned seam, the tokens that either chunk has on the other's side are taken off. Chunks
+    that failed seams hold together add none of their own: their stretch is counted anew.
+    """
+    in_text = Window.partitionBy("digest", "origin").orderBy("start")
     seam = F.array_min(F.array_intersect(F.map_keys("tail"), F.map_keys("following")))
-    share = F.when(F.isnull("following"), F.col("n_tokens")).otherwise(
-        F.try_element_at("tail", seam) - F.try_element_at("following", seam)
-    )
+    surplus = F.expr("n_tokens - try_element_at(tail, seam) + try_element_at(following, seam)")
+    seams_before = F.count("surplus").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        chunks.withColumn("following", following)
-        .select("digest", share.alias("share"))
-        .groupBy("digest")
+        chunks.withColumn("following", F.lead("head").over(in_text))
+        .withColumn("seam", seam)
+        .withColumn("surplus", surplus)
+        .withColumn("stretch", seams_before)
+        .groupBy("digest", "origin", "stretch")
         .agg(
-            F.sum("share").alias("n_tokens"),
-            F.count("*").alias("n_chunks"),
-            F.every(F.isnotnull("share")).alias("aligned"),
+            F.min("start").alias("start"),
+            F.max("end").alias("end"),
+            F.expr("if(count(*) = 1, sum(n_tokens), 0) - nvl(sum(surplus), 0) AS n_tokens"),
+            F.expr("if(count(*) = 1, 1, 0) AS n_chunks"),
         )
+        .withColumn("origin", F.col("start"))
     )

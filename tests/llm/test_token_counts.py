@@ -38,14 +38,14 @@ def test_tiny_chunks_give_the_count_of_the_whole_text(spark, name):
     )
 
 
-def test_overlaps_widen_only_for_the_text_whose_seam_does_not_align(spark):
+def test_overlaps_widen_only_around_the_seam_that_does_not_align(spark):
     easy = prose(1, 2000).encode()[:12_000].decode(errors="ignore")
     hard = easy[:5000] + "=" * 150 + easy[5150:]
     counted = count_tokens(documents(spark, [(1, easy), (2, hard)]), PIECES, 100, 40)
     count = counter(queries.PIECE_MODEL)
     assert rows_of(counted, "doc_id", "n_tokens", "n_chunks") == [
         (1, count(easy), 120),
-        (2, count(hard), 19),
+        (2, count(hard), 119),
     ]
 
 
@@ -58,6 +58,13 @@ def test_a_huge_document_is_spread_over_many_chunks(spark):
     assert n_chunks > 200
 
 
+def test_a_long_run_without_a_boundary_leaves_the_other_chunks_as_they_are(spark):
+    text = prose(1, 60_000) + " " * 100_000 + prose(2, 60_000)
+    [row] = count_tokens(documents(spark, [(1, text)]), PIECES).collect()
+    assert row.n_tokens == counter(queries.PIECE_MODEL)(text)
+    assert row.n_chunks >= (len(text.encode()) - 100_000) // 16_384 - 1
+
+
 def test_no_rows_give_no_rows_and_bad_settings_are_refused(spark):
     assert count_tokens(documents(spark, []), PIECES).collect() == []
     with pytest.raises(ValueError, match="overlap"):
