@@ -62,13 +62,17 @@ def url_range(url: Column) -> list[Column]:
     return [url_key(url).alias("low"), url_key(url).alias("high")]
 
 
-def site_range(host: Column) -> list[Column]:
-    """The key range of all URLs of a host and of its subdomains, for `find_captures`."""
+def site_ranges(host: Column) -> Column:
+    """Two rows of key ranges, which hold all URLs of a host and its subdomains on any port."""
     reversed_host = F.substring_index(url_key(host), ")", 1)
-    return [
-        F.concat(reversed_host, F.lit(")")).alias("low"),
-        F.concat(reversed_host, F.lit("," + _LAST_CHARACTER)).alias("high"),
+    ranges = [
+        F.struct(
+            F.concat(reversed_host, F.lit(first)).alias("low"),
+            F.concat(reversed_host, F.lit(last + _LAST_CHARACTER)).alias("high"),
+        )
+        for first, last in ((")", ","), (":", ":"))
     ]
+    return F.inline(F.array(*ranges))
 
 
 def write_index(captures: DataFrame, path: str, block_lines: int = 1000) -> None:

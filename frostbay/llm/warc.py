@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frostbay.llm.archive_files import Folder, read_member
-from frostbay.llm.capture_index import find_captures, site_range, url_key, url_range, write_index
+from frostbay.llm.capture_index import find_captures, site_ranges, url_key, url_range, write_index
 from frostbay.llm.relations import spread, text_bytes, text_or_empty
 from frostbay.llm.tasks import SLICE_BYTES, Batches, Columns, map_partitions, rows_in, slices
 from frostbay.workspace import broadcast_if_small, materialize
@@ -61,20 +61,21 @@ def read_urls(urls: DataFrame, path: str) -> DataFrame:
     `refers_to` and `refers_to_url`. A revisit has no `payload` but names the response that has it,
     whose size and digest it states. Those of a response are measured from what was read.
     """
-    return _read_ranges(urls.select(url_range(_target_uri())), path)
+    return _read(find_captures(urls.select(url_range(_target_uri())), f"{path}/index"), path)
 
 
 def read_sites(hosts: DataFrame, path: str) -> DataFrame:
-    """Like `read_urls`, for all URLs of each distinct `host` and of its subdomains."""
-    return _read_ranges(hosts.select(site_range(F.col("host"))), path)
+    """Like `read_urls`, for all URLs of some `host` or of its subdomains, on any port."""
+    captures = find_captures(hosts.select(site_ranges(F.col("host"))), f"{path}/index")
+    return _read(captures.distinct(), path)
 
 
 def with_payloads(records: DataFrame, path: str) -> DataFrame:
-    """Give the revisits among some records their payload, by looking up the responses they name."""
+    """Give the revisits among some records the payload of the response they name, or null."""
     revisits = materialize(records.where("record_type = 'revisit'").drop("payload"))
     named = read_urls(revisits.select(F.col("refers_to_url").alias("url")), path)
     payloads = named.where("record_type = 'response'").select("payload_digest", "payload")
-    filled = revisits.join(payloads.dropDuplicates(["payload_digest"]), "payload_digest")
+    filled = revisits.join(payloads.dropDuplicates(["payload_digest"]), "payload_digest", "left")
     return records.where("record_type = 'response'").unionByName(filled)
 
 
@@ -161,11 +162,11 @@ def _write_records(folder: Folder, max_file_bytes: int, batches: Batches) -> Ite
         yield {"key": keys, "file": [file.name] * len(keys), "offset": offsets, "length": lengths}
 
 
-def _read_ranges(ranges: DataFrame, path: str) -> DataFrame:
-    found = find_captures(ranges, f"{path}/index").select("file", "offset", "length")
+def _read(captures: DataFrame, path: str) -> DataFrame:
+    found = captures.select("file", "offset", "length")
     stretch = F.floor(F.col("offset") / _READ_BYTES)
     places = spread(found, "file", stretch).sortWithinPartitions("file", "offset")
-    read = partial(_read_records, Folder.of(ranges.sparkSession, f"{path}/records"))
+    read = partial(_read_records, Folder.of(captures.sparkSession, f"{path}/records"))
     return _parse(map_partitions(places, read, "warc string, http string, payload binary"))
 
 

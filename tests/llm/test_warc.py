@@ -91,6 +91,14 @@ def test_lookups_find_a_frequent_url_a_whole_site_and_nothing_else(spark, archiv
     assert rows_of(site, "page_id") == [(None,), (3,), (3,), (5,), (6,), (7,)]
 
 
+def test_a_site_lookup_finds_each_page_once_on_any_port(spark, out):
+    hosts = ["example.org", "example.org:8080", "s.example.org:81", "example2.org", "example-a.org"]
+    pages = [(n, f"http://{host}/b", "<p>") for n, host in enumerate(hosts)]
+    write_archive(frame(spark, SCHEMAS["pages"], pages), out)
+    site = read_sites(frame(spark, "host string", [("example.org",), ("s.example.org",)]), out)
+    assert rows_of(site, "page_id") == [(0,), (1,), (2,)]
+
+
 def test_a_lookup_reads_no_block_but_those_that_can_match(spark, out):
     pages = [(n, f"http://example.org/{n:04}", "<p>") for n in range(2000)]
     write_archive(frame(spark, SCHEMAS["pages"], pages), out, block_lines=10)
