@@ -37,6 +37,34 @@ def test_the_curve_visits_every_cell_once_by_single_steps(n_dimensions, bits):
     assert (np.abs(np.diff(cells[np.argsort(index)], axis=0)).sum(axis=1) == 1).all()
 
 
+def drawn_curve(bits: int) -> list[tuple[int, int]]:
+    """The curve through a square, put together from four turned copies of the next smaller one."""
+    if not bits:
+        return [(0, 0)]
+    half, smaller = 1 << bits - 1, drawn_curve(bits - 1)
+    first, last = [(y, x) for x, y in smaller], [(2 * half + ~y, half + ~x) for x, y in smaller]
+    return first + [(x + right, y + half) for right in (0, half) for x, y in smaller] + last
+
+
+def test_cells_curve_and_shards_equal_those_worked_out_row_by_row(spark, out):
+    rows = [(n, [None, "a", "b", "b", "b", "c", "d"][n % 7], n * n % 101) for n in range(203)]
+
+    def cell(value: object, column: int) -> int:
+        known = sorted(row[column] for row in rows if row[column] is not None)
+        middle = 0 if value is None else known.index(value) + known.count(value) // 2
+        return middle * 8 // len(known)
+
+    curve = drawn_curve(3)
+    placed = sorted((curve.index((cell(a, 1), cell(b, 2))), n) for n, a, b in rows)
+    shards = [rank * 5 // len(rows) for rank in range(len(rows))]
+    table = frame(spark, "doc_id long, lang string, n_chars long", rows)
+    write_shards(table, out, ["lang", "n_chars"], n_shards=5, bits=3)
+    assert rows_of(read_shards(spark, out), "curve", "doc_id", "shard", "slot") == [
+        (*place, shard, shards[:rank].count(shard))
+        for rank, (place, shard) in enumerate(zip(placed, shards))
+    ]
+
+
 def test_nulls_and_a_much_repeated_row_do_not_unbalance_the_shards(spark, out):
     rows = [(n, prose(n, 5), "en" if n % 3 else None, f"s{n % 5}", n % 40) for n in range(200)]
     rows += [(7, "hot", "en", "s0", 3)] * 150 + [(None,) * 5, (1, prose(1, 300_000), "", "", -1)]
