@@ -65,12 +65,11 @@ class TracedDrops:
         Only drops that lose or regain a row are rewritten; the others just get further files.
         Returns the version to publish.
         """
-        if not self.drops.exists():
+        if self.displaced.layout != self.drops.layout and self.drops.exists():
+            folders = [*folders, *self.displaced.folders_of(rows)]
+        if not (folders := self.drops.stored_folders(folders)):
             return self.drops.draft_append(rows, expected=expected)
-        if self.key:
-            rows = materialize(rows)
-            if self.displaced.layout != self.drops.layout:
-                folders = [*folders, *self.displaced.folders_of(rows)]
+        rows = materialize(rows) if self.key else rows
         stored = self.drops.scan(folders)
         earlier = own(stored, "left_semi")
         clashing = self._matching(own(stored, "left_anti"), rows, "left_semi")

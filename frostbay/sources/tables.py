@@ -113,8 +113,7 @@ class Table:
 
     def marks(self) -> dict[str, int]:
         """Recover, then give the marks that were published with the table's changes."""
-        self.recover()
-        return self._log.marks()
+        return self._log.marks() if self.exists() else {}
 
     def read(self, where: Column | str | None = None) -> DataFrame:
         """The table's rows. `where` may use the partition columns to skip folders."""
@@ -143,6 +142,10 @@ class Table:
         """The names of the partition folders that `rows` fall into."""
         return sorted(map(self.layout.folder, self.layout.labels_of(rows)))
 
+    def stored_folders(self, folders: Sequence[str]) -> list[str]:
+        """Recover, then give the existing partitions that some names or globs match."""
+        return self._home.find_all(folders) if self.exists() else []
+
     def files_in(self, folders: Sequence[str]) -> list[str]:
         """The data files of the partitions that some names or globs match."""
         patterns = [f"{folder}/[^_.]*.parquet" for folder in folders]
@@ -151,7 +154,7 @@ class Table:
     def folders_holding(self, chosen: RowFilter, folders: Sequence[str] | None = None) -> list[str]:
         """Those of some folders, by default all, in which `chosen` finds a row."""
         folders = [self.layout.pattern] if folders is None else folders
-        if not (stored := self._home.find_all(folders) if self.exists() else []):
+        if not (stored := self.stored_folders(folders)):
             return []
         labels = chosen(self._scan(self._home, stored)).select(*self.layout.partition_by)
         return sorted(map(self.layout.folder, labels.distinct().collect()))
