@@ -27,7 +27,6 @@ _MIN_TERM_DOCUMENTS = 5
 _MIN_TERM_PRECISION = 0.8
 # It is a sure sign if this many have it, and all are toxic.
 _SURE_TERM_DOCUMENTS = 10
-_VOTES_PER_DOCUMENT = 8
 # How often a rule must be right. Any listed term reaches its own precision on the examples that it
 # was chosen from, so a rule about such terms has to do clearly better.
 _MIN_RULE_PRECISION = {"poor": 0.8, "toxic": 0.95}
@@ -44,16 +43,18 @@ class QualityRules:
 
 
 def learn_quality_rules(
-    documents: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_terms: int = 300
+    documents: DataFrame, labels: DataFrame, max_examples: int = 20_000, votes: int | None = 8
 ) -> QualityRules:
     """Learn from at most `max_examples` labelled documents, chosen by a hash of their id.
 
-    The lexicon has at most `max_terms` terms. Null ids and null labels teach nothing. Of
-    conflicting labels the worse counts, and of several texts with one id the last in text order.
-    Without labels of both kinds a list stays empty and flags nothing.
+    The lexicon has no limit. It gets the `votes` most widespread marking terms of every toxic
+    example, so that a much-copied one does not bring in all its rare words; with None it gets every
+    marking term. Null ids and null labels teach nothing. Of conflicting labels the worse counts,
+    and of several texts with one id the last in text order. Without labels of both kinds a list
+    stays empty and flags nothing.
     """
     examples = materialize(_examples(documents, labels, max_examples))
-    lexicon, sure_terms = _learn_lexicon(examples, max_terms)
+    lexicon, sure_terms = _learn_lexicon(examples, votes)
     statistics = {**shape_statistics(), **lexicon_statistics(sure_terms)}
     rows = sorted(
         _with_counts(examples, lexicon)
@@ -122,12 +123,8 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
     )
 
 
-def _learn_lexicon(examples: DataFrame, max_terms: int) -> tuple[tuple[str, ...], tuple[str, ...]]:
-    """The terms that mark toxic text, and the sure ones among them.
-
-    Each toxic example votes for the most widespread of its marking terms. Having only a few votes,
-    a much-copied document cannot fill the lexicon with its rare terms.
-    """
+def _learn_lexicon(examples: DataFrame, votes: int | None) -> list[tuple[str, ...]]:
+    """The terms that mark toxic text, and the sure ones among them."""
     term = F.explode(F.array_distinct(terms_of(text_or_empty()))).alias("term")
     uses = examples.where("toxic IS NOT NULL").select("doc_id", "toxic", term)
     marks = (
@@ -136,17 +133,14 @@ def _learn_lexicon(examples: DataFrame, max_terms: int) -> tuple[tuple[str, ...]
         .where(F.col("support") >= _MIN_TERM_DOCUMENTS)
         .where(F.col("support") >= _MIN_TERM_PRECISION * F.col("uses"))
     )
-    preference = Window.partitionBy("doc_id").orderBy(F.desc("support"), "term")
-    votes = (
-        uses.where("toxic")
-        .join(marks, "term")
-        .withColumn("choice", F.row_number().over(preference))
-        .where(F.col("choice") <= _VOTES_PER_DOCUMENT)
-    )
+    if votes is not None:
+        preference = Window.partitionBy("doc_id").orderBy(F.desc("support"), "term")
+        choice = F.row_number().over(preference)
+        ranked = uses.where("toxic").join(marks, "term").withColumn("choice", choice)
+        marks = ranked.where(F.col("choice") <= votes)
     is_sure = (F.col("support") >= _SURE_TERM_DOCUMENTS) & (F.col("support") == F.col("uses"))
-    counted = votes.groupBy("term", is_sure).count()
-    elected = counted.orderBy(F.desc("count"), "term").limit(max_terms).collect()
-    return tuple(term for term, _, _ in elected), tuple(term for term, sure, _ in elected if sure)
+    elected = sorted(marks.select("term", is_sure).distinct().collect())
+    return [tuple(term for term, _ in elected), tuple(term for term, sure in elected if sure)]
 
 
 def _learn(rows: Sequence[Row], label: str, statistics: Sequence[str]) -> DecisionList:
