@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pytest
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from frostbay.llm.queries import PIECE_MODEL
 from frostbay.llm.tables import SCHEMAS, tokenizer_file
-from tests.comparing import rows_of
-from tests.llm.corpus import edited, frame, in_order, prose
+from tests.comparing import data_files, rows_of
+from tests.failures import stopped_at
+from tests.llm.corpus import documents, edited, frame, in_order, prose
 
 
 def write_folder(spark: SparkSession, folder: Path, **tables: list[tuple]) -> str:
@@ -38,7 +40,11 @@ def test_each_stage_removes_its_case_and_leaves_clean_documents_alone(spark, tmp
         benchmark=[(1, item)],
     )
 
+    with stopped_at(corpus_pipeline, "drop_contaminated", lambda *_: True):
+        corpus_pipeline.run(spark, data_dir, out)
+    finished = data_files(out)
     encoded = corpus_pipeline.run(spark, data_dir, out)
+    assert len({path.parent for path in finished}) == 3 and finished < data_files(out)
 
     cut = {n: text.replace(passage, "") for n, text in sharing.items()}
     expected = [
@@ -57,6 +63,27 @@ def test_each_stage_removes_its_case_and_leaves_clean_documents_alone(spark, tmp
     )
 
 
+def test_a_stage_is_run_again_once_the_input_has_changed(spark, tmp_path, out, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    for n in (1, 2):
+        rows = [(n, "some words", None, None, None)]
+        data_dir = write_folder(spark, tmp_path / str(n), documents=rows, labels=[], benchmark=[])
+        assert rows_of(corpus_pipeline.run(spark, data_dir, out), "doc_id") == [(n,)]
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_each_stage_takes_clashing_columns_and_a_very_long_text(spark, tmp_path, name, stage):
+    rows = [(1, prose("long", 100_000)), (2, prose(2, 40)), (None, prose(3, 40))]
+    docs = documents(spark, rows)
+    data_dir = write_folder(spark, tmp_path, labels=[(2, 1, 0)], benchmark=[(1, prose("item", 9))])
+    result = stage(spark, docs, data_dir)
+    if name == "sentencepiece":
+        assert rows_of(result, "doc_id", "is_lossless") == [(None, True), (1, True), (2, True)]
+    else:
+        assert result.columns == docs.columns
+        assert rows_of(result, "*") == rows_of(docs, "*")
+
+
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     data_dir = write_folder(spark, tmp_path, documents=[], labels=[], benchmark=[])
     assert corpus_pipeline.run(spark, data_dir).collect() == []
