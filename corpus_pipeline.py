@@ -1,15 +1,18 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, encode.
 
 Each stage takes all that the one before it kept, and its result is stored as Parquet in the shared
-folder, so a lost executor costs only part of one stage. All stages but the last return the columns
-that they were given, extra ones included, and no rows give no rows.
+folder, so a lost executor or a stopped run costs only part of one stage. All stages but the last
+return the columns that they were given, extra ones included, and no rows give no rows.
 """
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from frostbay import __version__
 from frostbay.llm.decontamination import drop_contaminated
 from frostbay.llm.near_duplicates import drop_near_duplicates
 from frostbay.llm.pieces import encode_pieces
@@ -17,6 +20,9 @@ from frostbay.llm.quality import drop_rejected, learn_quality_rules
 from frostbay.llm.queries import PIECE_MODEL
 from frostbay.llm.repeats import remove_repeats
 from frostbay.llm.tables import read_table, tokenizer_file
+from frostbay.sources.files import list_files
+from frostbay.sources.inputs import table_path
+from frostbay.sources.tables import Table
 from frostbay.workspace import output_folder
 
 
@@ -32,7 +38,8 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out repeated passages, dropping documents that have no word left, and count again."""
-    return remove_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
+    cut, length = remove_repeats(docs), F.length("text").cast("long")
+    return cut.withColumn("n_chars", length) if "n_chars" in docs.columns else cut
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,10 +64,25 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply all stages to `documents`, storing each result in a new folder under `out_dir`."""
+    """Apply all stages to `documents`, storing each result in a folder under `out_dir`.
+
+    Running again goes on at the first stage that is not complete for the same input files,
+    tokenizer, stages and version of the library.
+    """
     docs, folder = read_table(spark, sf_dir, "documents"), output_folder(spark, out_dir)
+    inputs, recipe = _fingerprint(spark, sf_dir), f"{__version__} {tokenizer_file(PIECE_MODEL)}"
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        recipe += f" {stage.__name__}"
+        path, marks = f"{folder}/{name}", {"inputs": inputs, "recipe": zlib.crc32(recipe.encode())}
+        if Table(spark, path, docs.schema).marks() != marks:
+            result = stage(spark, docs, sf_dir)
+            stored = Table(spark, path, result.schema)
+            stored.publish(stored.draft_replacement(result), **marks)
+        docs = spark.read.parquet(path)
     return docs
+
+
+def _fingerprint(spark: SparkSession, sf_dir: str) -> int:
+    """A number that changes with the name, size or time of any input file."""
+    tables = [table_path(sf_dir, name) for name in ("documents", "labels", "benchmark")]
+    return list_files(spark, tables).selectExpr("nvl(bit_xor(xxhash64(*)), 0)").first()[0]
