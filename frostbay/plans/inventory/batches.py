@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from frostbay.domain import DISPATCH, READING_SECONDS, READINGS_PER_MINUTE, ROOM
 from frostbay.functions import psychrometrics as air
-from frostbay.functions.clock import seconds_between
+from frostbay.functions.clock import month_of, seconds_between
 from frostbay.functions.refrigeration import reading_kwh
 from frostbay.functions.values import clamp, record
 from frostbay.operators.intervals import aggregate_over_intervals, condense
@@ -168,10 +168,15 @@ def _stays(batches: DataFrame) -> DataFrame:
 
 
 def _holdings(stays: DataFrame, events: DataFrame) -> DataFrame:
-    """The `mass_kg` that each batch held from one of its dispatches up to the next."""
-    dispatches = stock_movements(events).where(F.col("event_type") == DISPATCH)
+    """The `mass_kg` that each batch held from one of its dispatches up to the next.
+
+    Stays meet dispatches month by month, so the uses of a much reused id are not all paired.
+    """
+    dispatches = stock_movements(events).where(F.col("event_type") == DISPATCH).drop("mass_kg")
+    months = F.sequence(month_of("arrival_ts"), month_of("left_ts"), F.expr("INTERVAL 1 MONTH"))
     during_stay = (
-        stays.join(dispatches.drop("mass_kg"), [*ROOM, "batch_id"])
+        stays.withColumn("month", F.explode(months))
+        .join(dispatches.withColumn("month", month_of("event_ts")), [*ROOM, "batch_id", "month"])
         .where("arrival_ts <= event_ts AND event_ts < left_ts")
         .select(*stays.columns, F.col("event_ts").alias("since_ts"), "change_kg")
     )

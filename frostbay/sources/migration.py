@@ -24,7 +24,6 @@ from frostbay.sources.files import Location, literal_path
 from frostbay.sources.footers import StoredColumn, files_by_columns
 from frostbay.sources.inputs import no_input
 from frostbay.sources.lake import Lake
-from frostbay.sources.provenance import is_history
 from frostbay.sources.schemas import RAW_TABLES, SCHEMAS, TIME_COLUMN
 from frostbay.sources.tables import folders_listed_in_bulk
 from frostbay.workspace import broadcast_if_small, default_setting, run_together
@@ -104,11 +103,10 @@ def _import_table(
         return
 
     claims = broadcast_if_small(_claims(history, list(sites.values())), row_bytes=100)
-    is_claimed = is_history() & (F.col("plant_id") == F.col("_plant"))
+    is_claimed = F.col("plant_id") == F.col("_plant")
     if "fruit_type" in history.columns:
         is_claimed &= F.isnull("_fruit") | (F.col("fruit_type") == F.col("_fruit"))
-    version = traced.draft_import(history, lambda stored, how: stored.join(claims, is_claimed, how))
-    traced.drops.publish(version)
+    traced.drops.publish(traced.draft_import(history, claims, is_claimed))
 
 
 def _claims(history: DataFrame, sites: Sequence[Site]) -> DataFrame:

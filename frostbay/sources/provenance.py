@@ -84,21 +84,24 @@ class TracedDrops:
 
         return self.drops.draft_append(rows, [*repeated, *contested, *homes], keep, expected)
 
-    def draft_import(self, history: DataFrame, own: OwnRows) -> str:
-        """Write `history` in place of its `own` earlier import, and return the version to publish.
+    def draft_import(self, history: DataFrame, claims: DataFrame, is_claimed: Column) -> str:
+        """Write `history` in place of the imported rows that some claim matches.
 
         What loads and merges have written stays, and displaces the imported rows with its key.
+        Returns the version to publish.
         """
-        if not self.drops.exists():
-            return self.drops.draft_append(history)
-        stale = self.drops.folders_holding(lambda stored: own(stored, "left_semi"))
-        if self.key:
-            newer = self.drops.scan().where(~is_history())
+
+        def imported(stored: DataFrame, how: str) -> DataFrame:
+            return stored.join(claims, is_claimed & is_history(), how)
+
+        stored = self.drops.scan()
+        newer = stored.where(~is_history()).join(claims, is_claimed, "left_semi")
+        stale, contested = self._folders_of(imported(stored, "left_semi"), newer)
+        if contested and self.key:
             outdated = materialize(self._matching(history, newer, "left_semi"))
-            if not outdated.isEmpty():
-                self.displaced.upsert(outdated, self.key)
-                history = self._matching(history, outdated, "left_anti")
-        return self.drops.draft_append(history, stale, lambda stored: own(stored, "left_anti"))
+            self.displaced.upsert(outdated, self.key)
+            history = self._matching(history, outdated, "left_anti")
+        return self.drops.draft_append(history, stale, lambda rows: imported(rows, "left_anti"))
 
     def _matching(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         if not self.key:
