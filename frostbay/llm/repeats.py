@@ -2,25 +2,132 @@
 
 Distinct texts are cut into segments and fed in batches to a `SuffixIndex`. The suffixes that it
 finds matching are extended to exact repeats, which are merged into spans and cut from the texts.
+`find_repeats` and `remove_repeats` do so for one table; a `RepeatIndex` serves a growing corpus.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import json
+from dataclasses import asdict, astuple, dataclass, field
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from frostbay.llm.anchors import ANCHORS, MAX_SEGMENT_BYTES, SPANS, Sampling
 from frostbay.llm.long_matches import repeated_windows
-from frostbay.llm.relations import text_bytes, text_digest, with_facts
-from frostbay.llm.scratch import scratch_folder
-from frostbay.llm.suffix_index import SuffixIndex
-from frostbay.llm.tasks import sliced_udf, slices
+from frostbay.llm.relations import let, shuffle_partitions, text_bytes, text_digest, with_facts
+from frostbay.llm.scratch import Scratch, scratch_folder, shuffles_freed_early
+from frostbay.llm.suffix_index import Level, SuffixIndex
+from frostbay.llm.tasks import sliced_udf
 from frostbay.llm.text_statistics import WORD
+from frostbay.sources.files import Location
 from frostbay.workspace import broadcast_if_small
 
+_SEGMENTS = f"segment long, digest binary, offset int, data binary, {ANCHORS}"
+_MATCHES = "key long, segment long, position int"
+_PIECES = "digest binary, start int, end int"
+
+
+@dataclass
+class _Contents:
+    """An index's settings, its levels, and the paths of what each addition has stored."""
+
+    sampling: list[int]
+    n_buckets: int
+    levels: list[Level] = field(default_factory=list)
+    segments: list[str] = field(default_factory=list)
+    matches: list[str] = field(default_factory=list)
+    pieces: list[str] = field(default_factory=list)
+
+
+@dataclass(frozen=True)
+class RepeatIndex:
+    """The repeats among all texts ever added to the folder `path`, by one writer at a time.
+
+    `n_buckets` is the number of tasks that scan a level. It is fixed by the first addition, by
+    default at the session's number of shuffle partitions.
+    """
+
+    spark: SparkSession
+    path: str
+    sampling: Sampling = Sampling()
+    n_buckets: int | None = None
+
+    def add(self, documents: DataFrame, n_batches: int = 1, segment_bytes: int = 1 << 15) -> None:
+        """Add the `text` of all rows. Of earlier texts, only those that they match are compared.
+
+        An addition counts once it is complete, so one that was stopped can simply be repeated.
+        """
+        if n_batches < 1 or not 0 < segment_bytes <= MAX_SEGMENT_BYTES:
+            raise ValueError(f"it takes a batch, and segments of 1 to {MAX_SEGMENT_BYTES} bytes")
+        home, known = Location.of(self.spark, self.path), self._contents()
+        store = Scratch(self.spark, (home / "addition").uri)
+        cut = _segments(documents, self.sampling, segment_bytes, self._next_segment(known))
+        batch = F.pmod(F.xxhash64("digest", "offset"), F.lit(n_batches))
+        with shuffles_freed_early(self.spark):
+            segments = store.store(cut.withColumn("batch", batch), "batch")
+            index = SuffixIndex(store, self.sampling.depth, known.n_buckets, known.levels)
+            matches = [index.add(segments.rows.where(f"batch = {it}")) for it in range(n_batches)]
+            with scratch_folder(self.spark) as scratch:
+                pieces = store.store(self._pieces(segments.rows, matches, known, scratch))
+
+        known.levels = index.levels
+        known.segments.append(segments.path)
+        known.matches.extend(matches)
+        known.pieces.append(pieces.path)
+        draft = home.resolve(f"{store.folder}/contents.json")
+        draft.create(json.dumps(asdict(known)).encode())
+        draft.move_to(home / f"contents-{len(known.pieces):06}.json")
+
+    def find(self, documents: DataFrame) -> DataFrame:
+        """Like `find_repeats`, for rows that were added, against all that has been added."""
+        return _marked(documents, self.spans())
+
+    def remove(self, documents: DataFrame) -> DataFrame:
+        """Like `remove_repeats`, for rows that were added, against all that has been added."""
+        return _cut(documents, self.spans())
+
+    def spans(self) -> DataFrame:
+        """The `spans` of each distinct text that has any, by `digest`."""
+        runs = _maximal_runs(self._read(_PIECES, self._contents().pieces))
+        return broadcast_if_small(runs, 64 + 32 * F.size("spans"))
+
+    def _contents(self) -> _Contents:
+        home, sampling = Location.of(self.spark, self.path), list(astuple(self.sampling))
+        if not (listed := home.find("contents-*.json")):
+            return _Contents(sampling, self.n_buckets or shuffle_partitions(self.spark.range(0)))
+        known = _Contents(**json.loads((home / listed[-1]).read()))
+        if known.sampling != sampling:
+            raise ValueError(f"{self.path} was built with {Sampling(*known.sampling)}")
+        known.levels = [Level(*level) for level in known.levels]
+        return known
+
+    def _next_segment(self, known: _Contents) -> int:
+        for path in reversed(known.segments):
+            if (last := self._read(_SEGMENTS, [path]).agg(F.max("segment")).first()[0]) is not None:
+                return last + 1
+        return 0
+
+    def _pieces(
+        self, segments: DataFrame, match_paths: list[str], known: _Contents, scratch: Scratch
+    ) -> DataFrame:
+        """Spans that cover all that repeats in new segments, and all that they repeat of others."""
+        evident = segments.select("segment", "digest", "offset", F.inline("evident"))
+        matches = self._read(_MATCHES, match_paths)
+        if known.segments:
+            earlier = _having(self._read(_MATCHES, known.matches), "key", matches)
+            matches = matches.unionByName(earlier)
+            touched = _having(self._read(_SEGMENTS, known.segments), "segment", matches)
+            segments = segments.select(*touched.columns).union(touched)
+        windows = repeated_windows(segments, matches, self.sampling, scratch)
+        found = windows.join(segments.select("segment", "digest", "offset"), "segment")
+        return found.unionByName(evident).selectExpr(
+            "digest", "offset + start AS start", "offset + end AS end"
+        )
+
+    def _read(self, schema: str, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
 
 def find_repeats(
     documents: DataFrame,
@@ -35,9 +142,7 @@ def find_repeats(
     is in two rows is repeated whole, whatever their ids. Null, empty and shorter texts have no
     spans. The result does not depend on `n_batches`, `segment_bytes` or the sampling depth.
     """
-    rows = with_facts(documents, _spans_by_text(documents, sampling, n_batches, segment_bytes))
-    rows = rows.withColumn("spans", F.coalesce("spans", F.array()))
-    return rows.withColumn("kept", _without_spans(text_bytes(), whole_characters=False))
+    return _marked(documents, _spans_by_text(documents, sampling, n_batches, segment_bytes))
 
 
 def remove_repeats(
@@ -50,10 +155,18 @@ def remove_repeats(
 
     Rows that lose all their words are dropped, and rows without repeats stay as they are.
     """
-    spans = _spans_by_text(documents, sampling, n_batches, segment_bytes)
+    return _cut(documents, _spans_by_text(documents, sampling, n_batches, segment_bytes))
+
+
+def _marked(documents: DataFrame, spans: DataFrame) -> DataFrame:
+    rows = with_facts(documents, spans).withColumn("spans", F.coalesce("spans", F.array()))
+    return rows.withColumn("kept", _without_spans(text_bytes(), whole_characters=False))
+
+
+def _cut(documents: DataFrame, spans: DataFrame) -> DataFrame:
     packed = documents.select(text_digest().alias("digest"), F.struct("*").alias("document"))
     is_cut = F.isnotnull("spans")
-    rest = _without_spans(F.when(is_cut, text_bytes("document.text")), whole_characters=True)
+    rest = _without_spans(text_bytes("document.text"), whole_characters=True)
     text = F.when(is_cut, rest.cast("string")).otherwise(F.col("document.text"))
     return (
         packed.join(spans, "digest", "left")
@@ -66,30 +179,20 @@ def remove_repeats(
 def _spans_by_text(
     documents: DataFrame, sampling: Sampling, n_batches: int, segment_bytes: int
 ) -> DataFrame:
-    """The `spans` of each distinct text that has any, by `digest`."""
-    if n_batches < 1 or not 0 < segment_bytes <= MAX_SEGMENT_BYTES:
-        raise ValueError(f"there must be a batch, and segments of 1 to {MAX_SEGMENT_BYTES} bytes")
     with scratch_folder(documents.sparkSession) as scratch:
-        batch = F.pmod(F.xxhash64("digest", "offset"), F.lit(n_batches))
-        batched = _segments(documents, sampling, segment_bytes).withColumn("batch", batch)
-        segments = scratch.store(batched, "batch").rows
+        index = RepeatIndex(documents.sparkSession, scratch.folder, sampling)
+        index.add(documents, n_batches, segment_bytes)
+        return index.spans()
 
-        with scratch_folder(documents.sparkSession) as levels:
-            index = SuffixIndex(levels, sampling.depth)
-            for number in range(n_batches):
-                index.add(segments.where(F.col("batch") == number))
-            matches = scratch.store(index.matches()).rows
 
-        windows = repeated_windows(segments, matches, sampling, scratch)
-        found = windows.join(segments.select("segment", "digest", "offset"), "segment")
-        evident = segments.select("segment", "digest", "offset", F.inline("evident"))
-        pieces = found.unionByName(evident).selectExpr(
-            "digest", "offset + start AS start", "offset + end AS end"
-        )
-        return broadcast_if_small(_maximal_runs(pieces), 64 + 32 * F.size("spans"))
+def _having(rows: DataFrame, column: str, others: DataFrame) -> DataFrame:
+    values = broadcast_if_small(others.select(column).distinct(), row_bytes=16)
+    return rows.join(values, column, "left_semi")
 
 
-def _segments(documents: DataFrame, sampling: Sampling, segment_bytes: int) -> DataFrame:
+def _segments(
+    documents: DataFrame, sampling: Sampling, segment_bytes: int, first: int
+) -> DataFrame:
     """Distinct texts in pieces that overlap so that each window lies in exactly one.
 
     `evident` are the spans that need no index: echoes, or all of a text that has a copy.
@@ -97,18 +200,17 @@ def _segments(documents: DataFrame, sampling: Sampling, segment_bytes: int) -> D
     texts = (
         documents.select(text_bytes().alias("text"))
         .where(F.length("text") >= sampling.length)
-        .groupBy("text")
-        .agg((F.count("*") > 1).alias("has_copy"))
+        .groupBy(text_digest().alias("digest"))
+        .agg(F.any_value("text").alias("text"), (F.count("*") > 1).alias("has_copy"))
     )
     offsets = F.sequence(F.lit(0), F.length("text") - sampling.length, F.lit(segment_bytes))
     size = F.lit(segment_bytes + sampling.length - 1)
     mark = sliced_udf(documents.sparkSession, sampling.mark, f"{ANCHORS}, echoes {SPANS}")
     whole = F.array(F.struct(F.lit(0).alias("start"), F.length("data").alias("end")))
     return (
-        texts.withColumn("digest", text_digest())
-        .withColumn("offset", F.explode(offsets))
+        texts.withColumn("offset", F.explode(offsets))
         .withColumn("data", F.substring("text", F.col("offset") + 1, size))
-        .select(F.monotonically_increasing_id().alias("segment"), "*")
+        .select((F.monotonically_increasing_id() + first).alias("segment"), "*")
         .drop("text")
         .withColumn("marks", mark("data"))
         .withColumn("evident", F.when(F.col("has_copy"), whole).otherwise(F.col("marks.echoes")))
@@ -133,19 +235,18 @@ def _maximal_runs(pieces: DataFrame) -> DataFrame:
 def _without_spans(data: Column, whole_characters: bool) -> Column:
     """The bytes of `data` that lie outside the column `spans`."""
 
-    def rest(text: bytes, spans: list[dict[str, int]] | None) -> bytes:
-        borders = [0, *[at for span in spans or () for at in span.values()], len(text)]
-        parts = [text[start:end] for start, end in zip(borders[::2], borders[1::2])]
-        if whole_characters:
-            parts = [part.decode(errors="ignore").encode() for part in parts]
-        return b"".join(parts)
-
-    def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, spans in batches:
-            for part in slices(texts):
-                rests = map(rest, texts[part].to_pylist(), spans[part].to_pylist())
-                yield pa.array(rests, pa.binary())
-
-    # Spark would otherwise cut again for every filter on the result.
-    once = F.arrow_udf(cut, "binary").asNondeterministic()
-    return once(F.coalesce(data, F.lit(b"")), "spans")
+    def rest(text: Column) -> Column:
+        def border(place: Column, step: int) -> Column:
+            """The nearest place in one direction that is not inside a character."""
+            if not whole_characters:
+                return place
+            places = [place + step * distance for distance in range(4)]
+            is_inside = [F.substring(text, it + 1, 1).between(b"\x80", b"\xbf") for it in places]
+            return F.coalesce(*[F.when(~no, it) for no, it in zip(is_inside, places)], place)
+
+        starts = F.array_prepend(F.transform("spans.end", lambda it: border(it, 1)), 0)
+        ends = F.array_append(F.transform("spans.start", lambda it: border(it, -1)), F.length(text))
+        parts = F.zip_with(starts, ends, lambda low, high: F.substring(text, low + 1, high - low))
+        return F.array_join(parts.cast("array<string>"), "").cast("binary")
+
+    return let(data, rest)

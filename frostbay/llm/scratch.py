@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,48 +16,101 @@ from frostbay.workspace import default_setting, shared_folder
 class WorkingTable:
     """A table of a `Scratch` folder."""
 
-    number: int
+    path: str
     rows: DataFrame
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """A way to store tables so that they join on `key` without a shuffle.
+
+    Spark knows buckets only through its catalog, so each table is named there for a moment.
+    """
+
+    spark: SparkSession
+    schema: str
+    key: str
+    count: int
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Give each bucket's rows to one task."""
+        return rows.repartition(self.count, self.key)
+
+    def write(self, rows: DataFrame, path: str) -> None:
+        """Store rows in a new folder, sorted within each bucket."""
+        writer = rows.write.bucketBy(self.count, self.key).sortBy(self.key)
+        with self._name() as name:
+            writer.saveAsTable(name, "parquet", path=path, compression="zstd")
+
+    def read(self, path: str) -> DataFrame:
+        """The rows that `write` stored."""
+        location = path.replace("\\", "\\\\").replace("'", "\\'")
+        with self._name() as name:
+            self.spark.sql(
+                f"CREATE TABLE {name} ({self.schema}) USING parquet CLUSTERED BY ({self.key}) "
+                f"SORTED BY ({self.key}) INTO {self.count} BUCKETS LOCATION '{location}'"
+            )
+            return self.spark.table(name)
+
+    @contextmanager
+    def _name(self) -> Iterator[str]:
+        """The tables are external, so forgetting their names leaves their files."""
+        name = f"frostbay_{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 class Scratch:
-    """A new folder inside the shared one. It can remove nothing but what it wrote itself."""
+    """A new folder, by default inside the shared one. It removes only what it wrote itself."""
 
-    def __init__(self, spark: SparkSession) -> None:
-        self._spark = spark
-        self._folder = f"{shared_folder(spark)}/frostbay-scratch-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, prefix: str | None = None) -> None:
+        self.spark = spark
+        self.folder = f"{prefix or f'{shared_folder(spark)}/frostbay-scratch'}-{uuid.uuid4().hex}"
         self._paths: list[str] = []
 
     def store(self, rows: DataFrame, *partition_by: str) -> WorkingTable:
         """Write `rows` where they outlive any executor, and read them back."""
-        path = f"{self._folder}/{len(self._paths)}"
-        self._paths.append(path)
+        path = self._new_path()
         rows.write.partitionBy(*partition_by).parquet(path, compression="zstd")
-        stored = self._spark.read.schema(rows.schema).parquet(path)
-        return WorkingTable(len(self._paths) - 1, stored)
+        return WorkingTable(path, self.spark.read.schema(rows.schema).parquet(path))
 
-    def drop(self, table: WorkingTable) -> None:
-        """Remove a table that will not be read again."""
-        self._remove(self._paths[table.number])
+    def store_buckets(self, rows: DataFrame, buckets: Buckets) -> str:
+        """Write `rows` in buckets, and return their path."""
+        path = self._new_path()
+        buckets.write(rows, path)
+        return path
+
+    def drop(self, *paths: str) -> None:
+        """Remove those of its own tables that have one of these paths."""
+        for own in self._paths:
+            if own in paths:
+                self._remove(own)
 
     def close(self) -> None:
         """Remove all tables."""
-        self._remove(self._folder)
+        self._remove(self.folder)
+
+    def _new_path(self) -> str:
+        self._paths.append(f"{self.folder}/{len(self._paths)}")
+        return self._paths[-1]
 
     def _remove(self, uri: str) -> None:
-        path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(uri)
-        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(uri)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def shuffles_freed_early(spark: SparkSession) -> AbstractContextManager[None]:
+    """For a block whose steps all store their results, and so need no other's shuffle files."""
+    return default_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[Scratch]:
-    """A `Scratch` for a block whose steps all store their results.
-
-    No step needs another's shuffle files then, so Spark is told to free them after each.
-    """
+    """A `Scratch` that is removed when the block ends."""
     scratch = Scratch(spark)
-    with default_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-        try:
-            yield scratch
-        finally:
-            scratch.close()
+    try:
+        yield scratch
+    finally:
+        scratch.close()

@@ -1,95 +1,101 @@
 """A family of sparse suffix arrays that grows by the logarithmic method of Bentley and Saxe.
 
-A level is a table of anchored suffixes in byte order across its files. Each batch of text gets a
-level of its own and is scanned in merged order against the levels that exist, where equal
-suffixes are neighbours. Levels of equal size are merged like the carries of a binary counter, so
-`n` batches leave at most `log2(n) + 1` levels and rewrite a suffix at most that often.
+A level is a table of distinct anchored suffixes. All levels are split into the same buckets, and
+are in byte order within each. So two levels are scanned in merged order bucket by bucket, without a
+shuffle or a sort. Each batch of text is shuffled once, into a level of its own, and scanned against
+the levels that exist. Levels of equal size are merged like the carries of a binary counter, so `n`
+batches leave at most `log2(n) + 1` levels and rewrite a suffix at most that often.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import reduce
-from itertools import chain, pairwise
+from collections.abc import Iterable
+from typing import NamedTuple
 
-import numpy as np
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from frostbay.llm.relations import in_order
-from frostbay.llm.scratch import Scratch, WorkingTable
-from frostbay.llm.tasks import Batches, Columns, map_partitions
+from frostbay.llm.scratch import Buckets, Scratch
+from frostbay.operators.reshape import fan_out, union_all
+from frostbay.workspace import broadcast_if_small, default_setting
 
-_ENTRIES = "suffix binary, segment long, position int, matched boolean"
+# A suffix that occurs once has its place. The places of any other have been reported already.
+_ENTRIES = "suffix binary, uses long, segment long, position int"
+_PLACE = ("segment", "position")
+# Suffixes with more uses in one batch would overload the task that a join sends them to.
+_MAX_JOINED_USES = 100_000
 
 
-@dataclass(frozen=True)
-class Level:
+class Level(NamedTuple):
     """The suffix array of some batches."""
 
     n_batches: int
-    table: WorkingTable
+    path: str
 
 
 class SuffixIndex:
     """Finds the anchors whose first `depth` bytes also begin at another anchor of any batch."""
 
-    def __init__(self, scratch: Scratch, depth: int) -> None:
+    def __init__(
+        self, scratch: Scratch, depth: int, n_buckets: int, levels: Iterable[Level] = ()
+    ) -> None:
         self._scratch, self._depth = scratch, depth
-        self._matches_across_levels: list[DataFrame] = []
-        self.levels: list[Level] = []
+        self._buckets = Buckets(scratch.spark, _ENTRIES, "suffix", n_buckets)
+        self.levels = list(levels)
 
-    def add(self, segments: DataFrame) -> None:
-        """Index a batch of rows with a unique `segment`, its `data` and its `anchors`."""
+    def add(self, segments: DataFrame) -> str:
+        """Index a batch of rows with a unique `segment`, its `data` and its `anchors`.
+
+        Returns the path of a table with the batch's matching anchors, and the earlier ones that
+        had no match before: their `segment` and `position`, and their suffix's hash as `key`.
+        """
         suffixes = segments.select("segment", "data", F.inline("anchors")).select(
             F.substring("data", F.col("position") + 1, F.lit(self._depth)).alias("suffix"),
-            "segment",
-            "position",
-            F.lit(False).alias("matched"),
+            *_PLACE,
+        )
+        places = [F.expr(f"if(count(*) = 1, min({it}), NULL) AS {it}") for it in _PLACE]
+        entries = suffixes.groupBy("suffix").agg(F.count("*").alias("uses"), *places)
+        new = Level(1, self._scratch.store_buckets(self._buckets.deal(entries), self._buckets))
+
+        trust_order = "spark.sql.legacy.bucketedTableScan.outputOrdering"
+        with default_setting(segments.sparkSession, trust_order, "true"):
+            across = [self._matches_across(new, level) for level in self.levels]
+            matches = self._scratch.store(union_all([self._matches_within(new, suffixes), *across]))
+            while self.levels and self.levels[-1].n_batches == new.n_batches:
+                new = self._merged(self.levels.pop(), new)
+        self.levels.append(new)
+        return matches.path
+
+    def _merge_scan(self, one: Level, other: Level, how: str) -> DataFrame:
+        left, right = (self._buckets.read(level.path) for level in (one, other))
+        return left.alias("one").hint("merge").join(right.alias("other"), "suffix", how)
+
+    def _matches_across(self, one: Level, other: Level) -> DataFrame:
+        sides = ("one", "other")
+        places = [f"if({it}.uses = 1, struct({it}.segment, {it}.position), NULL)" for it in sides]
+        return fan_out(self._merge_scan(one, other, "inner"), ["xxhash64(suffix) AS key"], places)
+
+    def _matches_within(self, level: Level, suffixes: DataFrame) -> DataFrame:
+        """The uses of a frequent suffix are known before the shuffle, and scattered in it."""
+        key = F.xxhash64("suffix").alias("key")
+        repeated = self._buckets.read(level.path).where("uses > 1").select(key, "uses")
+        frequent = broadcast_if_small(repeated.where(F.col("uses") > _MAX_JOINED_USES), 24)
+        route = F.expr("if(uses IS NULL, key, xxhash64(segment, position))")
+        twins = repeated.selectExpr("key AS twin").hint("merge")
+        return (
+            suffixes.select(key, *_PLACE)
+            .join(frequent, "key", "left")
+            .join(twins, route == F.col("twin"), "left")
+            .where("uses IS NOT NULL OR twin IS NOT NULL")
+            .drop("uses", "twin")
+        )
+
+    def _merged(self, one: Level, other: Level) -> Level:
+        entries = self._merge_scan(one, other, "full").selectExpr(
+            "suffix",
+            "nvl(one.uses, 0) + nvl(other.uses, 0) AS uses",
+            *[f"nvl(one.{it}, other.{it}) AS {it}" for it in _PLACE],
         )
-        level = self._carry(Level(1, self._scratch.store(_merge_scan([suffixes]))))
-        self.levels.append(level)
-        if len(self.levels) > 1:
-            scanned = _merge_scan([it.table.rows for it in self.levels])
-            self._matches_across_levels.append(self._scratch.store(_matches(scanned)).rows)
-
-    def matches(self) -> DataFrame:
-        """The `segment` and `position` of all matching anchors, at least once, and a few more."""
-        within_levels = [_matches(level.table.rows) for level in self.levels]
-        return reduce(DataFrame.union, [*within_levels, *self._matches_across_levels])
-
-    def _carry(self, level: Level) -> Level:
-        """Merge a new level with the one of its size, the result likewise, all in one pass."""
-        merging = [level]
-        while self.levels and self.levels[-1].n_batches == sum(it.n_batches for it in merging):
-            merging.append(self.levels.pop())
-        if len(merging) == 1:
-            return level
-        merged = self._scratch.store(_merge_scan([it.table.rows for it in merging]))
-        for old in merging:
-            self._scratch.drop(old.table)
-        return Level(sum(it.n_batches for it in merging), merged)
-
-
-def _merge_scan(arrays: list[DataFrame]) -> DataFrame:
-    """The entries in suffix order. Those of a frequent suffix spread over several tasks."""
-    merged = in_order(reduce(DataFrame.union, arrays), "suffix", "segment", "position")
-    return map_partitions(merged, _mark_equal_neighbours, _ENTRIES)
-
-
-def _mark_equal_neighbours(batches: Batches) -> Iterator[Columns]:
-    """A partition's first and last entry have a neighbour out of sight, which may be equal."""
-    continues = True
-    for entries, following in pairwise(chain(batches, [None])):
-        suffixes = entries["suffix"]
-        goes_on = following is None or following["suffix"][0] == suffixes[-1]
-        is_equal = np.concatenate([[continues], pc.equal(suffixes[:-1], suffixes[1:]), [goes_on]])
-        matched = pc.or_(entries["matched"], is_equal[:-1] | is_equal[1:])
-        yield {**dict(zip(entries.column_names, entries.columns)), "matched": matched}
-        continues = goes_on
-
-
-def _matches(entries: DataFrame) -> DataFrame:
-    return entries.where("matched").select("segment", "position")
+        path = self._scratch.store_buckets(entries, self._buckets)
+        self._scratch.drop(one.path, other.path)
+        return Level(one.n_batches + other.n_batches, path)

@@ -13,13 +13,23 @@ import pytest
 
 from frostbay.llm import queries
 from frostbay.llm.anchors import ANCHORS, Sampling
-from frostbay.llm.repeats import find_repeats, remove_repeats
+from frostbay.llm.repeats import RepeatIndex, find_repeats, remove_repeats
 from frostbay.llm.scratch import scratch_folder
 from frostbay.llm.suffix_index import SuffixIndex
 from frostbay.sources.files import Location
 from frostbay.workspace import shared_folder
 from tests.comparing import rows_of
-from tests.llm.corpus import documents, edited, frame, in_order, prose, sample_rows, with_odd_rows
+from tests.failures import stopped_at
+from tests.llm.corpus import (
+    documents,
+    edited,
+    frame,
+    in_order,
+    plan_of,
+    prose,
+    sample_rows,
+    with_odd_rows,
+)
 
 RESULT = ("doc_id", "spans.start", "spans.end", "kept")
 
@@ -93,13 +103,31 @@ def test_levels_merge_like_a_binary_counter_and_matches_cross_them(spark):
         return [(100 * number + n, text.encode(), [(0, 0, 14)]) for n, text in enumerate(texts)]
 
     with scratch_folder(spark) as scratch:
-        index, sizes = SuffixIndex(scratch, depth=14), []
+        index, sizes, matches = SuffixIndex(scratch, depth=14, n_buckets=3), [], []
         for number in range(5):
-            index.add(frame(spark, f"segment long, data binary, {ANCHORS}", batch(number)))
+            segments = frame(spark, f"segment long, data binary, {ANCHORS}", batch(number))
+            matches.append(index.add(segments))
             sizes.append([level.n_batches for level in index.levels])
-        matched = {segment for segment, _ in index.matches().collect()}
+        assert rows_of(spark.read.parquet(*matches), "segment") == [(40,), (440,)]
+        assert "Exchange" not in plan_of(index._merge_scan(*index.levels, "full"))
     assert sizes == [[1], [2], [2, 1], [4], [4, 1]]
-    assert {40, 440} <= matched and len(matched) < 20
+
+
+def test_additions_to_a_stored_index_equal_one_run_over_all_of_them(spark, out):
+    sampling, passage, copied = Sampling(30, 8), prose("passage", 9), prose("copied", 20)
+    rows = [(n, f"{prose(n, 9)} {edited(passage, n, n % 3)} {prose(-n, 5)}") for n in range(30)]
+    lots = [rows[:20] + [(40, copied), (41, prose(41, 9))], [], rows[20:] + [(42, copied)]]
+    lots[-1].append((43, f"{prose(41, 7)}!"))
+
+    RepeatIndex(spark, out, sampling, n_buckets=2).add(documents(spark, lots[0]))
+    with stopped_at(Location, "move_to", lambda source, _: source.name == "contents.json"):
+        RepeatIndex(spark, out, sampling).add(documents(spark, lots[2]))
+    for lot in lots[1:]:
+        RepeatIndex(spark, out, sampling).add(documents(spark, lot))
+    found = RepeatIndex(spark, out, sampling).find(documents(spark, sum(lots, [])))
+    assert rows_of(found, *RESULT) == every_window(sum(lots, []), sampling.length)
+    with pytest.raises(ValueError, match="was built with"):
+        RepeatIndex(spark, out).spans()
 
 
 def test_periodic_text_gets_few_anchors():
