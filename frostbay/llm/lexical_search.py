@@ -30,7 +30,7 @@ from frostbay.llm.postings import (
     blocked_lists,
     split_terms,
 )
-from frostbay.llm.relations import spread, text_bytes
+from frostbay.llm.relations import shuffle_partitions, text_bytes
 from frostbay.llm.tasks import (
     Batches,
     Columns,
@@ -115,8 +115,8 @@ def search(queries: DataFrame, path: str, k: int = 10, queries_per_lot: int = 20
     asked = _asked_terms(queries, max(math.ceil(queries.count() / queries_per_lot), 1))
     row_bytes = F.length("term") + 32 * F.size("items") + 64
     weighted = broadcast_if_small(asked.join(_weights(index, asked), "term"), row_bytes)
-    lists = spread(index.join(weighted, "term"), "shard", "lot")
-    hits = map_groups(lists, ["shard", "lot"], partial(_answer, k), _HITS)
+    lists = _dealt_in_turn(index.join(weighted, "term"))
+    hits = map_groups(lists, ["task", "shard", "lot"], partial(_answer, k), _HITS)
     best_first = Window.partitionBy("item_id").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
     ranked = hits.withColumn("rank", F.row_number().over(best_first))
     return ranked.where(F.col("rank") <= k).select("item_id", "rank", "doc_id", "score")
@@ -174,6 +174,13 @@ def _weights(index: DataFrame, asked: DataFrame) -> DataFrame:
     return counts.select("term", weight.alias("weight"))
 
 
+def _dealt_in_turn(lists: DataFrame) -> DataFrame:
+    """Send consecutive partitions' shards to consecutive tasks. A hash would pile some up."""
+    n_tasks = shuffle_partitions(lists)
+    task = f"int(pmod((shard >> 32) + hash(shard & {(1 << 32) - 1}, lot), {n_tasks}))"
+    return lists.withColumn("task", F.expr(task)).repartitionById(n_tasks, "task")
+
+
 def _answer(k: int, rows: pa.RecordBatch) -> Columns:
     rows = rows.sort_by("rank")
     roster, lists = rows["roster"][0].values, rows[1:]
