@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frostbay.llm.anchors import Sampling
+from frostbay.llm.lookups import sieved_join
 from frostbay.llm.ragged import Ragged, run_numbers
 from frostbay.llm.relations import in_order, shuffle_partitions
 from frostbay.llm.scratch import Scratch
@@ -51,7 +52,7 @@ def _contexts(segments: DataFrame, matches: DataFrame) -> DataFrame:
     by_segment = matches.groupBy("segment").agg(F.collect_set("position").alias("matches"))
     matching = F.filter("anchors", lambda it: F.array_contains("matches", it["position"]))
     return (
-        segments.join(by_segment, "segment")
+        sieved_join(segments, by_segment, ["segment"])
         .select("segment", "data", F.inline(matching))
         .selectExpr(
             "substring(data, position + 1, end - position) AS suffix",

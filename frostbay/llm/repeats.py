@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 
 from frostbay.llm.anchors import ANCHORS, MAX_SEGMENT_BYTES, SPANS, Sampling
 from frostbay.llm.long_matches import repeated_windows
-from frostbay.llm.relations import let, shuffle_partitions, text_bytes, text_digest, with_facts
+from frostbay.llm.lookups import sieved_join, with_facts
+from frostbay.llm.relations import let, shuffle_partitions, text_bytes, text_digest
 from frostbay.llm.scratch import Scratch, scratch_folder, shuffles_freed_early
 from frostbay.llm.suffix_index import Level, SuffixIndex
 from frostbay.llm.tasks import sliced_udf
 from frostbay.llm.text_statistics import WORD
 from frostbay.sources.files import Location
-from frostbay.workspace import broadcast_if_small
+from frostbay.workspace import materialize
 
 _SEGMENTS = f"segment long, digest binary, offset int, data binary, {ANCHORS}"
 _MATCHES = "key long, segment long, position int"
@@ -89,8 +90,7 @@ class RepeatIndex:
 
     def spans(self) -> DataFrame:
         """The `spans` of each distinct text that has any, by `digest`."""
-        runs = _maximal_runs(self._read(_PIECES, self._contents().pieces))
-        return broadcast_if_small(runs, 64 + 32 * F.size("spans"))
+        return materialize(_maximal_runs(self._read(_PIECES, self._contents().pieces)))
 
     def _contents(self) -> _Contents:
         home, sampling = Location.of(self.spark, self.path), list(astuple(self.sampling))
@@ -169,7 +169,7 @@ def _cut(documents: DataFrame, spans: DataFrame) -> DataFrame:
     rest = _without_spans(text_bytes("document.text"), whole_characters=True)
     text = F.when(is_cut, rest.cast("string")).otherwise(F.col("document.text"))
     return (
-        packed.join(spans, "digest", "left")
+        sieved_join(packed, spans, ["digest"], "left")
         .withColumn("document", F.col("document").withField("text", text))
         .where(~is_cut | F.col("document.text").rlike(WORD))
         .select("document.*")
@@ -186,8 +186,7 @@ def _spans_by_text(
 
 
 def _having(rows: DataFrame, column: str, others: DataFrame) -> DataFrame:
-    values = broadcast_if_small(others.select(column).distinct(), row_bytes=16)
-    return rows.join(values, column, "left_semi")
+    return sieved_join(rows, materialize(others.select(column).distinct()), [column])
 
 
 def _segments(
