@@ -19,6 +19,7 @@ from frostbay.plans import (
     weather,
 )
 from frostbay.plans.loading.rerun import rerun_loaded_months
+from frostbay.plans.loading.rollback import roll_back_loads, trace_writers
 from frostbay.plans.warehouse.catch_up import catch_up_warehouse
 from frostbay.sources.retention import apply_retention
 from frostbay.streaming.staging import compact_staging
@@ -41,6 +42,13 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 # Jobs that tend what others have stored, and so have nothing to do in a plain data folder.
-UPKEEP = (apply_retention, catch_up_warehouse, compact_staging, rerun_loaded_months)
+UPKEEP = (
+    apply_retention,
+    catch_up_warehouse,
+    compact_staging,
+    rerun_loaded_months,
+    roll_back_loads,
+    trace_writers,
+)
 
 COMMANDS = JOBS | {job.__name__: job for job in UPKEEP}

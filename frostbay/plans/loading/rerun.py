@@ -77,19 +77,29 @@ def rerun(loader: Loader, weighings: DataFrame, frames: DataFrame) -> None:
         lake.late_input(name).append(rows)
 
 
-def _periods(loader: Loader, times: DataFrame) -> DataFrame:
-    """Each affected room's state before its first touched month, up to where its loads are now."""
+def saved_timeline(loader: Loader) -> DataFrame:
+    """Every state that each room has had, and whether it `ends_load`.
+
+    `month_end` is where the load from that state ended, if there was one. `period_end` is where the
+    room's next load starts now, and `saved_at` the time of its newest save.
+    """
     saved = state.saved_points(loader.lake.states.scan()).withColumn("ends_load", is_loaded())
     points = latest(union_all([loader.states(resume=False), saved]), state.POINT_KEY, ["saved_at"])
     room = Window.partitionBy(*ROOM)
     end_of_load = F.when(F.col("ends_load"), F.col("next_start"))
-    loaded_months = points.withColumns(
+    return points.withColumns(
         {
             "month_end": F.lead(end_of_load).over(room.orderBy("next_start")),
             "period_end": F.max_by("next_start", "saved_at").over(room),
             "saved_at": F.max("saved_at").over(room),
         }
-    ).withColumn("next_start", F.expr("greatest(next_start, month_end - INTERVAL 1 MONTH)"))
+    )
+
+
+def _periods(loader: Loader, times: DataFrame) -> DataFrame:
+    """Each affected room's state before its first touched month, up to where its loads are now."""
+    month_start = F.expr("greatest(next_start, month_end - INTERVAL 1 MONTH)")
+    loaded_months = saved_timeline(loader).withColumn("next_start", month_start)
     late_months = times.groupBy(*ROOM, next_month_start("ts").alias("month_end"))
     period = F.struct("next_start", "period_end", "saved_at", "next_batch_id", "queue")
     return (

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,7 +86,7 @@ class TracedDrops:
         return self.drops.draft_append(rows, [*repeated, *contested, *homes], keep, expected)
 
     def draft_import(self, history: DataFrame, claims: DataFrame, is_claimed: Column) -> str:
-        """Write `history` in place of the imported rows that some claim matches.
+        """Write `history` in place of the imported rows that some claim matches, displaced or not.
 
         What loads and merges have written stays, and displaces the imported rows with its key.
         Returns the version to publish.
@@ -97,11 +98,22 @@ class TracedDrops:
         stored = self.drops.scan()
         newer = stored.where(~is_history()).join(claims, is_claimed, "left_semi")
         stale, contested = self._folders_of(imported(stored, "left_semi"), newer)
-        if contested and self.key:
+        others = partial(imported, how="left_anti")
+        if self.key and (contested or self.displaced.exists()):
             outdated = materialize(self._matching(history, newer, "left_semi"))
-            self.displaced.upsert(outdated, self.key)
+            waiting = self.displaced.folders_holding(partial(imported, how="left_semi"))
+            self.displaced.publish(self.displaced.draft_append(outdated, waiting, others))
             history = self._matching(history, outdated, "left_anti")
-        return self.drops.draft_append(history, stale, lambda rows: imported(rows, "left_anti"))
+        return self.drops.draft_append(history, stale, others)
+
+    def still_displaced(self) -> DataFrame:
+        """The rows of the side table whose key another writer's row has at this moment."""
+        if not self.key:
+            return self.displaced.scan([])
+        holders = self.drops.scan().where(~is_history()).select(*self.key, WRITER)
+        same_key = " AND ".join(f"waiting.{name} = holder.{name}" for name in self.key)
+        is_held = F.expr(f"{same_key} AND waiting.{WRITER} IS DISTINCT FROM holder.{WRITER}")
+        return self.displaced.scan().alias("waiting").join(holders.alias("holder"), is_held, "semi")
 
     def _matching(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         if not self.key:
@@ -119,11 +131,16 @@ class TracedDrops:
         return [[layout.folder(it) for it in found if it.kind == n] for n in range(len(kinds))]
 
     def _returning(self, earlier: DataFrame, rows: DataFrame) -> tuple[list[DataFrame], list[str]]:
-        """The displaced rows whose key a load had and no longer has, and their folders."""
+        """The displaced rows whose key a load had and no longer has, and their folders.
+
+        Where a merged row and imported ones wait for the same key, the merged one is the newer.
+        """
         if not self.displaced.exists():
             return [], []
         withdrawn = materialize(self._matching(earlier, rows, "left_anti").select(*self.key))
         if not (folders := self.displaced.folders_of(withdrawn)):
             return [], []
         returning = self._matching(self.displaced.scan(folders), withdrawn, "left_semi")
-        return [returning], self.displaced.folders_of(returning)
+        merged = returning.where(~is_history())
+        history = self._matching(returning.where(is_history()), merged, "left_anti")
+        return [merged, history], self.displaced.folders_of(returning)

@@ -9,6 +9,7 @@ import pytest
 
 from frostbay.plans import loading
 from frostbay.plans.loading.rerun import rerun_loaded_months
+from frostbay.plans.loading.rollback import roll_back_loads, trace_writers
 from frostbay.sources import state
 from frostbay.sources.inputs import read_input
 from frostbay.sources.lake import Lake
@@ -121,6 +122,69 @@ def test_reruns_for_late_input_end_where_one_load_of_all_of_it_does(spark, tmp_p
     assert_same_rows(saved_states(spark, lake), saved_states(spark, unbroken))
 
 
+def test_a_rollback_leaves_the_lake_of_a_shorter_load_and_the_next_load_goes_on(spark, tmp_path):
+    data_dir = samples.write_tables(
+        tmp_path / "data",
+        run_state=[save(1, "2024-01-01"), save(2, "2024-03-01", **SOUTH)],
+        telemetry_ext=[reading("2024-02-05")] * 2,
+        batches_ext=[batch(1, "2024-01-20", None)],
+        sensor_frames=[frame(1, "2024-02-05", t_room=[9.0] * 60)],
+        mass_delta=[
+            *[weighing(n, f"2024-0{n}-20", 10.0 * n) for n in (1, 2, 3)],
+            weighing(4, "2024-03-20", 5.0, **SOUTH),
+            weighing(5, "2024-02-20T12:00", -10.0),
+        ],
+    )
+    lake = filled_lake(spark, data_dir, tmp_path / "lake")
+    loading.backfill_months(spark, data_dir, lake, last_month=date(2024, 1, 1))
+    january = f"{lake}/{EVENTS}.parquet/fruit=plum/month=2024-01-01"
+    shorter, untouched = drops_of(spark, lake), data_files(january)
+    loading.backfill_months(spark, data_dir, lake)
+    whole = drops_of(spark, lake)
+    history = trace_writers(spark, lake).where("written_by IS NULL")
+    assert rows_of(history, "row_count", "displaced_rows") == [(0, 1), (0, 2)]
+
+    def next_months() -> list[tuple]:
+        return rows_of(state.restore(Lake(spark, lake).saves()), "plant_id", "month(next_start)")
+
+    with stopped_at(Table, "publish", publishing(EVENTS)):
+        roll_back_loads(spark, data_dir, lake, date(2024, 2, 10), plant="north")
+    assert next_months() == [("north", 2), ("south", 4)]
+    report = roll_back_loads(spark, data_dir, lake, date(2024, 2, 1)).where("written_by IS NULL")
+    # The stopped rollback had brought the two readings back already.
+    assert rows_of(report, "rows_before", "row_count", "displaced_rows") == [(0, 1, 0), (2, 2, 0)]
+    assert next_months() == [("north", 2), ("south", 3)]
+    assert_same_drops(drops_of(spark, lake), shorter)
+    assert untouched and data_files(january) == untouched
+
+    loading.backfill_months(spark, data_dir, lake)
+    assert_same_drops(drops_of(spark, lake), whole)
+
+
+def test_a_displaced_row_that_a_new_import_lacks_does_not_come_back(spark, tmp_path):
+    kept, mistaken = reading("2024-02-05T00:00:10", t_room=3.0), reading("2024-02-05")
+    first, second, waiting = (
+        samples.write_tables(tmp_path / str(number), **tables)
+        for number, tables in enumerate(
+            [
+                {TELEMETRY: [kept, mistaken]},
+                {TELEMETRY: [kept]},
+                {STATES: [save(1, "2024-02-01")], "sensor_frames": [frame(1, "2024-02-05")]},
+            ]
+        )
+    )
+    lake = filled_lake(spark, first, tmp_path / "lake")
+    loading.monthly_load_run(spark, waiting, lake)
+    loading.site_drops_import(spark, second, lake)
+    roll_back_loads(spark, waiting, lake, date(2024, 2, 1))
+    assert rows_of(read_input(spark, lake, TELEMETRY), "t_room") == [(3.0,)]
+
+
+def test_a_rollback_needs_a_loaded_lake(spark, tmp_path, out):
+    with pytest.raises(ValueError, match="has been loaded"):
+        roll_back_loads(spark, str(tmp_path), out, date(2024, 1, 1))
+
+
 def test_a_rerun_needs_a_loaded_lake(spark, awkward_dir, out):
     with pytest.raises(ValueError, match="has been loaded"):
         rerun_loaded_months(spark, awkward_dir, out, awkward_dir)
