@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from frostbay.llm.scratch import scratch_folder
 from frostbay.llm.tasks import Batches, Columns, map_partitions
 from frostbay.workspace import broadcast_if_small, materialize
 
@@ -28,16 +29,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     n_tasks = max(
         links.sparkSession.sparkContext.defaultParallelism, links.count() // _MAX_LINKS_AT_ONCE
     )
-    while True:
-        collapsed = map_partitions(links.coalesce(n_tasks), _collapse, LINKS)
-        by_node = collapsed.repartition("node").sortWithinPartitions("node")
-        links = materialize(map_partitions(by_node, _collapse, LINKS)).coalesce(n_tasks)
-        onward = broadcast_if_small(_unsettled(links).coalesce(n_tasks), row_bytes=32)
-        if onward.isEmpty():
-            return links
-        links = links.join(onward, "parent", "left").select(
-            "node", F.coalesce("onward", "parent").alias("parent")
-        )
+    with scratch_folder(links.sparkSession) as scratch:
+        while True:
+            collapsed = map_partitions(links.coalesce(n_tasks), _collapse, LINKS)
+            by_node = collapsed.repartition("node").sortWithinPartitions("node")
+            stored = scratch.store(map_partitions(by_node, _collapse, LINKS).coalesce(n_tasks))
+            onward = broadcast_if_small(_unsettled(stored.rows).coalesce(n_tasks), row_bytes=32)
+            if onward.isEmpty():
+                return materialize(stored.rows)
+            links = stored.rows.join(onward, "parent", "left").select(
+                "node", F.coalesce("onward", "parent").alias("parent")
+            )
 
 
 def stars(left: np.ndarray, right: np.ndarray) -> Columns:

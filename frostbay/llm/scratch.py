@@ -71,7 +71,11 @@ class Scratch:
         self._paths: list[str] = []
 
     def store(self, rows: DataFrame, *partition_by: str) -> WorkingTable:
-        """Write `rows` where they outlive any executor, and read them back."""
+        """Write `rows` where they outlive any executor, and read them back.
+
+        Loops need this rather than a checkpoint, which keeps Spark's estimate of its size. Every
+        join multiplies those estimates, until planning takes longer than the work.
+        """
         path = self._new_path()
         rows.write.partitionBy(*partition_by).parquet(path, compression="zstd")
         return WorkingTable(path, self.spark.read.schema(rows.schema).parquet(path))
