@@ -2,32 +2,53 @@
 
 A region is usually crowded for one of two reasons. Near copies of one text are one component by
 then, and need nothing more. Texts that only share a passage have too little else in common, which
-counting their shingles proves. What neither explains is compared exactly, in tiles of bounded size
-that return only which components they join.
+counting their shingles proves. What neither explains is a *crowd*, such as pages of one template.
+Large crowds are split around hubs for as long as that leaves fewer pairs. The rest is compared
+exactly, in tiles of bounded size that return only which components they join.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frostbay.llm.components import LINKS, stars
+from frostbay.llm.hubs import Tolerance, around_hubs, smaller_crowds
+from frostbay.llm.lookups import look_up
 from frostbay.llm.ragged import Ragged
+from frostbay.llm.scratch import Scratch
 from frostbay.llm.shingles import reaches
 from frostbay.llm.tasks import Columns, map_groups
-from frostbay.workspace import broadcast_if_small, materialize
+from frostbay.operators.reshape import union_all
+from frostbay.workspace import materialize
 
-# A block has about this many shingles, in which a set counts as at least `_MIN_WEIGHT`.
+# A block has about this many deviations, in which a member counts as at least `_MIN_WEIGHT`.
 _BLOCK_SHINGLES = 1 << 18
 _MIN_WEIGHT = 512
 _MATRIX_COLUMNS = 4096
+# With no more members than this outside its largest side, a crowd costs linear work as it is.
+_FEW_OUTSIDERS = 64
+# A split pays if it leaves at most this share of the large crowds' pairs.
+_PAYING_SHARE = 0.75
 
 
-def remaining_links(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+@dataclass(frozen=True)
+class _Crowds:
+    """The `members` of contested crowds, the `links` with hubs, and the pairs in large crowds."""
+
+    members: DataFrame
+    links: DataFrame
+    n_pairs: float
+
+
+def remaining_links(
+    members: DataFrame, sets: DataFrame, threshold: float, scratch: Scratch
+) -> DataFrame:
     """Links between the components of any two similar sets that share a region.
 
     `members` has `region`, `node` and `component`, and `sets` has `node` and `shingles`.
@@ -36,10 +57,27 @@ def remaining_links(members: DataFrame, sets: DataFrame, threshold: float) -> Da
     if contested.isEmpty():
         return contested.select("node", F.col("component").alias("parent"))
     nodes = contested.select("node", "component").distinct().join(sets, "node")
-    hopeful = broadcast_if_small(_able_to_link(nodes, threshold), row_bytes=32)
-    crowds = _in_contested_regions(contested.join(hopeful, "node")).drop("region").distinct()
-    tiles = _tiles(materialize(crowds)).join(sets, "node")
-    return map_groups(tiles, ["crowd", "row", "column"], partial(_link_tile, threshold), LINKS)
+    hopeful = look_up(contested, _able_to_link(nodes, threshold), ["node"], row_bytes=32)
+    crowded = scratch.store(_in_contested_regions(hopeful).drop("region").distinct()).rows
+    if crowded.isEmpty():
+        return crowded.select("node", F.col("component").alias("parent"))
+
+    tolerance = Tolerance.of(threshold)
+    smallest = crowded.groupBy("crowd").agg(F.min(F.struct("size", "node"))["node"].alias("hub"))
+    centred = look_up(crowded, smallest, ["crowd"], row_bytes=32).select("hub", "node", "component")
+    crowds = _gather(centred.distinct(), sets, tolerance)
+    links, small = [crowds.links], []
+    while crowds.n_pairs:
+        split = scratch.store(smaller_crowds(crowds.members.where("is_large"), tolerance))
+        parts = _gather(split.rows, sets, tolerance)
+        if parts.n_pairs > _PAYING_SHARE * crowds.n_pairs:
+            break
+        small.append(crowds.members.where("NOT is_large"))
+        links.append(parts.links)
+        crowds = parts
+    tiles = union_all(_tiles(rows, step) for step, rows in enumerate([*small, crowds.members]))
+    tile = ["step", "hub", "row", "column"]
+    return union_all([*links, map_groups(tiles, tile, partial(_link_tile, tolerance), LINKS)])
 
 
 def _in_contested_regions(members: DataFrame) -> DataFrame:
@@ -55,7 +93,7 @@ def _in_contested_regions(members: DataFrame) -> DataFrame:
         .where("n > 1")
         .selectExpr("region", "largest.component AS crowd")
     )
-    return members.join(broadcast_if_small(contested, row_bytes=32), "region")
+    return look_up(members, contested, ["region"], row_bytes=32)
 
 
 def _able_to_link(nodes: DataFrame, threshold: float) -> DataFrame:
@@ -73,49 +111,72 @@ def _able_to_link(nodes: DataFrame, threshold: float) -> DataFrame:
         .agg(F.sum("n").alias("shared"))
     )
     sized = nodes.select("node", "component", F.size("shingles").cast("long").alias("size"))
-    able = sized.join(shared, "component").where(reaches(F.col("shared"), F.col("size"), threshold))
-    return able.select("node", "size")
+    counted = look_up(sized, shared, ["component"], row_bytes=32)
+    return counted.where(reaches(F.col("shared"), F.col("size"), threshold)).select("node", "size")
 
 
-def _tiles(crowds: DataFrame) -> DataFrame:
-    """Deal members into blocks, and pair each block of outsiders with itself and all later ones.
+def _gather(members: DataFrame, sets: DataFrame, tolerance: Tolerance) -> _Crowds:
+    """Compare members with their hubs, and size up the crowds that still have several sides.
 
-    Outsiders are those not in the crowd's own component. Their blocks are numbered first.
+    The members of a crowd's heaviest side are its `insiders`, who need no comparing among them.
     """
+    sided = around_hubs(members, sets, tolerance)
+    weight = F.greatest(F.size("deviations"), F.lit(_MIN_WEIGHT))
+    totals = [F.sum("n").alias("n"), F.sum("weight").alias("weight")]
+    totals.append(F.min("least_excess").alias("least_excess"))
+    n_outsiders = F.col("n") - F.col("heaviest.n")
+    census = materialize(
+        sided.withColumns({"n": F.lit(1), "weight": weight, "least_excess": F.col("excess")})
+        .groupBy("hub", "side")
+        .agg(*totals)
+        .groupBy("hub")
+        .agg(*totals, F.max(F.struct("weight", "side", "n")).alias("heaviest"))
+        .where(n_outsiders > 0)
+        .select(
+            "hub",
+            "least_excess",
+            F.col("heaviest.side").alias("insiders"),
+            F.expr(f"ceil((weight - heaviest.weight) / {_BLOCK_SHINGLES}) AS n_outer"),
+            F.expr(f"ceil(heaviest.weight / {_BLOCK_SHINGLES}) AS n_inner"),
+            (n_outsiders > _FEW_OUTSIDERS).alias("is_large"),
+            (n_outsiders.cast("double") * F.col("n")).alias("n_pairs"),
+        )
+    )
+    return _Crowds(
+        members=look_up(sided, census, ["hub"], row_bytes=80),
+        links=sided.where("side != component").selectExpr("component AS node", "side AS parent"),
+        n_pairs=census.where("is_large").agg(F.sum("n_pairs")).first()[0] or 0,
+    )
 
-    def blocks_for(wanted: Column) -> Column:
-        weight = F.when(wanted, F.greatest("size", F.lit(_MIN_WEIGHT))).otherwise(0)
-        return F.ceil(F.sum(weight) / _BLOCK_SHINGLES)
 
-    is_outsider = F.col("component") != F.col("crowd")
-    counts = crowds.groupBy("crowd").agg(
-        blocks_for(is_outsider).alias("n_outer"), blocks_for(~is_outsider).alias("n_inner")
-    )
+def _tiles(members: DataFrame, step: int) -> DataFrame:
+    """Deal members into blocks, and pair each block of outsiders with itself and all later ones.
+
+    The outsiders' blocks are numbered first. `step` tells crowds of different splits apart.
+    """
+    is_outsider = F.col("side") != F.col("insiders")
     lot, n_outer, n_inner = F.xxhash64("node"), F.col("n_outer"), F.col("n_inner")
     block = F.when(is_outsider, F.pmod(lot, n_outer)).otherwise(n_outer + F.pmod(lot, n_inner))
     n_partners = F.when(is_outsider, n_outer + n_inner).otherwise(n_outer)
-    return (
-        crowds.join(counts, "crowd")
-        .withColumn("partner", F.explode(F.sequence(F.lit(0).cast("long"), n_partners - 1)))
-        .select(
-            "crowd",
-            F.least(block, "partner").alias("row"),
-            F.greatest(block, "partner").alias("column"),
-            block.alias("block"),
-            "node",
-            "component",
-        )
+    partner = F.explode(F.sequence(F.lit(0).cast("long"), n_partners - 1))
+    return members.withColumn("partner", partner).select(
+        F.lit(step).alias("step"),
+        "hub",
+        F.least(block, "partner").alias("row"),
+        F.greatest(block, "partner").alias("column"),
+        block.alias("block"),
+        "side",
+        "excess",
+        "deviations",
     )
 
 
-def _link_tile(threshold: float, tile: pa.RecordBatch) -> Columns:
-    sets = Ragged.of_lists(tile["shingles"])
-    block, component = tile["block"].to_numpy(), tile["component"].to_numpy()
+def _link_tile(tolerance: Tolerance, tile: pa.RecordBatch) -> Columns:
+    block, side, excess = (tile[name].to_numpy() for name in ("block", "side", "excess"))
     left, right = block == tile["row"][0].as_py(), block == tile["column"][0].as_py()
-    common = _overlaps(sets, left, right)
-    union = sets.lengths[left][:, None] + sets.lengths[right] - common
-    rows, columns = np.nonzero(reaches(common, union, threshold))
-    return stars(component[left][rows], component[right][columns])
+    common = _overlaps(Ragged.of_lists(tile["deviations"]), left, right)
+    rows, columns = np.nonzero(tolerance.links(common, excess[left][:, None], excess[right]))
+    return stars(side[left][rows], side[right][columns])
 
 
 def _overlaps(sets: Ragged, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from frostbay.llm.components import connected_components
 from frostbay.llm.crowds import remaining_links
+from frostbay.llm.lookups import look_up, with_facts
 from frostbay.llm.lsh_forest import Forest
-from frostbay.llm.relations import text_digest, text_or_empty, with_facts
+from frostbay.llm.relations import text_digest, text_or_empty
+from frostbay.llm.scratch import scratch_folder
 from frostbay.llm.shingles import SHINGLE_WORDS, reaches, shingle_sets, word_hashes
 from frostbay.llm.tasks import sliced_udf, small_batches
 from frostbay.llm.text_statistics import WORD, words_of
@@ -41,7 +43,7 @@ def near_duplicates(
     rows get the same verdict.
     """
     classes = _classes(documents, threshold, width, forest or Forest.for_threshold(threshold))
-    rows = with_facts(documents, classes.drop("leads"))
+    rows = with_facts(documents, materialize(classes.drop("leads")), "inner")
     component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
     return rows.withColumns({"component_id": component, "kept": component.eqNullSafe(rows.doc_id)})
 
@@ -79,14 +81,17 @@ def _classes(documents: DataFrame, threshold: float, width: int, forest: Forest)
     in_open_regions = found.where("open_region IS NOT NULL").select(
         "node", F.xxhash64("tree", "open_region").alias("region")
     )
-    rest = materialize(remaining_links(_with_component(in_open_regions, parents), sets, threshold))
-    if not rest.isEmpty():
-        parents = _parents(parents.union(rest))
+    with scratch_folder(documents.sparkSession) as scratch:
+        unsettled = _with_component(in_open_regions, parents)
+        rest = scratch.store(remaining_links(unsettled, sets, threshold, scratch)).rows
+        if not rest.isEmpty():
+            parents = _parents(parents.union(rest))
 
     members = _with_component(texts.drop("signature"), parents)
     rank = F.struct(F.isnull("doc_id").alias("is_last"), "doc_id", "digest")
-    leaders = members.groupBy("component").agg(F.min(rank).alias("leader"))
-    return members.join(leaders, "component").selectExpr(
+    groups = members.groupBy("component").agg(F.min(rank).alias("leader"), F.count("*").alias("n"))
+    led = look_up(members, groups.where("n > 1"), ["component"], row_bytes=112, how="left")
+    return led.withColumn("leader", F.coalesce("leader", rank)).selectExpr(
         "digest", "n_shingles", "leader.doc_id AS component_id", "digest = leader.digest AS leads"
     )
 
@@ -123,8 +128,7 @@ def _full_sets(documents: DataFrame, texts: DataFrame, found: DataFrame, width:
         documents.sparkSession, lambda words: shingle_sets(words, width).to_lists(), "array<long>"
     )
     return (
-        documents.select(text_digest().alias("digest"), "text")
-        .join(broadcast_if_small(wanted, row_bytes=64), "digest")
+        look_up(documents.select(text_digest().alias("digest"), "text"), wanted, ["digest"], 64)
         .dropDuplicates(["node"])
         .select("node", shingles(_hashed_words()).alias("shingles"))
     )

@@ -15,6 +15,7 @@ from frostbay.llm.components import LINKS, connected_components
 from frostbay.llm.lsh_forest import Forest
 from frostbay.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from frostbay.llm.ragged import Ragged
+from frostbay.llm.tasks import map_groups
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import documents, edited, frame, in_order, prose, stated, with_odd_rows
 
@@ -77,6 +78,46 @@ def test_no_link_is_lost_in_crowds_of_near_copies_or_around_a_common_passage(spa
     assert rows_of(near_duplicates(documents(spark, rows), 0.85), *RESULT) == all_pairs(rows, 85)
 
 
+def crowded_texts(shape: str, n_texts: int) -> list[str]:
+    """Texts that are all nearly similar enough, in the ways that defeat comparing neighbours."""
+    template, choose = prose(shape, 200), random.Random(shape)
+    parts = [prose(("part", n), 9) for n in range(n_texts // 10)]
+    make = {
+        "template": lambda n: f"{template} {prose(n, 25)}",
+        "uneven": lambda n: f"{template} {prose(n, 20 + n % 20 if n else 5)}",
+        "catalogue": lambda n: f"{template} {' '.join(choose.sample(parts, 3))}",
+        "edits": lambda n: edited(template, n, 3),
+    }
+    return [make[shape](n) for n in range(n_texts)]
+
+
+@pytest.mark.parametrize("paying_share", [0, 0.75])
+def test_crowds_split_or_not_form_the_groups_of_all_pairs(spark, monkeypatch, paying_share):
+    monkeypatch.setattr(crowds, "_BLOCK_SHINGLES", 20_000)
+    monkeypatch.setattr(crowds, "_FEW_OUTSIDERS", 8)
+    monkeypatch.setattr(crowds, "_PAYING_SHARE", paying_share)
+    shapes = ("template", "uneven", "catalogue", "edits")
+    rows = list(enumerate(text for shape in shapes for text in crowded_texts(shape, 180)))
+    expected = all_pairs(rows, 85)
+    assert 50 < sum(not kept for *_, kept in expected) < 400
+    assert rows_of(near_duplicates(documents(spark, rows), 0.85), *RESULT) == expected
+
+
+def test_templates_send_fewer_sets_to_the_tiles_than_they_have_pages(spark, monkeypatch):
+    sent = []
+
+    def counting(tiles, *rest):
+        sent.append(tiles.count())
+        return map_groups(tiles, *rest)
+
+    monkeypatch.setattr(crowds, "map_groups", counting)
+    rows = enumerate(crowded_texts("template", 1500) + crowded_texts("uneven", 1500))
+    groups = near_duplicates(documents(spark, rows), 0.85)
+    # With 20 to 29 words of their own, half of the uneven pages are linked with the shortest.
+    assert groups.where("NOT kept").count() == 749
+    assert sum(sent) < 3000
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_a_corpus_without_words_has_no_links(spark, rows):
     assert rows_of(near_duplicates(documents(spark, rows)), *RESULT) == all_pairs(rows, 80)
