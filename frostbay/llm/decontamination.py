@@ -23,8 +23,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from frostbay.llm.lookups import sieved_join, with_facts
 from frostbay.llm.ragged import Ragged
-from frostbay.llm.relations import let, text_digest, text_or_empty, with_facts
+from frostbay.llm.relations import let, text_digest, text_or_empty
 from frostbay.llm.shingles import SHINGLE_WORDS, exact_share, reaches, shingle_sets, word_hashes
 from frostbay.llm.tasks import sliced_udf, small_batches
 from frostbay.llm.text_statistics import phrases_of, terms_of
@@ -77,7 +78,8 @@ def drop_contaminated(
     """The rows, unchanged, in which `find_contamination` finds nothing."""
     verdicts = _verdicts(documents, benchmark, threshold, width)
     packed = documents.select(text_digest().alias("digest"), F.struct("*").alias("document"))
-    return packed.join(verdicts, "digest", "left_anti").select("document.*")
+    judged = sieved_join(packed, verdicts, ["digest"], "left")
+    return judged.where("n_items IS NULL").select("document.*")
 
 
 def _verdicts(
@@ -107,7 +109,7 @@ def _verdicts(
             F.min(rank)["item_id"].alias("item_id"),
         )
     )
-    return broadcast_if_small(verdicts, row_bytes=80)
+    return materialize(verdicts)
 
 
 def _words() -> Column:
