@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from frostbay.llm.archive_files import Folder, read_member
 from frostbay.llm.capture_index import find_captures, site_ranges, url_key, url_range, write_index
+from frostbay.llm.lookups import look_up
 from frostbay.llm.relations import spread, text_bytes, text_or_empty
 from frostbay.llm.tasks import SLICE_BYTES, Batches, Columns, map_partitions, rows_in, slices
-from frostbay.workspace import broadcast_if_small, materialize
+from frostbay.workspace import materialize
 
 MIN_REVISIT_BYTES = 100
 
@@ -75,7 +76,8 @@ def with_payloads(records: DataFrame, path: str) -> DataFrame:
     revisits = materialize(records.where("record_type = 'revisit'").drop("payload"))
     named = read_urls(revisits.select(F.col("refers_to_url").alias("url")), path)
     payloads = named.where("record_type = 'response'").select("payload_digest", "payload")
-    filled = revisits.join(payloads.dropDuplicates(["payload_digest"]), "payload_digest", "left")
+    distinct, row_bytes = payloads.dropDuplicates(["payload_digest"]), F.length("payload") + 100
+    filled = look_up(revisits, distinct, ["payload_digest"], row_bytes, "left")
     return records.where("record_type = 'response'").unionByName(filled)
 
 
@@ -111,9 +113,8 @@ def _with_originals(captures: DataFrame) -> DataFrame:
         .where("copies > 1")
         .drop("copies")
     )
-    originals = broadcast_if_small(shared, F.octet_length("original.uri") + 200)
     is_revisit = F.col("original.record_id") != F.col("record_id")
-    joined = captures.join(originals, "digest", "left")
+    joined = look_up(captures, shared, ["digest"], F.octet_length("original.uri") + 200, "left")
     return joined.withColumn("original", F.when(is_revisit, F.col("original")))
 
 
