@@ -10,7 +10,7 @@ ever more rows through to the shuffle, but the lanes stay even and the result st
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,38 +47,50 @@ def sieved_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a sieve cannot serve a join of kind {how}")
-    if rows.select(*keys).dtypes != facts.select(*keys).dtypes:
-        raise TypeError("keys of different types would not meet in the sieve")
-    word, lane = unused_name(rows, "sieve_word"), unused_name(rows, "sieve_lane")
-    place, mask = _place_and_mask(keys)
-    sieve = F.broadcast(_sieve(rows, facts, place, mask).select(F.struct("*").alias(word)))
-    is_own, lanes = F.col(word)["place"] == place, F.col(word)["lanes"]
+    word, (place, mask) = unused_name(rows, "sieve_word"), _place_and_mask(keys)
+    sieve = F.broadcast(_sieve(rows, facts, keys).select(F.struct("*").alias(word)))
+    is_own = F.col(word)["place"] == place
     passes = F.col(word)["bits"].bitwiseAND(mask).eqNullSafe(mask)
-
-    # Rows take the lane of their partition, since equal rows have nothing else to tell them apart.
     passing = rows.join(sieve, is_own).where(passes)
-    dealt = passing.withColumn(lane, F.pmod(F.spark_partition_id(), lanes)).drop(word)
-    each_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
-    repeated = facts.join(sieve, is_own).withColumn(lane, each_lane).drop(word)
-    joined = dealt.join(repeated, [*keys, lane], how).drop(lane)
+    joined = _join_in_lanes(passing, facts.join(sieve, is_own), keys, word, how)
     if how == "inner":
         return joined
     failing = rows.join(sieve, is_own, "left").where(~passes).drop(word)
     return joined.unionByName(failing, allowMissingColumns=True)
 
 
-def with_facts(rows: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:
+def spread_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join where a sieve would stop no row. Only words with several lanes are sent."""
+    word, (place, _) = unused_name(rows, "sieve_word"), _place_and_mask(keys)
+    crowded = _sieve(rows, facts, keys).where("lanes > 1").select(F.struct("*").alias(word))
+    is_own = F.col(word)["place"] == place
+    sides = [side.join(F.broadcast(crowded), is_own, "left") for side in (rows, facts)]
+    return _join_in_lanes(*sides, keys, word, "inner")
+
+
+def with_facts(rows: DataFrame, facts: DataFrame, complete: bool = False) -> DataFrame:
     """Add what the stored `facts`, one row per `digest`, know of each row's text; null if nothing.
 
-    `inner` saves a scan where every text has facts. Columns of the same names are replaced.
+    Say so if they are `complete`, with a row for every text. They replace columns of their names.
     """
     key, record = unused_name(rows, "digest"), unused_name(rows, "facts")
     others = [name for name in facts.columns if name != "digest"]
     packed = facts.select(F.col("digest").alias(key), F.struct(*others).alias(record))
-    joined = sieved_join(rows.withColumn(key, text_digest()), packed, [key], how)
+    join = spread_join if complete else partial(sieved_join, how="left")
+    joined = join(rows.withColumn(key, text_digest()), packed, [key])
     return with_fields(joined, F.col(record)).drop(key, record)
 
 
+def _join_in_lanes(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], word: str, how: str
+) -> DataFrame:
+    """Rows take the lane of their partition, since equal rows have nothing else to differ in."""
+    lane, lanes = unused_name(rows, "sieve_lane"), F.coalesce(F.col(word)["lanes"], F.lit(1))
+    dealt = rows.withColumn(lane, F.pmod(F.spark_partition_id(), lanes))
+    repeated = facts.withColumn(lane, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return dealt.drop(word).join(repeated.drop(word), [*keys, lane], how).drop(lane)
+
+
 def _place_and_mask(keys: Sequence[str]) -> tuple[Column, Column]:
     """A key's word and its bits there. Each bit is chosen by six bits of the key's hash."""
     hashed, one = F.xxhash64(*keys), F.lit(1).cast("long")
@@ -88,8 +100,11 @@ def _place_and_mask(keys: Sequence[str]) -> tuple[Column, Column]:
     return place, reduce(Column.bitwiseOR, bits)
 
 
-def _sieve(rows: DataFrame, facts: DataFrame, place: Column, mask: Column) -> DataFrame:
+def _sieve(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The `place`, `bits` and `lanes` of each word that has facts."""
+    if rows.select(*keys).dtypes != facts.select(*keys).dtypes:
+        raise TypeError("keys of different types would not meet in the sieve")
+    place, mask = _place_and_mask(keys)
     offered = facts.select(place.alias("place"), mask.alias("bits"), F.lit(0).alias("n_rows"))
     words = (
         offered.union(rows.select(place, F.lit(0), F.lit(1)))

@@ -43,7 +43,7 @@ def near_duplicates(
     rows get the same verdict.
     """
     classes = _classes(documents, threshold, width, forest or Forest.for_threshold(threshold))
-    rows = with_facts(documents, materialize(classes.drop("leads")), "inner")
+    rows = with_facts(documents, materialize(classes.drop("leads")), complete=True)
     component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
     return rows.withColumns({"component_id": component, "kept": component.eqNullSafe(rows.doc_id)})
 

@@ -44,18 +44,7 @@ def unused_name(rows: DataFrame, name: str) -> str:
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any that have their names."""
     name = unused_name(rows, "record")
-    return _unpack(rows.withColumn(name, record), name)
-
-
-def with_facts(rows: DataFrame, facts: DataFrame) -> DataFrame:
-    """Add what `facts`, one row per `digest`, knows of each row's text; null if nothing."""
-    key, record = unused_name(rows, "digest"), unused_name(rows, "record")
-    others = [name for name in facts.columns if name != "digest"]
-    packed = facts.select(F.col("digest").alias(key), F.struct(*others).alias(record))
-    return _unpack(rows.withColumn(key, text_digest()).join(packed, key, "left").drop(key), record)
-
-
-def _unpack(rows: DataFrame, name: str) -> DataFrame:
+    rows = rows.withColumn(name, record)
     fields = rows.schema[name].dataType.names
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 

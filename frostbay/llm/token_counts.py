@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from frostbay.llm.relations import text_bytes, text_digest, valid_text_bytes, with_facts
+from frostbay.llm.lookups import with_facts
+from frostbay.llm.relations import text_bytes, text_digest, valid_text_bytes
 from frostbay.llm.tasks import Batches, Columns, map_partitions, sliced_udf, slices
 from frostbay.llm.tokenizer import Model, model_loader
 from frostbay.workspace import materialize
@@ -57,7 +58,7 @@ def count_tokens(
     long = documents.where(is_cut)
     texts = long.select(text_digest().alias("digest"), valid_text_bytes().alias("data"))
     spliced = _resynchronize(texts, load, chunk_bytes, overlap_bytes)
-    return whole.unionByName(with_facts(long, spliced))
+    return whole.unionByName(with_facts(long, spliced, complete=True))
 
 
 def _resynchronize(

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from frostbay.llm import lookups
-from frostbay.llm.lookups import look_up, sieved_join
+from frostbay.llm.lookups import look_up, sieved_join, spread_join
 from tests.comparing import rows_of
 from tests.llm.corpus import frame
 
@@ -23,6 +23,7 @@ def test_a_full_or_a_sparse_sieve_gives_the_rows_of_a_plain_join(spark, monkeypa
     found, expected = look_up(rows, facts, on, 1, how), rows.join(facts, on, how)
     assert found.columns == expected.columns
     assert rows_of(found, "*") == rows_of(expected, "*")
+    assert how == "left" or rows_of(spread_join(rows, facts, on), "*") == rows_of(expected, "*")
 
 
 def test_either_side_may_be_empty(spark):
@@ -37,7 +38,7 @@ def test_a_frequent_key_gets_lanes_and_few_rows_without_facts_pass(spark):
     rows = spark.range(30_000, numPartitions=16).selectExpr("if(id % 3 = 0, 0, id) AS key")
     facts = spark.range(0, 30_000, 10).toDF("key")
     place, mask = lookups._place_and_mask(["key"])
-    sieve = lookups._sieve(rows, facts, place, mask)
+    sieve = lookups._sieve(rows, facts, ["key"])
     passing = rows.join(sieve, place == F.col("place")).where(mask.bitwiseAND(sieve.bits) == mask)
     assert passing.where("key % 10 != 0").count() < 20
     assert rows_of(passing.where("lanes > 1").distinct(), "key", "lanes > 16") == [(0, True)]
