@@ -19,7 +19,7 @@ from frostbay.session import build_session
 from frostbay.sources.tables import store
 
 # Jobs that end with a failure status if any row of their result meets a condition.
-FAILURE_CONDITIONS = {"warehouse_test_gate": "NOT passed"}
+FAILURE_CONDITIONS = {"audit_history": "NOT intact", "warehouse_test_gate": "NOT passed"}
 
 _OPTION_TYPES = {
     "str": str,

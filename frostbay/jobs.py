@@ -18,6 +18,7 @@ from frostbay.plans import (
     warehouse,
     weather,
 )
+from frostbay.plans.loading.audit import audit_history
 from frostbay.plans.loading.rerun import rerun_loaded_months
 from frostbay.plans.loading.rollback import roll_back_loads, trace_writers
 from frostbay.plans.warehouse.catch_up import catch_up_warehouse
@@ -44,6 +45,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 # Jobs that tend what others have stored, and so have nothing to do in a plain data folder.
 UPKEEP = (
     apply_retention,
+    audit_history,
     catch_up_warehouse,
     compact_staging,
     rerun_loaded_months,

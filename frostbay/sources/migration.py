@@ -7,9 +7,10 @@ file has no column for is taken from the site. The files themselves are only rea
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from typing import Any
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -80,33 +81,50 @@ def import_sites(
     and so do all values, NaN, wall times and repeated rows. `called` gives further names by which
     the files know a column. Each table changes as a whole or not at all.
     """
+    over_site_tables(lake.spark, sites, called, partial(_import_table, lake))
+
+
+def over_site_tables(
+    spark: SparkSession,
+    sites: Sequence[Site],
+    called: Mapping[str, str] | None,
+    step: Callable[[str, DataFrame, Sequence[Site]], Any],
+) -> list[Any]:
+    """Run `step` on each raw table that the sites have: its name, its rows, and their sites.
+
+    Older time formats need a setting of the session, so the rows are readable only in the step.
+    """
     places = {name: {} for name in RAW_TABLES}
     for site in sites:
-        for name, place in site.places(lake.spark):
+        for name, place in site.places(spark):
             places[name][place.uri] = site
     names = OLDER_NAMES | dict(called or {})
-    steps = [partial(_import_table, lake, name, it, names) for name, it in places.items() if it]
-    with default_setting(lake.spark, "spark.sql.legacy.parquet.nanosAsLong", "true"):
-        with folders_listed_in_bulk(lake.spark):
-            run_together(lake.spark, *steps)
 
+    def run(name: str) -> Any:
+        groups = files_by_columns(spark, list(places[name])).items()
+        parts = [_read_alike(spark, name, *group, places[name], names) for group in groups]
+        return step(name, union_all([no_input(spark, name), *parts]), [*places[name].values()])
+
+    with default_setting(spark, "spark.sql.legacy.parquet.nanosAsLong", "true"):
+        with folders_listed_in_bulk(spark):
+            return run_together(spark, *[partial(run, name) for name in places if places[name]])
 
-def _import_table(
-    lake: Lake, name: str, sites: Mapping[str, Site], called: Mapping[str, str]
-) -> None:
-    groups = files_by_columns(lake.spark, list(sites)).items()
-    parts = [_read_alike(lake.spark, name, *group, sites, called) for group in groups]
-    history = union_all([no_input(lake.spark, name), *parts])
-    traced = lake.traced(name, Lake.monthly_drops)
-    if not traced.drops.exists():
-        traced.drops.replace(history)
-        return
 
-    claims = broadcast_if_small(_claims(history, list(sites.values())), row_bytes=100)
+def claimed_rooms(history: DataFrame, sites: Sequence[Site]) -> tuple[DataFrame, Column]:
+    """The rooms for which the sites' `history` stands, and the condition to join rows with them."""
+    claims = broadcast_if_small(_claims(history, sites), row_bytes=100)
     is_claimed = F.col("plant_id") == F.col("_plant")
     if "fruit_type" in history.columns:
         is_claimed &= F.isnull("_fruit") | (F.col("fruit_type") == F.col("_fruit"))
-    traced.drops.publish(traced.draft_import(history, claims, is_claimed))
+    return claims, is_claimed
+
+
+def _import_table(lake: Lake, name: str, history: DataFrame, sites: Sequence[Site]) -> None:
+    traced = lake.traced(name, Lake.monthly_drops)
+    if traced.drops.exists():
+        traced.drops.publish(traced.draft_import(history, *claimed_rooms(history, sites)))
+    else:
+        traced.drops.replace(history)
 
 
 def _claims(history: DataFrame, sites: Sequence[Site]) -> DataFrame:
