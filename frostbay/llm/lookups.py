@@ -10,6 +10,7 @@ ever more rows through to the shuffle, but the lanes stay even and the result st
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,26 @@ _LANES_PER_TASK = 4
 _MIN_LANE_ROWS = 16
 
 
+@dataclass(frozen=True)
+class Facts:
+    """One row per key, computed once and measured, for any number of joins."""
+
+    rows: DataFrame
+    n_bytes: int
+
+    @classmethod
+    def measured(cls, rows: DataFrame, row_bytes: Column | int) -> Facts:
+        """Store `rows`, which take `row_bytes` each."""
+        rows = materialize(rows)
+        return cls(rows, rows.agg(F.sum(F.lit(row_bytes))).first()[0] or 0)
+
+    def joined_to(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """An `inner` or `left` join of `rows` with the facts."""
+        if self.n_bytes <= MAX_BROADCAST_BYTES:
+            return rows.join(F.broadcast(self.rows), list(keys), how)
+        return sieved_join(rows, self.rows, keys, how)
+
+
 def look_up(
     rows: DataFrame,
     facts: DataFrame,
@@ -32,10 +53,7 @@ def look_up(
     how: str = "inner",
 ) -> DataFrame:
     """An `inner` or `left` join with `facts`, which are computed once and take `row_bytes` each."""
-    facts = materialize(facts)
-    if (facts.agg(F.sum(F.lit(row_bytes))).first()[0] or 0) <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(facts), list(keys), how)
-    return sieved_join(rows, facts, keys, how)
+    return Facts.measured(facts, row_bytes).joined_to(rows, keys, how)
 
 
 def sieved_join(

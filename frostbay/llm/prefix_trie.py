@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 
 from frostbay.llm.archive_files import Folder
 from frostbay.llm.digests import digests_of_pieces
+from frostbay.llm.lookups import Facts
 from frostbay.llm.relations import shuffle_partitions, text_or_empty
 from frostbay.llm.time_forward import Sweep
 from frostbay.llm.turns import with_places
 from frostbay.operators.windows import earlier, so_far
-from frostbay.workspace import broadcast_if_small, materialize, shared_folder
+from frostbay.workspace import materialize, shared_folder
 
 TURN_ORDER = ("turn", "role", "text")
 SUBTREE_TOTALS = ("n_leaves", "saved_tokens")
@@ -95,7 +96,7 @@ def build_trie(
     paths = materialize(_paths(steps, shard_turns))
     nodes = materialize(_nodes(paths))
     in_crown = (F.col("depth") == 0) | (F.col("weight") > shard_turns)
-    crown_ids = broadcast_if_small(_as_parents(nodes.where(in_crown)), row_bytes=48)
+    crown_ids = Facts.measured(_as_parents(nodes.where(in_crown)), row_bytes=48)
     spill_folder = Folder.of(turns.sparkSession, shared_folder(turns.sparkSession))
     sweep = Sweep(SUBTREE_TOTALS, spill_folder, queue_capacity)
 
@@ -106,7 +107,7 @@ def build_trie(
     crown = _across_bands(credited, sweep, shard_turns)
 
     # Only a parent in the crown can have more children than fit a shard.
-    linked = crown.unionByName(roots).join(crown_ids, "parent", "left")
+    linked = crown_ids.joined_to(crown.unionByName(roots), ["parent"], "left")
     linked = linked.unionByName(inner.join(_as_parents(below), "parent"))
     ends = paths.where("to_come = 0").select("conv_id", "node")
     return Trie(linked.select("node", "parent", *FIGURES), ends)
@@ -181,10 +182,11 @@ def _as_parents(nodes: DataFrame) -> DataFrame:
     return nodes.selectExpr("node AS parent", "conv_id AS parent_conv_id")
 
 
-def _exits(paths: DataFrame, crown_ids: DataFrame) -> DataFrame:
+def _exits(paths: DataFrame, crown_ids: Facts) -> DataFrame:
     """The `shard` through which each conversation leaves the crown, if it does."""
-    outside = paths.join(crown_ids.selectExpr("parent AS node"), "node", "left_anti")
-    return outside.groupBy("conv_id").agg(F.min_by("node", "depth").alias("shard"))
+    steps = paths.where("depth > 0").selectExpr("conv_id", "depth", "node AS parent")
+    outside = crown_ids.joined_to(steps, ["parent"], "left").where("parent_conv_id IS NULL")
+    return outside.groupBy("conv_id").agg(F.min_by("parent", "depth").alias("shard"))
 
 
 def _across_bands(crown: DataFrame, sweep: Sweep, band_levels: int) -> DataFrame:

@@ -74,6 +74,14 @@ def test_any_shards_and_queues_give_the_plain_trie(spark, monkeypatch, shard_tur
     assert Location.of(spark, shared_folder(spark)).find("frostbay-spill-*") == []
 
 
+def test_a_crown_too_large_to_broadcast_gives_the_plain_trie(spark, monkeypatch):
+    monkeypatch.setattr("frostbay.llm.lookups.MAX_BROADCAST_BYTES", 0)
+    talks = {n: [("system", "be brief"), ("user", str(n % 70))][: n % 7] for n in range(1, 200)}
+    ids = frame(spark, "conv_id long", [(n,) for n in talks])
+    trie = build_trie(frame(spark, TURNS, rows_for(talks)), ids, shard_turns=8)
+    assert rows_of(trie.with_end_digests(), *FIGURES, "ends_sha256") == every_prefix(talks)
+
+
 def test_nulls_ties_repeats_and_long_texts_have_their_stated_results(spark):
     long = prose("long", 200_000)
     rows = [(1, 5, "b", "y"), (1, 5, "a", "z"), (1, 5, "b", "y"), (1, None, None, None)]
