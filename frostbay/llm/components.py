@@ -8,9 +8,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from frostbay.llm.lookups import Facts
 from frostbay.llm.scratch import scratch_folder
 from frostbay.llm.tasks import Batches, Columns, map_partitions
-from frostbay.workspace import broadcast_if_small, materialize
+from frostbay.workspace import materialize
 
 LINKS = "node long, parent long"
 
@@ -34,10 +35,10 @@ def connected_components(links: DataFrame) -> DataFrame:
             collapsed = map_partitions(links.coalesce(n_tasks), _collapse, LINKS)
             by_node = collapsed.repartition("node").sortWithinPartitions("node")
             stored = scratch.store(map_partitions(by_node, _collapse, LINKS).coalesce(n_tasks))
-            onward = broadcast_if_small(_unsettled(stored.rows).coalesce(n_tasks), row_bytes=32)
-            if onward.isEmpty():
+            onward = Facts.measured(_unsettled(stored.rows).coalesce(n_tasks), row_bytes=32)
+            if not onward.n_bytes:
                 return materialize(stored.rows)
-            links = stored.rows.join(onward, "parent", "left").select(
+            links = onward.joined_to(stored.rows, ["parent"], "left").select(
                 "node", F.coalesce("onward", "parent").alias("parent")
             )
 
