@@ -1,4 +1,4 @@
-"""Undoing the usual disguises of a word, so that `Id10t` and `іdіоt` both read ` idiot `."""
+"""Undoing the usual disguises of a word, so that `Id!0t` and `іdіоt` both read ` idiot `."""
 
 from __future__ import annotations
 
@@ -7,18 +7,22 @@ import unicodedata
 
 import numpy as np
 
+# The plain form of whatever passes for both `i` and `l`. Only a lexicon can tell which is meant.
+STROKE = "\N{LATIN LETTER DENTAL CLICK}"
 # Lower-case Cyrillic, Greek and other letters, under the Latin letter that they pass for.
 HOMOGLYPHS = {
     "a": "аαɑ", "b": "вβ", "c": "с", "d": "ԁ", "e": "еε", "g": "ɡ", "h": "нһ", "i": "іιı",
-    "j": "ј", "k": "кκ", "l": "ӏ", "m": "м", "n": "η", "o": "оο", "p": "рρ", "q": "ԛ",
-    "s": "ѕ", "t": "тτ", "u": "υ", "v": "ν", "w": "ԝω", "x": "хχ", "y": "у",
+    "j": "ј", "k": "кκ", "m": "м", "n": "η", "o": "оο", "p": "рρ", "q": "ԛ",
+    "s": "ѕ", "t": "тτ", "u": "υ", "v": "ν", "w": "ԝω", "x": "хχ", "y": "у", STROKE: "ӏ",
 }
 # The letters for which digits and symbols stand inside a word.
 SUBSTITUTIONS = {
-    "0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
-    "@": "a", "$": "s", "!": "i", "|": "l",
+    "0": "o", "1": STROKE, "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
+    "@": "a", "$": "s", "!": "i", "|": STROKE,
 }
 
+# The combining marks that underline or strike through a letter.
+_LINE_MARKS = range(0x332, 0x339)
 _UNSEEN, _INVISIBLE, _SEPARATOR, _SYMBOL, _DIGIT, _LETTER = range(6)
 _PLAIN = SUBSTITUTIONS | {it: letter for letter, glyphs in HOMOGLYPHS.items() for it in glyphs}
 
@@ -30,9 +34,11 @@ _plain_forms = np.zeros(sys.maxunicode + 1, "<u4")
 def fold(text: str) -> str:
     """The words of a text in plain lower case, with one space before, between and after them.
 
-    Compatibility forms and homoglyphs become the letters that they look like, and invisible
-    characters go. A digit stands for a letter in a word that also has a real one, so numbers stay
-    numbers. A symbol does so only between two letters or digits, and is punctuation elsewhere.
+    Compatibility forms and homoglyphs become the letters that they look like, or a `STROKE`.
+    Invisible characters and lines through or under letters go. Accents stay, since they tell words
+    apart. A digit stands for a letter in a word that also has a real one, so numbers stay numbers.
+    A run of symbols does so only between two letters or digits; elsewhere, or if it begins with
+    `!!`, it is punctuation.
     """
     lowered = unicodedata.normalize("NFKC", f" {text} ").lower()
     codes = np.frombuffer(lowered.encode("utf-32-le"), "<u4")
@@ -41,7 +47,8 @@ def fold(text: str) -> str:
         codes, kinds = codes[is_visible], kinds[is_visible]
 
     in_word = kinds >= _DIGIT
-    in_word[1:-1] |= (kinds[1:-1] == _SYMBOL) & in_word[:-2] & in_word[2:]
+    if len(symbols := np.flatnonzero(kinds == _SYMBOL)):
+        in_word[symbols] = _stand_for_letters(symbols, codes, in_word)
     plain = np.where(in_word, _plain_forms.take(codes), np.uint32(ord(" ")))
     if (kinds == _DIGIT).any():
         words = np.cumsum(~in_word)
@@ -51,6 +58,14 @@ def fold(text: str) -> str:
     return plain[in_word | ends_gap].tobytes().decode("utf-32-le")
 
 
+def _stand_for_letters(symbols: np.ndarray, codes: np.ndarray, in_word: np.ndarray) -> np.ndarray:
+    """Judge the symbols at some ascending places, run by run."""
+    apart = symbols[1:] - symbols[:-1] > 1
+    firsts, lasts = symbols[np.append(True, apart)], symbols[np.append(apart, True)]
+    exclaims = (codes[firsts] == ord("!")) & (codes[firsts + 1] == ord("!"))
+    return np.repeat(in_word[firsts - 1] & in_word[lasts + 1] & ~exclaims, lasts - firsts + 1)
+
+
 def _kinds_of(codes: np.ndarray) -> np.ndarray:
     kinds = _kinds.take(codes)
     if kinds.all():
@@ -63,7 +78,7 @@ def _kinds_of(codes: np.ndarray) -> np.ndarray:
 
 def _kind(character: str) -> int:
     category = unicodedata.category(character)
-    if category == "Cf":
+    if category == "Cf" or ord(character) in _LINE_MARKS:
         return _INVISIBLE
     if category[0] in "LM":
         return _LETTER

@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import ahocorasick
 
-from frostbay.llm.folding import fold
+from frostbay.llm.folding import STROKE, fold
 
 STEM_MARK = "*"
 # Every text counts as this much longer, so that one word does not decide a short one.
@@ -62,18 +62,38 @@ def per_hundred_words(folded: str) -> float:
 
 
 def _automaton(entries: Iterable[str]) -> ahocorasick.Automaton:
-    """The spaces around a folded entry tie it to whole words. A wordless entry is left out."""
+    """The spaces around a folded entry tie it to whole words. A wordless entry is left out.
+
+    Entries are filed under their outlines, so that a stroke needs no key for each of its readings.
+    """
     automaton = ahocorasick.Automaton()
     for number, entry in enumerate(entries):
         if words := fold(entry).strip():
             tail = "" if entry.endswith(STEM_MARK) else " "
-            automaton.add_word(f" {words}{tail}", (number, len(words), len(tail)))
+            key = _outline(f" {words}{tail}")
+            _, spellings = automaton.get(key, (None, {}))
+            automaton.add_word(key, (len(tail), spellings | {words: number}))
     automaton.make_automaton()
     return automaton
 
 
 def _find(automaton: ahocorasick.Automaton, folded: str) -> list[Match]:
     """The matches in the order of their ends."""
-    found = automaton.iter(folded) if len(automaton) else ()
-    ends = sorted((last + 1 - tail, length, number) for last, (number, length, tail) in found)
+    found = automaton.iter(_outline(folded)) if len(automaton) else ()
+    ends = sorted(
+        (last + 1 - tail, len(words), number)
+        for last, (tail, spellings) in found
+        for words, number in spellings.items()
+        if _reads_as(folded, last + 1 - tail, words)
+    )
     return [Match(number, end - length, end) for end, length, number in ends]
+
+
+def _outline(folded: str) -> str:
+    return folded.replace("l", "i").replace(STROKE, "i")
+
+
+def _reads_as(folded: str, end: int, words: str) -> bool:
+    """For words whose outline the text has up to `end`. A real `i` is never taken for an `l`."""
+    seen = folded[end - len(words) : end]
+    return seen == words or all(a == b or STROKE in (a, b) for a, b in zip(seen, words))

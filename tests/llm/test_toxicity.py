@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import random
 import zlib
@@ -12,7 +13,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from frostbay.llm import queries
-from frostbay.llm.folding import fold
+from frostbay.llm.folding import STROKE, fold
 from frostbay.llm.lexicon import Lexicon, Matcher
 from frostbay.llm.tables import SCHEMAS, read_table
 from frostbay.llm.toxicity import learn_lexicon, score_toxicity
@@ -51,7 +52,10 @@ def plain_counts(entries: list[str], exceptions: list[str], words: list[str]) ->
     [
         ("", " "),
         ("?! \n", " "),
-        ("Gr0tb3457, GROTBE@$T", " grotbeast grotbe t "),
+        ("Gr0tb3457, GROTBE@$T", " grotbeast grotbeast "),
+        ("grotbeast!!you, mud@$ $@face", " grotbeast you mud face "),
+        ("g\u0337r\u0337ot\u0336beast\u0332", " grotbeast "),
+        ("किताब 한글 й", " किताब 한글 й "),
         ("grоtbеаst ｇｒｏｔ𝐛east grot​be\xadast", " grotbeast grotbeast grotbeast "),
         ("grotbe@st! $$$grotbeast$ @grotbeast", " grotbeast grotbeast grotbeast "),
         ("in 2015, 455 of 4s5", " in 2015 455 of ass "),
@@ -62,6 +66,36 @@ def test_disguises_fold_away_and_numbers_stay(text, folded):
     assert fold(text) == folded
 
 
+@given(st.text("ail1|!@$ 0é\u0336\u200b.іӏ"))
+def test_a_folded_text_folds_to_itself(text):
+    assert fold(fold(text)) == fold(text)
+
+
+@pytest.mark.parametrize(
+    "text, expected",
+    [
+        ("g1imp gl1mp g11mp g||mp", ["glimp"] * 4),
+        ("giimp gllmp 111", []),
+        ("sna1l snai1 sna11", ["snail", "snall", "snail", "snail", "snall"]),
+        ("g11mp o11, gl1mp", ["glimp"]),
+    ],
+)
+def test_a_stroke_is_read_as_the_letter_that_an_entry_or_exception_needs(text, expected):
+    entries = ["glimp", "snail", "snall", "ill"]
+    found = Matcher(entries, ["glimp oil"]).matches(fold(text))
+    assert [entries[it.entry] for it in found] == expected
+
+
+@given(
+    st.lists(st.from_regex("a[ail]{1,3}", fullmatch=True), unique=True),
+    st.from_regex("a[ail1]{1,3}", fullmatch=True),
+)
+def test_a_word_with_strokes_matches_the_entries_among_all_its_readings(entries, word):
+    readings = itertools.product(*["il" if it == STROKE else it for it in fold(word).strip()])
+    found = [entries[it.entry] for it in Matcher(entries).matches(fold(word))]
+    assert sorted(found) == sorted({*map("".join, readings)} & {*entries})
+
+
 PHRASES = st.lists(st.from_regex(r"[ab]{1,2}( [ab]{1,2}){0,2}\*?", fullmatch=True), unique=True)
 
 
