@@ -11,6 +11,7 @@ from frostbay.functions.values import record, sum_or_zero
 from frostbay.operators.fifo import QUEUED
 from frostbay.operators.reshape import union_all
 from frostbay.operators.windows import earlier, so_far
+from frostbay.workspace import broadcast_if_small
 
 _BATCH = ("batch_id", "arrival_ts", "mass_kg_initial", "tunnel_exit_temp_c", "quality_grade")
 
@@ -90,11 +91,18 @@ def _held_over_month_ends(movements: DataFrame, cutoffs: DataFrame) -> DataFrame
 
 
 def _overnight_stays(movements: DataFrame) -> DataFrame:
-    """How each batch stood at the midnights after day `_since`, up to the start of `_until`."""
+    """How each batch stood at the midnights after day `_since`, up to the start of `_until`.
+
+    Batches that are gone on the day they came see no midnight, and are left out before grouping.
+    """
     leaves_at = F.when(F.col("event_type") != QUEUED, F.col("event_ts"))
+    removals = movements.where(F.col("event_type") != ARRIVAL).withColumns(
+        {"_until": day_of(leaves_at), "_batch": F.xxhash64(*ROOM, "batch_id")}
+    )
+    # A batch that only shares the hash of one that stays is dropped by the last filter.
+    staying = removals.where("_until IS DISTINCT FROM booked_on").select("_batch").distinct()
     days = (
-        movements.where(F.col("event_type") != ARRIVAL)
-        .withColumn("_until", day_of(leaves_at))
+        removals.join(broadcast_if_small(staying, row_bytes=8), "_batch", "left_semi")
         .groupBy(*ROOM, *_BATCH, "first_dispatch_ts", "booked_on", "queue_order", "_until")
         .agg(F.max("held_kg").alias("held_kg"), F.min(leaves_at).alias("_first"))
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,11 +28,14 @@ from frostbay.sources.lake import Lake
 from frostbay.sources.provenance import LOAD, is_loaded, signed
 from frostbay.sources.schemas import BATCHES, EVENTS, FRAMES, STATES, TELEMETRY, WEIGHINGS
 from frostbay.sources.tables import Table
-from frostbay.workspace import materialize, run_together
+from frostbay.workspace import MAX_BROADCAST_BYTES, materialize, run_together
 
 # The time that places a row in a load's period. A batch is written by the load that closes it.
 LOADED_AT = {TELEMETRY: "datetime", EVENTS: "event_ts", BATCHES: "final_dispatch_ts"}
 
+# A room and the bounds of its period take about a hundred bytes.
+_MAX_BROADCAST_PERIODS = MAX_BROADCAST_BYTES // 100
+
 
 @dataclass(frozen=True)
 class Cadence:
@@ -110,13 +114,14 @@ class Loader:
         if not reached and periods.isEmpty():
             return []
         frames = self.read(FRAMES).where(self.in_runs("minute_ts", reached))
+        within = partial(in_periods, periods=periods, are_few=_are_few(periods))
 
         def draft(name: str, rows: DataFrame) -> str:
             time = LOADED_AT[name]
             return self.lake.traced(name, self.cadence.drops, time).draft_load(
                 signed(rows, LOAD, self.cadence.run_of(time)),
                 folders,
-                own=lambda stored, how: in_periods(stored, periods, time, how, only=is_loaded()),
+                own=lambda stored, how: within(stored, time=time, how=how, only=is_loaded()),
                 expected=folders if runs is None else (),
             )
 
@@ -135,7 +140,7 @@ class Loader:
         (events, batches, saves), telemetry, _ = run_together(
             self.spark,
             draft_ledger,
-            lambda: draft(TELEMETRY, in_periods(readings_of(frames), periods, "datetime")),
+            lambda: draft(TELEMETRY, within(readings_of(frames), time="datetime")),
             lambda: self.lake.quarantine(FRAMES, unsound_frames(frames), "frame_id"),
         )
         for name, version in ((TELEMETRY, telemetry), (EVENTS, events), (BATCHES, batches)):
@@ -190,17 +195,30 @@ def in_periods(
     time: str,
     how: str = "left_semi",
     only: Column | None = None,
+    are_few: bool | None = None,
 ) -> DataFrame:
     """The rows that meet `only` and lie in their room's period, or with `left_anti` all others.
 
-    The join is on room and day, so that a busy room spreads over its days.
+    Periods that `are_few` are broadcast, and no row moves; unless told, this counts them. Otherwise
+    the rows that meet `only` are joined on room and day, so that a busy room spreads over its days.
     """
-    days = periods.where("next_start < period_end").select(
-        *[F.col(key).alias(f"_{key}") for key in ROOM], "next_start", _each_day().alias("_day")
+    bounds = periods.where("next_start < period_end").select(
+        *[F.col(key).alias(f"_{key}") for key in ROOM], "next_start", "period_end"
     )
     same_room = " AND ".join(f"{key} = _{key}" for key in ROOM)
-    inside = F.expr(f"{same_room} AND date({time}) = _day AND {time} >= next_start")
-    return rows.join(days, inside if only is None else inside & only, how)
+    begun = F.expr(f"{same_room} AND {time} >= next_start")
+    counts = F.lit(True) if only is None else F.coalesce(only, F.lit(False))
+    are_few = _are_few(bounds) if are_few is None else are_few
+    if are_few:
+        inside = begun & (day_of(time) < day_of("period_end"))
+        return rows.join(F.broadcast(bounds), inside & counts, how)
+    days = bounds.withColumn("_day", _each_day())
+    joined = rows.where(counts).join(days, begun & (day_of(time) == F.col("_day")), how)
+    return joined if how == "left_semi" else joined.union(rows.where(~counts))
+
+
+def _are_few(periods: DataFrame) -> bool:
+    return periods.count() <= _MAX_BROADCAST_PERIODS
 
 
 def _each_day() -> Column:
