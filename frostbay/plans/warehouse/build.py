@@ -78,7 +78,8 @@ def build_branch(
 
     def keep(name: str, rows: DataFrame) -> DataFrame:
         table = _table(warehouse_dir, source, name, rows)
-        table.replace(rows)
+        write = table.copy if name == STAGING[source].name else table.replace
+        write(rows)
         models[name] = table.read()
         return models[name]
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from frostbay.functions.clock import month_of, wall_time
 from frostbay.operators import bookkeeping, fifo
 from frostbay.plans.loading.loader import in_periods
+from frostbay.plans.warehouse.build import build_branch
 from frostbay.sources import state
 from frostbay.sources.inputs import read_raw
 from frostbay.sources.lake import Lake
@@ -98,3 +99,12 @@ def test_saving_a_state_moves_only_the_batches_that_stay_overnight(spark, table,
         states = bookkeeping.states_at(movements, cutoffs)
         assert rows_of(states, "next_batch_id", "queue.batch_id") == [(1002, [1001])]
     assert work.shuffled_rows < 100
+
+
+def test_a_build_stages_dense_drops_without_a_shuffle(spark, january, out, tmp_path):
+    Lake(spark, out).fill_from(january, [TELEMETRY])
+    with measured(spark, tmp_path) as work:
+        models = build_branch(spark, out, f"{out}/warehouse", TELEMETRY)
+    assert work.shuffled_rows < READINGS / 10
+    recorded = read_raw(spark, january, TELEMETRY).select("datetime", *SENSORS)
+    assert_same_rows(models["stg_telemetry"].select("datetime", *SENSORS), recorded)
