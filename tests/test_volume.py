@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from frostbay.functions.clock import month_of, wall_time
 from frostbay.operators import bookkeeping, fifo
 from frostbay.plans.loading.loader import in_periods
+from frostbay.plans.warehouse import lake_retention
 from frostbay.plans.warehouse.build import build_branch
 from frostbay.sources import state
 from frostbay.sources.inputs import read_raw
@@ -108,3 +109,11 @@ def test_a_build_stages_dense_drops_without_a_shuffle(spark, january, out, tmp_p
     assert work.shuffled_rows < READINGS / 10
     recorded = read_raw(spark, january, TELEMETRY).select("datetime", *SENSORS)
     assert_same_rows(models["stg_telemetry"].select("datetime", *SENSORS), recorded)
+
+
+def test_retention_stores_and_stages_dense_history_without_a_shuffle(spark, january, out, tmp_path):
+    with measured(spark, tmp_path) as work:
+        report = lake_retention(spark, january, out)
+        counts = rows_of(report, "rows_before", "current_rows", "stored_rows")
+    assert counts == [(0, 6, 6)] * 2 + [(READINGS, READINGS, READINGS)] * 2
+    assert work.shuffled_rows < READINGS / 100
