@@ -15,7 +15,7 @@ from frostbay.functions.clock import month_of, wall_time
 from frostbay.operators import bookkeeping, fifo
 from frostbay.plans.loading.backfill import backfill
 from frostbay.plans.loading.loader import MONTHLY, Loader, in_periods
-from frostbay.plans.loading.rollback import roll_back_loads
+from frostbay.plans.loading.rollback import roll_back_loads, trace_writers
 from frostbay.plans.warehouse import lake_retention
 from frostbay.plans.warehouse.build import build_branch
 from frostbay.sources import state
@@ -129,3 +129,11 @@ def test_loading_and_rolling_back_leave_the_history_where_it_is(spark, january,
         counts = rows_of(report, "written_by", "rows_before", "row_count")
     assert counts == [(None, READINGS, READINGS), ("load 2024-02-01", 6, 0)]
     assert work.shuffled_rows < READINGS / 100
+
+
+def test_history_is_stored_and_traced_to_its_writer_without_moving(spark, january, out, tmp_path):
+    with measured(spark, tmp_path) as work:
+        Lake(spark, out).fill_from(january)
+        counts = rows_of(trace_writers(spark, out), "written_by", "row_count", "displaced_rows")
+    assert counts == [(None, READINGS, 0)]
+    assert work.shuffled_rows < READINGS / 100
