@@ -38,7 +38,7 @@ def count_as_large(data_dir: str, monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr("frostbay.operators.sizing.FILE_BYTES_PER_TASK", size // TASKS)
 
 
-@pytest.mark.parametrize("name", ["sensor_lag_filter", "sensor_spike_check"])
+@pytest.mark.parametrize("name", ["sensor_lag_filter", "sensor_spike_check", "sensor_noise_fit"])
 def test_a_large_input_gives_the_same_rows_from_smaller_tasks(spark, tmp_path, monkeypatch, name):
     data_dir = write_readings(tmp_path / "in", made_up_readings(READINGS))
     expected = JOBS[name](spark, data_dir).toArrow()
