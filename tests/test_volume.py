@@ -21,8 +21,9 @@ from frostbay.plans.warehouse.build import build_branch
 from frostbay.sources import state
 from frostbay.sources.inputs import read_raw
 from frostbay.sources.lake import Lake
+from frostbay.sources.provenance import LOAD, no_rows, signed
 from frostbay.sources.schemas import SENSORS, STATES, TELEMETRY, WEIGHINGS
-from frostbay.workspace import materialize
+from frostbay.workspace import default_setting, materialize
 from tests import samples
 from tests.comparing import assert_same_rows, data_files, rows_of
 from tests.metrics import measured
@@ -137,3 +138,32 @@ def test_history_is_stored_and_traced_to_its_writer_without_moving(spark, januar
         counts = rows_of(trace_writers(spark, out), "written_by", "row_count", "displaced_rows")
     assert counts == [(None, READINGS, 0)]
     assert work.shuffled_rows < READINGS / 100
+
+
+@pytest.fixture
+def large_joins(spark):
+    """Spark broadcasts nothing of its own accord, as when both sides of a join are large."""
+    with default_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        yield
+
+
+@pytest.mark.parametrize("are_few", [True, False])
+def test_a_large_load_moves_only_the_history_on_its_own_days(
+    spark, table, january, out, tmp_path, large_joins, monkeypatch, are_few
+):
+    if not are_few:
+        monkeypatch.setattr("frostbay.workspace.MAX_BROADCAST_BYTES", 0)
+    lake = Lake(spark, out)
+    lake.fill_from(january, [TELEMETRY])
+    traced = lake.traced(TELEMETRY, Lake.monthly_drops)
+    old = [samples.reading(samples.at("2024-02-05", it), t_room=1.0) for it in (0, 0, 10)]
+    new = [samples.reading(samples.at("2024-02-05", it), t_room=2.0) for it in (0, 20)]
+    traced.drops.append(table(TELEMETRY, old))
+    loaded, folders = signed(table(TELEMETRY, new), LOAD), [traced.drops.layout.pattern]
+    with measured(spark, tmp_path) as work:
+        traced.drops.publish(traced.draft_load(loaded, folders, no_rows))
+    february = traced.drops.read("month = '2024-02-01'").selectExpr("second(datetime) s", "t_room")
+    assert rows_of(february, "s", "t_room") == [(0, 2.0), (10, 1.0), (20, 2.0)]
+    assert_same_rows(traced.displaced.read(), table(TELEMETRY, old[:2]))
+    assert traced.drops.read().count() == READINGS + 3
+    assert work.shuffled_rows < (READINGS / 100 if are_few else 4 * READINGS)
