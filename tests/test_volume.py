@@ -21,7 +21,7 @@ from frostbay.plans.warehouse.build import build_branch
 from frostbay.sources import state
 from frostbay.sources.inputs import read_raw
 from frostbay.sources.lake import Lake
-from frostbay.sources.provenance import LOAD, no_rows, signed
+from frostbay.sources.provenance import LOAD, MERGE, WRITER, no_rows, signed
 from frostbay.sources.schemas import SENSORS, STATES, TELEMETRY, WEIGHINGS
 from frostbay.workspace import default_setting, materialize
 from tests import samples
@@ -167,3 +167,16 @@ def test_a_large_load_moves_only_the_history_on_its_own_days(
     assert_same_rows(traced.displaced.read(), table(TELEMETRY, old[:2]))
     assert traced.drops.read().count() == READINGS + 3
     assert work.shuffled_rows < (READINGS / 100 if are_few else 4 * READINGS)
+
+
+def test_tracing_moves_only_the_loaded_rows_on_days_with_displaced_ones(
+    spark, table, january, out, tmp_path, large_joins
+):
+    traced = Lake(spark, out).traced(TELEMETRY, Lake.monthly_drops)
+    traced.drops.copy(signed(read_raw(spark, january, TELEMETRY), MERGE))
+    held, free = (samples.reading(samples.at("2024-01-02", it)) for it in (0, 5))
+    traced.displaced.replace(table(TELEMETRY, [held, held, free, {**held, "plant_id": None}]))
+    with measured(spark, tmp_path) as work:
+        counts = rows_of(trace_writers(spark, out), WRITER, "row_count", "displaced_rows")
+    assert counts == [(None, 0, 2), (MERGE, READINGS, 0)]
+    assert work.shuffled_rows < READINGS / 10
